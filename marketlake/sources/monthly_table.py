@@ -1,0 +1,139 @@
+"""Changing a Parquet table in place, month by month.
+
+Changes mostly concern recent orders, so a table with one folder per month is kept current by
+rewriting a few folders. Replacing several folders is not atomic, and their old rows are gone
+once it starts. The new rows are therefore first written to the hidden folder `_loads`, from
+where the next load finishes one that was stopped. There must be one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from marketlake.operators.joins import lookup, stack
+from marketlake.sources import storage
+from marketlake.sources.parquet import read_table, write_table
+from marketlake.workspace import Snapshot
+
+_NO_MONTH_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+Month = str | None
+
+
+def distinct_months(months: DataFrame) -> list[Month]:
+    """The values of a single column of months, of which the calendar allows only a few."""
+    return [month for (month,) in months.distinct().collect()]
+
+
+def is_in_months(month: Column, months: Collection[Month]) -> Column:
+    named = month.isin([value for value in months if value is not None])
+    return named | month.isNull() if None in months else named
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """The table at `path`, with a folder for each `yyyy-MM` value of `month_column`."""
+
+    spark: SparkSession
+    path: str
+    month_column: str
+
+    def exists(self) -> bool:
+        prefix = f"{self.month_column}="
+        return any(name.startswith(prefix) for name in storage.names_in(self.spark, self.path))
+
+    def read(self) -> DataFrame:
+        """The stored rows. A column that only later loads wrote is null in the other months."""
+        stored = self.spark.read.parquet(self.path, mergeSchema=True).schema
+        fields = [field for field in stored if field.name != self.month_column]
+        month = StructField(self.month_column, StringType())
+        return read_table(self.spark, self.path, StructType([*fields, month]))
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole table, and return it as stored."""
+        stored = write_table(rows, self.path, partition_by=self.month_column)
+        if not self.exists():
+            self._empty_month(rows, None)
+        return stored
+
+    def replace_months(self, rows: DataFrame, months: Collection[Month]) -> None:
+        """Make `rows` the whole content of `months`. Other months are not touched."""
+        self.recover()
+        if not months:
+            return
+        load = storage.child(self.path, "_loads", uuid.uuid4().hex)
+        staged = rows.where(is_in_months(F.col(self.month_column), months))
+        staged.write.parquet(storage.child(load, "rows"))
+        storage.write_note(self.spark, storage.child(load, "pending"), {"months": list(months)})
+        self._apply(load, months)
+        file_system, location = storage.resolve(self.spark, load)
+        file_system.delete(location, True)
+
+    def recover(self) -> None:
+        """Finish a load that was stopped while it replaced folders."""
+        loads = storage.child(self.path, "_loads")
+        for name in storage.names_in(self.spark, loads):
+            pending = storage.read_note(self.spark, storage.child(loads, name, "pending"))
+            if pending:
+                self._apply(storage.child(loads, name), pending["months"])
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> None:
+        """Let each row of `changes` replace all stored rows with its non-null `keys`, or add it.
+
+        With `version` columns, a change counts only if it is newer than what is stored; a stored
+        row without a version is older than any. Repeating a load changes nothing.
+        """
+        self.recover()
+        incoming = Snapshot(changes)
+        # A stream's batch belongs to a session without adaptive execution, so continue in ours.
+        changes = read_table(self.spark, incoming.path, changes.schema)
+        if not self.exists():
+            self._empty_month(changes, None)
+        stored = stack([self.read(), changes.limit(0)])
+        accepted = Snapshot(self._newer(changes, stored, keys, version))
+        months = distinct_months(accepted.rows.select(F.explode("_months")))
+        replacements = accepted.rows.drop("_months")
+        kept = lookup(stored, replacements.select(*keys), keys, "left_anti")
+        self.replace_months(stack([kept.select(*stored.columns), replacements]), months)
+        incoming.discard()
+        accepted.discard()
+
+    def _newer(
+        self, changes: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
+    ) -> DataFrame:
+        """The changes that count, each with the `_months` that it leaves and enters."""
+        month = F.col(self.month_column)
+        age = F.struct(*version) if version else F.lit(None)
+        current = (
+            lookup(stored, changes.select(*keys), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.max(age).alias("_version"), F.collect_set(F.array(month)).alias("_left"))
+        )
+        left = F.coalesce(F.flatten("_left"), F.array())
+        return (
+            changes.join(current, list(keys), "left")
+            .where(F.col("_version").isNull() | (age > F.col("_version")))
+            .withColumn("_months", F.array_append(left, month))
+            .drop("_version", "_left")
+        )
+
+    def _apply(self, load: str, months: Collection[Month]) -> None:
+        rows = self.spark.read.parquet(storage.child(load, "rows"))
+        writer = rows.hint("rebalance", self.month_column).write.partitionBy(self.month_column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.path, mode="overwrite", compression="snappy"
+        )
+        for month in set(months) - set(distinct_months(rows.select(self.month_column))):
+            self._empty_month(rows, month)
+        storage.write_note(self.spark, storage.child(load, "pending"), {})
+
+    def _empty_month(self, like: DataFrame, month: Month) -> None:
+        """Leave a month with a schema and no rows, which a partitioned write cannot do."""
+        folder = storage.child(self.path, f"{self.month_column}={month or _NO_MONTH_FOLDER}")
+        write_table(like.drop(self.month_column).limit(0), folder)
