@@ -1,0 +1,9 @@
+SELECT
+    payment_installments,
+    (count(*) FILTER (payment_type = 'card'))::DOUBLE AS card,
+    (count(*) FILTER (payment_type = 'debit'))::DOUBLE AS debit,
+    (count(*) FILTER (payment_type = 'slip'))::DOUBLE AS slip,
+    (count(*) FILTER (payment_type = 'voucher'))::DOUBLE AS voucher
+FROM trusted_payments
+WHERE payment_type IN ('card', 'debit', 'slip', 'voucher')
+GROUP BY payment_installments
