@@ -24,7 +24,9 @@ def is_filled(value: Column | str) -> Column:
 def blank_reason(value: Column | str) -> Column:
     """Why a value is blank: `null`, `empty` or `spaces`. Null if it is not blank."""
     text = as_column(value).cast("string")
-    return F.when(text.isNull(), "null").when(text == "", "empty").when(F.trim(text) == "", "spaces")
+    return (
+        F.when(text.isNull(), "null").when(text == "", "empty").when(F.trim(text) == "", "spaces")
+    )
 
 
 def short_label(text: Column | str, length: int = 12) -> Column:

@@ -20,8 +20,8 @@ _YEAR = "(?!0000)[0-9]{4}"
 _DATE = f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _SHORT_CLOCK = "[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
-_WITHOUT_OFFSET = f"^{_YEAR}(-[0-9]{{2}}(-[0-9]{{2}}({_SHORT_CLOCK})?)?)?$"
-_WITH_OFFSET = f"^{_DATE}{_SHORT_CLOCK}(Z|[+-][0-9:]+)$"
+_OFFSET = "(Z|[+-][0-9]{2}:[0-9]{2})"
+_ISO_TIME = f"^ *{_YEAR}(-[0-9]{{2}}(-[0-9]{{2}}({_SHORT_CLOCK}{_OFFSET}?)?)?)? *$"
 
 WHOLE_SECONDS_PATTERN = rf"\A{_DATE} {_CLOCK}\z"
 STRICT_PATTERN = rf"\A{_DATE} {_CLOCK}([.][0-9]{{1,6}})?\z"
@@ -33,17 +33,15 @@ def parse_time(column: str) -> Column:
     Accepts `yyyy`, `yyyy-MM`, `yyyy-MM-dd`, and a date with a space or `T` and a time of day.
     Outer spaces are ignored, omitted fields take their lowest value, and text without an
     offset means UTC. Nearly all values are written in full, so these skip the pattern match.
+    Outside a UTC session the offset has to be spelled out; Spark picks the branch when it plans.
     """
-    text = f"trim({quoted(column)})"
-    return F.expr(
-        f"""try_cast(CASE
-            WHEN octet_length({text}) = 19 AND instr({text}, '-') = 5 AND {text} >= '0001'
-                THEN {text} || 'Z'
-            WHEN {text} RLIKE '{_WITHOUT_OFFSET}'
-                THEN {text} || substr('0001-01-01 00:00:00', length({text}) + 1) || 'Z'
-            WHEN {text} RLIKE '{_WITH_OFFSET}' THEN {text}
-        END AS TIMESTAMP_LTZ)"""
-    )
+    text = quoted(column)
+    in_full = f"octet_length({text}) = 19 AND instr({text}, '-') = 5 AND {text} >= '0001'"
+    iso = f"IF({in_full} OR {text} RLIKE '{_ISO_TIME}', {text}, NULL)"
+    offset = f"coalesce(regexp_substr({text}, '{_OFFSET}'), 'Z')"
+    with_offset = f"CAST(try_cast({iso} AS TIMESTAMP_NTZ) AS STRING) || {offset}"
+    in_utc = "current_timezone() IN ('UTC', 'Etc/UTC')"
+    return F.expr(f"try_cast(IF({in_utc}, {iso}, {with_offset}) AS TIMESTAMP_LTZ)")
 
 
 def parse_strict_time(column: str) -> Column:
@@ -74,12 +72,18 @@ def month_number(time: Column | str) -> Column:
 def month_label(number: Column | str) -> Column:
     """A `month_number` as `yyyy-MM`."""
     number = as_column(number)
-    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+    return _year_and_month(F.floor(number / 12), number % 12 + 1)
 
 
 def year_month(time: Column | str) -> Column:
     """The month of an instant as `yyyy-MM`."""
-    return F.substring(utc_date(time).cast("string"), 1, 7)
+    date = utc_date(time)
+    return _year_and_month(F.year(date), F.month(date))
+
+
+def _year_and_month(year: Column, month: Column) -> Column:
+    year, month = F.lpad(year.cast("string"), 4, "0"), F.lpad(month.cast("string"), 2, "0")
+    return F.concat(year, F.lit("-"), month)
 
 
 def to_minute(time: Column | str) -> Column:

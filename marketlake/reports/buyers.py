@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import month_label, month_number, year_month
 from marketlake.operators.joins import lookup
-from marketlake.reports.relations import PURCHASE_TIME, order_categories, with_buyer
+from marketlake.reports.relations import PURCHASE_TIME, dated_orders, order_categories, with_buyer
 from marketlake.sources.parquet import write_table
 from marketlake.tables import Marketplace, Source
 from marketlake.workspace import new_folder
@@ -18,7 +18,7 @@ SKETCH_REGISTER_BITS = 14
 
 def purchases(market: Marketplace) -> DataFrame:
     """Order rows that have a purchase time, once per `buyer_id`."""
-    return with_buyer(market, market["orders"].where(F.col(PURCHASE_TIME).isNotNull()))
+    return with_buyer(market, dated_orders(market))
 
 
 def category_purchases(market: Marketplace) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import amount, or_zero, ratio
-from marketlake.functions.times import month_label, month_number, utc_date, year_month
+from marketlake.functions.times import month_label, month_number, utc_date
 from marketlake.operators.joins import stack
 from marketlake.operators.ranking import top_k
 from marketlake.reports.relations import (
     PURCHASE_TIME,
+    dated_orders,
     order_categories,
     orders_with_status,
     product_categories,
@@ -36,12 +37,12 @@ def best_selling_categories(spark: SparkSession, source: Source, *, k: int = 10)
     return top_k(categories, "total_ventas", k, ["categoria"])
 
 
-def orders_per_category(market: Marketplace, period_name: str, period: Column) -> DataFrame:
-    """Distinct orders per `category` and value of `period`, an expression over order rows."""
-    periods = market["orders"].select("order_id", period.alias(period_name)).dropna().distinct()
+def orders_per_category(market: Marketplace, month: Column) -> DataFrame:
+    """Distinct orders per `category` and `month`, which is a number for the purchase time."""
+    months = dated_orders(market).select("order_id", month.alias("month")).distinct()
     return (
-        periods.join(order_categories(market), "order_id")
-        .groupBy(period_name, "category")
+        months.join(order_categories(market), "order_id")
+        .groupBy("month", "category")
         .agg(F.count("*").alias("total_orders"))
     )
 
@@ -51,10 +52,11 @@ def monthly_category_orders(spark: SparkSession, source: Source) -> DataFrame:
 
     An order counts in each category that it touches, so categories do not add up to the month.
     """
-    monthly = orders_per_category(
-        Marketplace(spark, source), "year_month", year_month(PURCHASE_TIME)
+    return (
+        orders_per_category(Marketplace(spark, source), month_number(PURCHASE_TIME))
+        .select(month_label("month").alias("year_month"), "category", "total_orders")
+        .orderBy("year_month", F.desc("total_orders"), "category")
     )
-    return monthly.orderBy("year_month", F.desc("total_orders"), "category")
 
 
 def top_category_trend(spark: SparkSession, source: Source, *, n: int = 5) -> DataFrame:
@@ -92,9 +94,7 @@ def top_category_trend(spark: SparkSession, source: Source, *, n: int = 5) -> Da
 
 def seasonality_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """In which months of the year each category sells, with all years folded together."""
-    months = orders_per_category(
-        Marketplace(spark, source), "month", F.month(utc_date(PURCHASE_TIME))
-    )
+    months = orders_per_category(Marketplace(spark, source), F.month(utc_date(PURCHASE_TIME)))
     year = Window.partitionBy("category")
     return months.withColumns(
         {
@@ -110,7 +110,7 @@ def dense_monthly_orders(market: Marketplace, through: int | None = None) -> Dat
     The range ends with the last month that has orders, or with `through` if that is later.
     """
     sold = Snapshot(
-        orders_per_category(market, "month", month_number(PURCHASE_TIME)),
+        orders_per_category(market, month_number(PURCHASE_TIME)),
         first=F.min("month"),
         last=F.max("month"),
     )
@@ -147,23 +147,50 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     `level` tells which dimensions are totalled over: 4 for the year, plus 2 for the state, plus
     1 for the category.
+
+    A distinct count in a cube would shuffle every order id eight times. Instead, one row of each
+    order is marked to count in each subtotal, so the subtotals are plain sums of the finest cells.
     """
     market = Marketplace(spark, source)
-    dimensions = ["purchase_year", "customer_state", "category"]
+    year, state = "purchase_year", "customer_state"
+    dimensions = [year, state, "category"]
+
+    def one_row_per_order(*keys: str) -> Column:
+        """Both sides are grouped by now, so even the largest order has few rows."""
+        return F.row_number().over(Window.partitionBy("order_id", *keys).orderBy("order_id")) == 1
+
     orders = (
         with_customer_state(market, orders_with_status(market, DELIVERED))
-        .withColumn("purchase_year", F.year(utc_date(PURCHASE_TIME)))
-        .groupBy("order_id", "purchase_year", "customer_state")
+        .groupBy("order_id", F.year(utc_date(PURCHASE_TIME)).alias(year), state)
         .agg(F.sum("accounts").alias("links"))
+        .withColumn("over_both", one_row_per_order())
+        .withColumn("over_states", one_row_per_order(year))
+        .withColumn("over_years", one_row_per_order(state))
     )
-    return (
-        orders.join(order_categories(market), "order_id")
-        .cube(*dimensions)
+    baskets = order_categories(market).withColumn("over_categories", one_row_per_order())
+    marks_by_level = [
+        order_mark & category_mark
+        for order_mark in (F.lit(True), *map(F.col, ("over_states", "over_years", "over_both")))
+        for category_mark in (F.lit(True), F.col("over_categories"))
+    ]
+    cells = (
+        orders.join(baskets, "order_id")
+        .groupBy(*dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("level"),
             weighted("units", "links").alias("units"),
-            F.count_distinct("order_id").alias("total_orders"),
-            amount(or_zero(weighted("price_cents", "links"))).alias("revenue"),
+            F.array(*map(F.count_if, marks_by_level)).alias("orders"),
+            weighted("price_cents", "links").alias("price_cents"),
+        )
+    )
+    level = F.grouping_id().cast("int")
+    orders_by_level = F.array(*(F.sum(F.get("orders", n)) for n in range(len(marks_by_level))))
+    return (
+        cells.cube(*dimensions)
+        .agg(
+            level.alias("level"),
+            F.sum("units").alias("units"),
+            F.get(orders_by_level, level).alias("total_orders"),
+            amount(or_zero(F.sum("price_cents"))).alias("revenue"),
         )
         .select("level", *dimensions, "units", "total_orders", "revenue")
     )

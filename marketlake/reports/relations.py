@@ -35,6 +35,11 @@ def orders_with_status(market: Marketplace, status: str | None) -> DataFrame:
     return orders if status is None else orders.where(F.col("order_status") == status)
 
 
+def dated_orders(market: Marketplace) -> DataFrame:
+    """Order rows of any status that have a purchase time."""
+    return market["orders"].where(F.col(PURCHASE_TIME).isNotNull())
+
+
 def order_copies(orders: DataFrame) -> DataFrame:
     """Per `order_id`, its number of rows as `order_rows`."""
     return orders.groupBy("order_id").agg(F.count("*").alias("order_rows"))

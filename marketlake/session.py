@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip both sorts of a join when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams here never drop late rows, so their state grows and belongs off the heap.
@@ -19,6 +21,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run of the lake compiles more stages than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -27,7 +33,9 @@ def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("marketlake").config(map={**SETTINGS, **(overrides or {})})
+    builder = SparkSession.builder.appName("marketlake").config(map=SETTINGS)
+    if overrides:
+        builder = builder.config(map=dict(overrides))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -39,6 +47,11 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A session setting such as `128m`, in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""
