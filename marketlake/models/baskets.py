@@ -93,11 +93,12 @@ def recommend_categories(
     named = order_categories(market).where(F.col("category").isNotNull())
     # The hash breaks ties without favouring the names at one end of the alphabet.
     fondness = F.struct("orders", F.xxhash64("buyer_id", "category"))
+    favourite = F.max_by("category", fondness).over(Window.partitionBy("buyer_id"))
     history = materialize(
         lookup(early.select("buyer_id", "order_id").distinct(), named, "order_id")
         .groupBy("buyer_id", "category")
         .agg(F.count("*").alias("orders"))
-        .withColumn("favourite", F.max_by("category", fondness).over(Window.partitionBy("buyer_id")))
+        .withColumn("favourite", favourite)
     )
     appeal = materialize(_appeal(history, k))
     shortlist = top_k_per_group(appeal, ["favourite"], "appeal", k, ["category"]).drop("position")

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import or_zero, ratio
 from marketlake.functions.text import is_filled
 from marketlake.functions.times import month_label
-from marketlake.operators.joins import lookup
+from marketlake.operators.naive_bayes import predict_left_out
 from marketlake.reports.categories import dense_monthly_orders
 from marketlake.specs import PRODUCT_MEASURES
 from marketlake.tables import Marketplace, Source
-from marketlake.workspace import Snapshot, materialize
 
 # A category's own seasonal pattern and the marketplace's weigh the same at this many orders.
 _SEASON_SMOOTHING_ORDERS = 25
@@ -88,74 +87,19 @@ def fill_missing_categories(spark: SparkSession, source: Source) -> DataFrame:
     every categorised product doubles as a fair test.
     """
     name = F.col("product_category_name")
-    steps = {
-        measure: F.rint(F.ln(F.when(F.col(measure) > 0, F.col(measure))) * _LOG_STEPS).cast("bigint")
-        for measure in PRODUCT_MEASURES
-    }
-    moments = {
-        f"{measure}_{moment}": or_zero(aggregate)
-        for measure in PRODUCT_MEASURES
-        for moment, aggregate in (
-            ("n", F.count(measure)),
-            ("sum", F.sum(measure)),
-            ("squares", F.sum(F.col(measure) * F.col(measure))),
-        )
-    }
-    products = Snapshot(
+
+    def log_steps(measure: str) -> Column:
+        positive = F.when(F.col(measure) > 0, F.col(measure))
+        return F.rint(F.ln(positive) * _LOG_STEPS).cast("bigint")
+
+    products = (
         Marketplace(spark, source)["products"]
         .groupBy("product_id")
         .agg(
             F.min(F.when(is_filled(name), name)).alias("known_category"),
-            *(F.max(step).alias(measure) for measure, step in steps.items()),
-        ),
-        **moments,
-    )
-    sums = materialize(
-        products.rows.where(F.col("known_category").isNotNull())
-        .groupBy("known_category")
-        .agg(F.count("*").alias("products"), *(m.alias(label) for label, m in moments.items()))
-    )
-
-    # The model is a dozen numbers per category, however many products there are.
-    model = sums.agg(F.collect_list(_profile(products.metrics, without_row=False))).scalar()
-    scored = lookup(products.rows, sums, "known_category", "left").withColumns(
-        {"model": model, "own": _profile(products.metrics, without_row=True)}
+            *(F.max(log_steps(measure)).alias(measure) for measure in PRODUCT_MEASURES),
+        )
     )
-    others = F.filter("model", lambda profile: ~profile.category.eqNullSafe(F.col("known_category")))
-    best = F.greatest(
-        F.array_max(F.transform(others, _fit)), F.when(F.col("products") > 1, _fit(F.col("own")))
+    return predict_left_out(products, "known_category", PRODUCT_MEASURES).select(
+        "product_id", "known_category", F.col("prediction").alias("predicted_category")
     )
-    return scored.select("product_id", "known_category", best.category.alias("predicted_category"))
-
-
-def _profile(overall: dict[str, int], without_row: bool) -> Column:
-    """A category's log prior and its mean and variance per measure, from the sums in a row.
-
-    A little of the `overall` moments, which do not depend on any category, is mixed in so that
-    categories with one product or none for a measure still have a usable spread.
-    """
-    fields = [
-        F.col("known_category").alias("category"),
-        F.ln(F.col("products") - int(without_row)).alias("prior"),
-    ]
-    for measure in PRODUCT_MEASURES:
-        count = max(overall[f"{measure}_n"], 1)
-        centre = overall[f"{measure}_sum"] / count
-        spread = max(overall[f"{measure}_squares"] / count - centre**2, 1.0)
-        own = F.col(measure) if without_row else F.lit(None).cast("bigint")
-        n = F.col(f"{measure}_n") - own.isNotNull().cast("int")
-        total = F.col(f"{measure}_sum") - or_zero(own)
-        squares = F.col(f"{measure}_squares") - or_zero(own * own)
-        mean = F.coalesce(F.try_divide(total, n), F.lit(centre))
-        variance = (F.greatest(squares - total * mean, F.lit(0.0)) + spread / 2) / (n + 0.5)
-        fields += [mean.alias(f"{measure}_mean"), variance.alias(f"{measure}_variance")]
-    return F.struct(*fields)
-
-
-def _fit(profile: Column) -> Column:
-    """How well the row's measures fit a category, as a pair that orders by log likelihood."""
-    likelihood = profile["prior"]
-    for measure in PRODUCT_MEASURES:
-        gap, variance = F.col(measure) - profile[f"{measure}_mean"], profile[f"{measure}_variance"]
-        likelihood -= or_zero(gap * gap / variance + F.ln(variance)) / 2
-    return F.struct(likelihood.alias("likelihood"), profile["category"].alias("category"))

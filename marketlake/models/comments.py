@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,12 @@ _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 _MIN_COMPLAINTS = 3
 _MIN_LIFT = 2
 
+# Topics are learned in steps of at least a batch of complaints, which add up to several passes.
+_TOPIC_STEPS = 20
+_TOPIC_BATCH = 5_000
+_TOPIC_PASSES = 4
+_SAME_THEME_COSINE = 0.5
+
 _TOPIC_COLUMNS = "category STRING, topic INT, top_words STRING, complaints BIGINT, weight DOUBLE"
 
 
@@ -89,52 +96,73 @@ def complaint_topics(
     spark: SparkSession,
     source: Source,
     *,
-    topics: int = 6,
+    topics: int = 8,
     vocabulary_size: int = 5_000,
     words_shown: int = 8,
 ) -> DataFrame:
     """The recurring themes in negative comments, and how much each weighs in each category.
 
-    Themes come from latent Dirichlet allocation over the `complaint_words`. There is one row per
-    `category` and `topic`, with the topic's `top_words`, the category's `complaints` (negative
-    reviews with a message), and the mean `weight` of the topic in them. Weights add up to 1; a
-    complaint without any complaint word counts evenly towards all topics.
+    Up to `topics` themes come from latent Dirichlet allocation over the `complaint_words`. There
+    is one row per `category` and `topic`, with the topic's `top_words`, the category's
+    `complaints` (negative reviews with a message), and the mean `weight` of the topic in them.
+    Weights add up to 1; a complaint without any complaint word counts evenly towards all topics.
     """
     market = Marketplace(spark, source)
-    comments = _comments(market)
+    comments = materialize(_comments(market).select("order_id", "is_negative", "words"))
     vocabulary = complaint_words(comments, vocabulary_size)
     if not vocabulary:
         return summary_table(spark, [], _TOPIC_COLUMNS)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    complaints = materialize(
-        counter.transform(comments.where("is_negative")).select("order_id", "features")
+    complaints = Snapshot(
+        counter.transform(comments.where("is_negative")).select("order_id", "features"),
+        count=F.count("*"),
     )
-    model = LDA(
+    model = _fit_topics(complaints.rows, complaints.metrics["count"], topics)
+    word_weights = model.topicsMatrix().toArray().T
+    themes = _distinct_themes(word_weights)
+    top_words = [
+        " ".join(vocabulary[word] for word in np.argsort(-word_weights[theme].sum(0))[:words_shown])
+        for theme in themes
+    ]
+
+    mix = vector_to_array("topicDistribution").alias("mix")
+    mixes = materialize(model.transform(complaints.rows).select("order_id", mix))
+    merged = F.array(*(sum(F.get("mix", topic) for topic in theme) for theme in themes))
+    even = F.array_repeat(F.lit(1 / len(themes)), len(themes))
+    shares = F.when(F.array_max("mix") > 0, merged).otherwise(even)
+    return (
+        lookup(mixes, order_categories(market), "order_id")
+        .select("category", F.posexplode(shares).alias("topic", "share"))
+        .groupBy("category", "topic")
+        .agg(
+            F.get(F.lit(top_words), "topic").alias("top_words"),
+            F.count("*").alias("complaints"),
+            F.avg("share").alias("weight"),
+        )
+    )
+
+
+def _fit_topics(complaints: DataFrame, count: int, topics: int) -> LDAModel:
+    batch_share = max(_TOPIC_BATCH / count, _TOPIC_PASSES / _TOPIC_STEPS)
+    return LDA(
         k=topics,
         seed=SEED,
-        maxIter=20,
-        subsamplingRate=1.0,
+        maxIter=_TOPIC_STEPS,
+        subsamplingRate=min(batch_share, 1.0),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(complaints)
-    described = summary_table(
-        spark,
-        [
-            (row.topic, " ".join(vocabulary[index] for index in row.termIndices))
-            for row in model.describeTopics(words_shown).collect()
-        ],
-        "topic INT, top_words STRING",
-    )
 
-    shares = vector_to_array("topicDistribution")
-    even = F.array_repeat(F.lit(1 / topics), topics)
-    mixes = materialize(model.transform(complaints).select("order_id", shares.alias("shares")))
-    mixes = mixes.withColumn("shares", F.when(F.array_max("shares") > 0, mixes.shares).otherwise(even))
-    return (
-        lookup(mixes, order_categories(market), "order_id")
-        .select("category", F.posexplode("shares").alias("topic", "share"))
-        .groupBy("category", "topic")
-        .agg(F.count("*").alias("complaints"), F.avg("share").alias("weight"))
-        .join(described, "topic")
-        .select("category", "topic", "top_words", "complaints", "weight")
-    )
+
+def _distinct_themes(word_weights: np.ndarray) -> list[list[int]]:
+    """Group topics with much the same words: asked for too many, the model repeats itself."""
+    directions = word_weights / np.linalg.norm(word_weights, axis=1, keepdims=True)
+    themes = []
+    for topic in np.argsort(-word_weights.sum(1)).tolist():
+        for theme in themes:
+            if max(directions[theme] @ directions[topic]) >= _SAME_THEME_COSINE:
+                theme.append(topic)
+                break
+        else:
+            themes.append([topic])
+    return themes

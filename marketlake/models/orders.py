@@ -87,18 +87,14 @@ def predict_delivery_days(
             "label", log_size("delivery_days")
         )
     )
-    seller_states = market["sellers"].groupBy("seller_id").agg(F.min("seller_state").alias("origin"))
-    shipments = lookup(
-        lookup(order_sellers(market), seller_states, "seller_id", "left"), examples, "order_id"
-    )
+    origins = market["sellers"].groupBy("seller_id").agg(F.min("seller_state").alias("origin"))
+    sales = lookup(order_sellers(market), origins, "seller_id", "left")
+    month = F.month(utc_date("purchased_at"))
+    lane = F.concat("origin", F.lit(">"), "customer_state")
     order_traits = stack(
         [
-            traits(examples, state=F.col("customer_state"), month=F.month(utc_date("purchased_at"))),
-            traits(
-                shipments,
-                seller=F.col("seller_id"),
-                lane=F.concat("origin", F.lit(">"), "customer_state"),
-            ),
+            traits(examples, state=F.col("customer_state"), month=month),
+            traits(lookup(sales, examples, "order_id"), seller=F.col("seller_id"), lane=lane),
         ]
     )
     smoothing = {"state": 5, "month": 20, "seller": 10, "lane": 5}

@@ -35,7 +35,8 @@ def adjusted_seller_ratings(
         .agg(F.count("*").alias("n"), F.sum("review_score").alias("total"))
     )
     offers = categorised_items(market).where(is_filled("seller_id"))
-    scores = lookup(offers.select("order_id", "seller_id", "category").distinct(), reviews, "order_id")
+    offers = offers.select("order_id", "seller_id", "category").distinct()
+    scores = lookup(offers, reviews, "order_id")
     return two_way_effects(scores, "seller_id", "category", penalty).toDF(
         "seller_id", "observations", "raw_score", "adjusted_score"
     )

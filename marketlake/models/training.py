@@ -111,4 +111,5 @@ def predict_value(examples: DataFrame) -> DataFrame:
     if labels["low"] == labels["high"]:
         return rest.withColumn("prediction", low)
     model = LinearRegression(regParam=1 / labels["count"], solver="normal").fit(training)
-    return model.transform(rest).withColumn("prediction", F.least(F.greatest("prediction", low), high))
+    in_range = F.least(F.greatest("prediction", low), high)
+    return model.transform(rest).withColumn("prediction", in_range)

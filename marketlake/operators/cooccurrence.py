@@ -1,7 +1,8 @@
 """The graph in which two members are linked once for every group that holds both.
 
-A group of n members stands for n * (n - 1) links. The graph is kept as memberships instead, and
-sums over links are taken as sums over groups.
+A group of n members stands for n * (n - 1) links. Only small groups are turned into links, which
+keeps the number of rows linear. A large group stays a list of memberships, and sums over its
+links are taken, exactly, as sums over the group.
 """
 
 from __future__ import annotations
@@ -13,107 +14,115 @@ from marketlake.operators.joins import lookup, stack
 from marketlake.workspace import Snapshot, materialize
 
 MAX_STEPS = 200
-
-# Up to this size, a group's members are listed to count neighbours; beyond it, only classes are.
-LISTED_GROUP_SIZE = 128
+SMALL_GROUP_SIZE = 64
 
 
 class CooccurrenceGraph:
     """Members and groups from two columns of `rows`. Members without a link are left out.
 
     Attributes:
-        nodes: Per member: a compact `node` number, its `groups` and its total link `strength`.
+        nodes: Per member: a compact `node` number, its `large_groups` and total link `strength`.
         size: The number of nodes.
     """
 
-    def __init__(self, rows: DataFrame, member: str, group: str):
-        pairs = Snapshot(rows.select(member, group).distinct())
-        sizes = pairs.rows.groupBy(group).agg(F.count("*").alias("size")).where("size > 1")
+    def __init__(
+        self, rows: DataFrame, member: str, group: str, small_group_size: int = SMALL_GROUP_SIZE
+    ):
+        is_large = F.col("size") > small_group_size
+        members = rows.select(member, F.col(group).alias("group")).distinct()
+        sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+        linked = Snapshot(lookup(members, sizes, "group"), in_large_groups=F.count_if(is_large))
         # Numbers depend on the partitioning, so they are stored before anything refers to them.
-        groups = Snapshot(
-            sizes.withColumn("_group", F.monotonically_increasing_id()), largest=F.max("size")
-        )
-        linked = lookup(pairs.rows, groups.rows, group)
         nodes = Snapshot(
-            linked.groupBy(member)
-            .agg(F.count("*").alias("groups"), F.sum(F.col("size") - 1).alias("strength"))
+            linked.rows.groupBy(member)
+            .agg(
+                F.count_if(is_large).alias("large_groups"),
+                F.sum(F.col("size") - 1).alias("strength"),
+            )
             .withColumn("node", F.monotonically_increasing_id()),
             count=F.count("*"),
             mean_strength=F.avg("strength"),
         )
         self.nodes, self.size = nodes.rows, nodes.metrics["count"]
         self._mean_strength = nodes.metrics["mean_strength"]
-        self._largest_group = groups.metrics["largest"] or 0
-        self._memberships = materialize(
-            lookup(linked, self.nodes, member).select("node", F.col("_group").alias("group"), "size")
-        )
-        pairs.discard()
-        groups.discard()
 
-    def page_rank(self, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+        memberships = lookup(linked.rows, self.nodes, member).select("node", "group", "size")
+        links = _companions(memberships.where(~is_large), "node")
+        self._links = materialize(links.where("node != other"))
+        has_large_groups = linked.metrics["in_large_groups"] > 0
+        self._large = materialize(memberships.where(is_large)) if has_large_groups else None
+        linked.discard()
+
+    def page_rank(self, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
         """The weighted PageRank `score` of each `node`, with a relative error below `tolerance`.
 
         Links are symmetric, which allows Chebyshev acceleration: about a third of the steps of
-        plain power iteration. If no score would move by more than `tolerance` times the teleport
-        share, then no score is off by more than `tolerance` of itself; that ends the loop.
+        plain power iteration.
+
+        Scores are scaled to a mean of 1. If a plain step would move none by more than
+        `1 - damping` times `a + b * strength`, then none is off by more than
+        `a * score + b * strength`. The loop ends when both terms are within half the tolerance.
         """
         start = 1 - damping + damping * F.col("strength") / F.lit(self._mean_strength)
-        state = self.nodes.select(
-            "node", "groups", "strength", start.alias("score"), start.alias("previous")
-        )
-        momentum, last = 1.0, None
+        state = self.nodes.withColumns({"score": start, "previous": start})
+        momentum, least_share, last = 1.0, 0.0, None
         for step in range(MAX_STEPS):
-            current = Snapshot(self._step(state, damping, momentum), residual=F.max("residual"))
+            current = Snapshot(
+                self._step(state, damping, momentum),
+                movement=F.max(F.col("residual") / (1 + least_share * F.col("strength"))),
+                least_share=F.min(F.col("score") / F.col("strength")),
+            )
             if last:
                 last.discard()
-            if (current.metrics["residual"] or 0) <= tolerance * (1 - damping):
+            if (current.metrics["movement"] or 0) <= (1 - damping) * tolerance / 2:
                 score = F.try_divide("previous", F.lit(self.size))
                 return current.rows.select("node", score.alias("score"))
-            state, last = current.rows, current
+            state, least_share, last = current.rows, max(current.metrics["least_share"], 0), current
             momentum = 1 / (1 - damping**2 * (2 if step == 0 else momentum) / 4)
         raise RuntimeError(f"PageRank did not converge in {MAX_STEPS} steps")
 
     def _step(self, state: DataFrame, damping: float, momentum: float) -> DataFrame:
-        """Each node offers a share per link to its groups, and collects what the others offered."""
+        """Each node offers a share of its score per link, and receives what the others offer."""
         share = F.col("score") / F.col("strength")
-        offered = (
-            lookup(self._memberships, state.select("node", share.alias("share")), "node")
-            .groupBy("group")
-            .agg(F.sum("share").alias("offered"))
-        )
-        collected = (
-            lookup(self._memberships, offered, "group")
-            .groupBy("node")
-            .agg(F.sum("offered").alias("collected"))
-        )
-        target = 1 - damping + damping * (F.col("collected") - F.col("groups") * share)
-        return state.join(collected, "node").select(
+        received = self._received(state.select("node", share.alias("share")))
+        # A node has one row of state, so a sum carries its values over without another join.
+        columns = ("large_groups", "strength", "score", "previous", "received")
+        totals = stack([state, received]).groupBy("node").agg(*(F.sum(c).alias(c) for c in columns))
+        target = 1 - damping + damping * (F.col("received") - F.col("large_groups") * share)
+        return totals.select(
             "node",
-            "groups",
+            "large_groups",
             "strength",
             (F.col("previous") + momentum * (target - F.col("previous"))).alias("score"),
             F.col("score").alias("previous"),
             F.abs(target - F.col("score")).alias("residual"),
         )
 
-    def neighbour_counts(self, listed_group_size: int = LISTED_GROUP_SIZE) -> DataFrame:
+    def _received(self, shares: DataFrame) -> DataFrame:
+        """What reaches a `node` by each link and each large group, its own share included."""
+        by_link = lookup(self._links, shares.toDF("other", "share"), "other").select(
+            "node", (F.col("share") * F.col("shared_groups")).alias("received")
+        )
+        if self._large is None:
+            return by_link
+        offers = lookup(self._large, shares, "node")
+        pooled = offers.groupBy("group").agg(F.sum("share").alias("received"))
+        return stack([by_link, lookup(self._large, pooled, "group").select("node", "received")])
+
+    def neighbour_counts(self) -> DataFrame:
         """The exact number of distinct `neighbours` of each `node`.
 
-        Small groups list their members, at most `listed_group_size` rows per membership. Nodes
-        that are in the same large groups form a class and have the same neighbours there, so a
-        large group is counted class by class: one row if it overlaps no other large group.
+        Nodes that are in the same large groups form a class and have the same neighbours there,
+        so a large group is counted class by class: one row if it overlaps no other large group.
         """
-        is_small = F.col("size") <= listed_group_size
-        near = _companions(self._memberships.where(is_small), "node").where("node != other")
-        if self._largest_group <= listed_group_size:
-            return near.groupBy("node").agg(F.count("*").alias("neighbours"))
+        if self._large is None:
+            return self._links.groupBy("node").agg(F.count("*").alias("neighbours"))
 
-        large = self._memberships.where(~is_small)
         # 128 bits that identify a set of groups, without gathering the set in one place.
-        fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)]
-        classes = materialize(large.groupBy("node").agg(F.array(*fingerprint).alias("class")))
-        class_groups = lookup(large, classes, "node").select("class", "group").distinct()
-        linked_classes = materialize(_companions(class_groups, "class"))
+        fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)))
+        classes = materialize(self._large.groupBy("node").agg(fingerprint.alias("class")))
+        class_groups = lookup(self._large, classes, "node").select("class", "group").distinct()
+        linked_classes = materialize(_companions(class_groups, "class").select("class", "other"))
         class_sizes = classes.groupBy(F.col("class").alias("other")).count()
         reach = (
             lookup(linked_classes, class_sizes, "other")
@@ -121,18 +130,22 @@ class CooccurrenceGraph:
             .agg((F.sum("count") - 1).alias("neighbours"))
         )
 
-        near = lookup(near, classes, "node", "left")
-        near = lookup(near, classes.toDF("other", "other_class"), "other", "left")
         both = ["class", "other_class"]
-        only_near = lookup(near, linked_classes.toDF(*both), both, "left_anti")
+        links = lookup(self._links, classes, "node", "left")
+        links = lookup(links, classes.toDF("other", "other_class"), "other", "left")
+        further = lookup(links, linked_classes.toDF(*both), both, "left_anti")
         return (
-            stack([lookup(classes, reach, "class"), only_near.withColumn("neighbours", F.lit(1))])
+            stack([lookup(classes, reach, "class"), further.withColumn("neighbours", F.lit(1))])
             .groupBy("node")
             .agg(F.sum("neighbours").alias("neighbours"))
         )
 
 
 def _companions(memberships: DataFrame, member: str) -> DataFrame:
-    """Each `member` with every `other` that shares a group with it, itself included."""
+    """Each `member` with every `other` that it has `shared_groups` with, itself included."""
     others = memberships.select("group", F.col(member).alias("other"))
-    return memberships.join(others, "group").select(member, "other").distinct()
+    return (
+        memberships.join(others, "group")
+        .groupBy(member, "other")
+        .agg(F.count("*").alias("shared_groups"))
+    )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.functions.numbers import or_zero
 from marketlake.operators.joins import lookup, stack
@@ -11,11 +14,18 @@ from marketlake.workspace import Snapshot, materialize
 
 MAX_STEPS = 500
 
+# First estimates are made inside the tasks, on pieces of about this many points.
+PIECE_SIZE = 2_000
+_STEPS_PER_PIECE = 60
+_ESTIMATE_COLUMNS = "spread DOUBLE, x DOUBLE, y DOUBLE"
+
 # A point this close to the estimate, relative to the group's spread, is taken to lie on it.
 _TOUCHING = 1e-9
 
 
-def geometric_median(points: DataFrame, key: str, tolerance: float = 0.005) -> DataFrame:
+def geometric_median(
+    points: DataFrame, key: str, tolerance: float = 0.005, piece_size: int = PIECE_SIZE
+) -> DataFrame:
     """Per non-null `key` of distinct points `x`, `y`: `points`, `x`, `y` and `total_distance`.
 
     Each step is one join and one sum per group, so a group of any size spreads over all tasks.
@@ -23,11 +33,7 @@ def geometric_median(points: DataFrame, key: str, tolerance: float = 0.005) -> D
     its total is proven to be within `tolerance` of that.
     """
     points = materialize(points.select(key, F.col("x").alias("px"), F.col("y").alias("py")))
-    estimates = points.groupBy(key).agg(
-        F.avg("px").alias("x"),
-        F.avg("py").alias("y"),
-        F.hypot(F.stddev_pop("px"), F.stddev_pop("py")).alias("spread"),
-    )
+    estimates = _first_estimates(points, key, piece_size)
     settled = []
     for _ in range(MAX_STEPS):
         step = Snapshot(
@@ -43,6 +49,38 @@ def geometric_median(points: DataFrame, key: str, tolerance: float = 0.005) -> D
     raise RuntimeError(f"The geometric median did not settle in {MAX_STEPS} steps")
 
 
+def _first_estimates(points: DataFrame, key: str, piece_size: int) -> DataFrame:
+    """Salt each group into pieces, and take the mean of their medians. This saves most steps."""
+
+    def piece_medians(batches):
+        for batch in batches:
+            sizes, members = batch["points"].value_lengths().to_numpy(), batch["points"].flatten()
+            places = members.field("px").to_numpy() + 1j * members.field("py").to_numpy()
+            starts = np.cumsum(sizes) - sizes
+            medians = np.add.reduceat(places, starts) / sizes
+            for _ in range(_STEPS_PER_PIECE):
+                offsets = places - np.repeat(medians, sizes)
+                closeness = 1 / np.maximum(abs(offsets), 1e-100)
+                pulls = np.add.reduceat(offsets * closeness, starts)
+                medians += pulls / np.add.reduceat(closeness, starts)
+            columns = {key: batch[key], "spread": batch["spread"]}
+            yield pa.record_batch({**columns, "x": medians.real, "y": medians.imag})
+
+    groups = points.groupBy(key).agg(
+        F.ceil(F.count("*") / piece_size).alias("pieces"),
+        F.hypot(F.stddev_pop("px"), F.stddev_pop("py")).alias("spread"),
+    )
+    schema = StructType([points.schema[key], *StructType.fromDDL(_ESTIMATE_COLUMNS)])
+    return materialize(
+        lookup(points, materialize(groups), key)
+        .groupBy(key, "spread", F.pmod(F.xxhash64("px", "py"), "pieces").alias("piece"))
+        .agg(F.collect_list(F.struct("px", "py")).alias("points"))
+        .mapInArrow(piece_medians, schema)
+        .groupBy(key, "spread")
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
+    )
+
+
 def _closeness(distance: Column) -> Column:
     return F.when(distance > F.col("spread") * _TOUCHING, 1 / distance).otherwise(0.0)
 
