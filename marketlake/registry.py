@@ -68,6 +68,8 @@ STREAMS = {
     "negative_review_windows": Stream(
         reviews.keep_negative_review_windows, (ORDER_REVIEWS,), needs_source=True
     ),
-    "delivery_review_matches": Stream(reviews.keep_delivery_review_matches, (ORDERS, ORDER_REVIEWS)),
+    "delivery_review_matches": Stream(
+        reviews.keep_delivery_review_matches, (ORDERS, ORDER_REVIEWS)
+    ),
     "loads": Stream(loads.keep_load_activity, (LAKE_OBJECTS,), read=loads.read_loads),
 }

@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.functions.numbers import amount, mean_amount
 from marketlake.functions.times import utc_date, year_month
 from marketlake.operators.cleaning import clean, stamp_ingestion
+from marketlake.operators.joins import lookup
 from marketlake.reports.payments import totals_by_payment_type
 from marketlake.reports.relations import (
     PURCHASE_TIME,
     customer_values,
     order_categories,
     payment_totals,
-    weighted,
 )
 from marketlake.specs import DELIVERED, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_UPDATES, ORDERS
 from marketlake.streaming.sinks import Sink
@@ -40,14 +40,17 @@ def keep_payment_totals(payments: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.publish(totals_by_payment_type(clean(payments, ORDER_PAYMENTS)))
 
 
+def _purchases(orders: DataFrame) -> DataFrame:
+    return clean(orders, ORDERS).where(F.col(PURCHASE_TIME).isNotNull())
+
+
 def keep_monthly_category_orders(orders: DataFrame, source: Source, sink: Sink) -> StreamingQuery:
     """Publish the distinct orders per month and category. An order sent again counts once."""
     market = Marketplace(orders.sparkSession, source)
     categories = materialize(order_categories(market).select("order_id", "category"))
     return sink.publish(
-        clean(orders, ORDERS)
+        _purchases(orders)
         .select("order_id", year_month(PURCHASE_TIME).alias("year_month"))
-        .dropna()
         .dropDuplicates()
         .join(categories, "order_id")
         .groupBy("year_month", "category")
@@ -58,19 +61,28 @@ def keep_monthly_category_orders(orders: DataFrame, source: Source, sink: Sink)
 def keep_daily_tickets(orders: DataFrame, source: Source, sink: Sink) -> StreamingQuery:
     """Publish payment volume and mean payment per purchase date and customer state."""
     market = Marketplace(orders.sparkSession, source)
-    paid_cents = weighted("paid_cents", "accounts")
-    return sink.publish(
-        clean(orders, ORDERS)
-        .where(F.col(PURCHASE_TIME).isNotNull())
-        .join(materialize(customer_values(market, "customer_state")), "customer_id")
-        .join(materialize(payment_totals(market)), "order_id")
-        .groupBy(utc_date(PURCHASE_TIME).alias("purchase_date"), "customer_state")
-        .agg(
-            weighted("payments", "accounts").alias("payments"),
-            amount(paid_cents).alias("total_value"),
-            mean_amount(paid_cents, weighted("paid_values", "accounts")).alias("avg_ticket"),
+    states = materialize(customer_values(market, "customer_state"))
+    payments = materialize(payment_totals(market))
+    day = ["purchase_date", "customer_state"]
+
+    def payments_of(batch: DataFrame) -> DataFrame:
+        measures = ("payments", "paid_values", "paid_cents")
+        return lookup(lookup(batch, states, "customer_id"), payments, "order_id").select(
+            *day, *((F.col(name) * F.col("accounts")).alias(name) for name in measures)
         )
+
+    def tickets(sums: DataFrame) -> DataFrame:
+        return sums.select(
+            *day,
+            "payments",
+            amount("paid_cents").alias("total_value"),
+            mean_amount("paid_cents", "paid_values").alias("avg_ticket"),
+        )
+
+    purchases = _purchases(orders).select(
+        "order_id", "customer_id", utc_date(PURCHASE_TIME).alias("purchase_date")
     )
+    return sink.accumulate(purchases, day, payments_of, tickets)
 
 
 def keep_order_state(updates: DataFrame, sink: Sink) -> StreamingQuery:

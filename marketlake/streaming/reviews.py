@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,7 @@ from marketlake.functions.times import (
     elapsed_micros,
 )
 from marketlake.operators.cleaning import clean
+from marketlake.operators.joins import lookup
 from marketlake.reports.relations import (
     ANSWER_TIME,
     DELIVERY_TIME,
@@ -27,6 +28,9 @@ from marketlake.streaming.sinks import Sink
 from marketlake.tables import Marketplace, Source
 from marketlake.workspace import materialize
 
+# With spans of this many waits, one delivery in four is stored twice.
+_WAITS_PER_SPAN = 4
+
 
 def _answers(reviews: DataFrame) -> DataFrame:
     return clean(reviews, ORDER_REVIEWS).select(
@@ -44,22 +48,20 @@ def keep_negative_review_windows(
 ) -> StreamingQuery:
     """Publish each category's negative rate over windows of `days` that start every midnight.
 
-    A review counts once per item of its order. State holds one row per day and category, and
+    A review counts once per item of its order. Sums are kept per day and category, and
     the overlapping windows are added up from those when they are published.
     """
     market = Marketplace(reviews.sparkSession, source)
     categories = materialize(order_categories(market).select("order_id", "category", "units"))
-    is_negative = F.col("review_score") <= HIGHEST_NEGATIVE_SCORE
-    daily = (
-        _answers(reviews)
-        .where(F.col("answered_at").isNotNull())
-        .join(categories, "order_id")
-        .groupBy(day_number("answered_at").cast("bigint").alias("day"), "category")
-        .agg(
-            F.sum("units").alias("reviews"),
-            F.sum(F.when(is_negative, F.col("units")).otherwise(0)).alias("negatives"),
+
+    def by_category(answers: DataFrame) -> DataFrame:
+        is_negative = F.col("review_score") <= HIGHEST_NEGATIVE_SCORE
+        return lookup(answers, categories, "order_id").select(
+            day_number("answered_at").cast("bigint").alias("day"),
+            "category",
+            F.col("units").alias("reviews"),
+            F.when(is_negative, F.col("units")).otherwise(0).alias("negatives"),
         )
-    )
 
     def into_windows(totals: DataFrame) -> DataFrame:
         midnight = F.timestamp_seconds(F.col("day") * SECONDS_PER_DAY)
@@ -79,7 +81,8 @@ def keep_negative_review_windows(
             )
         )
 
-    return sink.publish(daily, into_windows)
+    answered = _answers(reviews).where(F.col("answered_at").isNotNull()).drop("review_id")
+    return sink.accumulate(answered, ["day", "category"], by_category, into_windows)
 
 
 def keep_delivery_review_matches(
@@ -88,17 +91,27 @@ def keep_delivery_review_matches(
     """Append each delivery with every review that was answered up to `within_days` after it.
 
     Either side may come first and arbitrarily late, so both stay in state, cut down to the few
-    columns that a match needs.
+    columns that a match needs. State is keyed by order and span of time, which spreads a hot
+    order over tasks and compares a review only with deliveries near it.
     """
+
+    def span_of(day: Column) -> Column:
+        return F.floor(day / (_WAITS_PER_SPAN * max(within_days, 1)))
+
+    delivery_day = day_number(DELIVERY_TIME)
+    # The wait touches one span or two. A row without a delivery time has none and drops out.
+    spans = F.sequence(span_of(delivery_day), span_of(delivery_day + within_days))
     deliveries = clean(orders, ORDERS).select(
         "order_id",
+        F.explode(spans).alias("span"),
         F.col(DELIVERY_TIME).alias("delivered_at"),
         calendar_days(PURCHASE_TIME, DELIVERY_TIME).alias("delivery_days"),
     )
+    answers = _answers(reviews).where(F.col("answered_at").isNotNull())
+    answers = answers.withColumn("span", span_of(day_number("answered_at")))
     wait = elapsed_micros("delivered_at", "answered_at")
     return sink.append(
-        deliveries.where(F.col("delivered_at").isNotNull())
-        .join(_answers(reviews).where(F.col("answered_at").isNotNull()), "order_id")
+        deliveries.join(answers, ["order_id", "span"])
         .where(wait.between(0, within_days * MICROS_PER_DAY))
         .select(
             "order_id", "review_id", "delivered_at", "answered_at", "delivery_days", "review_score"

@@ -1,4 +1,4 @@
-"""Where a stream's results go. All three ways survive a restart without losing or doubling rows."""
+"""Where a stream's results go. Every way survives a restart without losing or doubling rows."""
 
 from __future__ import annotations
 
@@ -6,11 +6,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketlake.operators.joins import stack
 from marketlake.session import settings
+from marketlake.sources import storage
 from marketlake.sources.monthly_table import MonthlyTable
-from marketlake.sources.parquet import write_table
+from marketlake.sources.parquet import read_table, write_table
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -37,16 +42,37 @@ class Sink:
         writer = rows.writeStream.format("parquet").options(path=self.path, compression="snappy")
         return self._start(rows, writer.outputMode("append"))
 
-    def publish(
-        self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> StreamingQuery:
-        """Replace the table with `finish(totals)` after each batch. For small aggregates."""
+    def publish(self, totals: DataFrame) -> StreamingQuery:
+        """Replace the table with a small streaming aggregate after each batch."""
 
         def replace(batch: DataFrame, _batch_id: int) -> None:
-            write_table(finish(batch).repartition(1), self.path)
+            write_table(batch, self.path)
 
         return self._start(totals, totals.writeStream.outputMode("complete").foreachBatch(replace))
 
+    def accumulate(
+        self, rows: DataFrame, keys: Sequence[str], measure: Step, finish: Step
+    ) -> StreamingQuery:
+        """Sum the columns of `measure(batch)` by `keys`, and publish `finish` of the sums so far.
+
+        This is for joins ahead of an aggregate. Within a stateful stream a hot join key goes to
+        one task, whereas `measure` is a batch job, in which Spark splits it. Each batch reads
+        the sums of the one before and writes its own elsewhere, so repeating it adds nothing.
+        """
+
+        def sums_of(batch_id: int) -> str:
+            return storage.child(self.checkpoint, "sums", str(batch_id % 2))
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            parts = [measure(batch)]
+            if batch_id > 0:
+                parts.append(read_table(batch.sparkSession, sums_of(batch_id - 1)))
+            columns = [F.sum(name).alias(name) for name in parts[0].columns if name not in keys]
+            sums = write_table(stack(parts).groupBy(*keys).agg(*columns), sums_of(batch_id))
+            write_table(finish(sums), self.path)
+
+        return self._start(rows, rows.writeStream.foreachBatch(add))
+
     def upsert(self, totals: DataFrame, keys: Sequence[str], month_column: str) -> StreamingQuery:
         """Merge the groups that a batch changed into a table laid out by month. For large ones."""
         table = MonthlyTable(totals.sparkSession, self.path, month_column)
