@@ -57,7 +57,7 @@ def _connection(spark: SparkSession, args: argparse.Namespace) -> Database | Non
     if not args.url:
         return None
     properties = json.loads(storage.read_text(spark, args.properties)) if args.properties else {}
-    return Database(args.url, properties)
+    return Database(args.url, properties, args.connections)
 
 
 def _parameter(text: str) -> tuple[str, Any]:
@@ -193,7 +193,7 @@ def _add_sources(commands: _Commands) -> None:
         "load-database",
         "replace the four operational tables in a database",
         lambda spark, a: database.load_source_database(
-            spark, a.source, database=_connection(spark, a), writers=a.connections
+            spark, a.source, database=_connection(spark, a)
         ),
         "source",
     )

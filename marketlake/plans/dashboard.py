@@ -54,7 +54,8 @@ def leading_series(monthly: DataFrame, n: int = 5) -> DataFrame:
     """Monthly category orders with a column for each of the `n` leading categories, by name."""
     leaders = top_groups(monthly, "category", "total_orders", n)
     names = sorted(row.category for row in leaders.collect())
-    return pivot_fill(monthly, "year_month", "category", "total_orders", names).orderBy("year_month")
+    series = pivot_fill(monthly, "year_month", "category", "total_orders", names)
+    return series.orderBy("year_month")
 
 
 def trend_chart(spark: SparkSession, refined_root: str, *, n: int = 5) -> DataFrame:

@@ -49,8 +49,10 @@ def query_tables(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str)
     query = _CLOSING_SEMICOLON.sub(r"\1", sql.removeprefix(BYTE_ORDER_MARK))
     if not tables:
         return spark.sql(query)
-    names = ", ".join(f"{quoted(name)} AS (FROM {{t{n}}} SELECT *)" for n, name in enumerate(tables))
     frames = {f"t{n}": rows for n, rows in enumerate(tables.values())}
+    names = ", ".join(
+        f"{quoted(name)} AS (SELECT * FROM {{{frame}}})" for name, frame in zip(tables, frames)
+    )
     literal = query.replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {names} (\n{literal}\n)", **frames)
 

@@ -85,9 +85,8 @@ def build_trusted(
     report = run_each(spark, build, [spec for spec in specs if spec.name not in missing])
     if database:
         register_trusted(spark, trusted_root, database)
-    return summary_table(
-        spark, report, "table_name STRING, rows_before BIGINT, rows_after BIGINT, rows_dropped BIGINT"
-    )
+    columns = "table_name STRING, rows_before BIGINT, rows_after BIGINT, rows_dropped BIGINT"
+    return summary_table(spark, report, columns)
 
 
 def register_trusted(spark: SparkSession, trusted_root: str, database: str) -> list[str]:

@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from marketlake.operators.cleaning import clean_names
+from marketlake.session import byte_setting
+from marketlake.sources import storage
+from marketlake.sources.large_csv import has_quoted_line_breaks, read_records
 from marketlake.specs import TEXT, TableSpec
 
-# A file that may hold quoted line breaks is read by one task, so no file may grow large.
+# A file that may hold quoted line breaks is read fastest by one task, so none is written large.
 RECORDS_PER_FILE = 1_000_000
 
+# A file from elsewhere is shared between tasks once it has the size of this many input partitions.
+LARGE_FILE_PARTITIONS = 8
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -51,7 +57,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     postal prefixes, which lose their leading zeros.
     """
     reader = spark.read.options(**READ_OPTIONS)
-    return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema)
+    if not _has_large_file(spark, path):
+        return reader.csv(path, schema, inferSchema=True)
+    if not has_quoted_line_breaks(spark, path):
+        return reader.csv(path, schema, inferSchema=True, multiLine=False)
+    if schema is None:
+        raise ValueError(f"{path} is large and has quoted line breaks: give its schema")
+    fields = F.from_csv("record", schema.toDDL(), READ_OPTIONS).alias("fields")
+    # Unpacking with a generator parses each record once, not once per column.
+    return read_records(spark, path, schema.names).select(F.inline(F.array(fields)))
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    limit = LARGE_FILE_PARTITIONS * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if storage.data_bytes(spark, path) <= limit:
+        return False
+    return not spark.read.load(path, "binaryFile").where(F.col("length") > limit).isEmpty()
 
 
 def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

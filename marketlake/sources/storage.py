@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The few paths that match a glob `pattern`."""
+    file_system, location = resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute URI, with the cluster's default file system if it names none."""
     file_system, location = resolve(spark, path)

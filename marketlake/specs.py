@@ -34,6 +34,7 @@ class TableSpec:
         times: Text columns that cleaning turns into timestamps.
         identity: Columns that should identify a row. Sources do repeat them.
         exported_as: The table's name in a Parquet export, where it differs.
+        downloaded_as: The table's name in a CSV download, where it is not `*_{name}_dataset`.
     """
 
     name: str
@@ -42,11 +43,22 @@ class TableSpec:
     times: tuple[str, ...] = ()
     identity: tuple[str, ...] = ()
     exported_as: str | None = None
+    downloaded_as: str | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.columns.items()])
 
+    @property
+    def parquet_name(self) -> str:
+        return f"{self.exported_as or self.name}.parquet"
+
+    @property
+    def file_patterns(self) -> tuple[str, ...]:
+        """What the table may be called in a source folder, in order of preference."""
+        download = self.downloaded_as or f"*_{self.name}_dataset"
+        return self.parquet_name, f"{self.name}.csv", f"{download}.csv"
+
 
 ORDER_TIMES = (
     "order_purchase_timestamp",
@@ -152,6 +164,7 @@ CATEGORY_TRANSLATION = TableSpec(
     {"product_category_name": TEXT, "product_category_name_english": TEXT},
     keys=("product_category_name",),
     identity=("product_category_name",),
+    downloaded_as="product_category_name_translation",
 )
 
 ORDER_UPDATES = TableSpec(

@@ -16,7 +16,7 @@ from marketlake.sources.summaries import summary_table
 from marketlake.specs import SPECS, STATE_BOUNDARIES
 
 Source = str | Mapping[str, DataFrame]
-"""DataFrames by table name, or a source export: a folder of `{table}.parquet` or `{table}.csv`."""
+"""DataFrames by table name, or a source export: a folder with one file or subfolder per table."""
 
 
 class Marketplace:
@@ -41,18 +41,16 @@ class Marketplace:
     def boundary_files(self) -> DataFrame:
         """The `file_name` and `content` of the state-boundary files. There may be none.
 
-        They are rows of `source_files`, or else the export's `state_boundaries.geojson`.
+        They are rows of `source_files`, or else the export's `.geojson` file.
         """
         if "source_files" in self:
             files = self["source_files"].where(F.col("table_name") == STATE_BOUNDARIES)
             return files.select("file_name", "content")
-        name = f"{STATE_BOUNDARIES}.geojson"
-        if not isinstance(self._source, Mapping):
-            path = storage.child(self._source, name)
-            if storage.exists(self.spark, path):
-                text = self.spark.read.text(path, wholetext=True)
-                return text.select(F.lit(name).alias("file_name"), F.col("value").alias("content"))
-        return summary_table(self.spark, [], "file_name STRING, content STRING")
+        path = None if isinstance(self._source, Mapping) else self._first_of(["*.geojson"])
+        if path is None:
+            return summary_table(self.spark, [], "file_name STRING, content STRING")
+        text = self.spark.read.text(path, wholetext=True)
+        return text.select("_metadata.file_name", F.col("value").alias("content"))
 
     def raw(self, table: str) -> DataFrame:
         """A table as the source has it: every row and every column."""
@@ -71,9 +69,16 @@ class Marketplace:
         return reader.parquet(path)
 
     def _find(self, table: str) -> str | None:
-        names = (f"{SPECS[table].exported_as or table}.parquet", f"{table}.csv")
-        paths = (storage.child(self._source, name) for name in names)
-        return next((path for path in paths if storage.exists(self.spark, path)), None)
+        return self._first_of(SPECS[table].file_patterns)
+
+    def _first_of(self, patterns: Iterable[str]) -> str | None:
+        for pattern in patterns:
+            matches = storage.matching(self.spark, storage.child(self._source, pattern))
+            if len(matches) > 1:
+                raise ValueError(f"More than one file matches {pattern}: {', '.join(matches)}")
+            if matches:
+                return matches[0]
+        return None
 
 
 def read_trusted_zone(
