@@ -16,9 +16,9 @@ def open_export(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table of a Parquet export."""
     connection = duckdb.connect()
     for spec in SPECS.values():
-        name = spec.exported_as or spec.name
-        path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        path = Path(folder) / spec.parquet_name
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
