@@ -41,11 +41,13 @@ def ratio(numerator: Column | str, denominator: Column | str, scale: float = 1)
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
-    """The quotient of two integers, rounded half away from zero. Null for a zero denominator."""
-    exact = F.try_divide(
-        as_column(numerator).cast("decimal(19,0)"), as_column(denominator).cast("decimal(19,0)")
-    )
-    return F.round(exact, places).cast("double")
+    """The quotient of two whole numbers, rounded half away from zero. Null if dividing by zero.
+
+    It is exact for numbers of up to 19 digits, and taken in floating point beyond that.
+    """
+    terms = as_column(numerator), as_column(denominator)
+    exact = F.try_divide(*(term.try_cast("decimal(19,0)") for term in terms))
+    return F.coalesce(F.round(exact, places).cast("double"), F.round(F.try_divide(*terms), places))
 
 
 def mean_amount(total_cents: Column | str, values: Column | str) -> Column:

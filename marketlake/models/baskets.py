@@ -11,8 +11,12 @@ from marketlake.models.training import TRAINING_ENDS
 from marketlake.operators.cooccurrence import CooccurrenceGraph
 from marketlake.operators.joins import lookup, stack
 from marketlake.operators.ranking import top_k, top_k_per_group
-from marketlake.reports.buyers import purchases
-from marketlake.reports.relations import PURCHASE_TIME, categorised_items, order_categories
+from marketlake.reports.relations import (
+    PURCHASE_TIME,
+    categorised_items,
+    order_categories,
+    with_buyer,
+)
 from marketlake.sources.summaries import summary_table
 from marketlake.tables import Marketplace, Source
 from marketlake.workspace import Snapshot, materialize
@@ -89,15 +93,20 @@ def recommend_categories(
     the top, so buyers are never paired with the whole catalogue.
     """
     market = Marketplace(spark, source)
-    early = purchases(market).where(F.col(PURCHASE_TIME) < utc_midnight(training_ends))
+    early = market["orders"].where(F.col(PURCHASE_TIME) < utc_midnight(training_ends))
     named = order_categories(market).where(F.col("category").isNotNull())
+    per_account = (
+        lookup(early.select("customer_id", "order_id").distinct(), named, "order_id")
+        .groupBy("customer_id", "category")
+        .count()
+    )
     # The hash breaks ties without favouring the names at one end of the alphabet.
     fondness = F.struct("orders", F.xxhash64("buyer_id", "category"))
     favourite = F.max_by("category", fondness).over(Window.partitionBy("buyer_id"))
     history = materialize(
-        lookup(early.select("buyer_id", "order_id").distinct(), named, "order_id")
+        with_buyer(market, per_account)
         .groupBy("buyer_id", "category")
-        .agg(F.count("*").alias("orders"))
+        .agg(F.sum("count").alias("orders"))
         .withColumn("favourite", favourite)
     )
     appeal = materialize(_appeal(history, k))

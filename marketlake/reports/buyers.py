@@ -16,23 +16,11 @@ from marketlake.workspace import new_folder
 SKETCH_REGISTER_BITS = 14
 
 
-def purchases(market: Marketplace) -> DataFrame:
-    """Order rows that have a purchase time, once per `buyer_id`."""
-    return with_buyer(market, dated_orders(market))
-
-
-def category_purchases(market: Marketplace) -> DataFrame:
-    """`purchases`, once per `category` in the order."""
-    return lookup(purchases(market), order_categories(market), "order_id")
-
-
 def buyer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many buyers of each first-purchase month buy again in each later month."""
-    active = (
-        purchases(Marketplace(spark, source))
-        .select("buyer_id", month_number(PURCHASE_TIME).alias("month"))
-        .distinct()
-    )
+    market = Marketplace(spark, source)
+    months = dated_orders(market).select("customer_id", month_number(PURCHASE_TIME).alias("month"))
+    active = with_buyer(market, months.distinct()).select("buyer_id", "month").distinct()
     # After the distinct, even the busiest buyer has just one row per calendar month.
     cohorts = (
         active.withColumn("cohort", F.min("month").over(Window.partitionBy("buyer_id")))
@@ -51,9 +39,12 @@ def buyer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_buyer_sketches(spark: SparkSession, source: Source) -> DataFrame:
     """One HyperLogLog sketch of the buyers per `category` and `year_month`."""
+    market = Marketplace(spark, source)
+    orders = dated_orders(market).withColumn("year_month", year_month(PURCHASE_TIME))
+    purchases = lookup(orders, order_categories(market), "order_id")
     return (
-        category_purchases(Marketplace(spark, source))
-        .groupBy("category", year_month(PURCHASE_TIME).alias("year_month"))
+        with_buyer(market, purchases.select("customer_id", "category", "year_month").distinct())
+        .groupBy("category", "year_month")
         .agg(F.hll_sketch_agg("buyer_id", SKETCH_REGISTER_BITS).alias("sketch"))
     )
 

@@ -16,6 +16,7 @@ from marketlake.reports.relations import (
     orders_with_status,
     product_categories,
     weighted,
+    weighted_count,
     with_customer_state,
 )
 from marketlake.specs import DELIVERED
@@ -32,7 +33,7 @@ def best_selling_categories(spark: SparkSession, source: Source, *, k: int = 10)
         .count()
         .join(product_categories(market), "product_id")
         .groupBy(F.col("category").alias("categoria"))
-        .agg(weighted("count", "listings").alias("total_ventas"))
+        .agg(weighted_count("count", "listings").alias("total_ventas"))
     )
     return top_k(categories, "total_ventas", k, ["categoria"])
 
@@ -177,7 +178,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         orders.join(baskets, "order_id")
         .groupBy(*dimensions)
         .agg(
-            weighted("units", "links").alias("units"),
+            weighted_count("units", "links").alias("units"),
             F.array(*map(F.count_if, marks_by_level)).alias("orders"),
             weighted("price_cents", "links").alias("price_cents"),
         )

@@ -59,10 +59,10 @@ def zip_centroids(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("zip_prefix", "field", "spelling")
         .count()
     )
-    commonest_first = F.when(F.col("spelling").isNotNull(), F.struct(-F.col("count"), "spelling"))
+    rarity = F.when(F.col("spelling").isNotNull(), F.struct(-F.col("count"), "spelling"))
     names = spellings.groupBy("zip_prefix").agg(
         F.sum(_only("city", F.col("count"))).alias("row_count"),
-        *(F.min(_only(name, commonest_first))["spelling"].alias(name) for name in ("city", "state")),
+        *(F.min(_only(name, rarity))["spelling"].alias(name) for name in ("city", "state")),
     )
     return names.join(prefix_places(market), "zip_prefix", "left").select(
         "zip_prefix", "row_count", or_zero("points").alias("points"), "lat", "lng", "city", "state"

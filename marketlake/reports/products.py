@@ -26,7 +26,7 @@ def top_products_per_category(spark: SparkSession, source: Source, *, k: int = 1
             "category",
             "product_id",
             (F.col("sold") * F.col("listings")).alias("units"),
-            amount(F.col("price_cents") * F.col("listings")).alias("revenue"),
+            amount(F.col("price_cents").cast("double") * F.col("listings")).alias("revenue"),
         )
     )
     totals = products.groupBy("category").agg(F.sum("units").alias("category_units"))

@@ -8,6 +8,8 @@ however often a key repeats. Spark prunes the aggregates that a report does not
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,18 @@ ESTIMATED_TIME = "order_estimated_delivery_date"
 ANSWER_TIME = "review_answer_timestamp"
 
 
-def weighted(value: str, weight: str) -> Column:
-    """The sum of `value` over joined rows, where each row stands for `weight` of them."""
-    return F.sum(F.col(value) * F.col(weight))
+def weighted_count(rows: str, weight: str) -> Column:
+    """The number of joined rows, where each of `rows` stands for `weight` of them."""
+    return F.sum(F.col(rows) * F.col(weight))
+
+
+def weighted(value: str, *weights: str) -> Column:
+    """The sum of `value` over joined rows, where each row stands for the product of `weights`.
+
+    A key that is hot in several tables multiplies beyond any integer type. Doubles cannot
+    overflow there, and hold whole numbers exactly up to 9e15, in any order of adding.
+    """
+    return F.sum(math.prod(map(F.col, weights), start=F.col(value).cast("double")))
 
 
 def orders_with_status(market: Marketplace, status: str | None) -> DataFrame:
@@ -55,11 +66,14 @@ def with_customer_state(market: Marketplace, orders: DataFrame, how: str = "inne
     return lookup(orders, customer_values(market, "customer_state"), "customer_id", how)
 
 
-def with_buyer(market: Marketplace, orders: DataFrame) -> DataFrame:
-    """Each order row once per `buyer_id`, the person behind the customer account."""
-    buyers = customer_values(market, "customer_unique_id").where(is_filled("customer_unique_id"))
-    buyers = buyers.select("customer_id", F.col("customer_unique_id").alias("buyer_id"))
-    return lookup(orders, buyers, "customer_id")
+def with_buyer(market: Marketplace, activity: DataFrame) -> DataFrame:
+    """Each row once per `buyer_id`, the person behind its `customer_id`.
+
+    A shared account can have many buyers, so reduce `activity` to a few rows per account first.
+    """
+    buyer = F.col("customer_unique_id").alias("buyer_id")
+    buyers = market["customers"].select("customer_id", buyer).where(is_filled("buyer_id"))
+    return lookup(activity, buyers.distinct(), "customer_id")
 
 
 def _earliest_times() -> list[Column]:
@@ -122,7 +136,7 @@ def order_categories(market: Marketplace) -> DataFrame:
         .groupBy("order_id", "category")
         .agg(
             F.sum("listings").alias("units"),
-            F.sum(cents("price") * F.col("listings")).alias("price_cents"),
+            F.sum(cents("price").cast("double") * F.col("listings")).alias("price_cents"),
         )
     )
 

@@ -13,6 +13,7 @@ from marketlake.reports.relations import (
     order_copies,
     review_totals,
     weighted,
+    weighted_count,
 )
 from marketlake.specs import HIGHEST_NEGATIVE_SCORE
 from marketlake.tables import Marketplace, Source
@@ -40,8 +41,8 @@ def negative_reviews_by_category(
         .join(review_totals(market, max_score), "order_id")
         .groupBy("category")
         .agg(
-            weighted("reviews", "units").alias("total_reviews"),
-            weighted("negatives", "units").alias("negative_reviews"),
+            weighted_count("reviews", "units").alias("total_reviews"),
+            weighted_count("negatives", "units").alias("negative_reviews"),
         )
         .where(F.col("total_reviews") >= min_reviews)
         .withColumn(
@@ -67,7 +68,7 @@ def rating_by_category(spark: SparkSession, source: Source, *, k: int = 10) -> D
             rounded_ratio(weighted("score_sum", "weight"), weighted("scores", "weight"), 2).alias(
                 "calificacion_promedio"
             ),
-            weighted("reviews", "weight").alias("total_reviews"),
+            weighted_count("reviews", "weight").alias("total_reviews"),
         )
     )
     return top_k(categories, "calificacion_promedio", k, ["categoria"])

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import amount, or_zero, ratio, rounded_ratio
-from marketlake.functions.times import MICROS_PER_DAY
-from marketlake.operators.joins import lookup, stack
+from marketlake.operators.joins import lookup
 from marketlake.operators.ranking import top_k
 from marketlake.operators.running import Ordering, max_before, running_sum
 from marketlake.reports.relations import (
-    ANSWER_TIME,
     order_copies,
     order_sellers,
-    order_times,
     orders_with_status,
     review_totals,
     weighted,
@@ -45,21 +42,14 @@ def top_sellers(
     orders = order_copies(orders_with_status(market, status)).join(
         review_totals(market), "order_id"
     )
+    score_sum, scores = (weighted(name, "order_rows", "units") for name in ("score_sum", "scores"))
     totals = (
         lookup(order_sellers(market), orders, "order_id")
-        .withColumns(
-            {
-                "item_repeats": F.col("order_rows") * F.col("reviews"),
-                "review_repeats": F.col("order_rows") * F.col("units"),
-            }
-        )
         .groupBy("seller_id")
         .agg(
-            weighted("price_cents", "item_repeats").alias("price_cents"),
+            weighted("price_cents", "order_rows", "reviews").alias("price_cents"),
             F.count("*").alias("total_orders"),
-            rounded_ratio(
-                weighted("score_sum", "review_repeats"), weighted("scores", "review_repeats"), 3
-            ).alias("avg_review_score"),
+            rounded_ratio(score_sum, scores, 3).alias("avg_review_score"),
         )
         .where(F.col("total_orders") >= min_orders)
     )
@@ -137,61 +127,3 @@ def seller_revenue_rating_frontier(
         .where(F.col("rival").isNull() | (F.col("rival") <= standing))
         .select(*candidates.columns)
     )
-
-
-def seller_rating_at_purchase(
-    spark: SparkSession, source: Source, *, recent_days: int = 90
-) -> DataFrame:
-    """The rating that each seller had at the moment of each purchase, overall and recently.
-
-    Reviews and purchases go on one timeline per seller. A review enters it just after it is
-    answered and leaves the recent figures `recent_days` later, so each purchase reads its
-    figures off running sums and is never paired with the reviews before it.
-    """
-    market = Marketplace(spark, source)
-    sales = order_sellers(market).select("order_id", "seller_id")
-    purchase_times = order_times(market).where(F.col("purchased_at").isNotNull())
-    purchases = lookup(sales, purchase_times, "order_id").select(
-        "seller_id", F.unix_micros("purchased_at").alias("at"), "order_id"
-    )
-    answers = (
-        market["order_reviews"]
-        .where(F.col("review_score").isNotNull() & F.col(ANSWER_TIME).isNotNull())
-        .groupBy("order_id", (F.unix_micros(ANSWER_TIME) + 1).alias("known_at"))
-        .agg(F.count("*").alias("n"), F.sum("review_score").alias("total"))
-    )
-    reviews = (
-        lookup(sales, answers, "order_id")
-        .groupBy("seller_id", "known_at")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    )
-
-    def change(delay: int, overall: int, recent: int):
-        return F.struct(
-            (F.col("known_at") + delay).alias("at"),
-            (F.col("n") * overall).alias("n"),
-            (F.col("total") * overall).alias("total"),
-            (F.col("n") * recent).alias("recent_n"),
-            (F.col("total") * recent).alias("recent_total"),
-        )
-
-    enters, ages = change(0, 1, 1), change(recent_days * MICROS_PER_DAY, 0, -1)
-    changes = reviews.select("seller_id", F.inline(F.array(enters, ages)))
-    # Changes have no order_id, which sorts them before the purchases of the same instant.
-    order = Ordering(by=["seller_id"], sort=["at", "order_id"])
-    timeline = order.scan(
-        order.split(stack([purchases, changes])),
-        prior_reviews=running_sum("n"),
-        prior_sum=running_sum("total"),
-        recent_reviews=running_sum("recent_n"),
-        recent_sum=running_sum("recent_total"),
-    )
-    return timeline.where(F.col("order_id").isNotNull()).select(
-        "order_id",
-        "seller_id",
-        F.timestamp_micros("at").alias("purchased_at"),
-        "prior_reviews",
-        ratio("prior_sum", "prior_reviews").alias("prior_score"),
-        "recent_reviews",
-        ratio("recent_sum", "recent_reviews").alias("recent_score"),
-    )

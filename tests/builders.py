@@ -233,7 +233,7 @@ def awkward_rows() -> dict[str, Records]:
 
 def _awkward_files() -> list[dict]:
     files = [
-        ("a.csv", "order_reviews", '﻿\r\n Review ID ,note,n\r\nr1,"x\r\n""y"",z",1\r\n\r\nr2'),
+        ("a.csv", "order_reviews", '\ufeff\r\n Review ID ,note,n\r\nr1,"x\r\n""y"",z",1\r\n\r\nr2'),
         ("b.csv", "order_reviews", "n,review_id,at\n3000000000,r3,2018-01-02 03:04:05,surplus\n"),
         ("c.csv", "order_payments", 'value,x-Y,A  B\n1.5,"1,5",2018-02-30 00:00:00\n-2,,\n'),
         ("clash.csv", "order_payments", "Order ID,order_id,value\no1,o2,word\n"),

@@ -19,7 +19,8 @@ def command(spark, capsys):
 
 
 def test_the_stages_build_a_lake(spark, command, small_export, tmp_path):
-    raw, trusted, refined, result = (tmp_path / name for name in ("raw", "trusted", "refined", "out"))
+    raw, trusted, refined = (tmp_path / layer for layer in ("raw", "trusted", "refined"))
+    result = tmp_path / "result"
 
     assert "state_boundaries" in command("ingest", "--source", small_export, "--lake", tmp_path)
     assert command("verify", "--lake", tmp_path).count("|ok") == 3

@@ -35,10 +35,10 @@ SORTED = {
 }
 
 
-def check(spark, name, export):
+def check(spark, name, export, **parameters):
     job = registry.reports()[name]
     assert_matches_sql(
-        job(spark, export),
+        job(spark, export, **parameters),
         open_export(export),
         expected_sql(job),
         unstated=UNSTATED_COLUMNS.get(name, ()),
@@ -61,6 +61,10 @@ def test_on_awkward_rows_in_another_time_zone_without_broadcasts(spark, awkward_
         check(spark, name, awkward_export)
 
 
+def test_crowded_orders_give_the_same_ratings(spark, awkward_export):
+    check(spark, "seller_rating_at_purchase", awkward_export, crowd=2)
+
+
 def test_every_job_copes_with_empty_tables(spark, empty_export):
     def outcome(name):
         try:

@@ -107,13 +107,19 @@ def test_ratios_are_rounded_on_the_exact_quotient(spark, places):
     ]
 
 
+def test_ratios_of_huge_numbers_do_not_overflow(spark):
+    third = numbers.rounded_ratio("x", F.col("x") * 3, 2)
+    assert apply(spark, third, "DOUBLE", [1.0, 1e30]) == [0.33, 0.33]
+
+
 def test_dividing_by_zero_gives_null(spark):
     both = F.array(numbers.ratio("x", F.lit(0)), numbers.rounded_ratio("x", F.lit(0), 2))
     assert apply(spark, both, "BIGINT", [1]) == [[None, None]]
 
 
 def test_half_kilobytes_go_to_the_even_digit(spark):
-    assert apply(spark, numbers.kilobytes("x"), "BIGINT", [0, 256, 768, 1_100]) == [0, 0.2, 0.8, 1.1]
+    sizes = {0: 0, 256: 0.2, 768: 0.8, 1_100: 1.1}
+    assert apply(spark, numbers.kilobytes("x"), "BIGINT", sizes) == list(sizes.values())
 
 
 def test_only_spaces_are_blank(spark):
@@ -124,7 +130,7 @@ def test_only_spaces_are_blank(spark):
 
 
 def test_names_are_cleaned_alike_in_python_and_in_spark(spark):
-    names = {" Order ID ": "order_id", "A  B": "a__b", "x-Y": "x-y", "\tPREÇO ": "preço"}
+    names = {" Order ID ": "order_id", "A  B": "a__b", "x-Y": "x-y", "\tPREÇO\xa0": "preço"}
     assert [text.clean_name(name) for name in names] == list(names.values())
     assert apply(spark, text.clean_name_of(F.col("x")), "STRING", names) == list(names.values())
 
@@ -156,10 +162,11 @@ def test_csv_text_is_split_as_it_was_written(spark, files, line_end):
         return buffer.getvalue()
 
     lines = F.array_prepend(csv_text.data_records("x"), csv_text.header_record("x"))
-    assert apply(spark, F.transform(lines, csv_text.fields_of), "STRING", map(written, files)) == files
+    fields = F.transform(lines, csv_text.fields_of)
+    assert apply(spark, fields, "STRING", map(written, files)) == files
 
 
 def test_records_are_counted_without_header_and_empty_lines(spark):
-    counts = {"": 0, "﻿": 0, "a,b": 0, "﻿\n\na,b\r\n\r\n1,2": 1, 'a\n"x\n\ny"\n,\n': 2}
+    counts = {"": 0, "\ufeff": 0, "a,b": 0, "\ufeff\n\na,b\r\n\r\n1,2": 1, 'a\n"x\n\ny"\n,\n': 2}
     counts['a\n"' + '""\n' * 100_000 + '"\n'] = 1
     assert apply(spark, csv_text.data_record_count("x"), "STRING", counts) == list(counts.values())

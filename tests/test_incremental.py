@@ -89,6 +89,7 @@ def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_p
     )
 
     untouched, before = list(tmp_path.glob("*/year_month=2018-02/part-*")), bag(published.read())
-    assert incremental.refresh_monthly_orders(spark, source, str(tmp_path)) == ["2018-01", "2018-03"]
+    rewritten = incremental.refresh_monthly_orders(spark, source, str(tmp_path))
+    assert rewritten == ["2018-01", "2018-03"]
     assert bag(published.read()) == before
     assert untouched and all(file.exists() for file in untouched)

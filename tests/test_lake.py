@@ -57,7 +57,7 @@ class TestRestart:
         return lake, finished
 
     @pytest.mark.parametrize("table", [spec.name for spec in MARKETPLACE_TABLES])
-    def test_trusted_rows_are_neither_lost_nor_doubled(self, spark, awkward_export, restarted, table):
+    def test_no_row_is_lost_or_doubled(self, spark, awkward_export, restarted, table):
         lake, _ = restarted
         stored = read_trusted_zone(spark, lake.trusted, [table])[table]
         assert stored.columns == [*SPECS[table].columns, "ingested_at"]
@@ -162,27 +162,29 @@ class TestTrusted:
         assert spark.table("owned.orders").count() == 2
 
     def test_quarantine_keeps_rejected_rows_as_they_were(self, spark, tmp_path):
-        orders = records("order_id customer_id order_approved_at", ("o", " ", "soon"), ("o", "c", ""))
+        orders = records("order_id customer_id order_approved_at", ("o", " ", "x"), ("o", "c", ""))
         tables = {spec.name: [] for spec in MARKETPLACE_TABLES} | {"orders": orders}
+        source = marketplace(spark, **tables)
         for _ in range(2):
-            quarantine_blank_keys(spark, marketplace(spark, **tables), quarantine_root=str(tmp_path))
+            quarantine_blank_keys(spark, source, quarantine_root=str(tmp_path))
         stored = spark.read.parquet(str(tmp_path / "orders"))
         assert rows_of(stored.select("order_approved_at", "key_column", "reason")) == [
-            ("soon", "customer_id", "spaces")
+            ("x", "customer_id", "spaces")
         ]
 
 
 class TestSql:
     def test_a_file_may_have_a_mark_comments_and_a_semicolon(self, spark, tmp_path):
-        text = "\ufeff-- it's first;\nWITH s AS (FROM sellers) SELECT '{a};', count(*) FROM s; -- end"
+        text = "\ufeff-- it's;\nWITH s AS (FROM sellers) SELECT '{a};', count(*) FROM s; -- end"
         source = marketplace(spark, sellers=records("seller_id", ("s",), (" ",)))
         path = write_files(tmp_path, {"report.sql": text}) + "/report.sql"
         assert rows_of(run_sql_file(spark, source, path)) == [("{a};", 1)]
 
     def test_views_of_the_session_stay_as_they_are(self, spark):
         spark.range(5).createTempView("products")
+        source = marketplace(spark, products=[])
         try:
-            counted = run_sql(spark, marketplace(spark, products=[]), "SELECT count(*) FROM products")
+            counted = run_sql(spark, source, "SELECT count(*) FROM products")
             assert (rows_of(counted), spark.table("products").count()) == ([(0,)], 5)
         finally:
             spark.catalog.dropTempView("products")

@@ -10,7 +10,7 @@ from marketlake.models.training import TRAINING_ENDS
 from marketlake.reports.buyers import approx_category_buyers
 from marketlake.reports.delivery import approx_delivery_percentiles
 from marketlake.reports.geography import zip_geometric_median
-from marketlake.specs import MARKETPLACE_TABLES
+from marketlake.specs import MARKETPLACE_TABLES, ORDER_TIMES
 from marketlake.tables import Marketplace
 from tests.builders import marketplace, records, rows_of
 from tests.comparison import open_export
@@ -29,7 +29,8 @@ def facts(export, statement):
 
 def area_under_roc(scores, is_positive):
     positives, negatives = is_positive.sum(), (~is_positive).sum()
-    return (scores.rank()[is_positive].sum() - positives * (positives + 1) / 2) / positives / negatives
+    pairs_in_order = scores.rank()[is_positive].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def tables_of(spark, export):
@@ -74,15 +75,16 @@ class TestDeliveryDays:
 
         assert len(known[~is_early].merge(result)) == len(result) == (~is_early).sum()
         assert (result.predicted_days >= 0).all()
-        constant_error = (result.delivery_days - known.delivery_days[is_early].median()).abs().mean()
+        median = known.delivery_days[is_early].median()
+        constant_error = (result.delivery_days - median).abs().mean()
         assert (result.delivery_days - result.predicted_days).abs().mean() <= 0.9 * constant_error
 
     def test_what_happened_after_the_purchase_has_no_influence(self, spark, small_export):
         tables = tables_of(spark, small_export)
         before = dict(rows_of(orders.predict_delivery_days(spark, tables).drop("delivery_days")))
         delay = F.make_interval(days=F.col("order_id").isin(*before).cast("int") * 9)
-        later = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
-        tables["orders"] = tables["orders"].withColumns({name: F.col(name) + delay for name in later})
+        delayed = {stage: F.col(stage) + delay for stage in ORDER_TIMES[1:-1]}
+        tables["orders"] = tables["orders"].withColumns(delayed)
         after = dict(rows_of(orders.predict_delivery_days(spark, tables).drop("delivery_days")))
         assert after == pytest.approx(before)
 
@@ -241,7 +243,8 @@ def test_sketches_estimate_distinct_buyers(spark, large_export):
     exact = facts(
         large_export,
         f"""SELECT category, period, count(DISTINCT buyer_id) AS exact FROM (
-            SELECT *, unnest([strftime(bought_at, '%Y-%m'), strftime(bought_at, '%Y'), 'all']) period
+            SELECT *, unnest([strftime(bought_at, '%Y-%m'), strftime(bought_at, '%Y'), 'all'])
+                AS period
             FROM ({PURCHASES})) GROUP BY ALL""",
     )
     rows = approx_category_buyers(spark, large_export).toPandas().merge(exact, how="outer")

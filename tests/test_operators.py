@@ -79,7 +79,7 @@ def test_pivot_fills_empty_cells_and_leaves_out_other_labels(spark):
 @pytest.mark.usefixtures("many_blocks")
 @pytest.mark.parametrize("by", [["key"], []])
 def test_scans_over_blocks_equal_windows_over_groups(spark, dice, by):
-    values = [(skewed_group(dice), at, dice.choice([None, dice.randint(-9, 9)])) for at in range(900)]
+    values = [(skewed_group(dice), at, dice.choice([None, -7, 2, at])) for at in range(900)]
     rows = summary_table(spark, values, "key STRING, at INT, x INT")
     order, window = running.Ordering(by, ["at"]), Window.partitionBy(*by).orderBy("at")
     blocks = order.split(rows)
@@ -158,7 +158,8 @@ def test_cooccurrence_equals_the_graph_with_every_link(spark, dice, small_group_
             weights[pair] += 1
     linked = np.flatnonzero(weights.sum(0))
     weights, size = weights[np.ix_(linked, linked)], len(linked)
-    exact = np.linalg.solve(np.eye(size) - 0.85 * weights / weights.sum(0), np.full(size, 0.15 / size))
+    walk = weights / weights.sum(0)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size))
 
     rows = summary_table(spark, memberships * 2, "member INT, club INT")
     graph = CooccurrenceGraph(rows, "member", "club", small_group_size)
@@ -211,7 +212,8 @@ def test_points_are_located_in_holes_overlaps_and_slanted_shapes(spark, dice):
         ("a", [[square(8, 8, 4)], [diamond]]),
         ("a", [[diamond]]),
     ]
-    features = summary_table(spark, shapes, "code STRING, polygons ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>")
+    columns = "code STRING, polygons ARRAY<ARRAY<ARRAY<ARRAY<DOUBLE>>>>"
+    features = summary_table(spark, shapes, columns)
     points = [(dice.uniform(-2, 24), dice.uniform(-4, 13)) for _ in range(2_000)]
     points += [(20.0, 0.0), (16.0, 0.0), (2.0, 4.0)]
 
@@ -234,7 +236,8 @@ def test_two_way_effects_solve_the_ridge_regression(spark, dice):
         scores.append((seller, kind, dice.randint(1, 2) + kind))
     sellers, columns, values = np.array(scores).T
     design = np.hstack([np.eye(20)[sellers], np.eye(4)[columns]])
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(24), design.T @ (values - values.mean()))
+    excess = values - values.mean()
+    effects = np.linalg.solve(design.T @ design + 10 * np.eye(24), design.T @ excess)
 
     cells = [(seller, kinds[kind], 1, score) for seller, kind, score in scores]
     rows = summary_table(spark, cells, "seller INT, kind STRING, n LONG, total LONG")

@@ -56,7 +56,8 @@ def test_top_products_are_cut_before_the_shuffle(spark, small_export, plan_of):
 
 
 def test_the_cube_expands_cells_rather_than_orders(spark, small_export, plan_of):
-    (expansion,) = re.findall("Expand .*", plan_of(categories.revenue_cube(spark, small_export), "simple"))
+    plan = plan_of(categories.revenue_cube(spark, small_export), "simple")
+    (expansion,) = re.findall("Expand .*", plan)
     assert "order_id" not in expansion
 
 

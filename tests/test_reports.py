@@ -6,7 +6,7 @@ These guard against a job and its SQL statement sharing a mistake.
 import pytest
 
 from marketlake.plans.dashboard import leading_series
-from marketlake.reports import categories, delivery, orders, payments, reviews, sellers
+from marketlake.reports import categories, delivery, orders, payments, reputation, reviews, sellers
 from tests.builders import bag, marketplace, records, rows_of, utc
 
 ORDER = "order_id customer_id order_status order_purchase_timestamp order_delivered_customer_date"
@@ -185,7 +185,7 @@ def test_a_rating_covers_reviews_strictly_before_and_ninety_days_inclusive(run):
         "orders": records(ORDER, ("o2", "c1", None, "2018-04-01", None)),
         "order_reviews": records(ANSWER, *(("r", "o1", n, at) for at, n in answered.items())),
     }
-    ratings = run(sellers.seller_rating_at_purchase, tables)
+    ratings = run(reputation.seller_rating_at_purchase, tables)
     assert ratings == [("o2", "s1", utc(2018, 4, 1), 2, 3, 1, 5)]
 
 
@@ -233,3 +233,10 @@ def test_copies_multiply_counts_without_being_paired(run):
     copied = ("orders", "order_items", "order_reviews", "products")
     tables = {name: SHOP[name][:1] * 5_000 for name in copied}
     assert run(reviews.rating_by_category, tables) == [("books", 5, 5_000**4)]
+
+
+def test_revenue_that_copies_multiply_does_not_overflow(run):
+    tables = {name: SHOP[name][:1] * 30_000 for name in ("orders", "order_reviews")}
+    tables["order_items"] = records(ITEM, ("o1", "p1", "s1", 10_000)) * 30_000
+    (seller,) = run(sellers.top_sellers, tables, min_orders=1)
+    assert seller[3:] == pytest.approx((10_000 * 30_000**3, 1, 5))

@@ -146,7 +146,7 @@ class TestGeoJson:
         ]
 
     def test_only_feature_collections_give_rows(self, spark):
-        contents = ["\ufeff" + boundaries(), boundaries().replace("FeatureCollection", "X"), "", "[]"]
+        contents = ["\ufeff" + boundaries(), boundaries().replace("Collection", ""), "", "[]"]
         files = summary_table(spark, zip("abcd", contents), "file_name STRING, content STRING")
         features = geojson.parse_features(files).select("file_name", "code")
         assert rows_of(features) == [("a", "BB"), ("a", "AA")]

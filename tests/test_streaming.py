@@ -1,9 +1,8 @@
-"""Streams over awkward rows that arrive in no order, with a stop in the middle of a batch."""
+"""Streams over awkward rows that arrive in no order, with a stop and a restart in between."""
 
 import random
 from collections import defaultdict
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -32,8 +31,9 @@ def replay(spark, awkward_export, tmp_path):
     def deliver(spec, half):
         rows = list(awkward_rows()[spec.name])
         random.Random(spec.name).shuffle(rows)
-        Path(tmp_path, spec.name).mkdir(exist_ok=True)
-        pq.write_table(arrow_table(spec.name, rows[half::2]), tmp_path / spec.name / f"{half}.parquet")
+        inbox = tmp_path / spec.name
+        inbox.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(spec.name, rows[half::2]), inbox / f"{half}.parquet")
 
     def run(name, halves=(0, 1)):
         stream = STREAMS[name]

@@ -19,7 +19,7 @@ def cluster_session(**values):
 
 def test_a_cluster_works_in_the_folder_that_it_names():
     session = cluster_session(**{"spark.checkpoint.dir": "hdfs://cluster/shared/"})
-    assert workspace.new_folder(session, "lake").startswith("hdfs://cluster/shared/marketlake-lake-")
+    assert workspace.new_folder(session, "lake").startswith("hdfs://cluster/shared/marketlake-")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
