@@ -6,6 +6,8 @@ The listing is the table `lake_objects`, such as an object store's inventory of
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,11 @@ from marketlake.sources.summaries import summary_table
 from marketlake.specs import RAW_ZONES
 from marketlake.tables import Marketplace, Source
 
+log = logging.getLogger(__name__)
 
-class EmptyZones(RuntimeError):
-    """Some raw zones of a lake hold no data."""
 
-    def __init__(self, zones: list[str]):
-        super().__init__(f"Raw zones without data: {', '.join(zones)}")
-        self.zones = zones
+class EmptyZones(RuntimeError):
+    """Some raw zones hold no data."""
 
 
 def _holds_data() -> Column:
@@ -94,12 +94,14 @@ def empty_zones(spark: SparkSession, source: Source) -> DataFrame:
     return zones.where(F.col("status") != "ok").select("bucket_name", "zone", "status")
 
 
-def require_raw_zones(spark: SparkSession, lake_root: str) -> DataFrame:
-    """`verify_raw_zones` for one lake, raising `EmptyZones` unless every zone is `ok`."""
-    listing = listed_lake(spark, lake_root, "raw")
-    failed = [row.zone for row in empty_zones(spark, listing).collect()]
-    if failed:
-        raise EmptyZones(failed)
+def require_raw_zones(spark: SparkSession, listing: Source) -> DataFrame:
+    """`verify_raw_zones`, but unless all are `ok` it logs the others and raises `EmptyZones`."""
+    failures = 0
+    for lake, zone, status in empty_zones(spark, listing).toLocalIterator():
+        log.error("Raw zone %s of %s is not ok: %s", zone, lake, status)
+        failures += 1
+    if failures:
+        raise EmptyZones(f"Raw zones without data: {failures}")
     return verify_raw_zones(spark, listing)
 
 

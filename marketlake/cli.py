@@ -15,14 +15,18 @@ from marketlake import registry
 from marketlake.audits import files, zones
 from marketlake.operators.cleaning import ColumnCollision
 from marketlake.plans import dashboard, database, incremental, ingest, lake, refined, trusted
+from marketlake.plans.colocated import colocate_orders
 from marketlake.plans.run import Run
 from marketlake.plans.sql_reports import run_sql_file
-from marketlake.session import build_session
+from marketlake.session import build_session, settings, shuffles_for
 from marketlake.sources import storage
-from marketlake.sources.catalog import describe_tables
+from marketlake.sources.catalog import describe_tables, read_tables
+from marketlake.sources.deliveries import scan_folder
+from marketlake.sources.geojson import describe_features, read_features
 from marketlake.sources.jdbc import DEFAULT_CONNECTIONS, Database
 from marketlake.sources.listing import list_files
 from marketlake.sources.parquet import write_table
+from marketlake.specs import SPECS
 from marketlake.streaming.feeds import file_feed
 from marketlake.streaming.sinks import Sink
 from marketlake.tables import Marketplace, Source, read_trusted_zone
@@ -40,6 +44,10 @@ LOCATIONS = {
     "deliveries": "folder of delivered CSV files, with one subfolder per table",
     "folder": "any folder",
     "orders": "trusted orders table, laid out by purchase month",
+    "bucketed": "root for the bucketed copies of the order tables",
+    "catalog": "catalog database in which the trusted tables are registered",
+    "rejects": "folder to replace with the list of rejected files",
+    "geojson": "GeoJSON file, or a folder of them",
 }
 
 
@@ -48,9 +56,16 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
         return read_trusted_zone(spark, args.trusted)
     if args.deliveries:
         return files.delivered_files(spark, args.deliveries)
+    if args.catalog:
+        return read_tables(spark, args.catalog, SPECS)
     if args.source:
         return args.source
-    raise SystemExit("This job needs --source, --trusted or --deliveries")
+    raise SystemExit("This job needs --source, --trusted, --catalog or --deliveries")
+
+
+def _input_bytes(spark: SparkSession, args: argparse.Namespace) -> int:
+    folders = filter(None, (vars(args).get(name) for name in ("source", "trusted", "orders")))
+    return sum(storage.data_bytes(spark, path) for path in folders if storage.exists(spark, path))
 
 
 def _connection(spark: SparkSession, args: argparse.Namespace) -> Database | None:
@@ -77,6 +92,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return lake.run_lake(spark, args.source, lake_root=args.lake, database=args.database, run=run)
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    listing = args.source or zones.listed_lake(spark, args.lake, "raw")
+    return zones.require_raw_zones(spark, listing)
+
+
+def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    folder = storage.child(args.deliveries, args.table)
+    return scan_folder(spark, folder, SPECS[args.table].schema, args.rejects)
+
+
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables = trusted.register_trusted(spark, args.trusted, args.database)
     return describe_tables(spark, args.database, tables)
@@ -122,7 +147,7 @@ class _Commands:
     def add_with_source(self, name: str, summary: str, handler: Handler) -> argparse.ArgumentParser:
         command = self.add(name, summary, handler)
         choice = command.add_mutually_exclusive_group()
-        for location in ("source", "trusted", "deliveries"):
+        for location in ("source", "trusted", "catalog", "deliveries"):
             choice.add_argument(f"--{location}", help=LOCATIONS[location])
         return command
 
@@ -137,12 +162,10 @@ def _add_stages(commands: _Commands) -> None:
         "source",
         "lake",
     )
-    commands.add(
-        "verify",
-        "exit with status 1 unless every raw zone holds data",
-        lambda spark, a: zones.require_raw_zones(spark, a.lake),
-        "lake",
-    )
+    verify = commands.add("verify", "exit with status 1 unless every raw zone holds data", _verify)
+    listing = verify.add_mutually_exclusive_group(required=True)
+    listing.add_argument("--lake", help=LOCATIONS["lake"])
+    listing.add_argument("--source", help="folder with the inventory lake_objects of many lakes")
     clean = commands.add(
         "clean",
         "turn the raw CSV tables into trusted Parquet tables",
@@ -154,10 +177,17 @@ def _add_stages(commands: _Commands) -> None:
     )
     clean.add_argument("--skip-missing", action="store_true", help="go on if a table is missing")
     catalog = commands.add("catalog", "register the trusted tables by name", _catalog, "trusted")
-    for command in (run, clean, catalog):
-        command.add_argument(
-            "--database", required=command is catalog, help="catalog database to register in"
-        )
+    colocate = commands.add(
+        "colocate",
+        "register the trusted tables, with those about orders bucketed by order",
+        lambda spark, a: colocate_orders(spark, a.trusted, a.bucketed, a.database, a.buckets),
+        "trusted",
+        "bucketed",
+    )
+    colocate.add_argument("--buckets", type=int, required=True)
+    for command in (run, clean, catalog, colocate):
+        required = command in (catalog, colocate)
+        command.add_argument("--database", required=required, help="catalog database to fill")
     commands.add(
         "publish",
         "write the five refined tables",
@@ -218,6 +248,16 @@ def _add_sources(commands: _Commands) -> None:
         lambda spark, a: files.expected_tables_status(spark, a.deliveries),
         "deliveries",
     )
+    scan = commands.add(
+        "scan", "read a table's delivered files, each by its header", _scan, "deliveries", "rejects"
+    )
+    scan.add_argument("table", choices=SPECS, metavar="table", help="%(choices)s")
+    commands.add(
+        "boundaries",
+        "one row per feature of the state boundaries",
+        lambda spark, a: describe_features(read_features(spark, a.geojson)),
+        "geojson",
+    )
     commands.add(
         "merge-updates",
         "merge the source's order updates into the trusted orders",
@@ -267,12 +307,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     spark = spark or build_session(args.master)
     try:
-        result = args.handler(spark, args)
+        with settings(spark, shuffles_for(spark, _input_bytes(spark, args))):
+            result = args.handler(spark, args)
+            if args.output:
+                write_table(result, args.output)
+            else:
+                result.show(args.rows, truncate=False)
     except (zones.EmptyZones, FileNotFoundError, ColumnCollision) as failure:
         log.error("%s", failure)
         return 1
-    if args.output:
-        write_table(result, args.output)
-    else:
-        result.show(args.rows, truncate=False)
     return 0

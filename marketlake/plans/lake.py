@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.audits.zones import require_raw_zones
+from marketlake.audits.zones import listed_lake, require_raw_zones
 from marketlake.concurrency import run_each
 from marketlake.operators.joins import stack
 from marketlake.plans.dashboard import dashboard_feed
@@ -68,7 +68,7 @@ def run_lake(
     """
     lake, run = Lake.at(spark, lake_root), run or Run()
     land_sources(spark, source, lake.raw, run=run)
-    require_raw_zones(spark, lake.root)
+    require_raw_zones(spark, listed_lake(spark, lake.root, "raw"))
     build_trusted(spark, lake.raw, lake.trusted, database=database, run=run)
     build_refined(spark, lake.trusted, lake.refined, run=run)
     return lake_inventory(spark, lake.root)

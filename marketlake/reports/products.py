@@ -75,7 +75,9 @@ def approx_best_selling_products(
     pass counts just these, so neither memory nor the shuffle grows with the catalogue.
     """
     units = Marketplace(spark, source)["order_items"].select("product_id")
-    summary = units.stat.freqItems(["product_id"], support=1 / one_in)
+    # One task merges the summaries, so there is one per core rather than one per file.
+    per_core = units.coalesce(spark.sparkContext.defaultParallelism)
+    summary = per_core.stat.freqItems(["product_id"], support=1 / one_in)
     # The summary holds no more than `one_in` products.
     candidates = F.broadcast(summary.select(F.explode("product_id_freqItems").alias("candidate")))
     counts = (

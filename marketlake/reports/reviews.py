@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import rounded_ratio
+from marketlake.operators.joins import lookup
 from marketlake.operators.ranking import top_k
 from marketlake.reports.relations import (
     ANSWER_TIME,
-    order_categories,
     order_copies,
+    product_categories,
     review_totals,
-    weighted,
     weighted_count,
 )
 from marketlake.specs import HIGHEST_NEGATIVE_SCORE
@@ -22,6 +22,22 @@ from marketlake.tables import Marketplace, Source
 MIN_REPORTABLE_REVIEWS = 30
 
 
+def _totals_by_category(market: Marketplace, per_order: DataFrame) -> DataFrame:
+    """The figures of orders, added up per `category`, once for each item.
+
+    Adding up per product first shuffles the items only once, and never by a hot product.
+    """
+    figures = [name for name in per_order.columns if name != "order_id"]
+    return (
+        lookup(market["order_items"], per_order, "order_id")
+        .groupBy("product_id")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .join(product_categories(market), "product_id")
+        .groupBy("category")
+        .agg(*(weighted_count(name, "listings").alias(name) for name in figures))
+    )
+
+
 def negative_reviews_by_category(
     spark: SparkSession,
     source: Source,
@@ -37,16 +53,13 @@ def negative_reviews_by_category(
     """
     market = Marketplace(spark, source)
     categories = (
-        order_categories(market)
-        .join(review_totals(market, max_score), "order_id")
-        .groupBy("category")
-        .agg(
-            weighted_count("reviews", "units").alias("total_reviews"),
-            weighted_count("negatives", "units").alias("negative_reviews"),
-        )
-        .where(F.col("total_reviews") >= min_reviews)
-        .withColumn(
-            "negative_rate_pct", rounded_ratio(F.col("negative_reviews") * 100, "total_reviews", 2)
+        _totals_by_category(market, review_totals(market, max_score))
+        .where(F.col("reviews") >= min_reviews)
+        .select(
+            "category",
+            F.col("reviews").alias("total_reviews"),
+            F.col("negatives").alias("negative_reviews"),
+            rounded_ratio(F.col("negatives") * 100.0, "reviews", 2).alias("negative_rate_pct"),
         )
     )
     return top_k(categories, "negative_rate_pct", k, ["category"])
@@ -58,18 +71,16 @@ def rating_by_category(spark: SparkSession, source: Source, *, k: int = 10) -> D
     A review counts once per item of its order, and only if that order exists.
     """
     market = Marketplace(spark, source)
-    reviewed_orders = review_totals(market).join(order_copies(market["orders"]), "order_id")
-    categories = (
-        order_categories(market)
-        .join(reviewed_orders, "order_id")
-        .withColumn("weight", F.col("units") * F.col("order_rows"))
-        .groupBy(F.col("category").alias("categoria"))
-        .agg(
-            rounded_ratio(weighted("score_sum", "weight"), weighted("scores", "weight"), 2).alias(
-                "calificacion_promedio"
-            ),
-            weighted_count("reviews", "weight").alias("total_reviews"),
-        )
+    figures = ("reviews", "scores", "score_sum")
+    per_order = (
+        review_totals(market)
+        .join(order_copies(market["orders"]), "order_id")
+        .select("order_id", *((F.col(name) * F.col("order_rows")).alias(name) for name in figures))
+    )
+    categories = _totals_by_category(market, per_order).select(
+        F.col("category").alias("categoria"),
+        rounded_ratio("score_sum", "scores", 2).alias("calificacion_promedio"),
+        F.col("reviews").alias("total_reviews"),
     )
     return top_k(categories, "calificacion_promedio", k, ["categoria"])
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Defaults, which give way to whatever the cluster or `spark-submit` sets.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +22,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These can only be set before the session starts.
+STARTUP_SETTINGS = {
     # A run of the lake compiles more stages than the default of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every expression takes longer than building it.
@@ -28,17 +33,33 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 128 * 2**20
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("marketlake").config(map=SETTINGS)
-    if overrides:
-        builder = builder.config(map=dict(overrides))
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("marketlake")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(overrides or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in SETTINGS.items():
+        if not submitted.contains(key) and key not in (overrides or {}):
+            spark.conf.set(key, value)
+    return spark
+
+
+def shuffles_for(spark: SparkSession, input_bytes: int) -> dict[str, int]:
+    """The `settings` that keep shuffle partitions small for an input of this size, if any.
+
+    Adaptive execution merges small partitions, but cannot split those of an aggregation.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    needed = input_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION
+    if spark.conf.get(key, None) or needed <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return {}
+    return {key: needed}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

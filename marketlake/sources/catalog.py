@@ -16,22 +16,42 @@ def _identifier(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
 
-def register_table(spark: SparkSession, database: str, table: str, path: str) -> None:
-    """Point `database.table` at the folder `path` as it is now, without copying any data.
-
-    Call it again after the folder was rewritten. A managed table of that name is refused, since
-    replacing it would delete its data.
-    """
-    name, location = _identifier(database, table), storage.qualified(spark, path)
+def _unregister(spark: SparkSession, name: str) -> None:
+    """Free a name. A managed table is refused, since dropping it would delete its data."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+
+
+def register_table(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Point `database.table` at the folder `path` as it is now, without copying any data.
+
+    Call it again after the folder was rewritten.
+    """
+    name = _identifier(database, table)
+    _unregister(spark, name)
+    spark.catalog.createTable(name, path=storage.qualified(spark, path), source="parquet")
+    if storage.matching(spark, storage.child(path, "*=*")):
         spark.catalog.recoverPartitions(name)
 
 
+def write_bucketed(
+    rows: DataFrame, database: str, table: str, path: str, key: str, buckets: int
+) -> None:
+    """Replace `database.table` with `rows`, stored at `path` as one sorted file per bucket."""
+    spark, name = rows.sparkSession, _identifier(database, table)
+    _unregister(spark, name)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", "overwrite", path=storage.qualified(spark, path))
+
+
+def read_tables(spark: SparkSession, database: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    """Those of `tables` that `database` has, by name."""
+    names = {table: _identifier(database, table) for table in tables}
+    return {table: spark.table(n) for table, n in names.items() if spark.catalog.tableExists(n)}
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create `database` unless it exists. Dropping it later deletes `location`."""
     folder = storage.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")

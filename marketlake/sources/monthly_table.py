@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -68,10 +68,14 @@ class MonthlyTable:
         if not months:
             return
         load = storage.child(self.path, "_loads", uuid.uuid4().hex)
-        staged = rows.where(is_in_months(F.col(self.month_column), months))
-        staged.write.parquet(storage.child(load, "rows"))
-        storage.write_note(self.spark, storage.child(load, "pending"), {"months": list(months)})
-        self._apply(load, months)
+        month, observed = F.col(self.month_column), Observation()
+        # Wrapping a month in an array lets the set hold the null month too.
+        filled = F.flatten(F.collect_set(F.array(month))).alias("filled")
+        staged = rows.where(is_in_months(month, months)).observe(observed, filled)
+        staged = write_table(staged, storage.child(load, "rows"))
+        emptied = list(set(months) - set(observed.get["filled"]))
+        storage.write_note(self.spark, storage.child(load, "pending"), {"emptied": emptied})
+        self._apply(load, staged, emptied)
         file_system, location = storage.resolve(self.spark, load)
         file_system.delete(location, True)
 
@@ -81,7 +85,8 @@ class MonthlyTable:
         for name in storage.names_in(self.spark, loads):
             pending = storage.read_note(self.spark, storage.child(loads, name, "pending"))
             if pending:
-                self._apply(storage.child(loads, name), pending["months"])
+                staged = read_table(self.spark, storage.child(loads, name, "rows"))
+                self._apply(storage.child(loads, name), staged, pending["emptied"])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> None:
         """Let each row of `changes` replace all stored rows with its non-null `keys`, or add it.
@@ -123,13 +128,12 @@ class MonthlyTable:
             .drop("_version", "_left")
         )
 
-    def _apply(self, load: str, months: Collection[Month]) -> None:
-        rows = self.spark.read.parquet(storage.child(load, "rows"))
+    def _apply(self, load: str, rows: DataFrame, emptied: Collection[Month]) -> None:
         writer = rows.hint("rebalance", self.month_column).write.partitionBy(self.month_column)
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.path, mode="overwrite", compression="snappy"
         )
-        for month in set(months) - set(distinct_months(rows.select(self.month_column))):
+        for month in emptied:
             self._empty_month(rows, month)
         storage.write_note(self.spark, storage.child(load, "pending"), {})
 

@@ -58,6 +58,8 @@ class Marketplace:
 
     def _open(self, table: str, declared_only: bool) -> DataFrame:
         if isinstance(self._source, Mapping):
+            if table not in self._source:
+                raise FileNotFoundError(f"The source holds no table {table}")
             return self._source[table]
         spec, path = SPECS[table], self._find(table)
         if path is None:

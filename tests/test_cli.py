@@ -1,10 +1,13 @@
 """The command line, from a source export to the dashboard."""
 
+import re
+
 import pytest
 
+from marketlake.audits.zones import empty_zones
 from marketlake.cli import main
 from marketlake.reports.payments import ticket_by_state
-from tests.builders import bag, write_files
+from tests.builders import bag, boundaries, write_files
 
 
 @pytest.fixture
@@ -35,12 +38,26 @@ def test_the_stages_build_a_lake(spark, command, small_export, tmp_path):
     assert bag(spark.read.parquet(str(result))) == bag(ticket_by_state(spark, small_export, k=3))
 
     write_files(tmp_path, {"query.sql": "SELECT count(ingested_at) > 0 AS loaded FROM sellers;"})
-    assert "true" in command("sql", tmp_path / "query.sql", "--trusted", trusted)
+    assert "true" in command("sql", tmp_path / "query.sql", "--catalog", "shop")
 
 
 def test_verify_names_the_failing_zones_and_exits_with_1(command, tmp_path, caplog):
     command("verify", "--lake", write_files(tmp_path, {"raw/ec2/sellers.csv": "x"}), status=1)
-    assert "Raw zones without data: rds, url" in caplog.text
+    assert re.findall(r"Raw zone (\w+)", caplog.text) == ["rds", "url"]
+
+
+def test_verify_checks_an_inventory_of_many_lakes(spark, command, awkward_export, caplog):
+    command("verify", "--source", awkward_export, status=1)
+    assert caplog.text.count("is not ok") == empty_zones(spark, awkward_export).count()
+
+
+def test_delivered_files_can_be_listed_counted_and_read(command, tmp_path):
+    files = {"sellers/a.csv": "Seller City,SELLER_ID\nsantos,s1\n", "states.json": boundaries()}
+    root, rejects = write_files(tmp_path / "deliveries", files), tmp_path / "rejects"
+    assert "sellers/a.csv" in command("list", "--folder", root)
+    assert command("deliveries", "--deliveries", root).count("skipped") == 8
+    assert "santos" in command("scan", "sellers", "--deliveries", root, "--rejects", rejects)
+    assert "MultiPolygon" in command("boundaries", "--geojson", f"{root}/states.json")
 
 
 def test_a_stream_reads_csv_files_and_resumes(command, tmp_path):

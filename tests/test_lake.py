@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from marketlake.audits.quality import quarantine_blank_keys
-from marketlake.audits.zones import EmptyZones, require_raw_zones
+from marketlake.audits.zones import EmptyZones, listed_lake, require_raw_zones
 from marketlake.expected import expected_sql
 from marketlake.operators.cleaning import ColumnCollision
 from marketlake.plans import database as source_database
@@ -103,15 +103,19 @@ class TestIngest:
         assert json.loads(document.read_text()) == json.loads(boundaries())
         assert rows_of(landed)[-1][-1] == round(document.stat().st_size / 1024, 1)
 
-    def test_zones_without_data_fail_the_check(self, spark, tmp_path):
+    def test_zones_without_data_fail_the_check(self, spark, tmp_path, caplog):
         root = write_files(tmp_path, {"raw/rds/a.csv": "x", "raw/ec2/b/_SUCCESS": ""})
-        with pytest.raises(EmptyZones) as failure:
-            require_raw_zones(spark, root)
-        assert failure.value.zones == ["ec2", "url"]
+        with pytest.raises(EmptyZones):
+            require_raw_zones(spark, listed_lake(spark, root, "raw"))
+        assert caplog.messages == [
+            f"Raw zone ec2 of {root} is not ok: no_data",
+            f"Raw zone url of {root} is not ok: empty",
+        ]
 
-    def test_an_empty_zone_stops_the_run_before_cleaning(self, spark, tmp_path):
-        with pytest.raises(EmptyZones, match="url"):
+    def test_an_empty_zone_stops_the_run_before_cleaning(self, spark, tmp_path, caplog):
+        with pytest.raises(EmptyZones):
             run_lake(spark, marketplace(spark, orders=[], sellers=[]), lake_root=str(tmp_path))
+        assert "Raw zone url" in caplog.text
         assert not (tmp_path / "trusted").exists()
 
 

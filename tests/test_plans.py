@@ -5,11 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.audits.quality import payment_reconciliation
 from marketlake.operators.joins import lookup
+from marketlake.plans.colocated import colocate_orders
+from marketlake.plans.lake import clean_source
 from marketlake.plans.refined import REFINED_TABLES
 from marketlake.plans.trusted import trusted_orders
-from marketlake.reports import categories, payments, products, sellers
+from marketlake.reports import categories, payments, products, reputation
 from marketlake.session import settings
+from marketlake.sources.catalog import read_tables
+from marketlake.specs import ORDER_ITEMS, ORDER_PAYMENTS, SELLERS, SPECS
+from tests.builders import bag, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -50,6 +56,26 @@ def test_a_month_filter_prunes_folders(spark, small_export, plan_of):
     assert re.search(r"PartitionFilters: .*purchase_month#\d+ = 2018-01", plan_of(orders))
 
 
+def test_bucketed_orders_are_joined_without_a_shuffle(spark, small_export, tmp_path, plan_of):
+    trusted, bucketed = str(tmp_path / "trusted"), str(tmp_path / "bucketed")
+    clean_source(spark, small_export, trusted, [ORDER_ITEMS, ORDER_PAYMENTS, SELLERS])
+    for _ in range(2):
+        outcome = colocate_orders(spark, trusted, bucketed, "colocated", buckets=4)
+
+    findings = payment_reconciliation(spark, read_tables(spark, "colocated", SPECS))
+
+    assert dict(rows_of(outcome)) == {"order_items": True, "order_payments": True, "sellers": False}
+    assert "Exchange" not in plan_of(findings)
+    assert bag(findings) == bag(payment_reconciliation(spark, small_export))
+
+
+def test_a_table_with_a_hot_order_is_not_bucketed(spark, awkward_export, tmp_path):
+    clean_source(spark, awkward_export, str(tmp_path), [ORDER_ITEMS])
+    outcome = colocate_orders(spark, str(tmp_path), str(tmp_path / "bucketed"), "hot", buckets=16)
+    assert rows_of(outcome) == [("order_items", False)]
+    assert not spark.table("hot.order_items").isEmpty()
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, small_export, plan_of):
     plan = plan_of(products.top_products_per_category(spark, small_export), "simple")
     assert re.search("WindowGroupLimit.*Partial", plan)
@@ -62,7 +88,7 @@ def test_the_cube_expands_cells_rather_than_orders(spark, small_export, plan_of)
 
 
 def test_a_timeline_is_cut_into_blocks_rather_than_sellers(spark, small_export, plan_of):
-    plan = plan_of(sellers.seller_rating_at_purchase(spark, small_export), "simple")
+    plan = plan_of(reputation.seller_rating_at_purchase(spark, small_export), "simple")
     sorts = re.findall(r"Sort \[.*\bat#.*", plan)
     assert sorts and all("_block" in sort for sort in sorts)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake import workspace
 from marketlake.concurrency import run_each
-from marketlake.session import settings
+from marketlake.session import settings, shuffles_for
 
 
 def cluster_session(**values):
@@ -43,6 +43,14 @@ def test_settings_are_restored_after_a_failure(spark):
     assert [spark.conf.get(key, None) for key in changed] == ["8", None]
 
 
+def test_shuffles_grow_with_the_input_unless_they_are_set(spark):
+    assert shuffles_for(spark, 2**20) == {}
+    wider = shuffles_for(spark, 2**40)
+    assert list(wider.values()) == [8_192]
+    with settings(spark, dict.fromkeys(wider, 100)):
+        assert shuffles_for(spark, 2**40) == {}
+
+
 def test_a_failing_job_does_not_cut_the_others_short(spark):
     done = []
 
