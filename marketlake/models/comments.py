@@ -14,7 +14,7 @@ from marketlake.functions.times import utc_midnight
 from marketlake.models.training import SEED, TRAINING_ENDS, predict_probability
 from marketlake.operators.joins import lookup
 from marketlake.operators.ranking import top_k
-from marketlake.reports.relations import order_categories
+from marketlake.reports.relations import items_of, order_categories
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import HIGHEST_NEGATIVE_SCORE
 from marketlake.tables import Marketplace, Source
@@ -130,8 +130,9 @@ def complaint_topics(
     merged = F.array(*(sum(F.get("mix", topic) for topic in theme) for theme in themes))
     even = F.array_repeat(F.lit(1 / len(themes)), len(themes))
     shares = F.when(F.array_max("mix") > 0, merged).otherwise(even)
+    complained_of = Marketplace(spark, source, order_items=items_of(market, mixes))
     return (
-        lookup(mixes, order_categories(market), "order_id")
+        lookup(mixes, order_categories(complained_of), "order_id")
         .select("category", F.posexplode(shares).alias("topic", "share"))
         .groupBy("category", "topic")
         .agg(

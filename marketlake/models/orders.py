@@ -12,10 +12,10 @@ from marketlake.models.training import (
     log_size,
     predict_probability,
     predict_value,
-    traits,
+    with_deviation,
     with_track_records,
 )
-from marketlake.operators.joins import lookup, stack
+from marketlake.operators.joins import lookup
 from marketlake.reports.relations import (
     item_totals,
     order_sellers,
@@ -35,6 +35,17 @@ def _completed(orders: DataFrame, training_ends: str) -> DataFrame:
     return orders.where(F.col("delivery_days") >= 0).withColumn("is_training", is_training)
 
 
+def _records_per_order(sales: DataFrame, **smoothing: float) -> DataFrame:
+    """`with_track_records` for the sellers of each order, averaged over them."""
+    stored = materialize(sales.select("order_id", "deviation", *smoothing))
+    records = [f"{column}_record" for column in smoothing]
+    return (
+        with_track_records(stored, **smoothing)
+        .groupBy("order_id")
+        .agg(*(F.avg(record).alias(record) for record in records))
+    )
+
+
 def predict_negative_review(
     spark: SparkSession, source: Source, *, training_ends: str = TRAINING_ENDS
 ) -> DataFrame:
@@ -44,25 +55,32 @@ def predict_negative_review(
     record of their sellers. Support can then contact the riskiest customers first.
     """
     market = Marketplace(spark, source)
-    examples = (
+    examples = with_deviation(
         _completed(order_times(market), training_ends)
         .join(review_totals(market).where(F.col("scores") > 0), "order_id")
         .join(item_totals(market), "order_id", "left")
-        .withColumn("label", (F.col("negatives") > 0).cast("double"))
+        .select(
+            "order_id",
+            "is_training",
+            (F.col("negatives") > 0).cast("double").alias("label"),
+            "delivery_days",
+            calendar_days("estimated_at", "delivered_at").alias("days_late"),
+            "units",
+            "price_cents",
+        )
     )
-    sellers = traits(order_sellers(market), seller=F.col("seller_id"))
-    days_late = calendar_days("estimated_at", "delivered_at")
+    sales = lookup(order_sellers(market), examples, "order_id")
+    encoded = examples.join(_records_per_order(sales, seller_id=20), "order_id", "left")
     features = feature_vector(
         [
             F.least("delivery_days", F.lit(_VERY_SLOW_DAYS)),
-            days_late > 0,
-            log_size(days_late),
+            F.col("days_late") > 0,
+            log_size("days_late"),
             log_size("units"),
             log_size("price_cents"),
-            F.col("seller"),
+            F.col("seller_id_record"),
         ]
     )
-    encoded = with_track_records(examples, sellers, {"seller": 20})
     scored = predict_probability(
         encoded.select("order_id", "is_training", "label", features.alias("features"))
     )
@@ -82,31 +100,26 @@ def predict_delivery_days(
     sellers. Fitting the logarithm aims at the typical delivery rather than the skewed mean.
     """
     market = Marketplace(spark, source)
-    examples = materialize(
-        _completed(order_summaries(market), training_ends).withColumn(
-            "label", log_size("delivery_days")
+    examples = with_deviation(
+        _completed(order_summaries(market), training_ends).select(
+            "order_id",
+            "delivery_days",
+            "is_training",
+            log_size("delivery_days").alias("label"),
+            F.col("customer_state").alias("state"),
+            F.month(utc_date("purchased_at")).alias("month"),
+            log_size(calendar_days("purchased_at", "estimated_at")).alias("promise"),
         )
     )
     origins = market["sellers"].groupBy("seller_id").agg(F.min("seller_state").alias("origin"))
     sales = lookup(order_sellers(market), origins, "seller_id", "left")
-    month = F.month(utc_date("purchased_at"))
-    lane = F.concat("origin", F.lit(">"), "customer_state")
-    order_traits = stack(
-        [
-            traits(examples, state=F.col("customer_state"), month=month),
-            traits(lookup(sales, examples, "order_id"), seller=F.col("seller_id"), lane=lane),
-        ]
-    )
-    smoothing = {"state": 5, "month": 20, "seller": 10, "lane": 5}
-    promised = calendar_days("purchased_at", "estimated_at")
-    features = feature_vector([log_size(promised), promised > 0, *map(F.col, smoothing)])
-    encoded = with_track_records(examples, order_traits, smoothing).select(
-        "order_id",
-        "delivery_days",
-        "is_training",
-        "label",
-        features.alias("features"),
-        log_size(promised).alias("promise"),
+    lane = F.concat("origin", F.lit(">"), "state")
+    sales = lookup(sales, examples, "order_id").withColumn("lane", lane)
+    encoded = with_track_records(examples, state=5, month=20).join(
+        _records_per_order(sales, seller_id=10, lane=5), "order_id", "left"
     )
+    records = map(F.col, ("state_record", "month_record", "seller_id_record", "lane_record"))
+    features = feature_vector([F.col("promise"), F.col("promise") > 0, *records])
+    predicted = predict_value(encoded.select(*examples.columns, features.alias("features")))
     days = F.expm1(F.coalesce("prediction", "promise"))
-    return predict_value(encoded).select("order_id", "delivery_days", days.alias("predicted_days"))
+    return predicted.select("order_id", "delivery_days", days.alias("predicted_days"))

@@ -58,11 +58,11 @@ def segment_sellers(spark: SparkSession, source: Source, *, segments: int = 5) -
     axes = [F.ln("total_orders"), F.ln("avg_price"), F.col("avg_review_score")]
     stored = Snapshot(
         sellers,
-        count=F.count("*"),
         **{f"mean_{n}": F.avg(axis) for n, axis in enumerate(axes)},
         **{f"spread_{n}": F.stddev_pop(axis) for n, axis in enumerate(axes)},
     )
-    if not stored.metrics["count"]:
+    # Spark's k-means needs at least two different points.
+    if not any(stored.metrics[f"spread_{n}"] for n in range(len(axes))):
         return stored.rows.withColumn("segment", F.lit(0))
     standardised = [
         ratio(axis - stored.metrics[f"mean_{n}"], F.lit(stored.metrics[f"spread_{n}"]))

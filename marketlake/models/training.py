@@ -6,7 +6,7 @@ training rows and return the others with a `prediction`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import or_zero
 from marketlake.operators.joins import lookup
-from marketlake.workspace import Snapshot
+from marketlake.workspace import Snapshot, materialize
 
 # Models learn from what happened before this day and are judged on the rest.
 TRAINING_ENDS = "2018-07-01"
@@ -38,42 +38,29 @@ def log_size(value: Column | str) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
-def traits(rows: DataFrame, **kinds: Column) -> DataFrame:
-    """Per `order_id` of `rows`, one row of `kind` and text `level` for each keyword."""
-    levels = rows.select("order_id", *(c.cast("string").alias(kind) for kind, c in kinds.items()))
-    return levels.unpivot("order_id", list(kinds), "kind", "level").dropna()
+def with_deviation(examples: DataFrame) -> DataFrame:
+    """Store `examples`, and add how far each training label lies from their mean."""
+    stored = Snapshot(examples, mean=F.avg(training_label()))
+    return stored.rows.withColumn("deviation", training_label() - F.lit(stored.metrics["mean"]))
 
 
-def with_track_records(
-    examples: DataFrame, order_traits: DataFrame, smoothing: Mapping[str, float]
-) -> DataFrame:
-    """Add a column per kind of trait: how far labels at the order's levels lie from the mean.
+def with_track_records(rows: DataFrame, **smoothing: float) -> DataFrame:
+    """For each column named, add `{column}_record`: the mean `deviation` of rows with its value.
 
-    This encodes sellers or routes in one number each. Only training labels are used, and a
-    training order's own label is left out. `smoothing` gives, per kind, the number of orders at
-    which a level's own record and the overall mean weigh the same.
+    This encodes a seller or a route in one number. Only training labels take part, and a row's
+    own is left out. The number given is how many rows it takes to trust a record by half.
     """
-    stored = Snapshot(examples, mean=F.avg(training_label()))
-    deviations = stored.rows.select(
-        "order_id", (training_label() - F.lit(stored.metrics["mean"])).alias("own")
-    )
-    observed = Snapshot(lookup(order_traits, deviations, "order_id")).rows
-    records = observed.groupBy("kind", "level").agg(
-        or_zero(F.sum("own")).alias("total"), F.count("own").alias("orders")
-    )
-    others_total = F.col("total") - or_zero("own")
-    others = F.col("orders") - F.col("own").isNotNull().cast("int")
-    per_order = (
-        lookup(observed, records, ["kind", "level"])
-        .groupBy("order_id")
-        .agg(
-            *(
-                F.avg(F.when(F.col("kind") == kind, others_total / (others + prior))).alias(kind)
-                for kind, prior in smoothing.items()
-            )
+    own = F.col("deviation")
+    total, others = F.col("_total") - or_zero(own), F.col("_rows") - own.isNotNull().cast("int")
+    encoded = rows
+    for column, prior in smoothing.items():
+        sums = rows.groupBy(column).agg(F.sum(own).alias("_total"), F.count(own).alias("_rows"))
+        encoded = (
+            lookup(encoded, materialize(sums), column, "left")
+            .withColumn(f"{column}_record", or_zero(total / (others + prior)))
+            .drop("_total", "_rows")
         )
-    )
-    return stored.rows.join(per_order, "order_id", "left")
+    return encoded
 
 
 def _stored(examples: DataFrame) -> tuple[DataFrame, DataFrame, dict]:

@@ -47,8 +47,9 @@ class CooccurrenceGraph:
         self._mean_strength = nodes.metrics["mean_strength"]
 
         memberships = lookup(linked.rows, self.nodes, member).select("node", "group", "size")
-        links = _companions(memberships.where(~is_large), "node")
-        self._links = materialize(links.where("node != other"))
+        links = _companions(memberships.where(~is_large), "node").where("node != other")
+        # Stored in this order, a node's links are summed before the shuffle of each step.
+        self._links = materialize(links.sort("node", "other"))
         has_large_groups = linked.metrics["in_large_groups"] > 0
         self._large = materialize(memberships.where(is_large)) if has_large_groups else None
         linked.discard()

@@ -48,16 +48,20 @@ def orders_per_category(market: Marketplace, month: Column) -> DataFrame:
     )
 
 
+def monthly_orders(market: Marketplace) -> DataFrame:
+    """`total_orders` per `year_month` and `category`, in no order."""
+    return orders_per_category(market, month_number(PURCHASE_TIME)).select(
+        month_label("month").alias("year_month"), "category", "total_orders"
+    )
+
+
 def monthly_category_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct orders for every purchase month and category.
 
     An order counts in each category that it touches, so categories do not add up to the month.
     """
-    return (
-        orders_per_category(Marketplace(spark, source), month_number(PURCHASE_TIME))
-        .select(month_label("month").alias("year_month"), "category", "total_orders")
-        .orderBy("year_month", F.desc("total_orders"), "category")
-    )
+    monthly = monthly_orders(Marketplace(spark, source))
+    return monthly.orderBy("year_month", F.desc("total_orders"), "category")
 
 
 def top_category_trend(spark: SparkSession, source: Source, *, n: int = 5) -> DataFrame:
@@ -66,7 +70,7 @@ def top_category_trend(spark: SparkSession, source: Source, *, n: int = 5) -> Da
     `name_1` is the leading category and `top_1` its orders. Unused ranks are null.
     """
     series = (
-        monthly_category_orders(spark, source)
+        monthly_orders(Marketplace(spark, source))
         .where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(

@@ -141,6 +141,12 @@ def order_categories(market: Marketplace) -> DataFrame:
     )
 
 
+def items_of(market: Marketplace, orders: DataFrame) -> DataFrame:
+    """The item rows of just these `orders`."""
+    ids = orders.select("order_id").distinct()
+    return lookup(market["order_items"], ids, "order_id", "left_semi")
+
+
 def order_sellers(market: Marketplace) -> DataFrame:
     """Per `order_id` and non-blank `seller_id`: `units`, `priced_units` and `price_cents`."""
     return (

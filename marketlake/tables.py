@@ -22,14 +22,15 @@ Source = str | Mapping[str, DataFrame]
 class Marketplace:
     """The tables of one source. Indexing by table name gives the trusted rows of that table."""
 
-    def __init__(self, spark: SparkSession, source: Source):
+    def __init__(self, spark: SparkSession, source: Source, **substitutes: DataFrame):
+        """`substitutes` stand in for the source's tables of the same names."""
         self.spark = spark
-        self._source = source
+        is_folder = not isinstance(source, Mapping)
+        self._folder = source if is_folder else None
+        self._frames = substitutes if is_folder else {**source, **substitutes}
 
     def __contains__(self, table: str) -> bool:
-        if isinstance(self._source, Mapping):
-            return table in self._source
-        return self._find(table) is not None
+        return table in self._frames or self._find(SPECS[table].file_patterns) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
         return clean(self._open(table, declared_only=True), SPECS[table])
@@ -46,7 +47,7 @@ class Marketplace:
         if "source_files" in self:
             files = self["source_files"].where(F.col("table_name") == STATE_BOUNDARIES)
             return files.select("file_name", "content")
-        path = None if isinstance(self._source, Mapping) else self._first_of(["*.geojson"])
+        path = self._find(["*.geojson"])
         if path is None:
             return summary_table(self.spark, [], "file_name STRING, content STRING")
         text = self.spark.read.text(path, wholetext=True)
@@ -57,25 +58,21 @@ class Marketplace:
         return self._open(table, declared_only=False)
 
     def _open(self, table: str, declared_only: bool) -> DataFrame:
-        if isinstance(self._source, Mapping):
-            if table not in self._source:
-                raise FileNotFoundError(f"The source holds no table {table}")
-            return self._source[table]
-        spec, path = SPECS[table], self._find(table)
+        if table in self._frames:
+            return self._frames[table]
+        spec = SPECS[table]
+        path = self._find(spec.file_patterns)
         if path is None:
-            raise FileNotFoundError(f"{self._source} holds no table {table}")
+            raise FileNotFoundError(f"{self._folder or 'The source'} holds no table {table}")
         if path.endswith(".csv"):
             return read_declared(self.spark, path, spec)
         # A declared schema saves the job that would read it from the files.
         reader = self.spark.read.schema(spec.schema) if declared_only else self.spark.read
         return reader.parquet(path)
 
-    def _find(self, table: str) -> str | None:
-        return self._first_of(SPECS[table].file_patterns)
-
-    def _first_of(self, patterns: Iterable[str]) -> str | None:
-        for pattern in patterns:
-            matches = storage.matching(self.spark, storage.child(self._source, pattern))
+    def _find(self, patterns: Iterable[str]) -> str | None:
+        for pattern in patterns if self._folder else ():
+            matches = storage.matching(self.spark, storage.child(self._folder, pattern))
             if len(matches) > 1:
                 raise ValueError(f"More than one file matches {pattern}: {', '.join(matches)}")
             if matches:

@@ -185,6 +185,17 @@ def test_segments_are_compact(spark, request, export):
     assert ((points - means[result.segment]) ** 2).sum() <= 0.55 * (points**2).sum()
 
 
+@pytest.mark.parametrize(("prices", "segments"), [((5, 5, 5), 1), ((5, 5, 9), 2)])
+def test_sellers_that_are_alike_share_a_segment(spark, prices, segments):
+    items = [("o", "p", f"s{n}", price) for n, price in enumerate(prices)]
+    source = marketplace(
+        spark,
+        order_items=records("order_id product_id seller_id price", *items),
+        order_reviews=records("review_id order_id review_score", ("r", "o", 4)),
+    )
+    assert sellers.segment_sellers(spark, source).toPandas().segment.nunique() == segments
+
+
 def test_adjusted_ratings_equal_the_direct_solution(spark, awkward_export):
     seen = facts(
         awkward_export,
