@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.csv_text import data_record_count, data_records, fields_of
-from marketlake.functions.object_keys import folder_at, is_hidden
+from marketlake.functions.object_keys import is_hidden
 from marketlake.functions.times import WHOLE_SECONDS_PATTERN, parse_time
 from marketlake.operators.joins import stack
 from marketlake.sources import storage
-from marketlake.sources.deliveries import only_csv, read_deliveries, with_header
+from marketlake.sources.deliveries import named_by_path, only_csv, read_deliveries, with_header
 from marketlake.sources.json_lines import write_json
 from marketlake.sources.listing import list_files
 from marketlake.sources.summaries import summary_table
@@ -25,23 +25,27 @@ log = logging.getLogger(__name__)
 
 def delivered_files(spark: SparkSession, root: str) -> Source:
     """The CSV files under `root`, one folder per table, as a source for the audits here."""
-    listed = list_files(spark, root).where((F.col("size_bytes") == 0) & ~is_hidden("path"))
-    empty = listed.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        folder_at("path", 0).alias("table_name"),
-        "modified_at",
-        F.lit("").alias("content"),
-    )
+    empty = list_files(spark, root).where((F.col("size_bytes") == 0) & ~is_hidden("path"))
+    empty = named_by_path(empty.select("path", "size_bytes", F.lit("").alias("content")))
     filled = [read_deliveries(spark, root)] if storage.exists(spark, root) else []
     return {"source_files": stack([only_csv(empty), *filled])}
 
 
+def _measured(files: DataFrame) -> DataFrame:
+    """Each CSV file once, with its `size_bytes` and `row_count`."""
+    counted = only_csv(files).withColumn("row_count", data_record_count("content"))
+    if "path" not in files.columns:
+        return counted.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+    whole_files = counted.groupBy("path", "file_name", "table_name", "size_bytes")
+    return whole_files.agg(F.sum("row_count").alias("row_count"))
+
+
 def file_manifest(spark: SparkSession, source: Source, *, path: str | None = None) -> DataFrame:
     """Write the size and record count of every CSV file as a JSON manifest, and return it."""
-    manifest = only_csv(Marketplace(spark, source)["source_files"]).select(
+    manifest = _measured(Marketplace(spark, source)["source_files"]).select(
         F.col("file_name").alias("filename"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        data_record_count("content").alias("row_count"),
+        "size_bytes",
+        "row_count",
         F.current_timestamp().alias("loaded_at"),
     )
     return write_json(manifest, path or new_folder(spark, "manifest"))
@@ -54,10 +58,10 @@ def expected_tables_status(spark: SparkSession, root: str) -> DataFrame:
     """
     expected = [spec.name for spec in MARKETPLACE_TABLES]
     totals = (
-        delivered_files(spark, root)["source_files"]
+        _measured(delivered_files(spark, root)["source_files"])
         .where(F.col("table_name").isin(expected))
         .groupBy("table_name")
-        .agg(F.count("*"), F.sum(data_record_count("content")))
+        .agg(F.count("*"), F.sum("row_count"))
     )
     found = {table: ("loaded", files, records) for table, files, records in totals.collect()}
     for table in expected:
@@ -72,8 +76,11 @@ def expected_tables_status(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_column_names(spark: SparkSession, source: Source) -> DataFrame:
     """Each header field of each CSV file with its clean name, and whether another shares it."""
-    fields = with_header(Marketplace(spark, source)["source_files"]).select(
-        "file_name", "raw_names", "names", F.posexplode("names").alias("index", "clean_name")
+    fields = (
+        with_header(Marketplace(spark, source)["source_files"])
+        .select("file_name", "raw_names", "names")
+        .distinct()
+        .select("*", F.posexplode("names").alias("index", "clean_name"))
     )
     others = F.array_remove("names", F.col("clean_name"))
     return fields.select(

@@ -11,8 +11,8 @@ from marketlake.operators.cleaning import clean, stamp_ingestion
 from marketlake.operators.joins import join_groups, lookup, stack
 from marketlake.plans.refined import MONTHLY_ORDERS
 from marketlake.plans.trusted import PURCHASE_MONTH, with_purchase_month
-from marketlake.reports.categories import monthly_category_orders
-from marketlake.reports.relations import PURCHASE_TIME
+from marketlake.reports.categories import monthly_orders
+from marketlake.reports.relations import PURCHASE_TIME, items_of
 from marketlake.sources import storage
 from marketlake.sources.monthly_table import MonthlyTable, distinct_months, is_in_months
 from marketlake.specs import ORDER_UPDATES
@@ -38,9 +38,9 @@ def merge_order_updates(spark: SparkSession, orders_path: str, updates: DataFram
     table = MonthlyTable(spark, orders_path, PURCHASE_MONTH)
     if not table.exists():
         raise FileNotFoundError(f"{orders_path} is not an orders table laid out by purchase month")
-    changes = with_purchase_month(latest_versions(clean(updates, ORDER_UPDATES)))
-    table.upsert(stamp_ingestion(changes), keys=["order_id"], version=VERSION)
-    return table.read()
+    changes = stamp_ingestion(with_purchase_month(latest_versions(clean(updates, ORDER_UPDATES))))
+    table.upsert(changes, keys=["order_id"], version=VERSION)
+    return table.read(also=changes.schema)
 
 
 def monthly_orders_table(spark: SparkSession, refined_root: str) -> MonthlyTable:
@@ -62,11 +62,12 @@ def refresh_monthly_orders(spark: SparkSession, source: Source, refined_root: st
     replaced = lookup(orders, winners, "order_id", "left_semi")
     months = distinct_months(stack([replaced, updates]).select(month.alias("month")).dropna())
     current = stack([lookup(orders, winners, "order_id", "left_anti"), winners])
-    tables = {name: market[name] for name in ("order_items", "products", "category_translation")}
-    recounted = monthly_category_orders(
-        spark, {**tables, "orders": current.where(is_in_months(month, months))}
-    )
-    monthly_orders_table(spark, refined_root).replace_months(recounted, months)
+    affected = {"orders": current.where(is_in_months(month, months))}
+    table = monthly_orders_table(spark, refined_root)
+    # Picking out the items first is one more join, which pays only if it leaves few of them.
+    if 2 * len(months) < table.month_count():
+        affected["order_items"] = items_of(market, affected["orders"])
+    table.replace_months(monthly_orders(Marketplace(spark, source, **affected)), months)
     return sorted(months)
 
 
@@ -80,7 +81,7 @@ def refresh_monthly_category_orders(
     root = refined_root or storage.child(new_folder(spark, "lake"), "refined")
     table = monthly_orders_table(spark, root)
     if not table.exists():
-        table.write(monthly_category_orders(spark, source))
+        table.write(monthly_orders(Marketplace(spark, source)))
     table.recover()
     before = materialize(table.read().withColumnRenamed("total_orders", "orders_before"))
     refresh_monthly_orders(spark, source, root)

@@ -68,9 +68,10 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def byte_setting(spark: SparkSession, key: str) -> int:
-    """A session setting such as `128m`, in bytes."""
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+def bytes_per_task(spark: SparkSession) -> int:
+    """How much of a file Spark gives to one task."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from marketlake.operators.cleaning import clean_names
-from marketlake.session import byte_setting
+from marketlake.session import bytes_per_task
 from marketlake.sources import storage
 from marketlake.sources.large_csv import has_quoted_line_breaks, read_records
 from marketlake.specs import TEXT, TableSpec
@@ -69,10 +69,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:
-    limit = LARGE_FILE_PARTITIONS * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    limit = LARGE_FILE_PARTITIONS * bytes_per_task(spark)
     if storage.data_bytes(spark, path) <= limit:
         return False
-    return not spark.read.load(path, "binaryFile").where(F.col("length") > limit).isEmpty()
+    return not spark.read.text(path).where(F.col("_metadata.file_size") > limit).isEmpty()
 
 
 def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Delivered CSV files: many small ones, each with a header of its own.
+"""Delivered CSV files: mostly small ones, each with a header of its own.
 
-Functions here take one row per file, with its `file_name`, `table_name` and `content`. That is
-the shape of the `source_files` table, and `read_deliveries` gives it for a folder tree.
+Functions here take rows of `file_name`, `table_name` and `content`. That is the shape of the
+`source_files` table, and `read_deliveries` gives it for a folder tree.
 """
 
 from __future__ import annotations
@@ -15,24 +15,33 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from marketlake.functions.csv_text import data_records, fields_of, header_record
 from marketlake.functions.object_keys import folder_at
 from marketlake.functions.text import clean_name_of
+from marketlake.session import bytes_per_task
 from marketlake.sources.json_lines import write_json
-from marketlake.sources.listing import read_files
-from marketlake.specs import ORDER_REVIEWS
+from marketlake.sources.large_csv import read_in_pieces
+from marketlake.sources.listing import path_under, read_files
 
 log = logging.getLogger(__name__)
 
-DELIVERED_REVIEW_SCHEMA = StructType(
-    [field for field in ORDER_REVIEWS.schema if field.name != "review_comment_title"]
-)
-
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty CSV files under `root`, which has one folder per table."""
-    return read_files(spark, root, "*.csv").select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        folder_at("path", 0).alias("table_name"),
-        "modified_at",
-        "content",
+    """The non-empty CSV files under `root`, which has one folder per table.
+
+    A file that is too large for one task comes as several rows with the same `path` and
+    `size_bytes`. Each has the header and some of the records.
+    """
+    limit = bytes_per_task(spark)
+    files = read_files(spark, root, "*.csv").drop("modified_at")
+    is_large = F.col("size_bytes") > limit
+    if not files.where(is_large).isEmpty():
+        pieces = read_in_pieces(spark, root, limit)
+        pieces = pieces.select(path_under(spark, root, "file_path"), "file_size", "content")
+        files = files.where(~is_large).union(pieces)
+    return named_by_path(files)
+
+
+def named_by_path(files: DataFrame) -> DataFrame:
+    return files.withColumns(
+        {"file_name": F.substring_index("path", "/", -1), "table_name": folder_at("path", 0)}
     )
 
 
@@ -55,7 +64,7 @@ def with_header(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The files that cannot be read because two of their columns have the same clean name."""
-    return with_header(files).where("collides").select("file_name", "raw_names")
+    return with_header(files).where("collides").select("file_name", "raw_names").distinct()
 
 
 def scan_records(files: DataFrame, schema: StructType) -> DataFrame:

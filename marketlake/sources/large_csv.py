@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.csv_text import fields_of, header_record
+from marketlake.operators.joins import lookup
 from marketlake.operators.running import Ordering, running_sum
 
-
-def _quotes() -> Column:
-    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+RECORDS_PER_PIECE = 1_000
 
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -29,8 +28,36 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
 
     Broken quoting, or a header that differs from `header` in more than case, fails the job.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    is_expected = fields_of(F.lower("record")) == F.lit([name.lower() for name in header])
+    is_data = (
+        F.when(F.col("number") > 1, True)
+        .when(is_expected, False)
+        .otherwise(_failure("Unexpected header"))
+    )
+    return _records(spark.read.text(path, lineSep="\n")).where(is_data).select("record")
+
+
+def read_in_pieces(spark: SparkSession, root: str, larger_than: int) -> DataFrame:
+    """The CSV files under `root` with more bytes than given, cut into small ones with its header.
+
+    Columns: the `file_path` and `file_size` of the whole file, and the `content` of the piece.
+    """
+    text = spark.read.text(root, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    records = _records(text.where(F.col("_metadata.file_size") > larger_than))
+    headers = records.where("number = 1").select("file_path", F.col("record").alias("header"))
+    pieces = records.groupBy(
+        "file_path", "file_size", F.floor(F.col("number") / RECORDS_PER_PIECE).alias("piece")
+    ).agg(F.collect_list(F.when(F.col("number") > 1, F.col("record"))).alias("records"))
+    return lookup(pieces, headers, "file_path").select(
+        "file_path", "file_size", F.concat_ws("\r\n", "header", "records").alias("content")
+    )
+
+
+def _records(text: DataFrame) -> DataFrame:
+    """Each `record` in the lines of a text scan, with its file and its `number` there from 1."""
+    lines = text.select(
         "_metadata.file_path",
+        "_metadata.file_size",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line"),
         "value",
@@ -42,20 +69,20 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
         .where(~(F.col("opens") & F.col("value").isin("", "\r")))
     )
     in_order = F.sort_array(F.collect_list(F.struct(*order.sort, "value")))["value"]
-    records = (
+    record = F.col("record")
+    # A stray quote would glue records together, and all but the first would go unnoticed.
+    is_several = record.contains("\n") & (header_record(record) != record)
+    return (
         order.scan(marked, number=running_sum(F.col("opens").cast("int")))
-        .groupBy("file_path", "number")
+        .groupBy("file_path", "file_size", "number")
         .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"))
+        .withColumn("record", F.when(is_several, _failure("Broken quoting")).otherwise(record))
     )
 
-    def failure(problem: str) -> Column:
-        return F.raise_error(F.format_string(f"{problem}: record %d of %s", "number", "file_path"))
 
-    record, is_header = F.col("record"), F.col("number") == 1
-    is_expected = fields_of(F.lower(record)) == F.lit([name.lower() for name in header])
-    is_data = (
-        F.when(record.contains("\n") & (header_record(record) != record), failure("Broken quoting"))
-        .when(is_header & ~is_expected, failure("Unexpected header"))
-        .otherwise(~is_header)
-    )
-    return records.where(is_data).select("record")
+def _quotes() -> Column:
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+
+
+def _failure(problem: str) -> Column:
+    return F.raise_error(F.format_string(f"{problem} in record %d of %s", "number", "file_path"))

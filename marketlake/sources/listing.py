@@ -85,11 +85,16 @@ def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     or hidden by a leading `_` or `.` as markers and unfinished uploads are.
     """
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    full_path = decoded_uri(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""))
-    base = storage.uri_parts(spark, root)[2].rstrip("/") + "/"
     return files.select(
-        F.substr(full_path, F.lit(len(base) + 1)).alias("path"),
-        F.col("length").alias("size_bytes"),
+        path_under(spark, root, "_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size_bytes"),
         F.timestamp_seconds(F.unix_seconds("modificationTime")).alias("modified_at"),
         F.col("content").cast("string"),
     )
+
+
+def path_under(spark: SparkSession, root: str, uri: str) -> Column:
+    """The column `uri` of Spark's file metadata as a plain path relative to `root`."""
+    absolute = decoded_uri(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""))
+    base = storage.uri_parts(spark, root)[2].rstrip("/") + "/"
+    return F.substr(absolute, F.lit(len(base) + 1))

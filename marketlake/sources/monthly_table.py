@@ -9,7 +9,7 @@ where the next load finishes one that was stopped. There must be one writer at a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,16 +44,18 @@ class MonthlyTable:
     path: str
     month_column: str
 
+    def month_count(self) -> int:
+        return len(storage.matching(self.spark, storage.child(self.path, f"{self.month_column}=*")))
+
     def exists(self) -> bool:
-        prefix = f"{self.month_column}="
-        return any(name.startswith(prefix) for name in storage.names_in(self.spark, self.path))
+        return self.month_count() > 0
 
-    def read(self) -> DataFrame:
-        """The stored rows. A column that only later loads wrote is null in the other months."""
+    def read(self, also: Iterable[StructField] = ()) -> DataFrame:
+        """The stored rows. Columns that only some loads wrote, or only `also` has, read as null."""
         stored = self.spark.read.parquet(self.path, mergeSchema=True).schema
-        fields = [field for field in stored if field.name != self.month_column]
-        month = StructField(self.month_column, StringType())
-        return read_table(self.spark, self.path, StructType([*fields, month]))
+        fields = {field.name: field for field in (*stored, *also)}
+        fields[self.month_column] = StructField(self.month_column, StringType())
+        return read_table(self.spark, self.path, StructType(list(fields.values())))
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
@@ -100,7 +102,7 @@ class MonthlyTable:
         changes = read_table(self.spark, incoming.path, changes.schema)
         if not self.exists():
             self._empty_month(changes, None)
-        stored = stack([self.read(), changes.limit(0)])
+        stored = self.read(also=changes.schema)
         accepted = Snapshot(self._newer(changes, stored, keys, version))
         months = distinct_months(accepted.rows.select(F.explode("_months")))
         replacements = accepted.rows.drop("_months")

@@ -63,6 +63,14 @@ def test_order_updates_may_come_in_any_order_and_twice(spark, awkward_export, tm
     )
 
 
+def test_a_load_without_updates_leaves_every_row_unversioned(spark, tmp_path):
+    orders = records("order_id customer_id", ("o", "c"))
+    source = marketplace(spark, orders=orders, order_updates=[])
+    trusted_orders(spark, source, path=str(tmp_path))
+    merged = incremental.merge_order_updates(spark, str(tmp_path), source["order_updates"])
+    assert bag(merged.select("order_id", "update_id", "extracted_at")) == bag([("o", None, None)])
+
+
 def test_updates_need_a_table_to_merge_into(spark, tmp_path):
     updates = marketplace(spark, order_updates=[])["order_updates"]
     with pytest.raises(FileNotFoundError):
@@ -71,9 +79,10 @@ def test_updates_need_a_table_to_merge_into(spark, tmp_path):
 
 def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_path):
     order = "order_id customer_id order_purchase_timestamp"
+    quiet = ["2018-02", "2018-04", "2018-05", "2018-06"]
     source = marketplace(
         spark,
-        orders=records(order, ("moved", "c", "2018-01"), ("still", "c", "2018-02")),
+        orders=records(order, ("moved", "c", "2018-01"), *(("still", "c", at) for at in quiet)),
         order_updates=records(
             f"{order} update_id extracted_at", ("moved", "c", "2018-03", 1, utc(2019, 1, 1))
         ),
@@ -85,7 +94,7 @@ def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_p
 
     changes = incremental.refresh_monthly_category_orders(spark, source, refined_root=str(tmp_path))
     assert bag(changes) == bag(
-        [("2018-01", None, 1, 0), ("2018-02", None, 1, 1), ("2018-03", None, 0, 1)]
+        [("2018-01", None, 1, 0), ("2018-03", None, 0, 1), *((at, None, 1, 1) for at in quiet)]
     )
 
     untouched, before = list(tmp_path.glob("*/year_month=2018-02/part-*")), bag(published.read())

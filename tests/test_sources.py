@@ -10,7 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from marketlake.audits.files import delivered_files, expected_tables_status, file_manifest
+from marketlake.audits.files import (
+    clean_column_names,
+    delivered_files,
+    expected_tables_status,
+    file_manifest,
+)
 from marketlake.session import settings
 from marketlake.sources import geojson
 from marketlake.sources.csv_tables import read_csv, read_declared, write_csv
@@ -202,3 +207,19 @@ class TestDeliveries:
         manifest = file_manifest(spark, delivered_files(spark, root), path=str(tmp_path / "list"))
         counts = dict(rows_of(manifest.select("filename", "row_count")))
         assert counts == {"a.csv": 2, "b.csv": 2, "clash.csv": 1, "empty.csv": 0}
+
+    def test_a_file_too_large_for_one_task_gives_the_same_results(self, spark, root, tmp_path):
+        rows = [(f"r{n}", n, f'line\n"{n}"') for n in range(2_500)]
+        with open(f"{root}/sellers/a large one.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("ID", "score", "note"), *rows])
+        schema, rejects = StructType.fromDDL("id STRING, score INT, note STRING"), tmp_path / "no"
+
+        with settings(spark, TINY_PARTITIONS):
+            source = delivered_files(spark, root)
+            records = scan_folder(spark, f"{root}/sellers", schema, str(rejects))
+
+        assert source["source_files"].where("size_bytes > 4096").count() == 3
+        assert bag(records) == bag(("a large one.csv", *row, False) for row in rows)
+        manifest = bag(file_manifest(spark, source).drop("loaded_at"))
+        assert manifest["a large one.csv", os.path.getsize(file.name), len(rows)] == 1
+        assert clean_column_names(spark, source).where("file_name LIKE 'a large%'").count() == 3
