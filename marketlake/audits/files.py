@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.csv_text import data_record_count, data_records, fields_of
 from marketlake.functions.object_keys import is_hidden
 from marketlake.functions.times import WHOLE_SECONDS_PATTERN, parse_time
+from marketlake.operators.balancing import spread
 from marketlake.operators.joins import stack
 from marketlake.sources import storage
 from marketlake.sources.deliveries import named_by_path, only_csv, read_deliveries, with_header
@@ -105,7 +106,7 @@ def csv_infer_types(spark: SparkSession, source: Source) -> DataFrame:
         .when(value != "", "other")
     )
     values = (
-        with_header(Marketplace(spark, source)["source_files"])
+        with_header(spread(Marketplace(spark, source)["source_files"]))
         .where(~F.col("collides"))
         .select("table_name", "names", F.explode_outer(data_records("content")).alias("record"))
         .withColumn("fields", fields_of("record"))

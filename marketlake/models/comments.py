@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.text import is_filled
 from marketlake.functions.times import utc_midnight
 from marketlake.models.training import SEED, TRAINING_ENDS, predict_probability
+from marketlake.operators.balancing import spread
 from marketlake.operators.joins import lookup
 from marketlake.operators.ranking import top_k
 from marketlake.reports.relations import items_of, order_categories
@@ -23,6 +24,9 @@ from marketlake.workspace import Snapshot, materialize
 # A run of letters and digits in any script, or one symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
+# Words are hashed to this many weights, so the classifier does not grow with the vocabulary.
+_WORD_SLOTS = 2**15
+
 # A complaint word occurs in this many complaints, and this much more often than elsewhere.
 _MIN_COMPLAINTS = 3
 _MIN_LIFT = 2
@@ -38,7 +42,7 @@ _TOPIC_COLUMNS = "category STRING, topic INT, top_words STRING, complaints BIGIN
 
 def _comments(market: Marketplace) -> DataFrame:
     """Reviews with a message, its lower-cased `words`, and whether the score `is_negative`."""
-    reviews = market["order_reviews"].where(is_filled("review_comment_message"))
+    reviews = spread(market["order_reviews"].where(is_filled("review_comment_message")))
     tokenizer = RegexTokenizer(
         inputCol="review_comment_message", outputCol="words", pattern=_WORD, gaps=False
     )
@@ -56,7 +60,7 @@ def classify_review_text(
     those without a score.
     """
     is_early = F.col("review_creation_date") < utc_midnight(training_ends)
-    present = HashingTF(inputCol="words", outputCol="present", binary=True)
+    present = HashingTF(inputCol="words", outputCol="present", binary=True, numFeatures=_WORD_SLOTS)
     # At unit length, a very long message weighs no more than a short one.
     scaled = Normalizer(inputCol="present", outputCol="features")
     examples = scaled.transform(present.transform(_comments(Marketplace(spark, source)))).select(

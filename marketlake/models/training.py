@@ -21,6 +21,7 @@ from marketlake.workspace import Snapshot, materialize
 # Models learn from what happened before this day and are judged on the rest.
 TRAINING_ENDS = "2018-07-01"
 SEED = 7
+MAX_PASSES = 25
 
 
 def training_label() -> Column:
@@ -80,7 +81,11 @@ def predict_probability(examples: DataFrame, *, standardize: bool = True) -> Dat
         rate = (labels["count"] * (labels["high"] or 0) + 1) / (labels["count"] + 2)
         return rest.withColumn("prediction", F.lit(rate))
     model = LogisticRegression(
-        regParam=1 / labels["count"], standardization=standardize, tol=1e-4, predictionCol=""
+        regParam=1 / labels["count"],
+        standardization=standardize,
+        maxIter=MAX_PASSES,
+        tol=1e-4,
+        predictionCol="",
     ).fit(training)
     # The training summary holds the session, which cannot be sent to tasks with the model.
     model._java_obj.setSummary(rest.sparkSession._jvm.scala.Option.empty())

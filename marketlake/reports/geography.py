@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.geo import great_circle_km, is_on_globe
 from marketlake.functions.numbers import cents, or_zero, ratio
 from marketlake.functions.times import calendar_days
+from marketlake.operators.balancing import spread
 from marketlake.operators.geometric_median import geometric_median
 from marketlake.operators.joins import lookup
 from marketlake.operators.quantiles import exact_median
@@ -123,7 +124,7 @@ def delivery_by_distance(spark: SparkSession, source: Source, *, band_km: int =
 def locate_points_in_states(spark: SparkSession, source: Source) -> DataFrame:
     """Count geolocation rows by the state that they name and the state that they lie in."""
     market = Marketplace(spark, source)
-    points = _observations(market).where(is_on_globe("lat", "lng"))
+    points = spread(_observations(market).where(is_on_globe("lat", "lng")))
     return (
         locate_points(points, "lat", "lng", parse_features(market.boundary_files()), "code")
         .groupBy(F.col("state").alias("stated_state"), F.col("code").alias("located_state"))

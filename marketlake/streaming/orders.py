@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.numbers import amount, mean_amount
 from marketlake.functions.times import utc_date, year_month
+from marketlake.operators.balancing import first_copies
 from marketlake.operators.cleaning import clean, stamp_ingestion
 from marketlake.operators.joins import lookup
 from marketlake.reports.payments import totals_by_payment_type
@@ -48,10 +49,9 @@ def keep_monthly_category_orders(orders: DataFrame, source: Source, sink: Sink)
     """Publish the distinct orders per month and category. An order sent again counts once."""
     market = Marketplace(orders.sparkSession, source)
     categories = materialize(order_categories(market).select("order_id", "category"))
+    months = _purchases(orders).select("order_id", year_month(PURCHASE_TIME).alias("year_month"))
     return sink.publish(
-        _purchases(orders)
-        .select("order_id", year_month(PURCHASE_TIME).alias("year_month"))
-        .dropDuplicates()
+        first_copies(months)
         .join(categories, "order_id")
         .groupBy("year_month", "category")
         .agg(F.count("*").alias("total_orders"))
@@ -92,10 +92,9 @@ def keep_order_state(updates: DataFrame, sink: Sink) -> StreamingQuery:
     the folders of the orders that it changed.
     """
     delivered_at = F.when(F.col("order_status") == DELIVERED, F.col("extracted_at"))
+    versions = clean(updates, ORDER_UPDATES)
     states = (
-        clean(updates, ORDER_UPDATES)
-        .select("order_id", "update_id", "extracted_at", "order_status")
-        .dropDuplicates(["order_id", "update_id"])
+        first_copies(versions.select("order_id", "update_id", "extracted_at", "order_status"))
         .groupBy("order_id")
         .agg(
             F.max(F.struct("extracted_at", "update_id", "order_status")).alias("latest"),

@@ -14,6 +14,7 @@ from marketlake.functions.times import (
     day_number,
     elapsed_micros,
 )
+from marketlake.operators.balancing import first_copies
 from marketlake.operators.cleaning import clean
 from marketlake.operators.joins import lookup
 from marketlake.reports.relations import (
@@ -40,7 +41,7 @@ def _answers(reviews: DataFrame) -> DataFrame:
 
 def keep_distinct_reviews(reviews: DataFrame, sink: Sink) -> StreamingQuery:
     """Pass each review on once, however often and however late it is delivered again."""
-    return sink.append(_answers(reviews).dropDuplicates())
+    return sink.append(first_copies(_answers(reviews)))
 
 
 def keep_negative_review_windows(

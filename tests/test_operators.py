@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import ranking, running
+from marketlake.operators.balancing import spread
 from marketlake.operators.components import connected_members
 from marketlake.operators.cooccurrence import CooccurrenceGraph
 from marketlake.operators.geometric_median import geometric_median
@@ -62,6 +63,13 @@ def test_null_groups_join_each_other(spark):
     assert bag(joined) == bag([(None, 1, 3), ("a", 2, None), ("b", None, 4)])
 
 
+def test_only_small_scans_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    large = spark.range(0, 100, numPartitions=cores + 1)
+    assert spread(large) is large
+    assert spread(large.coalesce(1)).rdd.getNumPartitions() == cores
+
+
 def test_ties_go_to_the_smaller_key_and_null_measures_come_last(spark):
     rows = summary_table(spark, [("b", 1), ("a", None), ("c", 1), (None, 1)], "key STRING, x INT")
     assert rows_of(ranking.top_k(rows, "x", 2, ["key"])) == [(None, 1), ("b", 1)]
