@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -16,16 +18,30 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes.
+def fold_copies(stream: DataFrame, count: str) -> DataFrame:
+    """Fold the identical rows of each Arrow batch into one, with their number as `count`.
 
-    Unlike a batch job, a stream shuffles all copies of a row to the task that holds its state.
-    Thinning them out first leaves at most one per Arrow batch.
+    Unlike a batch job, a stream's joins and deduplication do not aggregate before they shuffle,
+    so all copies of a row would go to the one task that holds its state.
     """
 
-    def thin_out(batches):
+    def fold(batches):
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            counted = groups.aggregate([([], "count_all")])
+            yield from counted.rename_columns([*batch.schema.names, count]).to_batches()
+
+    return stream.mapInArrow(fold, StructType([*stream.schema, StructField(count, LongType())]))
+
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+def unfold_copies(rows: DataFrame, *counts: str) -> DataFrame:
+    """Repeat each row by the product of its `counts`, after dealing the rows out to all cores."""
+    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    for count in counts:
+        rows = rows.withColumn(count, F.explode(F.sequence(F.lit(1), count)))
+    return rows.drop(*counts)
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes."""
+    return fold_copies(stream, "_copies").drop("_copies").dropDuplicates()

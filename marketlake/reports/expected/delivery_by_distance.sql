@@ -12,7 +12,7 @@ WITH trips AS (
     JOIN prefix_places AS b ON b.zip_prefix = customer_zip_code_prefix
     WHERE days >= 0
 )
-SELECT (floor(km / 250) * 250)::INT AS band_km, count(*) AS units, avg(km) AS avg_km,
+SELECT (floor(km / 250) * 250)::INT AS band_km, count(*) AS units, favg(km) AS avg_km,
     sum(days) / count(*) AS avg_days,
     sum(freight_cents) / (100 * count(freight_cents)) AS avg_freight
 FROM trips

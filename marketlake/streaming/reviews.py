@@ -14,7 +14,7 @@ from marketlake.functions.times import (
     day_number,
     elapsed_micros,
 )
-from marketlake.operators.balancing import first_copies
+from marketlake.operators.balancing import first_copies, fold_copies, unfold_copies
 from marketlake.operators.cleaning import clean
 from marketlake.operators.joins import lookup
 from marketlake.reports.relations import (
@@ -111,10 +111,13 @@ def keep_delivery_review_matches(
     answers = _answers(reviews).where(F.col("answered_at").isNotNull())
     answers = answers.withColumn("span", span_of(day_number("answered_at")))
     wait = elapsed_micros("delivered_at", "answered_at")
-    return sink.append(
-        deliveries.join(answers, ["order_id", "span"])
+    matches = (
+        fold_copies(deliveries, "order_rows")
+        .join(fold_copies(answers, "review_rows"), ["order_id", "span"])
         .where(wait.between(0, within_days * MICROS_PER_DAY))
-        .select(
+    )
+    return sink.append(
+        unfold_copies(matches, "order_rows", "review_rows").select(
             "order_id", "review_id", "delivered_at", "answered_at", "delivery_days", "review_score"
         )
     )

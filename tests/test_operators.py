@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import ranking, running
-from marketlake.operators.balancing import spread
+from marketlake.operators.balancing import fold_copies, spread, unfold_copies
 from marketlake.operators.components import connected_members
 from marketlake.operators.cooccurrence import CooccurrenceGraph
 from marketlake.operators.geometric_median import geometric_median
@@ -70,6 +70,13 @@ def test_only_small_scans_are_spread(spark):
     assert spread(large.coalesce(1)).rdd.getNumPartitions() == cores
 
 
+def test_folded_copies_unfold_to_the_same_rows(spark):
+    values = [("hot", 1)] * 25_000 + [(None, None), (None, None), ("", None)]
+    folded = fold_copies(summary_table(spark, values, "key STRING, x INT").coalesce(1), "copies")
+    assert folded.count() == 5
+    assert bag(unfold_copies(folded, "copies")) == bag(values)
+
+
 def test_ties_go_to_the_smaller_key_and_null_measures_come_last(spark):
     rows = summary_table(spark, [("b", 1), ("a", None), ("c", 1), (None, 1)], "key STRING, x INT")
     assert rows_of(ranking.top_k(rows, "x", 2, ["key"])) == [(None, 1), ("b", 1)]
