@@ -89,7 +89,15 @@ def _parameter(text: str) -> tuple[str, Any]:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     run = Run(args.run_id) if args.run_id else Run()
     log.info("To resume this run after a stop, give --run-id %s", run.id)
-    return lake.run_lake(spark, args.source, lake_root=args.lake, database=args.database, run=run)
+    layout = {"orders_by_month": args.orders_by_month, "database": args.database}
+    return lake.run_lake(spark, args.source, lake_root=args.lake, run=run, **layout)
+
+
+def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    layout = {"orders_by_month": args.orders_by_month, "database": args.database}
+    return trusted.build_trusted(
+        spark, args.raw, args.trusted, skip_missing=args.skip_missing, **layout
+    )
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -166,16 +174,12 @@ def _add_stages(commands: _Commands) -> None:
     listing = verify.add_mutually_exclusive_group(required=True)
     listing.add_argument("--lake", help=LOCATIONS["lake"])
     listing.add_argument("--source", help="folder with the inventory lake_objects of many lakes")
-    clean = commands.add(
-        "clean",
-        "turn the raw CSV tables into trusted Parquet tables",
-        lambda spark, a: trusted.build_trusted(
-            spark, a.raw, a.trusted, skip_missing=a.skip_missing, database=a.database
-        ),
-        "raw",
-        "trusted",
-    )
+    clean = commands.add("clean", "turn raw CSV into trusted Parquet", _clean, "raw", "trusted")
     clean.add_argument("--skip-missing", action="store_true", help="go on if a table is missing")
+    for command in (run, clean):
+        command.add_argument(
+            "--orders-by-month", action="store_true", help="lay the orders out for merge-updates"
+        )
     catalog = commands.add("catalog", "register the trusted tables by name", _catalog, "trusted")
     colocate = commands.add(
         "colocate",

@@ -57,6 +57,7 @@ def run_lake(
     source: Source,
     *,
     lake_root: str | None = None,
+    orders_by_month: bool = False,
     database: str | None = None,
     run: Run | None = None,
 ) -> DataFrame:
@@ -69,7 +70,9 @@ def run_lake(
     lake, run = Lake.at(spark, lake_root), run or Run()
     land_sources(spark, source, lake.raw, run=run)
     require_raw_zones(spark, listed_lake(spark, lake.root, "raw"))
-    build_trusted(spark, lake.raw, lake.trusted, database=database, run=run)
+    build_trusted(
+        spark, lake.raw, lake.trusted, orders_by_month=orders_by_month, database=database, run=run
+    )
     build_refined(spark, lake.trusted, lake.refined, run=run)
     return lake_inventory(spark, lake.root)
 

@@ -19,7 +19,7 @@ from marketlake.sources.csv_tables import read_declared
 from marketlake.sources.monthly_table import MonthlyTable
 from marketlake.sources.parquet import write_table
 from marketlake.sources.summaries import summary_table
-from marketlake.specs import MARKETPLACE_TABLES, RAW_ZONES, TableSpec, zone_of
+from marketlake.specs import MARKETPLACE_TABLES, ORDERS, RAW_ZONES, TableSpec, zone_of
 from marketlake.tables import Marketplace, Source
 from marketlake.workspace import new_folder
 
@@ -47,6 +47,18 @@ def write_trusted(
     return counts.get
 
 
+def write_trusted_by_month(
+    raw: DataFrame, spec: TableSpec, path: str, ingested_at: datetime | None = None
+) -> dict[str, int]:
+    """`write_trusted` for orders, in the layout of `trusted_orders`.
+
+    The counts take a pass of their own: ahead of a shuffle, a repeated task would count twice.
+    """
+    orders = stamp_ingestion(with_purchase_month(clean(raw, spec)), ingested_at)
+    stored = MonthlyTable(raw.sparkSession, path, PURCHASE_MONTH).write(orders)
+    return {"before": raw.count(), "after": stored.count()}
+
+
 def build_trusted(
     spark: SparkSession,
     raw_root: str,
@@ -54,6 +66,7 @@ def build_trusted(
     *,
     specs: Sequence[TableSpec] = MARKETPLACE_TABLES,
     skip_missing: bool = False,
+    orders_by_month: bool = False,
     database: str | None = None,
     ingested_at: datetime | None = None,
     run: Run | None = None,
@@ -62,6 +75,7 @@ def build_trusted(
 
     A table that has not landed fails the job before anything is written, unless `skip_missing`.
     With a `database`, the tables are registered there, so its names show the new rows.
+    `orders_by_month` prepares the orders for `merge_order_updates`.
     """
     run = run or Run()
     landed = {spec.name: find_raw_table(spark, raw_root, spec.name) for spec in specs}
@@ -73,12 +87,11 @@ def build_trusted(
 
     def build(spec: TableSpec) -> tuple:
         path = storage.child(trusted_root, spec.name)
+        write = write_trusted_by_month if orders_by_month and spec is ORDERS else write_trusted
         rows = run.once(
             spark,
             path,
-            lambda: write_trusted(
-                read_declared(spark, landed[spec.name], spec), spec, path, ingested_at
-            ),
+            lambda: write(read_declared(spark, landed[spec.name], spec), spec, path, ingested_at),
         )
         return spec.name, rows["before"], rows["after"], rows["before"] - rows["after"]
 

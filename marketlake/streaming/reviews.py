@@ -49,8 +49,8 @@ def keep_negative_review_windows(
 ) -> StreamingQuery:
     """Publish each category's negative rate over windows of `days` that start every midnight.
 
-    A review counts once per item of its order. Sums are kept per day and category, and
-    the overlapping windows are added up from those when they are published.
+    A review counts once per item of its order. Sums are kept per day and category, and the
+    overlapping windows are added up from those when they are published.
     """
     market = Marketplace(reviews.sparkSession, source)
     categories = materialize(order_categories(market).select("order_id", "category", "units"))

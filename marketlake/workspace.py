@@ -58,6 +58,7 @@ class Snapshot:
     def discard(self) -> None:
         """Free the folder early, once nothing will read `rows` again."""
         self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

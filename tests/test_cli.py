@@ -7,6 +7,7 @@ import pytest
 from marketlake.audits.zones import empty_zones
 from marketlake.cli import main
 from marketlake.reports.payments import ticket_by_state
+from marketlake.sources.jdbc import embedded_database
 from tests.builders import bag, boundaries, write_files
 
 
@@ -41,6 +42,30 @@ def test_the_stages_build_a_lake(spark, command, small_export, tmp_path):
     assert "true" in command("sql", tmp_path / "query.sql", "--catalog", "shop")
 
 
+def test_merged_updates_and_a_refresh_lead_to_the_same_chart(command, small_export, tmp_path):
+    source, trusted = ["--source", small_export], tmp_path / "trusted"
+    refreshed, rebuilt = tmp_path / "refined", tmp_path / "rebuilt"
+    command("run", *source, "--lake", tmp_path, "--orders-by-month")
+    before = command("trend", "--refined", refreshed)
+
+    command("merge-updates", *source, "--orders", trusted / "orders")
+    command("publish", "--trusted", trusted, "--refined", rebuilt)
+    refresh = ["refresh_monthly_category_orders", "--set", f"refined_root={refreshed}"]
+    command("report", *refresh, *source)
+
+    after = command("trend", "--refined", refreshed)
+    assert before != after == command("trend", "--refined", rebuilt)
+
+
+def test_a_database_is_loaded_and_extracted_by_its_url(spark, command, small_export, tmp_path):
+    with embedded_database(spark) as database:
+        connection = ["--url", database.url, "--connections", 2]
+        assert "payments" in command("load-database", "--source", small_export, *connection)
+        assert "null_cells" in command("extract-database", "--raw", tmp_path, *connection)
+    cleaned = command("clean", "--raw", tmp_path, "--trusted", tmp_path / "t", "--skip-missing")
+    assert "order_reviews" in cleaned and "sellers" not in cleaned
+
+
 def test_verify_names_the_failing_zones_and_exits_with_1(command, tmp_path, caplog):
     command("verify", "--lake", write_files(tmp_path, {"raw/ec2/sellers.csv": "x"}), status=1)
     assert re.findall(r"Raw zone (\w+)", caplog.text) == ["rds", "url"]
