@@ -13,7 +13,7 @@ from marketlake.operators.geometric_median import geometric_median
 from marketlake.operators.joins import lookup
 from marketlake.operators.quantiles import exact_median
 from marketlake.operators.spatial import locate_points
-from marketlake.reports.relations import DELIVERY_TIME, PURCHASE_TIME, weighted
+from marketlake.reports.relations import DELIVERY_TIME, PURCHASE_TIME, weighted, weighted_count
 from marketlake.sources.geojson import parse_features
 from marketlake.tables import Marketplace, Source
 from marketlake.workspace import materialize
@@ -76,48 +76,70 @@ def zip_geometric_median(spark: SparkSession, source: Source) -> DataFrame:
     return geometric_median(points, "zip_prefix").withColumnsRenamed({"x": "lat", "y": "lng"})
 
 
-def _placed(accounts: DataFrame, places: DataFrame, role: str) -> DataFrame:
-    """Per customer or seller id and place, the number of rows as `count`."""
-    prefixes = accounts.withColumnRenamed(f"{role}_zip_code_prefix", "zip_prefix")
-    place = [F.col(axis).alias(f"{role}_{axis}") for axis in ("lat", "lng")]
-    return lookup(prefixes, places, "zip_prefix").groupBy(f"{role}_id", *place).count()
+def _sites(accounts: DataFrame, places: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
+    """The site of each customer or seller id, and the places of each site with their rows.
 
+    A site is a fingerprint of all the prefixes that an id is listed with. Orders carry just that,
+    so an id with thousands of prefixes does not multiply them.
+    """
+    key, site, rows = f"{role}_id", f"{role}_site", f"{role}_rows"
+    prefix = F.col(f"{role}_zip_code_prefix").alias("zip_prefix")
+    listings = accounts.groupBy(key, prefix).agg(F.count("*").alias(rows))
+    ids = listings.groupBy(key).agg(F.bit_xor(F.xxhash64("zip_prefix", rows)).alias(site))
+    prefixes = listings.join(ids, key).drop(key).distinct()
+    coordinates = (F.col(axis).alias(f"{role}_{axis}") for axis in ("lat", "lng"))
+    return ids, lookup(prefixes, places, "zip_prefix").select(site, rows, *coordinates)
 
-def delivery_by_distance(spark: SparkSession, source: Source, *, band_km: int = 250) -> DataFrame:
-    """How delivery time and freight per unit grow with the distance from seller to customer."""
-    market = Marketplace(spark, source)
-    places = materialize(prefix_places(market))
+
+def _traffic(market: Marketplace, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per pair of sites: the `units` sent, and the sums of their `days` and `freight`."""
     orders = market["orders"].withColumn("days", calendar_days(PURCHASE_TIME, DELIVERY_TIME))
-    customers = _placed(market["customers"], places, "customer")
     destinations = (
         lookup(orders.where(F.col("days") >= 0), customers, "customer_id")
-        .groupBy("order_id", "customer_lat", "customer_lng")
-        .agg(F.sum("count").alias("orders"), weighted("days", "count").alias("days"))
+        .groupBy("order_id", "customer_site")
+        .agg(F.count("*").alias("orders"), F.sum("days").alias("days"))
     )
-    items = market["order_items"].withColumn("freight", cents("freight_value"))
     origins = (
-        lookup(items, _placed(market["sellers"], places, "seller"), "seller_id")
-        .groupBy("order_id", "seller_lat", "seller_lng")
+        lookup(market["order_items"], sellers, "seller_id")
+        .groupBy("order_id", "seller_site")
+        .agg(
+            F.count("*").alias("items"),
+            F.count("freight_value").alias("freighted"),
+            F.sum(cents("freight_value")).alias("freight"),
+        )
+    )
+    return (
+        lookup(origins, destinations, "order_id")
+        .groupBy("seller_site", "customer_site")
         .agg(
-            F.sum("count").alias("items"),
-            F.sum(F.when(F.col("freight").isNotNull(), F.col("count"))).alias("freighted"),
-            weighted("freight", "count").alias("freight"),
+            weighted_count("items", "orders").alias("units"),
+            weighted("days", "items").alias("days"),
+            weighted("freighted", "orders").alias("freighted"),
+            weighted("freight", "orders").alias("freight"),
         )
     )
-    trips = lookup(origins, destinations, "order_id").withColumns(
+
+
+def delivery_by_distance(spark: SparkSession, source: Source, *, band_km: int = 250) -> DataFrame:
+    """How delivery time and freight per unit grow with the distance from seller to customer."""
+    market = Marketplace(spark, source)
+    places = materialize(prefix_places(market))
+    customers, customer_places = _sites(market["customers"], places, "customer")
+    sellers, seller_places = _sites(market["sellers"], places, "seller")
+    routes = lookup(_traffic(market, customers, sellers), seller_places, "seller_site")
+    routes = lookup(routes, customer_places, "customer_site").withColumns(
         {
             "km": great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng"),
-            "units": F.col("items") * F.col("orders"),
+            "copies": F.col("seller_rows") * F.col("customer_rows"),
         }
     )
-    band = (F.floor(F.col("km") / band_km) * band_km).cast("int")
-    return trips.groupBy(band.alias("band_km")).agg(
-        F.sum("units").alias("units"),
-        ratio(weighted("km", "units"), F.sum("units")).alias("avg_km"),
-        ratio(weighted("days", "items"), F.sum("units")).alias("avg_days"),
-        ratio(weighted("freight", "orders"), weighted("freighted", "orders") * 100).alias(
-            "avg_freight"
-        ),
+    band, units = F.floor(F.col("km") / band_km) * band_km, weighted_count("units", "copies")
+    freight, freighted = weighted("freight", "copies"), weighted("freighted", "copies")
+    return routes.groupBy(band.cast("int").alias("band_km")).agg(
+        units.alias("units"),
+        ratio(weighted("km", "units", "copies"), units).alias("avg_km"),
+        ratio(weighted("days", "copies"), units).alias("avg_days"),
+        ratio(freight, freighted * 100).alias("avg_freight"),
     )
 
 

@@ -1,9 +1,11 @@
 """Every job that SQL can state returns what DuckDB computes with plain joins and windows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketlake import registry
-from marketlake.concurrency import run_each
+from marketlake.concurrency import JOBS_AT_ONCE, run_each
 from marketlake.expected import expected_sql
 from marketlake.session import settings
 from tests.comparison import assert_matches_sql, open_export
@@ -46,19 +48,37 @@ def check(spark, name, export, **parameters):
     )
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_typical_export(spark, medium_export, name):
-    check(spark, name, medium_export)
+def check_selected(request, spark, export):
+    """Check the jobs that this test run selected. Side by side, that takes a third of the time."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {name: pool.submit(check, spark, name, export) for name in names}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_in_another_time_zone_without_broadcasts(spark, awkward_export, name):
+@pytest.fixture(scope="module")
+def typical_checks(request, spark, medium_export):
+    return check_selected(request, spark, medium_export)
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_export):
     elsewhere = {
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     with settings(spark, elsewhere):
-        check(spark, name, awkward_export)
+        return check_selected(request, spark, awkward_export)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_a_typical_export(typical_checks, name):
+    typical_checks[name].result()
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_rows_in_another_time_zone_without_broadcasts(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 def test_crowded_orders_give_the_same_ratings(spark, awkward_export):

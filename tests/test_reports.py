@@ -7,6 +7,7 @@ import pytest
 
 from marketlake.plans.dashboard import leading_series
 from marketlake.reports import categories, delivery, orders, payments, reputation, reviews, sellers
+from marketlake.reports.geography import delivery_by_distance
 from tests.builders import bag, marketplace, records, rows_of, utc
 
 ORDER = "order_id customer_id order_status order_purchase_timestamp order_delivered_customer_date"
@@ -240,3 +241,17 @@ def test_revenue_that_copies_multiply_does_not_overflow(run):
     tables["order_items"] = records(ITEM, ("o1", "p1", "s1", 10_000)) * 30_000
     (seller,) = run(sellers.top_sellers, tables, min_orders=1)
     assert seller[3:] == pytest.approx((10_000 * 30_000**3, 1, 5))
+
+
+def test_a_customer_with_many_prefixes_does_not_multiply_its_orders(run):
+    ids = [str(number) for number in range(20_000)]
+    point = "geolocation_zip_code_prefix geolocation_lat geolocation_lng"
+    tables = {
+        "orders": delivered(*ids),
+        "order_items": records(ITEM, *((order, "p1", "s1", 1) for order in ids)),
+        "customers": records("customer_id customer_zip_code_prefix", *(("c1", at) for at in ids)),
+        "sellers": records("seller_id seller_zip_code_prefix", ("s1", "0")),
+        "geolocation": records(point, *((at, int(at) / 20_000, 0) for at in ids)),
+    }
+    half_a_degree_km = pytest.approx(55.595, abs=0.001)
+    assert run(delivery_by_distance, tables) == [(0, 20_000**2, half_a_degree_km, 0, None)]
