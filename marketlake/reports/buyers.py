@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import month_label, month_number, year_month
 from marketlake.operators.joins import lookup
-from marketlake.reports.relations import PURCHASE_TIME, dated_orders, order_categories, with_buyer
+from marketlake.reports.relations import (
+    PURCHASE_TIME,
+    account_buyers,
+    dated_orders,
+    order_categories,
+    with_buyer,
+)
 from marketlake.sources.parquet import write_table
 from marketlake.tables import Marketplace, Source
 from marketlake.workspace import new_folder
@@ -42,10 +48,13 @@ def monthly_buyer_sketches(spark: SparkSession, source: Source) -> DataFrame:
     market = Marketplace(spark, source)
     orders = dated_orders(market).withColumn("year_month", year_month(PURCHASE_TIME))
     purchases = lookup(orders, order_categories(market), "order_id")
+    active = purchases.select("customer_id", "category", "year_month").distinct()
+    # As a sketch, an account is one row however many buyers share it.
+    sketch = F.hll_sketch_agg("buyer_id", SKETCH_REGISTER_BITS).alias("sketch")
     return (
-        with_buyer(market, purchases.select("customer_id", "category", "year_month").distinct())
+        lookup(active, account_buyers(market).groupBy("customer_id").agg(sketch), "customer_id")
         .groupBy("category", "year_month")
-        .agg(F.hll_sketch_agg("buyer_id", SKETCH_REGISTER_BITS).alias("sketch"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

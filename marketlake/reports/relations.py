@@ -66,14 +66,18 @@ def with_customer_state(market: Marketplace, orders: DataFrame, how: str = "inne
     return lookup(orders, customer_values(market, "customer_state"), "customer_id", how)
 
 
+def account_buyers(market: Marketplace) -> DataFrame:
+    """Customer rows that name a `buyer_id`, the person behind the `customer_id`."""
+    buyer = F.col("customer_unique_id").alias("buyer_id")
+    return market["customers"].select("customer_id", buyer).where(is_filled("buyer_id"))
+
+
 def with_buyer(market: Marketplace, activity: DataFrame) -> DataFrame:
-    """Each row once per `buyer_id`, the person behind its `customer_id`.
+    """Each row once per `buyer_id` of its `customer_id`.
 
     A shared account can have many buyers, so reduce `activity` to a few rows per account first.
     """
-    buyer = F.col("customer_unique_id").alias("buyer_id")
-    buyers = market["customers"].select("customer_id", buyer).where(is_filled("buyer_id"))
-    return lookup(activity, buyers.distinct(), "customer_id")
+    return lookup(activity, account_buyers(market).distinct(), "customer_id")
 
 
 def _earliest_times() -> list[Column]:

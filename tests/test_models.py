@@ -157,6 +157,20 @@ def test_planted_complaint_themes_are_found_in_their_categories(spark):
     assert topics.groupby("category").weight.sum().tolist() == pytest.approx([1, 1])
 
 
+def test_more_frequent_sets_than_can_be_listed_fail_at_once(spark):
+    names = [f"category {number}" for number in range(50)]
+    source = marketplace(
+        spark,
+        order_items=records("order_id product_id", *((order, "p") for order in "abcde")),
+        products=records("product_id product_category_name", *(("p", name) for name in names)),
+        category_translation=records(
+            "product_category_name product_category_name_english", *zip(names, names)
+        ),
+    )
+    with pytest.raises(ValueError, match="too many frequent sets"):
+        baskets.frequent_category_sets(spark, source)
+
+
 def test_recommendations_hit_more_often_than_the_most_popular_categories(spark, large_export):
     bought = facts(large_export, PURCHASES).dropna()
     early, late = (rows for _, rows in bought.groupby(bought.bought_at >= TRAINING_ENDS))
