@@ -29,7 +29,7 @@ from marketlake.sources.parquet import write_table
 from marketlake.specs import SPECS
 from marketlake.streaming.feeds import file_feed
 from marketlake.streaming.sinks import Sink
-from marketlake.tables import Marketplace, Source, read_trusted_zone
+from marketlake.tables import Marketplace, Source, UnfinishedTable, read_trusted_zone
 
 log = logging.getLogger("marketlake")
 
@@ -317,7 +317,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
                 write_table(result, args.output)
             else:
                 result.show(args.rows, truncate=False)
-    except (zones.EmptyZones, FileNotFoundError, ColumnCollision) as failure:
+    except (zones.EmptyZones, FileNotFoundError, ColumnCollision, UnfinishedTable) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -36,6 +36,13 @@ def is_in_months(month: Column, months: Collection[Month]) -> Column:
     return named | month.isNull() if None in months else named
 
 
+def pending_loads(spark: SparkSession, path: str) -> dict[str, list[Month]]:
+    """The folder of each load that is only partly applied, with the months that it empties."""
+    notes = storage.matching(spark, storage.child(path, "_loads", "*", "pending"))
+    contents = {note.removesuffix("/pending"): storage.read_note(spark, note) for note in notes}
+    return {load: content["emptied"] for load, content in contents.items() if content}
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
     """The table at `path`, with a folder for each `yyyy-MM` value of `month_column`."""
@@ -83,12 +90,8 @@ class MonthlyTable:
 
     def recover(self) -> None:
         """Finish a load that was stopped while it replaced folders."""
-        loads = storage.child(self.path, "_loads")
-        for name in storage.names_in(self.spark, loads):
-            pending = storage.read_note(self.spark, storage.child(loads, name, "pending"))
-            if pending:
-                staged = read_table(self.spark, storage.child(loads, name, "rows"))
-                self._apply(storage.child(loads, name), staged, pending["emptied"])
+        for load, emptied in pending_loads(self.spark, self.path).items():
+            self._apply(load, read_table(self.spark, storage.child(load, "rows")), emptied)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> None:
         """Let each row of `changes` replace all stored rows with its non-null `keys`, or add it.

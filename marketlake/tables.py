@@ -11,6 +11,7 @@ from marketlake.concurrency import run_each
 from marketlake.operators.cleaning import clean
 from marketlake.sources import storage
 from marketlake.sources.csv_tables import read_declared
+from marketlake.sources.monthly_table import pending_loads
 from marketlake.sources.parquet import read_table
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import SPECS, STATE_BOUNDARIES
@@ -19,6 +20,10 @@ Source = str | Mapping[str, DataFrame]
 """DataFrames by table name, or a source export: a folder with one file or subfolder per table."""
 
 
+class UnfinishedTable(RuntimeError):
+    """A table is being written, or its writer stopped half way."""
+
+
 class Marketplace:
     """The tables of one source. Indexing by table name gives the trusted rows of that table."""
 
@@ -88,6 +93,9 @@ def read_trusted_zone(
         tables = [name for name in storage.names_in(spark, trusted_root) if name in SPECS]
 
     def read(table: str) -> tuple[str, DataFrame]:
-        return table, read_table(spark, storage.child(trusted_root, table))
+        path = storage.child(trusted_root, table)
+        if storage.exists(spark, storage.child(path, "_temporary")) or pending_loads(spark, path):
+            raise UnfinishedTable(f"{path} is not completely written: let its job finish first")
+        return table, read_table(spark, path)
 
     return dict(run_each(spark, read, tables))

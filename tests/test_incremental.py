@@ -8,7 +8,7 @@ from marketlake.plans.trusted import trusted_orders
 from marketlake.sources.monthly_table import MonthlyTable
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import ORDERS
-from marketlake.tables import Marketplace
+from marketlake.tables import Marketplace, UnfinishedTable, read_trusted_zone
 from tests.builders import bag, marketplace, records, utc
 from tests.comparison import assert_matches_sql, open_export
 
@@ -21,31 +21,34 @@ def versions(spark, rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path), "month")
+    table = MonthlyTable(spark, str(tmp_path / "orders"), "month")
     table.write(versions(spark, STORED))
     return table
 
 
 def test_newer_versions_replace_all_rows_of_their_key(spark, tmp_path, table):
-    untouched = list(tmp_path.glob("month=2018-03/part-*"))
+    untouched = list(tmp_path.glob("orders/month=2018-03/part-*"))
     newer = [("a", 2, None), ("c", 0, "2018-02"), ("d", 1, "2019-01")]
 
     table.upsert(versions(spark, [*newer, ("b", 4, "2018-01")]), ["key"], ["version"])
 
     assert bag(table.read()) == bag([*newer, ("b", 5, "2018-03")])
-    assert list(tmp_path.glob("month=2018-03/part-*")) == untouched
+    assert untouched and list(tmp_path.glob("orders/month=2018-03/part-*")) == untouched
 
 
-def test_a_load_that_stopped_between_folders_is_finished_by_the_next(spark, table, monkeypatch):
+def test_a_stopped_load_blocks_readers_until_the_next_ends_it(spark, tmp_path, table, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(MonthlyTable, "_empty_month", stop)
         table.upsert(versions(spark, [("a", 2, "2018-03")]), ["key"], ["version"])
+    with pytest.raises(UnfinishedTable):
+        read_trusted_zone(spark, str(tmp_path))
     table.upsert(versions(spark, [("a", 2, "2018-03")]), ["key"], ["version"])
 
-    assert bag(table.read()) == bag([("a", 2, "2018-03"), *STORED[2:]])
+    stored = read_trusted_zone(spark, str(tmp_path))["orders"]
+    assert bag(stored) == bag([("a", 2, "2018-03"), *STORED[2:]])
 
 
 def test_order_updates_may_come_in_any_order_and_twice(spark, awkward_export, tmp_path):

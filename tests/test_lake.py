@@ -15,12 +15,12 @@ from marketlake.plans.lake import Lake, run_lake
 from marketlake.plans.refined import REFINED_TABLES
 from marketlake.plans.run import Run
 from marketlake.plans.sql_reports import run_sql, run_sql_file
-from marketlake.plans.trusted import build_trusted
+from marketlake.plans.trusted import build_trusted, register_trusted
 from marketlake.sources import catalog
 from marketlake.sources.csv_tables import read_declared
 from marketlake.sources.jdbc import Database, embedded_database
 from marketlake.specs import MARKETPLACE_TABLES, ORDERS, SPECS
-from marketlake.tables import Marketplace, read_trusted_zone
+from marketlake.tables import Marketplace, UnfinishedTable, read_trusted_zone
 from tests.builders import bag, boundaries, marketplace, records, rows_of, utc, write_files
 from tests.comparison import assert_matches_sql, open_export
 
@@ -73,6 +73,12 @@ class TestRestart:
         lake, finished = restarted
         assert finished and data_files(f"{lake.trusted}/orders") == finished
 
+    def test_a_table_that_was_not_committed_is_not_read(self, spark, tmp_path):
+        spark.range(1).write.parquet(str(tmp_path / "sellers"))
+        (tmp_path / "sellers/_temporary").mkdir()
+        with pytest.raises(UnfinishedTable, match="sellers"):
+            read_trusted_zone(spark, str(tmp_path))
+
     def test_another_run_writes_again(self, spark, tmp_path):
         figures = [
             Run(day).once(spark, str(tmp_path), lambda attempt=attempt: {"attempt": attempt})
@@ -147,10 +153,11 @@ class TestTrusted:
         assert clean_orders("order_id,customer_id\n", skip_missing=True) == [("orders", 0, 0, 0)]
 
     def test_catalog_names_follow_a_rebuild(self, spark, tmp_path, clean_orders):
-        for rows in ("o1,c,x\n", 'o2,c,""\no3,c,\n'):
+        for rows, database in (("o1,c,x\n", "rebuilt"), ('o2,c,""\no3,c,\n', None)):
             text = "order_id,customer_id,order_status\n" + rows
-            clean_orders(text, specs=[ORDERS], database="rebuilt")
+            clean_orders(text, specs=[ORDERS], database=database)
             assert spark.table("rebuilt.orders").count() == rows.count("\n")
+        register_trusted(spark, str(tmp_path / "trusted"), "rebuilt")
         assert rows_of(catalog.describe_tables(spark, "rebuilt", ["orders"]))[2:] == [
             ("orders", "order_status", 3, "string", 1),
             ("orders", "ingested_at", 4, "timestamp", 2),

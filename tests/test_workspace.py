@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake import workspace
 from marketlake.concurrency import run_each
+from marketlake.operators.components import connected_members
 from marketlake.session import settings, shuffles_for
 
 
@@ -36,6 +37,19 @@ def test_a_snapshot_fixes_its_rows_and_frees_only_its_own_folder(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_an_iterative_result_outlives_all_that_its_executor_held(spark):
+    chain = spark.range(12).selectExpr("id DIV 2 AS member", "(id + 1) DIV 2 AS club")
+    components = connected_members(chain, "member", "club")
+    components.collect()
+
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    assert sorted(components.collect()) == [(member, 0) for member in range(6)]
+
+
 def test_settings_are_restored_after_a_failure(spark):
     changed = {"spark.sql.shuffle.partitions": 3, "marketlake.example": "on"}
     with pytest.raises(InterruptedError), settings(spark, changed):
