@@ -1,26 +1,32 @@
 """Reading one very large CSV file with many tasks, although its fields hold line breaks.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know
-whether it is inside quotes. By RFC 4180 it is inside exactly if an odd number of quotes came
-before, and that is a running sum over the file's lines.
+whether it is inside quotes. By RFC 4180, a line with an odd number of quotes toggles that. Each
+task counts the toggles in its own block of the file, and the totals of earlier blocks are added
+afterwards. Only records of several lines are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.csv_text import fields_of, header_record
-from marketlake.operators.joins import lookup
-from marketlake.operators.running import Ordering, running_sum
+from marketlake.operators.joins import lookup, stack
+from marketlake.workspace import materialize
 
-RECORDS_PER_PIECE = 1_000
+LINES_PER_PIECE = 1_000
+
+_FILE = ("file_path", "file_size")
+_BLOCK = ("file_path", "file_block_start")
 
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(_quotes() % 2 == 1).isEmpty()
+    return not spark.read.text(path).where(_toggles() == 1).isEmpty()
 
 
 def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
@@ -30,7 +36,7 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
     """
     is_expected = fields_of(F.lower("record")) == F.lit([name.lower() for name in header])
     is_data = (
-        F.when(F.col("number") > 1, True)
+        F.when(~F.col("is_header"), True)
         .when(is_expected, False)
         .otherwise(_failure("Unexpected header"))
     )
@@ -44,45 +50,85 @@ def read_in_pieces(spark: SparkSession, root: str, larger_than: int) -> DataFram
     """
     text = spark.read.text(root, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     records = _records(text.where(F.col("_metadata.file_size") > larger_than))
-    headers = records.where("number = 1").select("file_path", F.col("record").alias("header"))
-    pieces = records.groupBy(
-        "file_path", "file_size", F.floor(F.col("number") / RECORDS_PER_PIECE).alias("piece")
-    ).agg(F.collect_list(F.when(F.col("number") > 1, F.col("record"))).alias("records"))
-    return lookup(pieces, headers, "file_path").select(
-        "file_path", "file_size", F.concat_ws("\r\n", "header", "records").alias("content")
+    headers = records.where("is_header").select("file_path", F.col("record").alias("header"))
+    body = F.collect_list(F.when(~F.col("is_header"), F.col("record"))).alias("body")
+    pieces = records.groupBy(*_FILE, F.expr(f"line DIV {LINES_PER_PIECE}")).agg(body)
+    return lookup(pieces, materialize(headers), "file_path").select(
+        *_FILE, F.concat_ws("\r\n", "header", "body").alias("content")
     )
 
 
 def _records(text: DataFrame) -> DataFrame:
-    """Each `record` in the lines of a text scan, with its file and its `number` there from 1."""
-    lines = text.select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    order = Ordering(by=["file_path"], sort=["file_block_start", "line"])
-    marked = (
-        order.scan(order.split(lines), quotes=running_sum(_quotes()))
-        .withColumn("opens", (F.col("quotes") - _quotes()) % 2 == 0)
-        .where(~(F.col("opens") & F.col("value").isin("", "\r")))
+    """Each `record` in a text scan, with its file, a `line` number, and whether it `is_header`."""
+    lines = _lines(text)
+    is_whole = (F.col("toggles") == 0) & (F.col("earlier") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line", "value")))
+    glued = (
+        lines.where(~is_whole)
+        .groupBy(*_FILE, F.expr("earlier DIV 2"))
+        .agg(
+            F.min("line").alias("line"),
+            F.bool_or("is_header").alias("is_header"),
+            F.array_join(in_order["value"], "\n").alias("value"),
+        )
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*order.sort, "value")))["value"]
-    record = F.col("record")
+    value, record = F.col("value"), F.col("record")
+    without_end = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     # A stray quote would glue records together, and all but the first would go unnoticed.
     is_several = record.contains("\n") & (header_record(record) != record)
     return (
-        order.scan(marked, number=running_sum(F.col("opens").cast("int")))
-        .groupBy("file_path", "file_size", "number")
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"))
+        stack([lines.where(is_whole & _has_text()), glued])
+        .select(*_FILE, "line", "is_header", without_end.alias("record"))
         .withColumn("record", F.when(is_several, _failure("Broken quoting")).otherwise(record))
     )
 
 
-def _quotes() -> Column:
-    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+def _lines(text: DataFrame) -> DataFrame:
+    """Each line with whether it `toggles`, and how many `earlier` lines of its file do."""
+
+    def count_toggles(batches):
+        seen = 0
+        for batch in batches:
+            toggles = batch["toggles"].to_numpy().astype(np.int64)
+            yield batch.append_column("in_task", pa.array(seen + toggles.cumsum() - toggles))
+            seen += toggles.sum()
+
+    lines = text.select(
+        *(f"_metadata.{name}" for name in (*_FILE, "file_block_start")),
+        F.monotonically_increasing_id().alias("line"),
+        _toggles().alias("toggles"),
+        "value",
+    )
+    lines = materialize(lines.mapInArrow(count_toggles, f"{lines.schema.toDDL()}, in_task BIGINT"))
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.sum("toggles").alias("toggles"),
+            F.min("in_task").alias("start"),
+            F.min(F.when(_has_text(), F.col("line"))).alias("first_line"),
+        )
+        .select(
+            *_BLOCK,
+            (F.sum("toggles").over(so_far) - F.col("toggles") - F.col("start")).alias("offset"),
+            F.first("first_line", ignorenulls=True).over(so_far).alias("header_line"),
+        )
+    )
+    return lookup(lines, materialize(blocks), _BLOCK).withColumns(
+        {
+            "earlier": F.col("in_task") + F.col("offset"),
+            "is_header": F.col("line") == F.col("header_line"),
+        }
+    )
+
+
+def _toggles() -> Column:
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+
+
+def _has_text() -> Column:
+    return ~F.col("value").isin("", "\r")
 
 
 def _failure(problem: str) -> Column:
-    return F.raise_error(F.format_string(f"{problem} in record %d of %s", "number", "file_path"))
+    return F.raise_error(F.format_string(f"{problem} in %s: %.80s", "file_path", "record"))

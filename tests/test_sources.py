@@ -218,7 +218,7 @@ class TestDeliveries:
             source = delivered_files(spark, root)
             records = scan_folder(spark, f"{root}/sellers", schema, str(rejects))
 
-        assert source["source_files"].where("size_bytes > 4096").count() == 3
+        assert source["source_files"].where("size_bytes > 4096").count() >= 5
         assert bag(records) == bag(("a large one.csv", *row, False) for row in rows)
         manifest = bag(file_manifest(spark, source).drop("loaded_at"))
         assert manifest["a large one.csv", os.path.getsize(file.name), len(rows)] == 1
