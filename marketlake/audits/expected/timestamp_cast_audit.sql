@@ -11,8 +11,8 @@ WITH written AS (
 ),
 judged AS (
     SELECT *,
-        try_strptime(replace(trim(text, ' '), 'T', ' '),
-            ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%n', '%Y-%m-%d', '%Y-%m', '%Y']) AS parsed,
+        try_strptime(regexp_replace(replace(trim(text, ' '), 'T', ' '), '(\.\d{6})\d+$', '\1'),
+            ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d', '%Y-%m', '%Y']) AS parsed,
         CASE
             WHEN coalesce(trim(text, ' '), '') = '' THEN 'missing'
             WHEN parsed IS NULL THEN 'unparsable'

@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from marketlake.functions.text import clean_name
+
 TEXT, INT, BIGINT = StringType(), IntegerType(), LongType()
 DOUBLE, TIMESTAMP = DoubleType(), TimestampType()
 
@@ -45,6 +47,13 @@ class TableSpec:
     exported_as: str | None = None
     downloaded_as: str | None = None
 
+    def __post_init__(self) -> None:
+        """Column names may be given as the source spells them, and are cleaned like its header."""
+        columns = {clean_name(name): kind for name, kind in self.columns.items()}
+        object.__setattr__(self, "columns", columns)
+        for role in ("keys", "times", "identity"):
+            object.__setattr__(self, role, tuple(map(clean_name, getattr(self, role))))
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.columns.items()])

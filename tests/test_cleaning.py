@@ -6,7 +6,7 @@ import pytest
 
 from marketlake.operators import cleaning
 from marketlake.sources.summaries import summary_table
-from marketlake.specs import ORDERS
+from marketlake.specs import ORDERS, TEXT, TableSpec
 from marketlake.tables import Marketplace
 from tests.builders import bag, rows_of, utc
 
@@ -55,6 +55,12 @@ def test_the_load_time_is_one_instant(spark):
     assert rows_of(cleaning.stamp_ingestion(rows, utc(2020, 1, 1)))[0] == (0, utc(2020, 1, 1))
 
 
+def test_a_spec_may_spell_its_columns_like_the_source(spark):
+    spec = TableSpec("returns", {"Return ID": TEXT, " At": TEXT}, ("Return ID",), (" At",))
+    rows = summary_table(spark, [("r", "2020"), (" ", "2021")], "`Return ID` STRING, ` At` STRING")
+    assert rows_of(cleaning.clean(rows, spec)) == [("r", utc(2020, 1, 1))]
+
+
 def test_cleaning_again_changes_nothing(spark, awkward_export):
     once = Marketplace(spark, awkward_export)["orders"]
     assert bag(cleaning.clean(once, ORDERS)) == bag(once)
