@@ -22,6 +22,9 @@ _ESTIMATE_COLUMNS = "spread DOUBLE, x DOUBLE, y DOUBLE"
 # A point this close to the estimate, relative to the group's spread, is taken to lie on it.
 _TOUCHING = 1e-9
 
+# So is one this close relative to the coordinates themselves, which doubles barely tell apart.
+_RESOLUTION = 1e-14
+
 
 def geometric_median(
     points: DataFrame, key: str, tolerance: float = 0.005, piece_size: int = PIECE_SIZE
@@ -81,12 +84,20 @@ def _first_estimates(points: DataFrame, key: str, piece_size: int) -> DataFrame:
     )
 
 
+def _resolution() -> Column:
+    return (F.abs("x") + F.abs("y")) * _RESOLUTION
+
+
 def _closeness(distance: Column) -> Column:
-    return F.when(distance > F.col("spread") * _TOUCHING, 1 / distance).otherwise(0.0)
+    touching = F.greatest(F.col("spread") * _TOUCHING, _resolution())
+    return F.when(distance > touching, 1 / distance).otherwise(0.0)
 
 
 def _pulls(points: DataFrame, estimates: DataFrame, key: str) -> DataFrame:
-    """Per group, the point nearest to the estimate, and the summed pull of all the others."""
+    """Per group, the point nearest to the estimate, and the summed pull of all the others.
+
+    Several points that lie on the estimate act as one, with the weight `near_points`.
+    """
     dx, dy, distance = F.col("dx"), F.col("dy"), F.col("distance")
     sums = (
         lookup(points, estimates, key)
@@ -105,6 +116,7 @@ def _pulls(points: DataFrame, estimates: DataFrame, key: str) -> DataFrame:
             F.min_by(dx, distance).alias("near_dx"),
             F.min_by(dy, distance).alias("near_dy"),
             F.min(distance).alias("near_distance"),
+            F.greatest(F.count_if(F.col("closeness") == 0), F.lit(1)).alias("near_points"),
         )
     )
     nearest = _closeness(F.col("near_distance"))
@@ -125,11 +137,11 @@ def _lower_bound() -> Column:
     the nearest point cancels as much of the others' pull as it can, and the rest is shared out.
     """
     pull_x, pull_y, size = F.col("pull_x"), F.col("pull_y"), F.col("points")
-    strength = F.greatest(F.hypot(pull_x, pull_y), F.lit(1.0))
+    strength = F.greatest(F.hypot(pull_x, pull_y) / F.col("near_points"), F.lit(1.0))
     others = F.col("total_distance") - F.col("near_distance")
     nearest = -(pull_x * F.col("near_dx") + pull_y * F.col("near_dy")) / strength
     shared = (1 - 1 / strength) * (pull_x * F.col("mean_dx") + pull_y * F.col("mean_dy"))
-    return (others + nearest - shared) / (1 + (strength - 1) / size)
+    return (others + nearest - shared) / (1 + (strength - 1) * F.col("near_points") / size)
 
 
 def _step(pulls: DataFrame, key: str, tolerance: float) -> DataFrame:
@@ -140,8 +152,9 @@ def _step(pulls: DataFrame, key: str, tolerance: float) -> DataFrame:
     """
     near_dx, near_dy, stiffness = F.col("near_dx"), F.col("near_dy"), F.col("stiffness")
     away_x, away_y = F.col("pull_x") - near_dx * stiffness, F.col("pull_y") - near_dy * stiffness
-    excess = 1 - 1 / F.greatest(F.hypot(away_x, away_y), F.lit(1.0))
+    excess = 1 - 1 / F.greatest(F.hypot(away_x, away_y) / F.col("near_points"), F.lit(1.0))
     reach = or_zero(F.try_divide(excess, stiffness))
+    good_enough = _lower_bound() * (1 + tolerance) + 4 * F.col("points") * _resolution()
     return pulls.select(
         key,
         "points",
@@ -149,7 +162,7 @@ def _step(pulls: DataFrame, key: str, tolerance: float) -> DataFrame:
         "y",
         "spread",
         "total_distance",
-        (F.col("total_distance") <= _lower_bound() * (1 + tolerance)).alias("settled"),
+        (F.col("total_distance") <= good_enough).alias("settled"),
         (F.col("x") + near_dx + away_x * reach).alias("next_x"),
         (F.col("y") + near_dy + away_y * reach).alias("next_y"),
     )

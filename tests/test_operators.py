@@ -220,6 +220,15 @@ def test_geometric_median_is_within_its_tolerance(spark, dice, piece_size):
         assert total <= least_total(group) * 1.005
 
 
+def test_points_that_differ_only_by_noise_settle(spark):
+    cluster = [(-23.5 + n % 3 * 4e-15, -46.6 + n // 3 * 8e-15) for n in range(5)]
+    groups = {"alone": cluster, "with strays": [*cluster, (0.0, 0.0), (1.0, 1.0)]}
+    points = [(key, x, y) for key, group in groups.items() for x, y in group]
+    rows = summary_table(spark, points, "key STRING, x DOUBLE, y DOUBLE")
+    medians = geometric_median(rows, "key")
+    assert rows_of(medians.select("x", "y")) == [pytest.approx(cluster[0])] * 2
+
+
 def test_points_are_located_in_holes_overlaps_and_slanted_shapes(spark, dice):
     diamond = [[20, -3], [23, 0], [20, 3], [17, 0]]
     shapes = [
