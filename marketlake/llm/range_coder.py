@@ -73,6 +73,7 @@ class _Model:
         self._state = (trust[0] * 8 + trust[1] * 2 + (guesses[0] == guesses[1])).astype(np.intp)
         weights = self._outcomes * (2**_WEIGHT_BITS - 1) // self._outcomes.sum(axis=0)
         weights[0] = 2**_WEIGHT_BITS - weights[1] - weights[2]
+        weights[1:] <<= _FREQUENCY_BITS
         chosen = weights.astype(np.int32).take(self._state, axis=1)
         self._base_weight, self._guess_weights = chosen[0], chosen[1:]
 
