@@ -83,6 +83,8 @@ class TextEncoder:
     def _encode_portion(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = unpack(texts)
         is_cut = _safe_cuts(data) if self._splits_words else np.zeros(len(data) + 1, bool)
+        # What follows the last byte of a text is another text, and no word of its own.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = binary_rows(data, cuts).dictionary_encode()
