@@ -26,25 +26,25 @@ class CharacterMap:
         longest_first = b"|".join(map(re.escape, sorted(protected, key=len, reverse=True)))
         self._protected = re.compile(b"(?=(%b))" % longest_first) if protected else None
 
-    def apply(self, source: bytes) -> tuple[str, np.ndarray]:
-        """The mapped text, and for each of its characters the source byte where its cause began."""
+    def apply(self, source: bytes) -> tuple[str, np.ndarray, int]:
+        """The mapped text, the source byte behind each character, and the first byte dropped."""
         data = np.frombuffer(source, np.uint8)
         starts = np.flatnonzero((data & 0xC0) != 0x80)
         if not len(self._units):
-            return source.decode(), starts
+            return source.decode(), starts, len(source)
         matches = self._longest_matches(data, starts)
         for found in self._protected.finditer(source) if self._protected else ():
             matches[found.start()] = found.end(1), found[1]
 
-        parts, origins, done = [], [], 0
+        parts, origins, done, dropped = [], [], 0, len(source)
         for start, (end, replacement) in sorted(matches.items()):
             if start >= done:
                 parts += source[done:start], replacement
                 origins += np.arange(done, start), np.full(len(replacement), start)
-                done = end
+                done, dropped = end, dropped if replacement else min(dropped, start)
         mapped = b"".join([*parts, source[done:]])
         origins = np.concatenate([*origins, np.arange(done, len(source))])
-        return mapped.decode(), origins[(np.frombuffer(mapped, np.uint8) & 0xC0) != 0x80]
+        return mapped.decode(), origins[(np.frombuffer(mapped, np.uint8) & 0xC0) != 0x80], dropped
 
     def _longest_matches(
         self, data: np.ndarray, starts: np.ndarray

@@ -51,9 +51,9 @@ def format_conversations(
     within it a new `segment` starts with the first turn after `segment_chars`. Each row has whole
     turns, however long, and rows follow each other by `section` and `segment`.
 
-    A null role or text is empty. Turns without a number come last, and turns with the same number
-    are ordered by role and content; repeated rows all appear. Rows without `conv_id` form one
-    conversation. Other columns are ignored, and an empty table gives no rows.
+    A null role or text is empty. Turns without a number end the first section, and turns with the
+    same number are ordered by role and content; repeated rows all appear. Rows without `conv_id`
+    form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer).read_text("utf-8")
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
@@ -84,7 +84,7 @@ def format_conversations(
         parts = F.col(content)
     else:
         parts = F.array(F.struct(F.lit("text").alias("type"), or_empty(content).alias("text")))
-    section = F.coalesce(F.expr(f"bigint(turn) DIV {section_turns:d}"), F.lit(2**63 - 1))
+    section = F.expr(f"coalesce(bigint(turn), 0) DIV {section_turns:d}")
     ordered = (
         turns.select(
             F.col("conv_id").cast("bigint"),
@@ -94,7 +94,7 @@ def format_conversations(
             parts.alias("parts"),
         )
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "parts")
+        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "parts")
     )
     return map_batches(ordered, write, _SEGMENTS)
 

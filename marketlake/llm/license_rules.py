@@ -32,7 +32,7 @@ def _granted(name: str) -> str:
 
 
 def _version(number: str) -> str:
-    return f"( license)?( as published by the free software foundation)?( version| v)? ?{number}"
+    return f"( license)?( as published by the free software foundation)?( version| ?v)? ?{number}"
 
 
 _GPL = "(?<!lesser |library |affero )(general public license|gpl)"

@@ -53,7 +53,7 @@ def nearest_neighbours(
         table.schema["embedding"].dataType.elementType == FloatType()
         for table in (queries, candidates)
     )
-    element = "float" if is_float else "double"
+    element, dtype = ("float", np.float32) if is_float else ("double", np.float64)
     asked, query_blocks = _blocks(queries, element, block_components * _QUERY_BLOCK_FACTOR)
     offered, candidate_blocks = _blocks(candidates, element, block_components)
     busy = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / query_blocks)
@@ -61,7 +61,7 @@ def nearest_neighbours(
 
     def search(batches: Batches) -> Batches:
         for (length, _, _), rows in groupby(_rows(batches), itemgetter(0, 1, 2)):
-            record = _record(length, element)
+            record = _record(length, dtype)
             blocks = ((is_query, np.frombuffer(data, record)) for *_, is_query, data in rows)
             is_query, first = next(blocks)
             if is_query:
@@ -105,10 +105,10 @@ def _rows(batches: Batches) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
-def _record(length: int, element: str) -> np.dtype:
+def _record(length: int, dtype: type) -> np.dtype:
     """One vector of a block: `codes` times `scale` lies within `error` of `vector`."""
     numbers = [(name, "<f8") for name in ("scale", "norm", "error")]
-    vector = ("vector", "<f4" if element == "float" else "<f8", (length,))
+    vector = ("vector", dtype, (length,))
     return np.dtype([("id", "<i8"), *numbers, vector, ("codes", "i1", (length,))], align=True)
 
 
@@ -127,7 +127,7 @@ def _blocks(table: DataFrame, element: str, components: int) -> tuple[DataFrame,
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         length, block = key
         values = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        records = quantise(rows["vec_id"].to_numpy(), values, _record(length.as_py(), element))
+        records = quantise(rows["vec_id"].to_numpy(), values)
         return pa.table({"length": [length], "block": [block], "data": [records.tobytes()]})
 
     keys = {"length": F.size("embedding"), "block": F.pmod(F.xxhash64("vec_id"), count)}
@@ -135,11 +135,11 @@ def _blocks(table: DataFrame, element: str, components: int) -> tuple[DataFrame,
     return blocks.applyInArrow(pack, "length INT, block BIGINT, data BINARY"), count
 
 
-def quantise(ids: np.ndarray, vectors: np.ndarray, record: np.dtype) -> np.ndarray:
+def quantise(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """One record per distinct id, in ascending order."""
     order = np.lexsort((*vectors.T[::-1], ids))
     order = order[np.append(ids[order][1:] != ids[order][:-1], True)]
-    records = np.zeros(len(order), record)
+    records = np.zeros(len(order), _record(vectors.shape[1], vectors.dtype.type))
     records["id"], records["vector"] = ids[order], vectors[order]
     exact = vectors[order].astype(np.float64)
     peaks = np.abs(exact).max(axis=1)

@@ -46,15 +46,11 @@ class Similarity:
         shared = len(one & other)
         return shared > 0 and shared >= self.threshold * (len(one) + len(other) - shared)
 
-    def sketch(self, text: bytes) -> np.ndarray:
-        """The set bits of the text's sketch, in ascending order."""
-        bits = self._hashes(text)
-        return bits.take(run_starts(bits))
-
     def sketch_and_size(self, text: bytes) -> tuple[np.ndarray, int]:
-        """Also the exact number of shingles, which needs the words only if a hash repeats."""
+        """The set bits in ascending order, and the exact number of distinct shingles."""
         bits = self._hashes(text)
         sketch = bits.take(run_starts(bits))
+        # Equal hashes are nearly always equal shingles, but only the words can tell.
         return sketch, len(bits) if len(sketch) == len(bits) else len(self.shingles(text))
 
     def _hashes(self, text: bytes) -> np.ndarray:

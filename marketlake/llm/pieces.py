@@ -104,15 +104,18 @@ class PieceModel:
 
     def normalise(self, source: bytes) -> tuple[str, np.ndarray]:
         """The normalised text, and the source byte of each of its characters and of its end."""
-        text, origins = self._map.apply(source)
+        text, origins, dropped = self._map.apply(source)
         origins = np.append(origins, len(source))
+        has_content = bool(source)
         if self._squeezes_spaces:
+            had_content = bool(text.strip(" ")) or dropped < len(source)
             text, origins = _squeezed(text, origins)
-        if not self._adds_space or not (text if self._squeezes_spaces else source):
+            has_content = had_content if self._space_last else bool(text)
+        if not (self._adds_space and has_content):
             return text, origins
         if self._space_last:
             return f"{text} ", np.concatenate([origins, origins[-1:]])
-        return f" {text}", np.concatenate([origins[:1], origins])
+        return f" {text}", np.concatenate([[min(origins[0], dropped)], origins])
 
     def encode(self, source: bytes, add_end: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of a UTF-8 text, and the bytes at which each begins and ends."""
