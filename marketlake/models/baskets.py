@@ -23,9 +23,6 @@ from marketlake.workspace import Snapshot, materialize
 
 _SET_COLUMNS = "categories STRING, set_size INT, total_orders BIGINT, support DOUBLE, lift DOUBLE"
 
-# Every subset of a frequent set is frequent, and a larger set has over a trillion of them.
-_LARGEST_LISTABLE_SET = 40
-
 # What buyers with the same favourite go on to buy counts like this many of a buyer's own orders,
 # and overall popularity counts like this many of those buyers' orders.
 _PEER_ORDERS = 10
@@ -50,8 +47,8 @@ def frequent_category_sets(
     """The sets of categories that at least `min_orders` orders, and one in `one_in`, contain.
 
     `lift` is how much more often a set occurs than if its categories were bought independently.
+    Sets of any size count, and each subset of a frequent set is a row too.
     """
-    is_oversized = F.size("items") > _LARGEST_LISTABLE_SET
     baskets = Snapshot(
         categorised_items(Marketplace(spark, source))
         .where(F.col("category").isNotNull())
@@ -59,16 +56,11 @@ def frequent_category_sets(
         .agg(F.collect_set("category").alias("items"))
         .select("items"),
         count=F.count("*"),
-        oversized=F.count_if(is_oversized),
     )
     total = baskets.metrics["count"]
     needed = max(min_orders, -(-total // one_in), 1)
     if needed > total:
         return summary_table(spark, [], _SET_COLUMNS)
-    if baskets.metrics["oversized"] >= needed:
-        alike = baskets.rows.where(is_oversized).groupBy(F.sort_array("items")).count()
-        if not alike.where(F.col("count") >= needed).isEmpty():
-            raise ValueError("There are too many frequent sets to list: check the catalogue")
     # Half an order below the threshold, so that rounding the share cannot move it.
     sets = materialize(FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets.rows).freqItemsets)
     baskets.discard()

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import or_zero, ratio
 from marketlake.functions.text import is_filled
-from marketlake.functions.times import month_label
+from marketlake.functions.times import month_label, month_number
 from marketlake.operators.naive_bayes import predict_left_out
-from marketlake.reports.categories import dense_monthly_orders
+from marketlake.reports.categories import orders_per_category, with_empty_months
+from marketlake.reports.relations import PURCHASE_TIME
 from marketlake.specs import PRODUCT_MEASURES
 from marketlake.tables import Marketplace, Source
+from marketlake.workspace import Snapshot
 
 # A category's own seasonal pattern and the marketplace's weigh the same at this many orders.
 _SEASON_SMOOTHING_ORDERS = 25
@@ -32,6 +34,9 @@ def forecast_category_orders(
     the category's mean over the last year, and the trend is the marketplace's linear growth on
     the year before. The season is how far that calendar month used to lie from both, drawn
     towards the marketplace's own pattern where a category is small.
+
+    Months weigh by the marketplace's volume in them, so a stray date far from all others has next
+    to no effect, and months in which nothing was sold at all have none.
     """
     year, month_of_year = map(int, first_month.split("-"))
     start = year * 12 + month_of_year - 1
@@ -44,13 +49,14 @@ def forecast_category_orders(
         return or_zero(F.avg(F.when(is_last_year, value)).over(series))
 
     def in_season(value: Column) -> Column:
-        return or_zero(F.sum(F.when(is_past, value)).over(same_season))
+        return or_zero(F.sum(F.when(is_past, value * F.col("weight"))).over(same_season))
 
+    year_before = F.max(everyone).over(series.orderBy("month").rangeBetween(-12, -12))
     history = (
-        dense_monthly_orders(Marketplace(spark, source), through=start + months - 1)
-        .where(month < start + months)
+        _trading_months(Marketplace(spark, source), range(start, start + months))
         .withColumn("everyone", F.sum(own).over(Window.partitionBy("month")))
-        .withColumn("yearly_gain", everyone - F.lag(everyone, 12).over(series.orderBy("month")))
+        .withColumn("yearly_gain", everyone - year_before)
+        .withColumn("weight", ratio(everyone, F.max(F.when(is_past, everyone)).over(same_season)))
     )
     growth = or_zero(ratio(last_year(F.col("yearly_gain")) / 12, last_year(everyone)))
     trend = F.greatest(1 + growth * (month - last_year(month)), F.lit(_LOWEST_TREND))
@@ -79,6 +85,18 @@ def forecast_category_orders(
     )
 
 
+def _trading_months(market: Marketplace, horizon: range) -> DataFrame:
+    """`total_orders` of each named category in the `horizon` and each earlier `month` with trade."""
+    sold = Snapshot(
+        orders_per_category(market, month_number(PURCHASE_TIME)).where(
+            F.col("category").isNotNull() & (F.col("month") < horizon.stop)
+        ),
+        months=F.collect_set("month"),
+    )
+    calendar = F.lit(sorted({*sold.metrics["months"], *horizon}))
+    return with_empty_months(sold.rows, calendar)
+
+
 def fill_missing_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest a category for every product from its weight, size and photo count.
 

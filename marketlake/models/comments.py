@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import is_filled
@@ -14,12 +12,11 @@ from marketlake.functions.times import utc_midnight
 from marketlake.models.training import SEED, TRAINING_ENDS, predict_probability
 from marketlake.operators.balancing import spread
 from marketlake.operators.joins import lookup
-from marketlake.operators.ranking import top_k
+from marketlake.operators.themes import Themes
 from marketlake.reports.relations import items_of, order_categories
-from marketlake.sources.summaries import summary_table
 from marketlake.specs import HIGHEST_NEGATIVE_SCORE
 from marketlake.tables import Marketplace, Source
-from marketlake.workspace import Snapshot, materialize
+from marketlake.workspace import materialize
 
 # A run of letters and digits in any script, or one symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
@@ -27,17 +24,8 @@ _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 # Words are hashed to this many weights, so the classifier does not grow with the vocabulary.
 _WORD_SLOTS = 2**15
 
-# A complaint word occurs in this many complaints, and this much more often than elsewhere.
-_MIN_COMPLAINTS = 3
-_MIN_LIFT = 2
-
-# Topics are learned in steps of at least a batch of complaints, which add up to several passes.
-_TOPIC_STEPS = 20
-_TOPIC_BATCH = 5_000
-_TOPIC_PASSES = 4
-_SAME_THEME_COSINE = 0.5
-
-_TOPIC_COLUMNS = "category STRING, topic INT, top_words STRING, complaints BIGINT, weight DOUBLE"
+# The same for the themes of complaints, where rare words would otherwise blur the telling ones.
+_THEME_SLOTS = 2**17
 
 
 def _comments(market: Marketplace) -> DataFrame:
@@ -76,98 +64,69 @@ def classify_review_text(
     )
 
 
-def complaint_words(comments: DataFrame, size: int) -> list[str]:
-    """The `size` commonest words that mark complaints. Filler words are as common in praise."""
-    uses = Snapshot(
-        comments.select("is_negative", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(
-            F.count_if("is_negative").alias("negative"),
-            F.count_if(~F.col("is_negative")).alias("other"),
-        ),
-        balance=F.sum("negative") / (F.sum("other") + 1),
-    )
-    expected = F.col("other") * F.lit(uses.metrics["balance"])
-    typical = uses.rows.where(
-        (F.col("negative") >= _MIN_COMPLAINTS) & (F.col("negative") >= expected * _MIN_LIFT)
-    )
-    words = [row.word for row in top_k(typical, "negative", size, ["word"]).collect()]
-    uses.discard()
-    return words
-
-
 def complaint_topics(
-    spark: SparkSession,
-    source: Source,
-    *,
-    topics: int = 8,
-    vocabulary_size: int = 5_000,
-    words_shown: int = 8,
+    spark: SparkSession, source: Source, *, topics: int = 12, words_shown: int = 8
 ) -> DataFrame:
     """The recurring themes in negative comments, and how much each weighs in each category.
 
-    Up to `topics` themes come from latent Dirichlet allocation over the `complaint_words`. There
-    is one row per `category` and `topic`, with the topic's `top_words`, the category's
-    `complaints` (negative reviews with a message), and the mean `weight` of the topic in them.
-    Weights add up to 1; a complaint without any complaint word counts evenly towards all topics.
+    Up to `topics` themes are learned from every word of every complaint (a negative review with a
+    message), against the background of the other comments. There is one row per `category` and
+    `topic`, with the topic's `top_words`, the category's `complaints`, and the topic's share of
+    them as `weight`. Complaints without a theme count towards a null topic, so weights add up to 1.
     """
     market = Marketplace(spark, source)
-    comments = materialize(_comments(market).select("order_id", "is_negative", "words"))
-    vocabulary = complaint_words(comments, vocabulary_size)
-    if not vocabulary:
-        return summary_table(spark, [], _TOPIC_COLUMNS)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    complaints = Snapshot(
-        counter.transform(comments.where("is_negative")).select("order_id", "features"),
-        count=F.count("*"),
+    comments = materialize(
+        _comments(market).select("order_id", "is_negative", F.array_distinct("words").alias("words"))
     )
-    model = _fit_topics(complaints.rows, complaints.metrics["count"], topics)
-    word_weights = model.topicsMatrix().toArray().T
-    themes = _distinct_themes(word_weights)
-    top_words = [
-        " ".join(vocabulary[word] for word in np.argsort(-word_weights[theme].sum(0))[:words_shown])
-        for theme in themes
-    ]
-
-    mix = vector_to_array("topicDistribution").alias("mix")
-    mixes = materialize(model.transform(complaints.rows).select("order_id", mix))
-    merged = F.array(*(sum(F.get("mix", topic) for topic in theme) for theme in themes))
-    even = F.array_repeat(F.lit(1 / len(themes)), len(themes))
-    shares = F.when(F.array_max("mix") > 0, merged).otherwise(even)
+    negative = comments.where("is_negative")
+    complaints = materialize(negative.select("order_id", F.transform("words", _slot).alias("slots")))
+    themes = Themes.fit(complaints, _background(comments.where("NOT is_negative")), topics, SEED)
+    top_words = F.lit(_top_words(themes, negative, words_shown))
+
+    mixes = materialize(themes.assign(complaints))
     complained_of = Marketplace(spark, source, order_items=items_of(market, mixes))
+    in_category = F.rint(F.sum("share").over(Window.partitionBy("category")))
     return (
         lookup(mixes, order_categories(complained_of), "order_id")
-        .select("category", F.posexplode(shares).alias("topic", "share"))
+        .select("category", F.posexplode_outer("mix").alias("topic", "share"))
         .groupBy("category", "topic")
-        .agg(
-            F.get(F.lit(top_words), "topic").alias("top_words"),
-            F.count("*").alias("complaints"),
-            F.avg("share").alias("weight"),
+        .agg(F.sum(F.coalesce("share", F.lit(1.0))).alias("share"))
+        .select(
+            "category",
+            "topic",
+            F.get(top_words, "topic").alias("top_words"),
+            in_category.cast("bigint").alias("complaints"),
+            (F.col("share") / in_category).alias("weight"),
         )
     )
 
 
-def _fit_topics(complaints: DataFrame, count: int, topics: int) -> LDAModel:
-    batch_share = max(_TOPIC_BATCH / count, _TOPIC_PASSES / _TOPIC_STEPS)
-    return LDA(
-        k=topics,
-        seed=SEED,
-        maxIter=_TOPIC_STEPS,
-        subsamplingRate=min(batch_share, 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(complaints)
-
-
-def _distinct_themes(word_weights: np.ndarray) -> list[list[int]]:
-    """Group topics with much the same words: asked for too many, the model repeats itself."""
-    directions = word_weights / np.linalg.norm(word_weights, axis=1, keepdims=True)
-    themes = []
-    for topic in np.argsort(-word_weights.sum(1)).tolist():
-        for theme in themes:
-            if max(directions[theme] @ directions[topic]) >= _SAME_THEME_COSINE:
-                theme.append(topic)
-                break
-        else:
-            themes.append([topic])
-    return themes
+def _slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), _THEME_SLOTS)
+
+
+def _word_uses(comments: DataFrame) -> DataFrame:
+    return comments.select(F.explode("words").alias("word")).withColumn("slot", _slot(F.col("word")))
+
+
+def _background(comments: DataFrame) -> np.ndarray:
+    """The share of each slot among the words of `comments`. One more word is spread over all."""
+    slots, uses = _word_uses(comments).groupBy("slot").count().toArrow().columns
+    counts = np.full(_THEME_SLOTS, 1 / _THEME_SLOTS)
+    counts[slots.to_numpy()] += uses.to_numpy()
+    return counts / counts.sum()
+
+
+def _top_words(themes: Themes, complaints: DataFrame, shown: int) -> list[str]:
+    """For each theme, its likeliest slots, each named by the commonest word in it."""
+    leading = np.argsort(-themes.words, axis=1)[:, :shown].tolist()
+    names = dict(
+        _word_uses(complaints)
+        .where(F.col("slot").isin([slot for slots in leading for slot in slots]))
+        .groupBy("slot", "word")
+        .count()
+        .groupBy("slot")
+        .agg(F.max(F.struct("count", "word"))["word"])
+        .collect()
+    )
+    return [" ".join(names[slot] for slot in slots if slot in names) for slots in leading]

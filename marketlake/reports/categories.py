@@ -109,24 +109,25 @@ def seasonality_by_category(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def dense_monthly_orders(market: Marketplace, through: int | None = None) -> DataFrame:
-    """`total_orders` for every category and `month` number of the whole range, zeros included.
+def with_empty_months(sold: DataFrame, calendar: Column) -> DataFrame:
+    """`orders_per_category` with 0 for each category in the other months of the array `calendar`."""
+    every_month = sold.select("category").distinct().withColumn("month", F.explode(calendar))
+    return (
+        stack([sold, every_month])
+        .groupBy("category", "month")
+        .agg(or_zero(F.sum("total_orders")).alias("total_orders"))
+    )
 
-    The range ends with the last month that has orders, or with `through` if that is later.
-    """
+
+def dense_monthly_orders(market: Marketplace) -> DataFrame:
+    """`total_orders` for every category and `month` number of the whole range, zeros included."""
     sold = Snapshot(
         orders_per_category(market, month_number(PURCHASE_TIME)),
         first=F.min("month"),
         last=F.max("month"),
     )
     first, last = (F.lit(sold.metrics[end]).cast("int") for end in ("first", "last"))
-    calendar = F.explode(F.sequence(first, F.greatest(last, F.lit(through))))
-    every_month = sold.rows.select("category").distinct().withColumn("month", calendar)
-    return (
-        stack([sold.rows, every_month])
-        .groupBy("category", "month")
-        .agg(or_zero(F.sum("total_orders")).alias("total_orders"))
-    )
+    return with_empty_months(sold.rows, F.sequence(first, last))
 
 
 def category_month_growth(spark: SparkSession, source: Source) -> DataFrame:

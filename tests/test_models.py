@@ -12,7 +12,7 @@ from marketlake.reports.delivery import approx_delivery_percentiles
 from marketlake.reports.geography import zip_geometric_median
 from marketlake.specs import MARKETPLACE_TABLES, ORDER_TIMES
 from marketlake.tables import Marketplace
-from tests.builders import marketplace, records, rows_of
+from tests.builders import bag, marketplace, records, rows_of
 from tests.comparison import open_export
 
 PURCHASES = """
@@ -90,9 +90,15 @@ class TestDeliveryDays:
 
 
 class TestForecast:
-    def test_it_beats_repeating_last_year(self, spark, large_export):
+    @pytest.mark.parametrize("strays", [[], ["1970-01-01", "2000-10-01", "2000-11-01", "9999-12-31"]])
+    def test_it_beats_repeating_last_year(self, spark, large_export, strays):
         counts = facts(large_export, "FROM monthly_orders").set_index(["category", "year_month"])
-        result = categories.forecast_category_orders(spark, large_export).toPandas()
+        (sold,) = facts(large_export, "SELECT min(order_id) AS id FROM categorised_items").id
+        added = records("order_id customer_id order_purchase_timestamp", *((sold, "c", at) for at in strays))
+        tables = tables_of(spark, large_export)
+        tables["orders"] = tables["orders"].union(Marketplace(spark, marketplace(spark, orders=added))["orders"])
+        result = categories.forecast_category_orders(spark, tables).toPandas()
+        assert result.category.notna().all()
 
         def orders_in(months):
             return [counts.total_orders.get(cell, 0) for cell in zip(result.category, months)]
@@ -116,7 +122,13 @@ class TestForecast:
 def test_measures_suggest_a_category_far_better_than_the_commonest_one(spark, large_export):
     result = categories.fill_missing_categories(spark, large_export).toPandas()
     known = result.dropna(subset="known_category")
-    assert result.product_id.is_unique
+    listed = facts(
+        large_export,
+        """SELECT product_id, min(product_category_name)
+            FILTER (trim(product_category_name, ' ') <> '') AS known_category
+        FROM trusted_products GROUP BY ALL""",
+    )
+    assert len(result.merge(listed, validate="one_to_one")) == len(result) == len(listed)
     assert set(result.predicted_category) <= set(known.known_category)
     commonest = known.known_category.value_counts(normalize=True).max()
     assert (known.known_category == known.predicted_category).mean() >= min(2 * commonest, 0.5)
@@ -124,11 +136,35 @@ def test_measures_suggest_a_category_far_better_than_the_commonest_one(spark, la
 
 def test_comments_alone_reveal_negative_reviews(spark, large_export):
     result = comments.classify_review_text(spark, large_export).toPandas()
+    unseen = facts(
+        large_export,
+        f"""SELECT review_id, order_id, review_score <= 2 AS is_negative FROM trusted_reviews
+        WHERE trim(review_comment_message, ' ') <> ''
+        AND NOT coalesce(review_score IS NOT NULL AND review_creation_date < '{TRAINING_ENDS}', false)""",
+    )
+    assert bag(result[unseen.columns].itertuples(False)) == bag(unseen.itertuples(False))
     scored = result.dropna(subset="is_negative")
     assert len(scored) < len(result) and result.probability.between(0, 1).all()
     assert area_under_roc(scored.probability, scored.is_negative.astype(bool)) >= 0.8
 
 
+def test_neither_letter_case_nor_returned_scores_change_a_probability(spark, medium_export):
+    reviews, score = Marketplace(spark, medium_export)["order_reviews"], F.col("review_score")
+    is_early = F.col("review_creation_date") < TRAINING_ENDS
+    changes = {
+        "review_score": F.when(is_early, score).otherwise(6 - score),
+        "review_comment_message": F.upper("review_comment_message"),
+    }
+    before, after = (
+        comments.classify_review_text(spark, {"order_reviews": rows})
+        .sort("review_id", "order_id", "probability")
+        .toPandas()
+        for rows in (reviews, reviews.withColumns(changes))
+    )
+    assert before.is_negative.tolist() != after.is_negative.tolist()
+    assert after.probability.tolist() == pytest.approx(before.probability.tolist())
+
+
 def test_planted_complaint_themes_are_found_in_their_categories(spark):
     # The comments are made up for the test.
     said = {"glass": "the Broken cracked pieces", "sofas": "the late slow courier"}
@@ -138,6 +174,7 @@ def test_planted_complaint_themes_are_found_in_their_categories(spark):
         order_reviews=records(
             "review_id order_id review_score review_comment_message",
             *reviews,
+            *[("r", "sofas", 1, text) for text in ("?!", "the thing")] * 5,
             *[("r", "glass", 5, "the good fine thing")] * 80,
         ),
         order_items=records("order_id product_id", *zip(said, said)),
@@ -155,10 +192,12 @@ def test_planted_complaint_themes_are_found_in_their_categories(spark):
         "sofas": {"late", "slow", "courier"},
     }
     assert topics.groupby("category").weight.sum().tolist() == pytest.approx([1, 1])
+    without_theme = topics[topics.topic.isna()][["category", "top_words", "complaints", "weight"]]
+    assert without_theme.values.tolist() == [["sofas", None, 50, 0.2]]
 
 
-def test_more_frequent_sets_than_can_be_listed_fail_at_once(spark):
-    names = [f"category {number}" for number in range(50)]
+def test_every_subset_of_a_large_frequent_basket_is_listed(spark):
+    names = [f"category {number}" for number in range(12)]
     source = marketplace(
         spark,
         order_items=records("order_id product_id", *((order, "p") for order in "abcde")),
@@ -167,8 +206,7 @@ def test_more_frequent_sets_than_can_be_listed_fail_at_once(spark):
             "product_category_name product_category_name_english", *zip(names, names)
         ),
     )
-    with pytest.raises(ValueError, match="too many frequent sets"):
-        baskets.frequent_category_sets(spark, source)
+    assert baskets.frequent_category_sets(spark, source).count() == 2**12 - 12 - 1
 
 
 def test_recommendations_hit_more_often_than_the_most_popular_categories(spark, large_export):
@@ -188,8 +226,24 @@ def test_recommendations_hit_more_often_than_the_most_popular_categories(spark,
 
 @pytest.mark.parametrize("export", ["medium_export", "large_export"])
 def test_segments_are_compact(spark, request, export):
-    result = sellers.segment_sellers(spark, request.getfixturevalue(export)).toPandas()
-    axes = [np.log(result.total_orders), np.log(result.avg_price), result.avg_review_score]
+    export = request.getfixturevalue(export)
+    known = facts(
+        export,
+        """WITH scores AS (
+            SELECT seller_id, avg(review_score) AS avg_review_score
+            FROM (SELECT DISTINCT seller_id, order_id FROM trusted_items)
+            JOIN trusted_reviews USING (order_id) GROUP BY ALL)
+        SELECT seller_id, count(DISTINCT order_id) AS total_orders,
+            avg(price_cents) / 100 AS avg_price, avg_review_score
+        FROM trusted_items JOIN scores USING (seller_id)
+        WHERE trim(seller_id, ' ') <> '' AND avg_review_score IS NOT NULL
+        GROUP BY ALL HAVING avg_price > 0 ORDER BY seller_id""",
+    )
+    result = sellers.segment_sellers(spark, export).sort("seller_id").toPandas()
+    for column in known:
+        assert result[column].tolist() == pytest.approx(known[column].tolist())
+
+    axes = [np.log(known.total_orders), np.log(known.avg_price), known.avg_review_score]
     points = np.column_stack([(axis - axis.mean()) / axis.std() for axis in axes])
     means = np.array([points[result.segment == segment].mean(0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(2)
@@ -227,6 +281,7 @@ def test_adjusted_ratings_equal_the_direct_solution(spark, awkward_export):
 
     result = result.set_index("seller_id").loc[ids]
     assert result.observations.tolist() == np.bincount(seller).tolist()
+    assert result.raw_score.tolist() == pytest.approx(seen.review_score.groupby(seller).mean().tolist())
     assert result.adjusted_score.tolist() == pytest.approx(mean + effects[: len(ids)])
 
 
