@@ -1,8 +1,8 @@
 """The graph in which two members are linked once for every group that holds both.
 
-A group of n members stands for n * (n - 1) links. Only small groups are turned into links, which
-keeps the number of rows linear. A large group stays a list of memberships, and sums over its
-links are taken, exactly, as sums over the group.
+A group of n members stands for n * (n - 1) links, but is only kept as its n memberships. Sums over
+its links are taken, exactly, as sums over the group. Counting distinct neighbours needs more, and
+there a member's largest group counts by its size alone, so it is never paired with itself.
 """
 
 from __future__ import annotations
@@ -21,37 +21,40 @@ class CooccurrenceGraph:
     """Members and groups from two columns of `rows`. Members without a link are left out.
 
     Attributes:
-        nodes: Per member: a compact `node` number, its `large_groups` and total link `strength`.
+        nodes: Per member: a compact `node` number, its `groups` and total link `strength`, and its
+            `main` group, the largest, with its `main_size`.
         size: The number of nodes.
     """
 
     def __init__(
         self, rows: DataFrame, member: str, group: str, small_group_size: int = SMALL_GROUP_SIZE
     ):
-        is_large = F.col("size") > small_group_size
-        members = rows.select(member, F.col(group).alias("group")).distinct()
-        sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-        linked = Snapshot(lookup(members, sizes, "group"), in_large_groups=F.count_if(is_large))
+        members = rows.select(member, F.col(group).alias("name")).distinct()
+        sizes = members.groupBy("name").agg(F.count("*").alias("size")).where("size > 1")
         # Numbers depend on the partitioning, so they are stored before anything refers to them.
+        groups = Snapshot(sizes.withColumn("group", F.monotonically_increasing_id()))
+        linked = Snapshot(lookup(members, groups.rows, "name").drop("name"))
+        largest = F.max(F.struct("size", "group"))
         nodes = Snapshot(
             linked.rows.groupBy(member)
             .agg(
-                F.count_if(is_large).alias("large_groups"),
+                F.count("*").alias("groups"),
                 F.sum(F.col("size") - 1).alias("strength"),
+                largest["group"].alias("main"),
+                largest["size"].alias("main_size"),
             )
             .withColumn("node", F.monotonically_increasing_id()),
             count=F.count("*"),
             mean_strength=F.avg("strength"),
+            in_large_groups=F.count_if(F.col("main_size") > small_group_size),
         )
         self.nodes, self.size = nodes.rows, nodes.metrics["count"]
         self._mean_strength = nodes.metrics["mean_strength"]
-
-        memberships = lookup(linked.rows, self.nodes, member).select("node", "group", "size")
-        links = _companions(memberships.where(~is_large), "node").where("node != other")
-        # Stored in this order, a node's links are summed before the shuffle of each step.
-        self._links = materialize(links.sort("node", "other"))
-        has_large_groups = linked.metrics["in_large_groups"] > 0
-        self._large = materialize(memberships.where(is_large)) if has_large_groups else None
+        self._has_large_groups = nodes.metrics["in_large_groups"] > 0
+        self._is_large = F.col("size") > small_group_size
+        memberships = lookup(linked.rows, self.nodes, member)
+        self._memberships = materialize(memberships.select("node", "main", "group", "size"))
+        groups.discard()
         linked.discard()
 
     def page_rank(self, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
@@ -87,12 +90,12 @@ class CooccurrenceGraph:
         share = F.col("score") / F.col("strength")
         received = self._received(state.select("node", share.alias("share")))
         # A node has one row of state, so a sum carries its values over without another join.
-        columns = ("large_groups", "strength", "score", "previous", "received")
+        columns = ("groups", "strength", "score", "previous", "received")
         totals = stack([state, received]).groupBy("node").agg(*(F.sum(c).alias(c) for c in columns))
-        target = 1 - damping + damping * (F.col("received") - F.col("large_groups") * share)
+        target = 1 - damping + damping * (F.col("received") - F.col("groups") * share)
         return totals.select(
             "node",
-            "large_groups",
+            "groups",
             "strength",
             (F.col("previous") + momentum * (target - F.col("previous"))).alias("score"),
             F.col("score").alias("previous"),
@@ -100,53 +103,46 @@ class CooccurrenceGraph:
         )
 
     def _received(self, shares: DataFrame) -> DataFrame:
-        """What reaches a `node` by each link and each large group, its own share included."""
-        by_link = lookup(self._links, shares.toDF("other", "share"), "other").select(
-            "node", (F.col("share") * F.col("shared_groups")).alias("received")
-        )
-        if self._large is None:
-            return by_link
-        offers = lookup(self._large, shares, "node")
+        """What reaches a `node` through each of its groups, its own share included."""
+        offers = lookup(self._memberships, shares, "node")
         pooled = offers.groupBy("group").agg(F.sum("share").alias("received"))
-        return stack([by_link, lookup(self._large, pooled, "group").select("node", "received")])
+        return lookup(self._memberships, pooled, "group").select("node", "received")
 
     def neighbour_counts(self) -> DataFrame:
         """The exact number of distinct `neighbours` of each `node`.
 
-        Nodes that are in the same large groups form a class and have the same neighbours there,
-        so a large group is counted class by class: one row if it overlaps no other large group.
+        They are the other members of its main group, plus those that its other groups add. Nodes
+        that are in the same large groups form a class and have the same neighbours there, so what
+        a large group adds is found class by class.
         """
-        if self._large is None:
-            return self._links.groupBy("node").agg(F.count("*").alias("neighbours"))
-
-        # 128 bits that identify a set of groups, without gathering the set in one place.
-        fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)))
-        classes = materialize(self._large.groupBy("node").agg(fingerprint.alias("class")))
-        class_groups = lookup(self._large, classes, "node").select("class", "group").distinct()
-        linked_classes = materialize(_companions(class_groups, "class").select("class", "other"))
-        class_sizes = classes.groupBy(F.col("class").alias("other")).count()
-        reach = (
-            lookup(linked_classes, class_sizes, "other")
-            .groupBy("class")
-            .agg((F.sum("count") - 1).alias("neighbours"))
-        )
-
-        both = ["class", "other_class"]
-        links = lookup(self._links, classes, "node", "left")
-        links = lookup(links, classes.toDF("other", "other_class"), "other", "left")
-        further = lookup(links, linked_classes.toDF(*both), both, "left_anti")
+        in_main = self.nodes.select("node", (F.col("main_size") - 1).alias("neighbours"))
+        further = _beyond_main(self._memberships.where(~self._is_large), self._memberships, "node")
+        parts = [in_main]
+        if self._has_large_groups:
+            large = self._memberships.where(self._is_large)
+            # 128 bits that identify a set of groups, without gathering the set in one place.
+            fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)))
+            classes = materialize(large.groupBy("node").agg(fingerprint.alias("class")))
+            class_groups = lookup(large, classes, "node").select("class", "main", "group").distinct()
+            added = materialize(_beyond_main(class_groups, class_groups, "class"))
+            sizes = classes.groupBy(F.col("class").alias("other")).count()
+            gains = lookup(added, sizes, "other").groupBy("class").agg(F.sum("count").alias("neighbours"))
+            parts.append(lookup(classes, gains, "class"))
+
+            both = ["class", "other_class"]
+            further = lookup(further, classes, "node", "left")
+            further = lookup(further, classes.toDF("other", "other_class"), "other", "left")
+            further = lookup(further, added.toDF(*both), both, "left_anti")
         return (
-            stack([lookup(classes, reach, "class"), further.withColumn("neighbours", F.lit(1))])
+            stack([*parts, further.withColumn("neighbours", F.lit(1))])
             .groupBy("node")
             .agg(F.sum("neighbours").alias("neighbours"))
         )
 
 
-def _companions(memberships: DataFrame, member: str) -> DataFrame:
-    """Each `member` with every `other` that it has `shared_groups` with, itself included."""
+def _beyond_main(memberships: DataFrame, all_memberships: DataFrame, member: str) -> DataFrame:
+    """Each `member` with every `other` that it meets in `memberships` but not in its main group."""
     others = memberships.select("group", F.col(member).alias("other"))
-    return (
-        memberships.join(others, "group")
-        .groupBy(member, "other")
-        .agg(F.count("*").alias("shared_groups"))
-    )
+    met = lookup(memberships.where("group != main"), others, "group")
+    in_main = all_memberships.select(F.col("group").alias("main"), F.col(member).alias("other"))
+    return lookup(met, in_main, ["main", "other"], "left_anti").select(member, "other").distinct()

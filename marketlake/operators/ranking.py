@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import or_zero
+from marketlake.workspace import materialize
 
 
 def top_k(rows: DataFrame, measure: str, k: int, ties: Sequence[str]) -> DataFrame:
@@ -42,15 +44,34 @@ def keep_top_groups(rows: DataFrame, key: str, value: str, n: int) -> DataFrame:
 
 
 def pivot_fill(
-    rows: DataFrame, index: str, column: str, value: str, labels: Sequence[str]
+    rows: DataFrame,
+    index: str,
+    column: str,
+    value: str,
+    labels: Sequence[str | None] | None = None,
 ) -> DataFrame:
     """Long to wide: the mean `value` per `index` and label, with 0 in empty cells.
 
-    Only index values that have one of the `labels` get a row.
+    Without `labels`, every value of `column` is one, in sorted order. With them, only index values
+    that have one of them get a row. A column is named like its label, with `null` and `empty` for
+    those two. Spark ignores case in names, so one that is taken gets a number, as in `card_2`.
     """
-    wanted = rows.where(F.col(column).isin(*labels)) if labels else rows.limit(0)
-    cells = [
-        or_zero(F.avg(F.when(F.col(column) == label, F.col(value)))).alias(label)
-        for label in labels
-    ]
-    return wanted.groupBy(index).agg(*cells) if cells else wanted.select(index)
+    if labels is None:
+        rows = materialize(rows)
+        labels = [label for (label,) in rows.select(column).distinct().orderBy(column).collect()]
+    if not labels:
+        return rows.select(index).limit(0)
+    matches = [F.col(column).eqNullSafe(label) for label in labels]
+    cells = [or_zero(F.avg(F.when(match, F.col(value)))) for match in matches]
+    wide = rows.where(F.array_max(F.array(*matches))).groupBy(index).agg(*cells)
+    return wide.toDF(*_distinct_names([index, *labels]))
+
+
+def _distinct_names(labels: Sequence[str | None]) -> list[str]:
+    names: dict[str, str] = {}
+    for label in labels:
+        plain = "null" if label is None else label or "empty"
+        choices = chain([plain], (f"{plain}_{number}" for number in count(2)))
+        name = next(choice for choice in choices if choice.lower() not in names)
+        names[name.lower()] = name
+    return list(names.values())

@@ -24,8 +24,6 @@ from marketlake.reports.sellers import MIN_RANKED_ORDERS
 from marketlake.specs import HIGHEST_NEGATIVE_SCORE, MARKETPLACE_TABLES
 from marketlake.tables import Marketplace, Source
 
-PAYMENT_TYPES = ("card", "debit", "slip", "voucher")
-
 
 def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """The number of trusted rows in each table."""
@@ -142,10 +140,10 @@ def deliveries_by_bucket(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def installments_by_payment_type(spark: SparkSession, source: Source) -> DataFrame:
-    """Payments per number of instalments, with one column per regular payment type."""
+    """Payments per number of instalments, with one column per payment type as written."""
     payments = Marketplace(spark, source)["order_payments"]
     counts = payments.groupBy("payment_installments", "payment_type").count()
-    return pivot_fill(counts, "payment_installments", "payment_type", "count", PAYMENT_TYPES)
+    return pivot_fill(counts, "payment_installments", "payment_type", "count")
 
 
 def largest_orders(spark: SparkSession, source: Source, *, k: int = 20) -> DataFrame:

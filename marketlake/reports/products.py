@@ -13,6 +13,11 @@ from marketlake.reports.relations import orders_with_status, product_categories
 from marketlake.specs import DELIVERED
 from marketlake.tables import Marketplace, Source
 
+_TRACKED_PER_SHARE = 8
+
+# This tree leaves one summary of up to 16 million.
+_MERGE_FAN_IN, _MERGE_LEVELS = 256, 3
+
 
 def top_products_per_category(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
     """The best-selling products within each category, with their share of its units."""
@@ -69,17 +74,26 @@ def product_revenue_concentration(spark: SparkSession, source: Source) -> DataFr
 def approx_best_selling_products(
     spark: SparkSession, source: Source, *, one_in: int = 5_000
 ) -> DataFrame:
-    """The products that take at least one in `one_in` units (10,000 at most).
+    """The products that take at least one in `one_in` units (50,000 at most).
 
-    A frequent-items summary of fixed size names the candidates, and cannot miss one. A second
-    pass counts just these, so neither memory nor the shuffle grows with the catalogue.
+    Frequent-items summaries of fixed size name the candidates, and cannot miss one. There is one
+    per partition of the scan, and they are merged in a tree. A second pass counts just the
+    candidates, so neither memory nor the shuffle grows with the catalogue.
     """
     units = Marketplace(spark, source)["order_items"].select("product_id")
-    # One task merges the summaries, so there is one per core rather than one per file.
-    per_core = units.coalesce(spark.sparkContext.defaultParallelism)
-    summary = per_core.stat.freqItems(["product_id"], support=1 / one_in)
-    # The summary holds no more than `one_in` products.
-    candidates = F.broadcast(summary.select(F.explode("product_id_freqItems").alias("candidate")))
+    # A summary of this size is off by less than half the share that is asked for.
+    tracked, named = _TRACKED_PER_SHARE * one_in, 2 * one_in
+    summaries = (
+        units.withColumn("part", F.spark_partition_id())
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {tracked:d}) AS summary"))
+    )
+    for _ in range(_MERGE_LEVELS):
+        summaries = summaries.groupBy(F.expr(f"part DIV {_MERGE_FAN_IN} AS part")).agg(
+            F.expr(f"approx_top_k_combine(summary, {tracked:d}) AS summary")
+        )
+    leaders = F.expr(f"approx_top_k_estimate(summary, {named:d}).item")
+    candidates = F.broadcast(summaries.select(F.explode(leaders).alias("candidate")).distinct())
     counts = (
         units.join(candidates, F.col("product_id") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("product_id"))

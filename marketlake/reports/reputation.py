@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import ratio
+from marketlake.functions.numbers import or_zero, ratio
 from marketlake.functions.times import MICROS_PER_DAY
 from marketlake.operators.joins import lookup, stack
 from marketlake.operators.running import Ordering, running_sum
@@ -24,8 +24,9 @@ def seller_rating_at_purchase(
 ) -> DataFrame:
     """The rating that each seller had at the moment of each purchase, overall and recently.
 
-    Reviews go on the timeline of each seller of their order. Those of a crowded order would be
-    copied too often that way, so it keeps a timeline of its own, which its sellers read as well.
+    Reviews go on the timeline of each seller of their order. A crowded order also keeps a timeline
+    of its own. A seller with fewer purchases than that order has answers reads it, instead of
+    getting a copy, so each pair of seller and order costs the smaller of the two.
     """
     market = Marketplace(spark, source)
     sales = order_sellers(market).select("order_id", "seller_id")
@@ -41,12 +42,13 @@ def seller_rating_at_purchase(
     )
 
     crowded = _crowded_orders(market, crowd)
-    ordinary = answers if crowded is None else lookup(answers, crowded, "order_id", "left_anti")
-    sums = _sums_before(purchases, lookup(sales, ordinary, "order_id"), "seller_id", recent_days)
-    if crowded is not None:
+    long_reads = None if crowded is None else _cheaper_to_read(sales, purchases, answers, crowded)
+    copying = sales if long_reads is None else sales.join(long_reads, sales.columns, "left_anti")
+    sums = _sums_before(purchases, lookup(copying, answers, "order_id"), "seller_id", recent_days)
+    if long_reads is not None:
         their_sellers, their_answers = (
-            lookup(rows, crowded, "order_id", "left_semi").withColumnRenamed("order_id", "crowded")
-            for rows in (sales, answers)
+            rows.withColumnRenamed("order_id", "crowded")
+            for rows in (long_reads, lookup(answers, crowded, "order_id", "left_semi"))
         )
         readers = lookup(purchases, their_sellers, "seller_id")
         sums = (
@@ -79,6 +81,16 @@ def _crowded_orders(market: Marketplace, crowd: int) -> DataFrame | None:
     )
 
 
+def _cheaper_to_read(
+    sales: DataFrame, purchases: DataFrame, answers: DataFrame, crowded: DataFrame
+) -> DataFrame:
+    """The sales in crowded orders whose seller has fewer purchases than the order has answers."""
+    answered = lookup(answers, crowded, "order_id", "left_semi").groupBy("order_id").count()
+    bought = purchases.groupBy("seller_id").agg(F.count("*").alias("purchases"))
+    sized = lookup(lookup(sales, answered, "order_id"), bought, "seller_id", "left")
+    return materialize(sized.where(or_zero("purchases") < F.col("count")).select(*sales.columns))
+
+
 def _sums_before(
     purchases: DataFrame, answers: DataFrame, timeline: str, recent_days: int
 ) -> DataFrame:

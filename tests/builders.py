@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -83,6 +84,21 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(rows_of(rows) if isinstance(rows, DataFrame) else rows)
 
 
+@contextmanager
+def joined_rows(monkeypatch, module) -> Iterator[list[int]]:
+    """Collects the number of rows of every `lookup` that `module` makes meanwhile."""
+    sizes, lookup = [], module.lookup
+
+    def counting(*arguments):
+        joined = lookup(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    with monkeypatch.context() as patch:
+        patch.setattr(module, "lookup", counting)
+        yield sizes
+
+
 def square(west: float, south: float, side: float) -> list[list[float]]:
     east, north = west + side, south + side
     return [[west, south], [east, south], [east, north], [west, north], [west, south]]

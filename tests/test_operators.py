@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlake.operators import ranking, running
+from marketlake.operators import cooccurrence, ranking, running
 from marketlake.operators.balancing import fold_copies, spread, unfold_copies
 from marketlake.operators.components import connected_members
 from marketlake.operators.cooccurrence import CooccurrenceGraph
@@ -23,7 +23,7 @@ from marketlake.operators.spatial import locate_points
 from marketlake.operators.two_way_effects import two_way_effects
 from marketlake.session import settings
 from marketlake.sources.summaries import summary_table
-from tests.builders import bag, rows_of, square
+from tests.builders import bag, joined_rows, rows_of, square
 
 
 @pytest.fixture
@@ -91,6 +91,14 @@ def test_pivot_fills_empty_cells_and_leaves_out_other_labels(spark):
     assert bag(wide) == bag([(1, 2.5, 0.0), (2, 0.0, 4.0)])
 
 
+def test_pivot_takes_every_label_from_the_data(spark):
+    labels = ["card", "Card", "card_2", "Month", "", None]
+    rows = summary_table(spark, [(1, x, n) for n, x in enumerate(labels)], "month INT, a STRING, x INT")
+    wide = ranking.pivot_fill(rows, "month", "a", "x")
+    assert wide.columns == ["month", "null", "empty", "Card", "Month_2", "card_2", "card_2_2"]
+    assert rows_of(wide) == [(1, 5, 4, 1, 3, 0, 2)]
+
+
 @pytest.mark.usefixtures("many_blocks")
 @pytest.mark.parametrize("by", [["key"], []])
 def test_scans_over_blocks_equal_windows_over_groups(spark, dice, by):
@@ -187,6 +195,18 @@ def test_cooccurrence_equals_the_graph_with_every_link(spark, dice, small_group_
     assert result.score.sum() == pytest.approx(1)
 
 
+def test_a_hot_group_is_never_paired_with_itself(spark, dice, monkeypatch):
+    def largest_join(members):
+        hot = [(member, -1) for member in range(members)]
+        clubs = [(m, club) for club in range(members // 65) for m in dice.sample(range(members), 65)]
+        graph = CooccurrenceGraph(summary_table(spark, hot + clubs, "m INT, club INT"), "m", "club")
+        with joined_rows(monkeypatch, cooccurrence) as sizes:
+            assert {row.neighbours for row in graph.neighbour_counts().collect()} == {members - 1}
+        return max(sizes)
+
+    assert largest_join(4_000) < 2.6 * largest_join(2_000)
+
+
 @pytest.mark.parametrize("piece_size", [20, 2_000])
 def test_geometric_median_is_within_its_tolerance(spark, dice, piece_size):
     groups = {

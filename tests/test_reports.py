@@ -6,9 +6,19 @@ These guard against a job and its SQL statement sharing a mistake.
 import pytest
 
 from marketlake.plans.dashboard import leading_series
-from marketlake.reports import categories, delivery, orders, payments, reputation, reviews, sellers
+from marketlake.reports import (
+    categories,
+    delivery,
+    orders,
+    overview,
+    payments,
+    reputation,
+    reviews,
+    sellers,
+)
 from marketlake.reports.geography import delivery_by_distance
-from tests.builders import bag, marketplace, records, rows_of, utc
+from marketlake.tables import Marketplace
+from tests.builders import bag, joined_rows, marketplace, records, rows_of, utc
 
 ORDER = "order_id customer_id order_status order_purchase_timestamp order_delivered_customer_date"
 ITEM = "order_id product_id seller_id price"
@@ -255,3 +265,32 @@ def test_a_customer_with_many_prefixes_does_not_multiply_its_orders(run):
     }
     half_a_degree_km = pytest.approx(55.595, abs=0.001)
     assert run(delivery_by_distance, tables) == [(0, 20_000**2, half_a_degree_km, 0, None)]
+
+
+def test_the_cells_of_the_payment_pivot_add_up_to_all_payments(spark, awkward_export):
+    payments = Marketplace(spark, awkward_export)["order_payments"]
+    wide = rows_of(overview.installments_by_payment_type(spark, awkward_export))
+    counts = bag(payments.select("payment_installments", "payment_type"))
+    types = sorted({kind for _, kind in counts}, key=lambda kind: (kind is not None, kind))
+    assert bag(wide) == bag({(n, *(counts[n, kind] for kind in types)) for n, _ in counts})
+
+
+def test_a_busy_seller_is_not_paired_with_each_crowded_order(spark, monkeypatch):
+    def largest_join(orders):
+        names = [(f"o{n}", f"2018-01-01 00:{n // 60:02}:{n % 60:02}") for n in range(orders)]
+        crowded = [order for order, _ in names[::10]]
+        items = [(order, "p", "busy") for order, _ in names]
+        items += [(order, "p", f"{order}-{n}") for order in crowded for n in range(5)]
+        reviews = [("r", order, 5, at) for order in crowded for _, at in names[:5]]
+        source = marketplace(
+            spark,
+            orders=records("order_id order_purchase_timestamp customer_id", *((*o, "c") for o in names)),
+            order_items=records("order_id product_id seller_id", *items),
+            order_reviews=records("review_id order_id review_score review_answer_timestamp", *reviews),
+        )
+        with joined_rows(monkeypatch, reputation) as sizes:
+            ratings = reputation.seller_rating_at_purchase(spark, source, crowd=4)
+        assert max(row.prior_reviews for row in ratings.collect()) == len(reviews)
+        return max(sizes)
+
+    assert largest_join(400) <= 2 * largest_join(200)
