@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.csv_text import data_record_count, data_records, fields_of
-from marketlake.functions.object_keys import is_hidden
 from marketlake.functions.times import WHOLE_SECONDS_PATTERN, parse_time
 from marketlake.operators.balancing import spread
-from marketlake.operators.joins import stack
 from marketlake.sources import storage
-from marketlake.sources.deliveries import named_by_path, only_csv, read_deliveries, with_header
+from marketlake.sources.deliveries import only_csv, read_deliveries, with_header
 from marketlake.sources.json_lines import write_json
-from marketlake.sources.listing import list_files
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import MARKETPLACE_TABLES
 from marketlake.tables import Marketplace, Source
@@ -26,10 +23,7 @@ log = logging.getLogger(__name__)
 
 def delivered_files(spark: SparkSession, root: str) -> Source:
     """The CSV files under `root`, one folder per table, as a source for the audits here."""
-    empty = list_files(spark, root).where((F.col("size_bytes") == 0) & ~is_hidden("path"))
-    empty = named_by_path(empty.select("path", "size_bytes", F.lit("").alias("content")))
-    filled = [read_deliveries(spark, root)] if storage.exists(spark, root) else []
-    return {"source_files": stack([only_csv(empty), *filled])}
+    return {"source_files": read_deliveries(spark, root)}
 
 
 def _measured(files: DataFrame) -> DataFrame:

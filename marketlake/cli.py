@@ -13,28 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import registry
 from marketlake.audits import files, zones
-from marketlake.operators.cleaning import ColumnCollision
+from marketlake.operators.cleaning import ColumnCollision, MissingKey
 from marketlake.plans import dashboard, database, incremental, ingest, lake, refined, trusted
 from marketlake.plans.colocated import colocate_orders
+from marketlake.plans.compaction import TARGET_FILE_BYTES, compact_table
+from marketlake.plans.delivered import ingest_deliveries
 from marketlake.plans.run import Run
 from marketlake.plans.sql_reports import run_sql_file
 from marketlake.session import build_session, settings, shuffles_for
 from marketlake.sources import storage
 from marketlake.sources.catalog import describe_tables, read_tables
+from marketlake.sources.csv_tables import scan_large_file
 from marketlake.sources.deliveries import scan_folder
 from marketlake.sources.geojson import describe_features, read_features
 from marketlake.sources.jdbc import DEFAULT_CONNECTIONS, Database
+from marketlake.sources.large_csv import UnclosedQuote
 from marketlake.sources.listing import list_files
 from marketlake.sources.parquet import write_table
+from marketlake.sources.stored_table import UnfinishedTable
 from marketlake.specs import SPECS
 from marketlake.streaming.feeds import file_feed
 from marketlake.streaming.sinks import Sink
-from marketlake.tables import Marketplace, Source, UnfinishedTable, read_trusted_zone
+from marketlake.tables import Marketplace, Source, read_trusted_zone
 
 log = logging.getLogger("marketlake")
 
 Handler = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# What is wrong with the input, and is reported in one line.
+INPUT_FAILURES = (
+    ColumnCollision,
+    FileNotFoundError,
+    MissingKey,
+    UnclosedQuote,
+    UnfinishedTable,
+    zones.EmptyZones,
+)
+
 LOCATIONS = {
     "source": "folder with one Parquet or CSV export per table",
     "lake": "root of the lake",
@@ -43,8 +58,9 @@ LOCATIONS = {
     "refined": "root of the refined layer",
     "deliveries": "folder of delivered CSV files, with one subfolder per table",
     "folder": "any folder",
-    "orders": "trusted orders table, laid out by purchase month",
-    "bucketed": "root for the bucketed copies of the order tables",
+    "orders": "trusted orders table",
+    "table": "folder of one trusted table",
+    "csv": "one CSV file",
     "catalog": "catalog database in which the trusted tables are registered",
     "rejects": "folder to replace with the list of rejected files",
     "geojson": "GeoJSON file, or a folder of them",
@@ -178,16 +194,16 @@ def _add_stages(commands: _Commands) -> None:
     clean.add_argument("--skip-missing", action="store_true", help="go on if a table is missing")
     for command in (run, clean):
         command.add_argument(
-            "--orders-by-month", action="store_true", help="lay the orders out for merge-updates"
+            "--orders-by-month", action="store_true", help="give orders a folder per month"
         )
     catalog = commands.add("catalog", "register the trusted tables by name", _catalog, "trusted")
     colocate = commands.add(
         "colocate",
         "register the trusted tables, with those about orders bucketed by order",
-        lambda spark, a: colocate_orders(spark, a.trusted, a.bucketed, a.database, a.buckets),
+        lambda spark, a: colocate_orders(spark, a.trusted, a.database, a.buckets, a.bucketed),
         "trusted",
-        "bucketed",
     )
+    colocate.add_argument("--bucketed", help="root for the bucketed copies of the order tables")
     colocate.add_argument("--buckets", type=int, required=True)
     for command in (run, clean, catalog, colocate):
         required = command in (catalog, colocate)
@@ -262,6 +278,39 @@ def _add_sources(commands: _Commands) -> None:
         lambda spark, a: describe_features(read_features(spark, a.geojson)),
         "geojson",
     )
+    commands.add(
+        "ingest-deliveries",
+        "take delivered CSV files to trusted tables, quarantining what does not fit",
+        lambda spark, a: ingest_deliveries(spark, a.deliveries, a.lake),
+        "deliveries",
+        "lake",
+    )
+    large = commands.add(
+        "scan-large",
+        "read one large CSV file with many tasks",
+        lambda spark, a: scan_large_file(spark, a.csv, a.task_bytes),
+        "csv",
+    )
+    large.add_argument("--task-bytes", type=int, default=TARGET_FILE_BYTES)
+
+
+def _add_upkeep(commands: _Commands) -> None:
+    compact = commands.add(
+        "compact",
+        "fold a table's pending changes in and merge its small files",
+        lambda spark, a: compact_table(spark, a.table, a.target_bytes),
+        "table",
+    )
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    commands.add(
+        "load-updates",
+        "carry the source's order updates through to the refined tables",
+        lambda spark, a: incremental.load_order_updates(
+            spark, a.lake, Marketplace(spark, a.source).raw("order_updates")
+        ),
+        "source",
+        "lake",
+    )
     commands.add(
         "merge-updates",
         "merge the source's order updates into the trusted orders",
@@ -299,7 +348,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlake", description="Run a marketplace data lake.")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = _Commands(parser)
-    for add_commands in (_add_stages, _add_dashboard, _add_sources, _add_analysis):
+    for add_commands in (_add_stages, _add_dashboard, _add_sources, _add_upkeep, _add_analysis):
         add_commands(commands)
     return parser
 
@@ -317,7 +366,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
                 write_table(result, args.output)
             else:
                 result.show(args.rows, truncate=False)
-    except (zones.EmptyZones, FileNotFoundError, ColumnCollision, UnfinishedTable) as failure:
+    except INPUT_FAILURES as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,3 +27,14 @@ def run_each(
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in started]
+
+
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """`job`, run for the first thread that needs its result while any others wait for it."""
+    lock, remembered = Lock(), cache(job)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -17,6 +17,20 @@ BYTE_ORDER_MARK = "\ufeff"
 # Every quantifier is possessive: matching takes linear time and no stack, however long a field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+
+
+def leaves_quote_open(lines: Column) -> Column:
+    """Whether whole lines, each with its line end, stop inside a quoted field.
+
+    Only the first character of a field can open quotes. Anywhere else a quote is text.
+    """
+    return lines.contains('"') & ~lines.rlike(rf"\A(?:{_CLOSED_FIELD}[,\n])*+\z")
+
+
+def first_record_length(lines: Column) -> Column:
+    """The characters up to and with the first line end outside quotes. Null if there is none."""
+    return F.length(F.regexp_substr(lines, F.lit(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n")))
 
 
 def header_record(text: Column | str) -> Column:

@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import operator
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from marketlake.functions.text import blank_reason, clean_name, is_filled, quoted
 from marketlake.functions.times import parse_time
-from marketlake.specs import TableSpec
+from marketlake.functions.values import is_misfit, parsed_strictly
+from marketlake.specs import TEXT, TableSpec
 
 
 class ColumnCollision(ValueError):
     """Two columns of one table have the same name once cleaned."""
 
 
+class MissingKey(ValueError):
+    """A table lacks a column that its trusted rows must fill."""
+
+
 def clean_names(names: Sequence[str]) -> list[str]:
     cleaned = [clean_name(name) for name in names]
     repeated = sorted(name for name, uses in Counter(cleaned).items() if uses > 1)
@@ -33,6 +39,11 @@ def with_clean_names(rows: DataFrame) -> DataFrame:
     return rows if cleaned == rows.columns else rows.toDF(*cleaned)
 
 
+def require_keys(rows: DataFrame, spec: TableSpec) -> None:
+    if missing := [key for key in spec.keys if key not in rows.columns]:
+        raise MissingKey(f"Table {spec.name} has no column {missing[0]}, only {rows.columns}")
+
+
 def has_keys(keys: Sequence[str]) -> Column:
     """Whether none of `keys` is blank. True for every row if there are no keys."""
     return reduce(operator.and_, (is_filled(quoted(key)) for key in keys), F.lit(True))
@@ -54,6 +65,23 @@ def rejected_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _still_text(rows: DataFrame, types: Mapping[str, DataType]) -> dict[str, DataType]:
+    texts = (field.name for field in rows.schema if field.dataType == TEXT)
+    return {name: types[name] for name in texts if types.get(name, TEXT) != TEXT}
+
+
+def has_misfit(rows: DataFrame, types: Mapping[str, DataType]) -> Column:
+    """Whether a row holds text that `cast_declared` would fail on."""
+    misfits = (is_misfit(name, kind) for name, kind in _still_text(rows, types).items())
+    return reduce(operator.or_, misfits, F.lit(False))
+
+
+def cast_declared(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Give text columns their `types`. Empty text is null, and any other misfit fails the job."""
+    casts = {name: parsed_strictly(name, kind) for name, kind in _still_text(rows, types).items()}
+    return rows.withColumns(casts) if casts else rows
+
+
 def cast_timestamps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn those of `columns` that exist into UTC timestamps. Unparsable values become null."""
     types = dict(rows.dtypes)
@@ -70,8 +98,10 @@ def stamp_ingestion(rows: DataFrame, at: datetime | None = None) -> DataFrame:
 
 
 def clean(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Clean the names, drop rows with a blank key and type the times. Works on streams too.
+    """Clean the names, drop rows with a blank key and type the values. Works on streams too.
 
     Cleaning rows that are already clean changes nothing.
     """
-    return cast_timestamps(drop_blank_keys(with_clean_names(rows), spec.keys), spec.times)
+    rows = with_clean_names(rows)
+    require_keys(rows, spec)
+    return cast_timestamps(cast_declared(drop_blank_keys(rows, spec.keys), spec.columns), spec.times)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.text import quoted
 
+# Column metadata of a key that was measured to have no hot value.
+BALANCED = "balanced"
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -21,8 +24,12 @@ def lookup(
     aggregated by the key, or a grouping on the key afterwards, silently turns that off. Passing
     the key through an identity expression gives the join shuffles of its own. It costs nothing
     when `table` is small enough for Spark to broadcast.
+
+    A key that is marked `BALANCED` needs none of this, and so keeps the benefit of its buckets.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(field.name in keys and BALANCED in field.metadata for field in facts.schema):
+        return facts.join(table, keys, how)
     same_keys = {key: F.expr(f"greatest({quoted(key)}, {quoted(key)})") for key in keys}
     joined = facts.withColumns(same_keys).join(table.withColumns(same_keys), keys, how)
     return joined.withColumns(same_keys)

@@ -8,39 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.concurrency import run_each
+from marketlake.functions.numbers import or_zero
+from marketlake.operators.joins import stack
+from marketlake.plans.lake import Lake, clean_source
 from marketlake.plans.trusted import register_trusted
+from marketlake.reports.relations import order_copies
 from marketlake.sources import storage
-from marketlake.sources.catalog import write_bucketed
-from marketlake.sources.parquet import read_table
+from marketlake.sources.catalog import read_tables, write_bucketed
+from marketlake.sources.stored_table import StoredTable
 from marketlake.sources.summaries import summary_table
-from marketlake.specs import SPECS
+from marketlake.specs import MARKETPLACE_TABLES, SPECS
+from marketlake.tables import Source
 
 log = logging.getLogger(__name__)
 
 BUCKET_KEY = "order_id"
-
-# One task reads a whole bucket, so none may hold more than this many times its fair share.
-MAX_BUCKET_IMBALANCE = 2
+DEFAULT_DATABASE = "marketlake_colocated"
 
 
 def colocate_orders(
-    spark: SparkSession, trusted_root: str, bucketed_root: str, database: str, buckets: int
+    spark: SparkSession,
+    trusted_root: str,
+    database: str,
+    buckets: int,
+    bucketed_root: str | None = None,
 ) -> DataFrame:
     """Register the trusted tables in `database`, those about orders as bucketed copies.
 
-    A table with a hot order is registered as it is, and Spark goes on splitting that order at
-    run time. Returns whether each table was `bucketed`. Run it again after a rebuild.
+    One task reads a whole bucket. A table in which one order has more rows than a bucket's share
+    is therefore registered as it is, and Spark goes on splitting that order at run time. Returns
+    whether each table was `bucketed`. A later change to a table takes its name back to the trusted
+    folder, until this job runs again. The copies lie in the trusted root's `_bucketed` by default.
     """
+    bucketed_root = bucketed_root or storage.child(trusted_root, "_bucketed", database)
 
     def bucket(table: str) -> bool:
         if BUCKET_KEY not in SPECS[table].keys:
             return False
-        rows = read_table(spark, storage.child(trusted_root, table))
-        if not _is_balanced(rows, buckets):
-            log.warning("Not bucketing %s: one bucket would hold too many of its rows", table)
+        source = StoredTable.at(spark, storage.child(trusted_root, table))
+        sizes = source.read().groupBy(BUCKET_KEY).count()
+        largest, total = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).head()
+        if largest > -(-total // buckets):
+            log.warning("Not bucketing %s: one order holds %d of its rows", table, largest)
             return False
         path = storage.child(bucketed_root, table)
-        write_bucketed(rows, database, table, path, BUCKET_KEY, buckets)
+        write_bucketed(source, database, table, path, BUCKET_KEY, buckets)
         return True
 
     tables = register_trusted(spark, trusted_root, database)
@@ -48,7 +60,34 @@ def colocate_orders(
     return summary_table(spark, outcomes, "table_name STRING, bucketed BOOLEAN")
 
 
-def _is_balanced(rows: DataFrame, buckets: int) -> bool:
-    sizes = rows.groupBy(F.pmod(F.hash(BUCKET_KEY), buckets)).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).head()
-    return not total or largest * buckets <= MAX_BUCKET_IMBALANCE * total
+def clean_and_colocate(
+    spark: SparkSession,
+    source: Source,
+    *,
+    lake_root: str | None = None,
+    database: str = DEFAULT_DATABASE,
+    buckets: int = 32,
+) -> DataFrame:
+    """Colocate a source's four order tables, and measure them through their names.
+
+    Per table: its rows, its distinct orders, the most rows of one order, the size of its join
+    with the orders, and whether it was bucketed.
+    """
+    lake = Lake.at(spark, lake_root)
+    specs = [spec for spec in MARKETPLACE_TABLES if BUCKET_KEY in spec.keys]
+    clean_source(spark, source, lake.trusted, specs)
+    bucketed = dict(colocate_orders(spark, lake.trusted, database, buckets).collect())
+    tables = read_tables(spark, database, [spec.name for spec in specs])
+
+    def measure(table: str) -> DataFrame:
+        sizes = tables[table].groupBy(BUCKET_KEY).count()
+        return sizes.join(order_copies(tables["orders"]), BUCKET_KEY, "left").agg(
+            F.lit(table).alias("table_name"),
+            or_zero(F.sum("count")).alias("row_count"),
+            F.count("*").alias("distinct_orders"),
+            or_zero(F.max("count")).alias("largest_order"),
+            or_zero(F.sum(F.col("count") * F.col("order_rows"))).alias("joined_rows"),
+            F.lit(bucketed[table]).alias("bucketed"),
+        )
+
+    return stack(map(measure, tables))

@@ -5,13 +5,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.text import as_column, short_label
+from marketlake.functions.text import short_label
 from marketlake.operators.joins import stack
 from marketlake.operators.ranking import pivot_fill, top_groups
 from marketlake.plans import refined
 
 PREVIEW_ROWS = 50
 
+# The columns of each refined table that give its label, series, value and the rows behind them.
+_SHOWN = {
+    refined.STATE_TICKETS: ("customer_state", None, "avg_ticket", "total_orders"),
+    refined.NEGATIVE_REVIEWS: ("category", None, "negative_rate_pct", "total_reviews"),
+    refined.DELIVERY_SCORES: ("delivery_bucket", None, "avg_review_score", "total_orders"),
+    refined.TOP_SELLERS: ("seller_id", None, "total_revenue", "total_orders"),
+    refined.MONTHLY_ORDERS: ("year_month", "category", "total_orders", "total_orders"),
+}
+
+
+def _shown(table: refined.RefinedTable) -> list[Column]:
+    label, series, value, row_total = _SHOWN[table]
+    return [
+        F.col(label).alias("label"),
+        (F.col(series) if series else F.lit(None)).cast("string").alias("series"),
+        F.col(value).cast("double").alias("value"),
+        F.col(row_total).alias("row_total"),
+    ]
+
+
+def published_rows(spark: SparkSession, refined_root: str) -> DataFrame:
+    """All rows of the five refined tables: `folder`, `label`, `series`, `value` and `row_total`."""
+    return stack(
+        table.read(spark, refined_root).select(F.lit(table.folder).alias("folder"), *_shown(table))
+        for table in refined.REFINED_TABLES
+    )
+
 
 def dashboard_feed(spark: SparkSession, refined_root: str) -> DataFrame:
     """One row per displayed row: its `tab`, `position`, `label`, `series` and `value`.
@@ -19,29 +46,17 @@ def dashboard_feed(spark: SparkSession, refined_root: str) -> DataFrame:
     The monthly tab shows a preview of its table; `trend_chart` has the data of its chart.
     """
 
-    def tab(
-        table: refined.RefinedTable, label: Column | str, value: str, series: str | None = None
-    ) -> DataFrame:
+    def tab(table: refined.RefinedTable) -> DataFrame:
         rows = table.read(spark, refined_root)
         if table is refined.MONTHLY_ORDERS:
             rows = rows.limit(PREVIEW_ROWS)
-        return rows.select(
-            F.lit(table.folder).alias("tab"),
-            as_column(label).alias("label"),
-            (F.col(series) if series else F.lit(None)).cast("string").alias("series"),
-            F.col(value).cast("double").alias("value"),
-            F.struct("*").alias(table.folder),
-        )
+        whole = F.struct("*").alias(table.folder)
+        rows = rows.select(F.lit(table.folder).alias("tab"), *_shown(table), whole)
+        if table is refined.TOP_SELLERS:
+            rows = rows.withColumn("label", short_label("label"))
+        return rows
 
-    tabs = stack(
-        [
-            tab(refined.STATE_TICKETS, "customer_state", "avg_ticket"),
-            tab(refined.NEGATIVE_REVIEWS, "category", "negative_rate_pct"),
-            tab(refined.DELIVERY_SCORES, "delivery_bucket", "avg_review_score"),
-            tab(refined.TOP_SELLERS, short_label("seller_id"), "total_revenue"),
-            tab(refined.MONTHLY_ORDERS, "year_month", "total_orders", series="category"),
-        ]
-    )
+    tabs = stack(map(tab, refined.REFINED_TABLES))
     # Within a tab, the sort keys of all other tabs are null and so have no effect.
     keys = [key for table in refined.REFINED_TABLES for key in table.sort_keys(f"{table.folder}.")]
     position = F.row_number().over(Window.partitionBy("tab").orderBy(*keys))
@@ -61,3 +76,20 @@ def leading_series(monthly: DataFrame, n: int = 5) -> DataFrame:
 def trend_chart(spark: SparkSession, refined_root: str, *, n: int = 5) -> DataFrame:
     """The `leading_series` of the published monthly table."""
     return leading_series(refined.MONTHLY_ORDERS.read(spark, refined_root), n)
+
+
+def chart_cells(chart: DataFrame) -> DataFrame:
+    """A `trend_chart` in fixed columns: each `year_month` with each column's place, name and cell."""
+    names = chart.columns[1:]
+    places = [f"cell_{position}" for position in range(len(names))]
+    cells = F.array(*places).cast("array<double>")
+    return (
+        chart.toDF("year_month", *places)
+        .select("year_month", F.posexplode(cells).alias("index", "total_orders"))
+        .select(
+            "year_month",
+            (F.col("index") + 1).alias("position"),
+            F.get(F.lit(names).cast("array<string>"), "index").alias("column_name"),
+            "total_orders",
+        )
+    )

@@ -5,18 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.concurrency import run_each
 from marketlake.functions.numbers import or_zero
 from marketlake.functions.times import year_month
 from marketlake.operators.cleaning import clean, stamp_ingestion
 from marketlake.operators.joins import join_groups, lookup, stack
-from marketlake.plans.refined import MONTHLY_ORDERS
-from marketlake.plans.trusted import PURCHASE_MONTH, with_purchase_month
+from marketlake.plans.dashboard import published_rows
+from marketlake.plans.lake import Lake
+from marketlake.plans.refined import (
+    DELIVERY_SCORES,
+    MONTHLY_ORDERS,
+    STATE_TICKETS,
+    TOP_SELLERS,
+    build_refined,
+)
+from marketlake.plans.trusted import with_purchase_month
 from marketlake.reports.categories import monthly_orders
 from marketlake.reports.relations import PURCHASE_TIME, items_of
-from marketlake.sources import storage
-from marketlake.sources.monthly_table import MonthlyTable, distinct_months, is_in_months
+from marketlake.sources import catalog, storage
+from marketlake.sources.stored_table import StoredTable, is_in_months
 from marketlake.specs import ORDER_UPDATES
-from marketlake.tables import Marketplace, Source
+from marketlake.tables import Marketplace, Source, read_trusted_zone
 from marketlake.workspace import materialize, new_folder
 
 # Of two versions of an order, the later extract is newer, and then the larger id.
@@ -30,45 +39,88 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 
 
 def merge_order_updates(spark: SparkSession, orders_path: str, updates: DataFrame) -> DataFrame:
-    """Merge one load of raw `updates` into the table that `trusted_orders` wrote. Returns it.
+    """Merge one load of raw `updates` into trusted orders of either layout, and return them.
 
     An order's newest version replaces all its rows, unless a newer one is stored already. Loads
-    may thus come in any order, or twice.
+    may thus come in any order, or twice. A load costs what it holds: see `StoredTable.upsert`.
     """
-    table = MonthlyTable(spark, orders_path, PURCHASE_MONTH)
-    if not table.exists():
-        raise FileNotFoundError(f"{orders_path} is not an orders table laid out by purchase month")
-    changes = stamp_ingestion(with_purchase_month(latest_versions(clean(updates, ORDER_UPDATES))))
+    table = StoredTable.at(spark, orders_path)
+    table.recover()
+    if not storage.names_in(spark, orders_path):
+        raise FileNotFoundError(f"There is no orders table at {orders_path}")
+    changes = latest_versions(clean(updates, ORDER_UPDATES))
+    changes = stamp_ingestion(with_purchase_month(changes) if table.month_column else changes)
     table.upsert(changes, keys=["order_id"], version=VERSION)
-    return table.read(also=changes.schema)
+    catalog.refresh_names(spark, orders_path)
+    return table.read()
+
 
+def load_order_updates(spark: SparkSession, lake_root: str, updates: DataFrame) -> DataFrame:
+    """Carry one load of raw `updates` through a lake, and return all its `published_rows`.
+
+    Only what depends on orders is touched: the three rankings over all orders are computed again,
+    and of the monthly table just the months that changed. Every step can be repeated, so a stopped
+    load is finished by running it, or any later one, again.
+    """
+    lake = Lake(lake_root)
+    merge_order_updates(spark, storage.child(lake.trusted, "orders"), updates)
+    rankings = (STATE_TICKETS, DELIVERY_SCORES, TOP_SELLERS)
+    steps = (
+        lambda: build_refined(spark, lake.trusted, lake.refined, only=rankings),
+        lambda: refresh_monthly_orders(spark, read_trusted_zone(spark, lake.trusted), lake.refined),
+    )
+    run_each(spark, lambda step: step(), steps)
+    return published_rows(spark, lake.refined)
 
-def monthly_orders_table(spark: SparkSession, refined_root: str) -> MonthlyTable:
-    return MonthlyTable(spark, storage.child(refined_root, MONTHLY_ORDERS.folder), "year_month")
+
+def monthly_orders_table(spark: SparkSession, refined_root: str) -> StoredTable:
+    return StoredTable(spark, storage.child(refined_root, MONTHLY_ORDERS.folder), "year_month")
 
 
 def refresh_monthly_orders(spark: SparkSession, source: Source, refined_root: str) -> list[str]:
-    """Recount the published months that the source's `order_updates` touch, and return them.
+    """Recount the published months whose orders have changed, and return them.
 
-    These are the months that an updated order had in any version. They are counted from scratch,
-    so repeating the refresh changes nothing.
+    The orders are those of the source, with its `order_updates` applied if it has any. It makes no
+    difference whether they were merged into them before.
     """
     market = Marketplace(spark, source)
-    month = year_month(PURCHASE_TIME)
-    orders = market["orders"].select("order_id", "customer_id", PURCHASE_TIME)
-    updates = market["order_updates"].select(*orders.columns, *VERSION)
-    winners = materialize(latest_versions(updates).select(*orders.columns))
-
-    replaced = lookup(orders, winners, "order_id", "left_semi")
-    months = distinct_months(stack([replaced, updates]).select(month.alias("month")).dropna())
-    current = stack([lookup(orders, winners, "order_id", "left_anti"), winners])
-    affected = {"orders": current.where(is_in_months(month, months))}
-    table = monthly_orders_table(spark, refined_root)
+    orders = market["orders"]
+    if "order_updates" in market:
+        columns = ["order_id", "customer_id", PURCHASE_TIME]
+        versions = [market["order_updates"]]
+        if set(VERSION) <= set(orders.columns):
+            versions.append(orders.dropna(subset=VERSION))
+        winners = latest_versions(stack(rows.select(*columns, *VERSION) for rows in versions))
+        winners = materialize(winners.select(*columns))
+        orders = stack([lookup(orders.select(*columns), winners, "order_id", "left_anti"), winners])
+    return _publish_months(spark, source, orders, monthly_orders_table(spark, refined_root))
+
+
+def _publish_months(
+    spark: SparkSession, source: Source, orders: DataFrame, table: StoredTable
+) -> list[str]:
+    """Recount the months whose order ids are not those that the table's note remembers."""
+    month, note = year_month(PURCHASE_TIME), storage.child(table.path, "_ORDERS")
+    checksum = F.sum(F.xxhash64("order_id").cast("decimal(38, 0)")).cast("string")
+    current = dict(orders.groupBy(month).agg(checksum).toDF("month", "ids").dropna().collect())
+    table.recover()
+    if not table.exists():
+        table.write(monthly_orders(Marketplace(spark, source, orders=orders)))
+        storage.write_note(spark, note, current)
+        return sorted(current)
+
+    folders = (name.partition("=")[2] for name in storage.names_in(spark, table.path))
+    unknown = {name: "" for name in folders if name[:1].isdigit()}
+    counted = storage.read_note(spark, note) or unknown
+    months = sorted(name for name in {*current, *counted} if current.get(name) != counted.get(name))
+    affected = {"orders": orders.where(is_in_months(month, months))}
     # Picking out the items first is one more join, which pays only if it leaves few of them.
-    if 2 * len(months) < table.month_count():
-        affected["order_items"] = items_of(market, affected["orders"])
-    table.replace_months(monthly_orders(Marketplace(spark, source, **affected)), months)
-    return sorted(months)
+    if 2 * len(months) < len(current):
+        affected["order_items"] = items_of(Marketplace(spark, source), affected["orders"])
+    storage.write_note(spark, note, counted | dict.fromkeys(months, ""))
+    table.replace(monthly_orders(Marketplace(spark, source, **affected)), months)
+    storage.write_note(spark, note, current)
+    return months
 
 
 def refresh_monthly_category_orders(
@@ -80,9 +132,9 @@ def refresh_monthly_category_orders(
     """
     root = refined_root or storage.child(new_folder(spark, "lake"), "refined")
     table = monthly_orders_table(spark, root)
-    if not table.exists():
-        table.write(monthly_orders(Marketplace(spark, source)))
     table.recover()
+    if not table.exists():
+        _publish_months(spark, source, Marketplace(spark, source)["orders"], table)
     before = materialize(table.read().withColumnRenamed("total_orders", "orders_before"))
     refresh_monthly_orders(spark, source, root)
     cell = ["year_month", "category"]

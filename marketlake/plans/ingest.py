@@ -12,7 +12,7 @@ from marketlake.concurrency import run_each
 from marketlake.functions.numbers import kilobytes
 from marketlake.plans.run import Run
 from marketlake.sources import storage
-from marketlake.sources.csv_tables import read_declared, write_csv
+from marketlake.sources.csv_tables import read_as_written, write_csv
 from marketlake.sources.geojson import read_features, write_documents
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import RAW_ZONES, SPECS, STATE_BOUNDARIES
@@ -32,8 +32,8 @@ def land_sources(
 ) -> list[tuple[str, str]]:
     """Replace `{raw_root}/{zone}/{name}` for every source. Returns the zones and names landed.
 
-    Tables land as CSV and the state boundaries as JSON. A missing source is skipped with a
-    warning.
+    Tables land as CSV and the state boundaries as JSON. The values of a CSV source are never
+    typed on the way, so they land as they were written. A missing source is skipped with a warning.
     """
     market, run = Marketplace(spark, source), run or Run()
 
@@ -71,7 +71,7 @@ def zone_ingest(spark: SparkSession, source: Source, *, lake_root: str | None =
         if name == STATE_BOUNDARIES:
             records = read_features(spark, path)
         else:
-            records = read_declared(spark, path, SPECS[name])
+            records = read_as_written(spark, path, SPECS[name])
         return zone, name, path, records.count(), storage.data_bytes(spark, path)
 
     landed = summary_table(

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from marketlake.audits.zones import listed_lake, require_raw_zones
 from marketlake.concurrency import run_each
 from marketlake.operators.joins import stack
-from marketlake.plans.dashboard import dashboard_feed
+from marketlake.plans.dashboard import chart_cells, dashboard_feed, trend_chart
 from marketlake.plans.ingest import land_sources
-from marketlake.plans.refined import ANALYSED_TABLES, REFINED_TABLES, build_refined
+from marketlake.plans.refined import ANALYSED_TABLES, MONTHLY_ORDERS, REFINED_TABLES, build_refined
 from marketlake.plans.run import Run
 from marketlake.plans.trusted import build_trusted, register_trusted, write_trusted
 from marketlake.sources import storage
 from marketlake.sources.catalog import describe_tables
 from marketlake.sources.parquet import read_table
+from marketlake.sources.stored_table import StoredTable
 from marketlake.specs import MARKETPLACE_TABLES, ORDER_REVIEWS, TableSpec
 from marketlake.tables import Marketplace, Source
 from marketlake.workspace import new_folder
@@ -31,7 +32,7 @@ DEFAULT_DATABASE = "marketlake_trusted"
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layers under one root, local or on an object store."""
+    """The layers under one root, local or on an object store."""
 
     root: str
 
@@ -51,6 +52,10 @@ class Lake:
     def refined(self) -> str:
         return storage.child(self.root, "refined")
 
+    @property
+    def quarantine(self) -> str:
+        return storage.child(self.root, "quarantine")
+
 
 def run_lake(
     spark: SparkSession,
@@ -84,7 +89,8 @@ def lake_inventory(spark: SparkSession, lake_root: str) -> DataFrame:
 
     def count(table: tuple[str, str]) -> DataFrame:
         layer, name = table
-        return read_table(spark, storage.child(lake_root, layer, name)).agg(
+        rows = StoredTable.at(spark, storage.child(lake_root, layer, name)).read()
+        return rows.agg(
             F.lit(layer).alias("layer"),
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
@@ -161,3 +167,13 @@ def refresh_dashboard(
     lake = Lake.at(spark, lake_root)
     clean_and_publish(spark, source, lake_root=lake.root)
     return dashboard_feed(spark, lake.refined)
+
+
+def refresh_trend_chart(
+    spark: SparkSession, source: Source, *, lake_root: str | None = None
+) -> DataFrame:
+    """Publish the monthly category table, and return the cells of the chart that is read from it."""
+    lake = Lake.at(spark, lake_root)
+    published = StoredTable(spark, storage.child(lake.refined, MONTHLY_ORDERS.folder))
+    published.write(MONTHLY_ORDERS.report(spark, source))
+    return chart_cells(trend_chart(spark, lake.refined))

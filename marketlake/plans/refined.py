@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.concurrency import run_each
+from marketlake.concurrency import once, run_each
 from marketlake.plans.run import Run
 from marketlake.reports.categories import monthly_category_orders
 from marketlake.reports.delivery import delivery_vs_score
 from marketlake.reports.payments import ticket_by_state
+from marketlake.reports.relations import product_categories, review_totals
 from marketlake.reports.reviews import negative_reviews_by_category
 from marketlake.reports.sellers import top_sellers
 from marketlake.sources import storage
-from marketlake.sources.parquet import read_table, write_counted
+from marketlake.sources.parquet import write_counted
+from marketlake.sources.stored_table import StoredTable
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import GEOLOCATION, MARKETPLACE_TABLES
-from marketlake.tables import Source, read_trusted_zone
+from marketlake.tables import Marketplace, Source, read_trusted_zone
+from marketlake.workspace import materialize
 
 ANALYSED_TABLES = tuple(spec for spec in MARKETPLACE_TABLES if spec is not GEOLOCATION)
 
@@ -33,6 +37,7 @@ class RefinedTable:
     folder: str
     report: Callable[[SparkSession, Source], DataFrame]
     order: tuple[str, ...]
+    blocks: tuple[Callable[[Marketplace], DataFrame], ...] = ()
 
     def sort_keys(self, prefix: str = "") -> list[Column]:
         return [
@@ -41,7 +46,7 @@ class RefinedTable:
         ]
 
     def read(self, spark: SparkSession, refined_root: str) -> DataFrame:
-        rows = read_table(spark, storage.child(refined_root, self.folder))
+        rows = StoredTable.at(spark, storage.child(refined_root, self.folder)).read()
         return rows.orderBy(*self.sort_keys())
 
 
@@ -50,40 +55,62 @@ STATE_TICKETS = RefinedTable(
     "Q1", "q1_ticket_por_estado", ticket_by_state, ("-avg_ticket", "customer_state")
 )
 NEGATIVE_REVIEWS = RefinedTable(
-    "Q2", "q2_reviews_negativas", negative_reviews_by_category, ("-negative_rate_pct", "category")
+    "Q2",
+    "q2_reviews_negativas",
+    negative_reviews_by_category,
+    ("-negative_rate_pct", "category"),
+    (review_totals, product_categories),
+)
+DELIVERY_SCORES = RefinedTable(
+    "Q3", "q3_entrega_vs_score", delivery_vs_score, ("min_days",), (review_totals,)
 )
-DELIVERY_SCORES = RefinedTable("Q3", "q3_entrega_vs_score", delivery_vs_score, ("min_days",))
 TOP_SELLERS = RefinedTable(
     "Q4",
     "q4_top_vendedores",
     top_sellers,
     ("-total_revenue", "seller_id", "seller_city", "seller_state"),
+    (review_totals,),
 )
 MONTHLY_ORDERS = RefinedTable(
     "Q5",
     "q5_ordenes_mes_categoria",
     monthly_category_orders,
     ("year_month", "-total_orders", "category"),
+    (product_categories,),
 )
 REFINED_TABLES = (STATE_TICKETS, NEGATIVE_REVIEWS, DELIVERY_SCORES, TOP_SELLERS, MONTHLY_ORDERS)
 
 
 def build_refined(
-    spark: SparkSession, trusted_root: str, refined_root: str, *, run: Run | None = None
+    spark: SparkSession,
+    trusted_root: str,
+    refined_root: str,
+    *,
+    only: Sequence[RefinedTable] = REFINED_TABLES,
+    run: Run | None = None,
 ) -> DataFrame:
     """Replace the five refined tables, and report the rows, place and seconds of each.
 
-    Each report runs once: its rows are counted while they are written.
+    Each report runs once: its rows are counted while they are written. The building blocks that
+    several of them need are computed once too.
     """
     run = run or Run()
-    tables = read_trusted_zone(spark, trusted_root, [spec.name for spec in ANALYSED_TABLES])
+    trusted = read_trusted_zone(spark, trusted_root, [spec.name for spec in ANALYSED_TABLES])
+    market = Marketplace(spark, trusted)
+    uses = Counter(block for table in only for block in table.blocks)
+    shared = {
+        block: once(lambda block=block: materialize(block(market)))
+        for block, count in uses.items()
+        if count > 1
+    }
 
     def publish(table: RefinedTable) -> tuple:
         path = storage.child(refined_root, table.folder)
 
         def write() -> dict:
             started = time.monotonic()
-            rows = write_counted(table.report(spark, tables), path)
+            ready = {block.__name__: shared[block]() for block in table.blocks if block in shared}
+            rows = write_counted(table.report(spark, trusted | ready), path)
             return {"rows": rows, "seconds": round(time.monotonic() - started, 2)}
 
         figures = run.once(spark, path, write)
@@ -91,6 +118,6 @@ def build_refined(
 
     return summary_table(
         spark,
-        run_each(spark, publish, REFINED_TABLES),
+        run_each(spark, publish, only),
         "query STRING, folder STRING, row_count BIGINT, path STRING, time_s DOUBLE",
     )

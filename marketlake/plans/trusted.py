@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from marketlake.concurrency import run_each
 from marketlake.functions.times import year_month
-from marketlake.operators.cleaning import clean, has_keys, stamp_ingestion, with_clean_names
+from marketlake.operators.cleaning import (
+    clean,
+    has_keys,
+    has_misfit,
+    require_keys,
+    stamp_ingestion,
+    with_clean_names,
+)
 from marketlake.plans.run import Run
 from marketlake.reports.relations import PURCHASE_TIME
 from marketlake.sources import catalog, storage
-from marketlake.sources.csv_tables import read_declared
-from marketlake.sources.monthly_table import MonthlyTable
+from marketlake.sources.csv_tables import read_as_written
 from marketlake.sources.parquet import write_table
+from marketlake.sources.stored_table import StoredTable
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import MARKETPLACE_TABLES, ORDERS, RAW_ZONES, TableSpec, zone_of
 from marketlake.tables import Marketplace, Source
@@ -36,27 +43,38 @@ def find_raw_table(spark: SparkSession, raw_root: str, table: str) -> str | None
 
 
 def write_trusted(
-    raw: DataFrame, spec: TableSpec, path: str, ingested_at: datetime | None = None
-) -> dict[str, int]:
-    """Clean `raw` into the table at `path`, counting rows before and after in the same pass."""
-    counts = Observation()
-    observed = with_clean_names(raw).observe(
-        counts, F.count("*").alias("before"), F.count_if(has_keys(spec.keys)).alias("after")
-    )
-    write_table(stamp_ingestion(clean(observed, spec), ingested_at), path)
-    return counts.get
-
-
-def write_trusted_by_month(
-    raw: DataFrame, spec: TableSpec, path: str, ingested_at: datetime | None = None
+    raw: DataFrame,
+    spec: TableSpec,
+    path: str,
+    ingested_at: datetime | None = None,
+    by_month: bool = False,
 ) -> dict[str, int]:
-    """`write_trusted` for orders, in the layout of `trusted_orders`.
+    """Clean `raw` into the table at `path`, and return its rows `before` and `after`.
 
-    The counts take a pass of their own: ahead of a shuffle, a repeated task would count twice.
+    A row with text that does not fit its column's type is not trusted. It is kept as written in
+    the table's folder `_quarantine/bad_number`, with a warning. `by_month` gives orders the layout
+    of `trusted_orders`.
     """
-    orders = stamp_ingestion(with_purchase_month(clean(raw, spec)), ingested_at)
-    stored = MonthlyTable(raw.sparkSession, path, PURCHASE_MONTH).write(orders)
-    return {"before": raw.count(), "after": stored.count()}
+    spark, rows, counts = raw.sparkSession, with_clean_names(raw), Observation()
+    require_keys(rows, spec)
+    is_keyed, is_unfit = has_keys(spec.keys), has_misfit(rows, spec.columns)
+    figures = (
+        F.count("*").alias("before"),
+        F.count_if(is_keyed).alias("keyed"),
+        F.count_if(is_keyed & is_unfit).alias("unfit"),
+    )
+    # Ahead of a shuffle, a repeated task would count twice, so there counting takes its own pass.
+    counted = rows if by_month else rows.observe(counts, *figures)
+    trusted = clean(counted.where(~is_unfit), spec)
+    table = StoredTable(spark, path, PURCHASE_MONTH if by_month else None)
+    table.write(stamp_ingestion(with_purchase_month(trusted) if by_month else trusted, ingested_at))
+    found = rows.agg(*figures).head() if by_month else counts.get
+    if found["unfit"]:
+        quarantine = storage.child(path, "_quarantine", "bad_number")
+        write_table(rows.where(is_keyed & is_unfit), quarantine)
+        log.warning("%d rows of %s have bad numbers: see %s", found["unfit"], spec.name, quarantine)
+    catalog.refresh_names(spark, path)
+    return {"before": found["before"], "after": found["keyed"] - found["unfit"]}
 
 
 def build_trusted(
@@ -74,8 +92,8 @@ def build_trusted(
     """Replace `{trusted_root}/{table}` for every table, and report how many rows each lost.
 
     A table that has not landed fails the job before anything is written, unless `skip_missing`.
-    With a `database`, the tables are registered there, so its names show the new rows.
-    `orders_by_month` prepares the orders for `merge_order_updates`.
+    With a `database`, the tables are registered there. Names that were registered earlier show
+    the new rows in any case. `orders_by_month` gives the orders a folder per purchase month.
     """
     run = run or Run()
     landed = {spec.name: find_raw_table(spark, raw_root, spec.name) for spec in specs}
@@ -87,12 +105,12 @@ def build_trusted(
 
     def build(spec: TableSpec) -> tuple:
         path = storage.child(trusted_root, spec.name)
-        write = write_trusted_by_month if orders_by_month and spec is ORDERS else write_trusted
-        rows = run.once(
-            spark,
-            path,
-            lambda: write(read_declared(spark, landed[spec.name], spec), spec, path, ingested_at),
-        )
+
+        def write() -> dict[str, int]:
+            raw = read_as_written(spark, landed[spec.name], spec)
+            return write_trusted(raw, spec, path, ingested_at, orders_by_month and spec is ORDERS)
+
+        rows = run.once(spark, path, write)
         return spec.name, rows["before"], rows["after"], rows["before"] - rows["after"]
 
     report = run_each(spark, build, [spec for spec in specs if spec.name not in missing])
@@ -125,9 +143,9 @@ def with_purchase_month(orders: DataFrame) -> DataFrame:
 def trusted_orders(spark: SparkSession, source: Source, *, path: str | None = None) -> DataFrame:
     """Store cleaned orders with one folder per purchase month, and return them as stored.
 
-    Queries on a few months then read only those, and `merge_order_updates` rewrites only the
-    months that changed. Orders without a purchase time get a folder too.
+    Queries on a few months then read only those, and folding in merged updates rewrites only
+    the months that changed. Orders without a purchase time get a folder too.
     """
     path = path or storage.child(new_folder(spark, "lake"), "trusted", "orders")
     orders = stamp_ingestion(with_purchase_month(Marketplace(spark, source).whole("orders")))
-    return MonthlyTable(spark, path, PURCHASE_MONTH).write(orders)
+    return StoredTable(spark, path, PURCHASE_MONTH).write(orders)

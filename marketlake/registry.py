@@ -25,6 +25,7 @@ from marketlake.specs import (
     TableSpec,
 )
 from marketlake.streaming import loads, orders, reviews
+from marketlake.streaming.sinks import read_upserted
 
 
 @cache
@@ -63,7 +64,7 @@ STREAMS = {
         orders.keep_monthly_category_orders, (ORDERS,), needs_source=True
     ),
     "daily_tickets": Stream(orders.keep_daily_tickets, (ORDERS,), needs_source=True),
-    "order_state": Stream(orders.keep_order_state, (ORDER_UPDATES,)),
+    "order_state": Stream(orders.keep_order_state, (ORDER_UPDATES,), read=read_upserted),
     "distinct_reviews": Stream(reviews.keep_distinct_reviews, (ORDER_REVIEWS,)),
     "negative_review_windows": Stream(
         reviews.keep_negative_review_windows, (ORDER_REVIEWS,), needs_source=True

@@ -113,6 +113,8 @@ def product_categories(market: Marketplace) -> DataFrame:
 
     Untranslated products drop out. A translation that is null is a category of its own.
     """
+    if (ready := market.prepared("product_categories")) is not None:
+        return ready
     translations = (
         market["category_translation"]
         .groupBy("product_category_name", F.col("product_category_name_english").alias("category"))
@@ -194,6 +196,8 @@ def payment_totals(market: Marketplace) -> DataFrame:
 
 def review_totals(market: Marketplace, max_score: int = HIGHEST_NEGATIVE_SCORE) -> DataFrame:
     """Per `order_id`: `reviews`, `scores` (those not null), `score_sum` and `negatives`."""
+    if max_score == HIGHEST_NEGATIVE_SCORE and (ready := market.prepared("review_totals")) is not None:
+        return ready
     return (
         market["order_reviews"]
         .groupBy("order_id")

@@ -28,8 +28,6 @@ SETTINGS = {
 STARTUP_SETTINGS = {
     # A run of the lake compiles more stages than the default of 100 keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # List a catalog table's files for each query, so that its name follows any rebuild.
-    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Noting the Python line of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

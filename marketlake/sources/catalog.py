@@ -8,42 +8,95 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import quoted
-from marketlake.operators.joins import stack
+from marketlake.operators.joins import BALANCED, stack
 from marketlake.sources import storage
+from marketlake.sources.stored_table import StoredTable
+
+# The description of each name that this module registers, followed by the table's folder.
+_POINTS_AT = "The marketlake table at "
 
 
 def _identifier(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _unregister(spark: SparkSession, name: str) -> None:
     """Free a name. A managed table is refused, since dropping it would delete its data."""
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        entry = spark.catalog.getTable(name)
+        if entry.tableType == "VIEW" and (entry.description or "").startswith(_POINTS_AT):
+            spark.sql(f"DROP VIEW {name}")
+        elif entry.tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+        else:
             raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
+
+
+def _names_folder(path: str) -> str:
+    """Where the names of the table at `path` are noted: beside it, out of an overwrite's way."""
+    parent, slash, table = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_names/{table}"
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str) -> None:
     """Point `database.table` at the folder `path` as it is now, without copying any data.
 
-    Call it again after the folder was rewritten.
+    While the table has changes that are not folded in, the name is a view that applies them.
     """
-    name = _identifier(database, table)
-    _unregister(spark, name)
-    spark.catalog.createTable(name, path=storage.qualified(spark, path), source="parquet")
-    if storage.matching(spark, storage.child(path, "*=*")):
-        spark.catalog.recoverPartitions(name)
+    name, stored = _identifier(database, table), StoredTable.at(spark, path)
+    description, versioning = _POINTS_AT + storage.qualified(spark, path), stored.versioning()
+
+    def create(name: str, folder: str, month_column: str | None) -> None:
+        _unregister(spark, name)
+        columns = f"({versioning.schema.toDDL()})" if versioning else ""
+        months = f"PARTITIONED BY ({quoted(month_column)})" if versioning and month_column else ""
+        spark.sql(
+            f"CREATE TABLE {name} {columns} USING parquet {months}"
+            f" COMMENT {_literal(description)} LOCATION {_literal(storage.qualified(spark, folder))}"
+        )
+        if month_column:
+            spark.catalog.recoverPartitions(name)
+
+    if stored.has_changes():
+        parts = [_identifier(database, f"{table}__{part}") for part in ("stored", "changes")]
+        create(parts[0], path, stored.month_column)
+        create(parts[1], stored.changes_path, None)
+        _unregister(spark, name)
+        query = versioning.current_rows(*parts)
+        spark.sql(f"CREATE VIEW {name} COMMENT {_literal(description)} AS {query}")
+    else:
+        create(name, path, stored.month_column)
+    storage.write_note(spark, storage.child(_names_folder(path), f"{database}.{table}"), {})
+
+
+def refresh_names(spark: SparkSession, path: str) -> None:
+    """Let every name that still points at the rewritten folder `path` show its new rows."""
+    for noted in storage.names_in(spark, _names_folder(path)):
+        database, _, table = noted.partition(".")
+        name, description = _identifier(database, table), _POINTS_AT + storage.qualified(spark, path)
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == description:
+            register_table(spark, database, table, path)
 
 
 def write_bucketed(
-    rows: DataFrame, database: str, table: str, path: str, key: str, buckets: int
+    source: StoredTable, database: str, table: str, path: str, key: str, buckets: int
 ) -> None:
-    """Replace `database.table` with `rows`, stored at `path` as one sorted file per bucket."""
-    spark, name = rows.sparkSession, _identifier(database, table)
-    _unregister(spark, name)
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(name, "parquet", "overwrite", path=storage.qualified(spark, path))
+    """Point `database.table` at a copy of `source` at `path`, with one sorted file per bucket.
+
+    No value of `key` may be hot, and the column is marked so for `lookup`. When `source` is
+    rewritten, `refresh_names` points the name back at it, as the copy is then stale.
+    """
+    spark, identifier = source.spark, _identifier(database, table)
+    _unregister(spark, identifier)
+    marked = source.read().withMetadata(key, {BALANCED: True})
+    writer = marked.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(identifier, "parquet", "overwrite", path=storage.qualified(spark, path))
+    description = _literal(_POINTS_AT + storage.qualified(spark, source.path))
+    spark.sql(f"COMMENT ON TABLE {identifier} IS {description}")
 
 
 def read_tables(spark: SparkSession, database: str, tables: Iterable[str]) -> dict[str, DataFrame]:
@@ -54,8 +107,8 @@ def read_tables(spark: SparkSession, database: str, tables: Iterable[str]) -> di
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create `database` unless it exists. Dropping it later deletes `location`."""
-    folder = storage.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{folder}'")
+    folder = _literal(storage.qualified(spark, location))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {folder}")
 
 
 def describe_tables(spark: SparkSession, database: str, tables: Iterable[str]) -> DataFrame:

@@ -1,28 +1,35 @@
 """Tables as RFC 4180 CSV, written and read so that no value changes on the way.
 
 Null is an empty field and empty text is `""`. Outer spaces, quotes, backslashes, leading zeros
-and line breaks all survive.
+and line breaks all survive. The size of a file decides how many tasks read it, but not its rows.
 """
 
 from __future__ import annotations
 
 import csv
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from marketlake.operators.cleaning import clean_names
-from marketlake.session import bytes_per_task
+from marketlake.functions.csv_text import data_records, fields_of, header_record
+from marketlake.functions.text import quoted
+from marketlake.functions.values import is_misfit
+from marketlake.operators.cleaning import cast_declared, clean_names
+from marketlake.session import bytes_per_task, settings
 from marketlake.sources import storage
-from marketlake.sources.large_csv import has_quoted_line_breaks, read_records
-from marketlake.specs import TEXT, TableSpec
+from marketlake.sources.large_csv import needs_splitting, split_into_pieces, with_headers
+from marketlake.specs import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, TableSpec
 
 # A file that may hold quoted line breaks is read fastest by one task, so none is written large.
 RECORDS_PER_FILE = 1_000_000
 
-# A file from elsewhere is shared between tasks once it has the size of this many input partitions.
-LARGE_FILE_PARTITIONS = 8
+# Long records can still make one large. It is shared between tasks from this many partitions on.
+LARGE_FILE_PARTITIONS = 2
+
+# Marks a folder that `write_csv` wrote, whose records are well formed and end at LF.
+_OWN_FORMAT = "_LF_RECORDS"
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -48,24 +55,56 @@ READ_OPTIONS = {
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path` with `rows` as CSV files, each with a header."""
     rows.write.options(**WRITE_OPTIONS).csv(path, mode="overwrite")
+    storage.write_note(rows.sparkSession, storage.child(path, _OWN_FORMAT), {})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file or folder.
+    """Read a CSV file or folder. A value that does not fit the `schema` fails the job.
 
     Without a `schema`, types are inferred. That costs a second pass and makes numbers of
     postal prefixes, which lose their leading zeros.
     """
-    reader = spark.read.options(**READ_OPTIONS)
-    if not _has_large_file(spark, path):
-        return reader.csv(path, schema, inferSchema=True)
-    if not has_quoted_line_breaks(spark, path):
-        return reader.csv(path, schema, inferSchema=True, multiLine=False)
-    if schema is None:
-        raise ValueError(f"{path} is large and has quoted line breaks: give its schema")
-    fields = F.from_csv("record", schema.toDDL(), READ_OPTIONS).alias("fields")
-    # Unpacking with a generator parses each record once, not once per column.
-    return read_records(spark, path, schema.names).select(F.inline(F.array(fields)))
+    if schema is not None:
+        types = {field.name: field.dataType for field in schema}
+        return cast_declared(_read_text(spark, path, schema.names), types)
+    text = _read_text(spark, path, spark.read.options(**READ_OPTIONS).csv(path).columns)
+    return cast_declared(text, _narrowest_types(text))
+
+
+def read_as_written(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read a table as text under the names of its header, or those of `spec` if it has none."""
+    header = _header(spark, path) or list(spec.columns)
+    clean_names(header)
+    return _read_text(spark, path, header)
+
+
+def scan_large_file(spark: SparkSession, path: str, task_bytes: int) -> DataFrame:
+    """Read one CSV file as text, with a task for every `task_bytes` of it."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        return _read_in_pieces(spark.read.text(path, lineSep="\n"), _header(spark, path))
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    first_line = spark.read.text(path).where(F.col("value") != "").head()
+    return next(csv.reader([first_line.value])) if first_line else []
+
+
+def _text_schema(header: Sequence[str]) -> StructType:
+    return StructType([StructField(name, TEXT) for name in header])
+
+
+def _read_text(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Spark's multi-line reader keeps quoted line ends only if it is told how records end.
+
+    That is known only of our own files. All others are read by lines, whatever their size.
+    """
+    reader = spark.read.options(**READ_OPTIONS).schema(_text_schema(header))
+    if storage.exists(spark, storage.child(path, _OWN_FORMAT)) and not _has_large_file(spark, path):
+        return reader.csv(path, lineSep="\n")
+    lines = spark.read.text(path, lineSep="\n")
+    if needs_splitting(lines):
+        return _read_in_pieces(lines, header)
+    return reader.csv(path, multiLine=False)
 
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:
@@ -75,14 +114,27 @@ def _has_large_file(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(F.col("_metadata.file_size") > limit).isEmpty()
 
 
-def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read a table whose header may differ from `spec` in spelling, order and extra columns.
+def _read_in_pieces(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Find the records of the files, and give each to Spark's parser on its own."""
+    pieces = with_headers(split_into_pieces(lines, F.col("_metadata.file_path")))
+    differs = fields_of(F.lower(header_record("content"))) != F.lit([n.lower() for n in header])
+    problem = F.format_string("CSV header does not conform to the schema in %s", "path")
+    records = data_records(F.when(differs, F.raise_error(problem)).otherwise(F.col("content")))
+    fields = F.from_csv("record", _text_schema(header).toDDL(), READ_OPTIONS | {"lineSep": "\n"})
+    # Unpacking with a generator parses each record once, not once per column.
+    return pieces.select(F.explode(records).alias("record")).select(F.inline(F.array(fields)))
+
 
-    Columns keep the names of the header and take the types of `spec`; unknown ones are text.
-    """
-    first_line = spark.read.text(path).where(F.col("value") != "").head()
-    if first_line is None:
-        return read_csv(spark, path, spec.schema)
-    header = next(csv.reader([first_line.value]))
-    types = [spec.columns.get(name, TEXT) for name in clean_names(header)]
-    return read_csv(spark, path, StructType(list(map(StructField, header, types))))
+def _narrowest_types(text: DataFrame) -> dict:
+    """For each column with any value, the first type that all its values fit."""
+    kinds = [INT, BIGINT, DOUBLE, BooleanType(), TIMESTAMP]
+
+    def fits(name: str):
+        value = F.nullif(quoted(name), F.lit(""))
+        # A fraction, even one of 0, makes a column of doubles.
+        whole = (F.count(value) == F.count(value.try_cast(kind)) for kind in kinds[:2])
+        other = (F.count_if(is_misfit(name, kind)) == 0 for kind in kinds[2:])
+        return F.when(F.count(value) > 0, F.array(*whole, *other))
+
+    found = zip(text.columns, text.agg(*map(fits, text.columns)).head() if text.columns else ())
+    return {name: kinds[flags.index(True)] for name, flags in found if flags and any(flags)}

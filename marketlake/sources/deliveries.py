@@ -15,28 +15,37 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from marketlake.functions.csv_text import data_records, fields_of, header_record
 from marketlake.functions.object_keys import folder_at
 from marketlake.functions.text import clean_name_of
+from marketlake.operators.joins import stack
 from marketlake.session import bytes_per_task
 from marketlake.sources.json_lines import write_json
-from marketlake.sources.large_csv import read_in_pieces
-from marketlake.sources.listing import path_under, read_files
+from marketlake.sources.large_csv import split_into_pieces, with_headers
+from marketlake.sources.listing import FileSet
 
 log = logging.getLogger(__name__)
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty CSV files under `root`, which has one folder per table.
+    """The CSV files under `root`, which has one folder per table, whatever their names.
 
     A file that is too large for one task comes as several rows with the same `path` and
     `size_bytes`. Each has the header and some of the records.
     """
+    whole, split = _by_size(spark, FileSet(spark, root, ".csv"))
+    return named_by_path(stack([whole, *map(with_headers, split)]).drop("piece"))
+
+
+def read_pieces(spark: SparkSession, files: FileSet) -> DataFrame:
+    """The exact text of CSV files, as `split_into_pieces` gives it. A small file is one piece."""
+    whole, split = _by_size(spark, files)
+    return stack([whole, *split])
+
+
+def _by_size(spark: SparkSession, files: FileSet) -> tuple[DataFrame, list[DataFrame]]:
     limit = bytes_per_task(spark)
-    files = read_files(spark, root, "*.csv").drop("modified_at")
-    is_large = F.col("size_bytes") > limit
-    if not files.where(is_large).isEmpty():
-        pieces = read_in_pieces(spark, root, limit)
-        pieces = pieces.select(path_under(spark, root, "file_path"), "file_size", "content")
-        files = files.where(~is_large).union(pieces)
-    return named_by_path(files)
+    scans = files.scans("text", lineSep="\n") if files.largest > limit else []
+    is_large = F.col("_metadata.file_size") > limit
+    split = [split_into_pieces(lines.where(is_large), path) for lines, path in scans]
+    return files.read(limit).withColumn("piece", F.lit(1).cast("bigint")), split
 
 
 def named_by_path(files: DataFrame) -> DataFrame:
@@ -86,8 +95,13 @@ def scan_records(files: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def field_named(name: str) -> Column:
+    """The one of a record's `fields` that its header `names` so. Null if it is empty or missing."""
+    return F.nullif(F.get("fields", F.array_position("names", name) - 1), F.lit(""))
+
+
 def _typed(field: StructField) -> Column:
-    text = F.nullif(F.get("fields", F.array_position("names", field.name) - 1), F.lit(""))
+    text = field_named(field.name)
     if isinstance(field.dataType, IntegralType):
         text = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text)
     return text.try_cast(field.dataType)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.csv_text import BYTE_ORDER_MARK
-from marketlake.functions.object_keys import decoded_uri
 from marketlake.sources import storage
+from marketlake.sources.listing import FileSet
 
 # Polygons and multi-polygons nest to different depths, so coordinates are first read as text.
 COLLECTION_SCHEMA = """
@@ -22,9 +22,11 @@ _OPTIONS = {"columnNameOfCorruptRecord": "malformed"}
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """The features of the GeoJSON files at `path`, with the columns of `parse_features`."""
-    collections = spark.read.options(**_OPTIONS).json(path, COLLECTION_SCHEMA, multiLine=True)
-    return _features(collections.withColumn("file_name", decoded_uri("_metadata.file_name")))
+    """The features of all GeoJSON files at `path`, with the columns of `parse_features`."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}")
+    files = FileSet(spark, path).read()
+    return parse_features(files.withColumn("file_name", F.substring_index("path", "/", -1)))
 
 
 def write_documents(files: DataFrame, path: str) -> None:

@@ -1,134 +1,135 @@
 """Reading one very large CSV file with many tasks, although its fields hold line breaks.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know
-whether it is inside quotes. By RFC 4180, a line with an odd number of quotes toggles that. Each
-task counts the toggles in its own block of the file, and the totals of earlier blocks are added
-afterwards. Only records of several lines are shuffled.
+whether it is inside quotes. Here the file is read as chunks of lines, and each chunk is examined
+for both cases. One summary row per chunk then settles which case holds, and a chunk that starts
+inside quotes hands the rest of that record back to the chunk in which it began.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.csv_text import fields_of, header_record
-from marketlake.operators.joins import lookup, stack
-from marketlake.workspace import materialize
-
-LINES_PER_PIECE = 1_000
+from marketlake.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    first_record_length,
+    header_record,
+    leaves_quote_open,
+)
+from marketlake.functions.numbers import or_zero
+from marketlake.operators.joins import lookup
+from marketlake.workspace import Snapshot, materialize
 
-_FILE = ("file_path", "file_size")
-_BLOCK = ("file_path", "file_block_start")
+LINES_PER_CHUNK = 1_000
 
+_CHUNK = ("path", "block", "chunk")
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(_toggles() == 1).isEmpty()
 
+class UnclosedQuote(ValueError):
+    """A file ends inside a quoted field, which would swallow all records after its start."""
 
-def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """The text of each `record` after the header, for all files at `path`.
 
-    Broken quoting, or a header that differs from `header` in more than case, fails the job.
-    """
-    is_expected = fields_of(F.lower("record")) == F.lit([name.lower() for name in header])
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(is_expected, False)
-        .otherwise(_failure("Unexpected header"))
-    )
-    return _records(spark.read.text(path, lineSep="\n")).where(is_data).select("record")
+def needs_splitting(lines: DataFrame) -> bool:
+    """Whether a scan of lines that end at LF has any that is not simply one record."""
+    value = F.col("value")
+    is_odd = leaves_quote_open(F.concat(value, F.lit("\n"))) | value.like("%\r_%")
+    # Spark's reader of single lines would take a line of blanks for an empty one.
+    is_blank = (value != "\r") & value.rlike(r"\A[\x00- ]+\z")
+    return not lines.where(is_odd | is_blank).isEmpty()
 
 
-def read_in_pieces(spark: SparkSession, root: str, larger_than: int) -> DataFrame:
-    """The CSV files under `root` with more bytes than given, cut into small ones with its header.
+def split_into_pieces(lines: DataFrame, path: Column) -> DataFrame:
+    """Cut the files of a scan of lines that end at LF into pieces of whole records.
 
-    Columns: the `file_path` and `file_size` of the whole file, and the `content` of the piece.
+    Columns: the file's `path` and `size_bytes`, the number of the `piece` from 1, and its
+    `content`. The pieces of a file, joined in order, are exactly its text.
     """
-    text = spark.read.text(root, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    records = _records(text.where(F.col("_metadata.file_size") > larger_than))
-    headers = records.where("is_header").select("file_path", F.col("record").alias("header"))
-    body = F.collect_list(F.when(~F.col("is_header"), F.col("record"))).alias("body")
-    pieces = records.groupBy(*_FILE, F.expr(f"line DIV {LINES_PER_PIECE}")).agg(body)
-    return lookup(pieces, materialize(headers), "file_path").select(
-        *_FILE, F.concat_ws("\r\n", "header", "body").alias("content")
-    )
-
+    chunks = materialize(_chunks(lines, path))
+    plan = Snapshot(_plan(chunks), unclosed=F.min(F.when(F.col("is_unclosed"), F.col("path"))))
+    if plan.metrics["unclosed"]:
+        raise UnclosedQuote(f"{plan.metrics['unclosed']} ends inside a quoted field")
 
-def _records(text: DataFrame) -> DataFrame:
-    """Each `record` in a text scan, with its file, a `line` number, and whether it `is_header`."""
-    lines = _lines(text)
-    is_whole = (F.col("toggles") == 0) & (F.col("earlier") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line", "value")))
-    glued = (
-        lines.where(~is_whole)
-        .groupBy(*_FILE, F.expr("earlier DIV 2"))
-        .agg(
-            F.min("line").alias("line"),
-            F.bool_or("is_header").alias("is_header"),
-            F.array_join(in_order["value"], "\n").alias("value"),
-        )
+    text = F.when(F.col("lacks_line_end"), F.left("text", F.length("text") - 1)).otherwise(
+        F.col("text")
+    )
+    placed = chunks.select(*_CHUNK, "text").join(plan.rows, list(_CHUNK)).withColumn("text", text)
+    handed_back = F.struct("block", "chunk", F.left("text", "skipped").alias("text"))
+    endings = (
+        placed.where(F.col("skipped") > 0)
+        .groupBy("path", F.col("previous_piece").alias("piece"))
+        .agg(F.array_join(F.sort_array(F.collect_list(handed_back))["text"], "").alias("ending"))
     )
-    value, record = F.col("value"), F.col("record")
-    without_end = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    # A stray quote would glue records together, and all but the first would go unnoticed.
-    is_several = record.contains("\n") & (header_record(record) != record)
+    content = F.concat_ws("", "mark", F.substr("text", F.col("skipped") + 1), "ending")
     return (
-        stack([lines.where(is_whole & _has_text()), glued])
-        .select(*_FILE, "line", "is_header", without_end.alias("record"))
-        .withColumn("record", F.when(is_several, _failure("Broken quoting")).otherwise(record))
+        placed.where(F.col("piece") > F.col("previous_piece"))
+        .join(materialize(endings), ["path", "piece"], "left")
+        .select("path", "size_bytes", "piece", content.alias("content"))
     )
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    """Each line with whether it `toggles`, and how many `earlier` lines of its file do."""
+def with_headers(pieces: DataFrame) -> DataFrame:
+    """Make each piece a CSV text of its own, by putting its file's header in front of it."""
+    first = F.struct("piece", header_record("content").alias("record"))
+    headers = (
+        pieces.where(first["record"].isNotNull()).groupBy("path").agg(F.min(first).alias("header"))
+    )
+    repeated = F.when(F.col("piece") > F.col("header.piece"), F.col("header.record"))
+    joined = lookup(pieces, materialize(headers), "path", "left")
+    return joined.withColumn("content", F.concat_ws("\r\n", repeated, "content")).drop("header")
 
-    def count_toggles(batches):
-        seen = 0
-        for batch in batches:
-            toggles = batch["toggles"].to_numpy().astype(np.int64)
-            yield batch.append_column("in_task", pa.array(seen + toggles.cumsum() - toggles))
-            seen += toggles.sum()
 
-    lines = text.select(
-        *(f"_metadata.{name}" for name in (*_FILE, "file_block_start")),
-        F.monotonically_increasing_id().alias("line"),
-        _toggles().alias("toggles"),
-        "value",
-    )
-    lines = materialize(lines.mapInArrow(count_toggles, f"{lines.schema.toDDL()}, in_task BIGINT"))
-    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
-    blocks = (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.sum("toggles").alias("toggles"),
-            F.min("in_task").alias("start"),
-            F.min(F.when(_has_text(), F.col("line"))).alias("first_line"),
+def _chunks(lines: DataFrame, path: Column) -> DataFrame:
+    """Runs of lines as one `text`, and what becomes of quotes that are closed or open before it."""
+    text = F.col("text")
+    continued = F.concat(F.lit('"'), text)
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    return (
+        lines.select(
+            path.alias("path"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            "value",
         )
-        .select(
-            *_BLOCK,
-            (F.sum("toggles").over(so_far) - F.col("toggles") - F.col("start")).alias("offset"),
-            F.first("first_line", ignorenulls=True).over(so_far).alias("header_line"),
+        .groupBy("path", "size_bytes", "block", F.expr(f"line DIV {LINES_PER_CHUNK}").alias("chunk"))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
+        .withColumns(
+            {
+                "bytes": F.octet_length(text),
+                "opens": leaves_quote_open(text),
+                "stays_open": leaves_quote_open(continued),
+                "rest_of_record": first_record_length(continued) - 1,
+            }
         )
     )
-    return lookup(lines, materialize(blocks), _BLOCK).withColumns(
-        {
-            "earlier": F.col("in_task") + F.col("offset"),
-            "is_header": F.col("line") == F.col("header_line"),
-        }
-    )
-
-
-def _toggles() -> Column:
-    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
-
 
-def _has_text() -> Column:
-    return ~F.col("value").isin("", "\r")
 
+def _plan(chunks: DataFrame) -> DataFrame:
+    """For each chunk, the `piece` that it starts, and how much of it is `skipped` to end another.
 
-def _failure(problem: str) -> Column:
-    return F.raise_error(F.format_string(f"{problem} in %s: %.80s", "file_path", "record"))
+    Some chunks end in the same state however they start. After the last of those, each chunk that
+    `opens` turns the state over.
+    """
+    in_file = Window.partitionBy("path").orderBy("block", "chunk")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, is_inside = F.col("opens"), F.col("stays_open"), F.col("is_inside")
+    settled_at = F.last(F.when(opens == stays_open, F.col("turns")), ignorenulls=True).over(before)
+    starts_piece = ~is_inside | F.col("rest_of_record").isNotNull()
+    is_last = F.lead("chunk").over(in_file).isNull()
+    # Reading lines drops the three bytes of a byte-order mark, and adds a missing last line end.
+    unread = F.col("size_bytes") - F.sum("bytes").over(Window.partitionBy("path"))
+    return (
+        chunks.withColumn("turns", or_zero(F.count_if(opens).over(before)))
+        .withColumn("is_inside", (F.col("turns") - or_zero(settled_at)) % 2 == 1)
+        .select(
+            *_CHUNK,
+            "size_bytes",
+            F.count_if(starts_piece).over(in_file).alias("piece"),
+            or_zero(F.count_if(starts_piece).over(before)).alias("previous_piece"),
+            F.when(is_inside, F.coalesce("rest_of_record", "bytes")).otherwise(0).alias("skipped"),
+            F.when((F.row_number().over(in_file) == 1) & unread.isin(2, 3), BYTE_ORDER_MARK).alias("mark"),
+            (is_last & unread.isin(-1, 2)).alias("lacks_line_end"),
+            (is_last & F.when(is_inside, stays_open).otherwise(opens)).alias("is_unclosed"),
+        )
+    )

@@ -1,100 +1,189 @@
-"""Listing a tree of files on the executors, without opening any of them."""
+"""Listing a tree of files without opening them, and reading the listed files whatever their names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import posixpath
+import shutil
+from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.object_keys import decoded_uri
+from marketlake.concurrency import run_each
+from marketlake.functions.object_keys import decoded_uri, is_hidden
+from marketlake.operators.balancing import spread
 from marketlake.operators.joins import stack
+from marketlake.shipping import ship_library
 from marketlake.sources import storage
 from marketlake.sources.summaries import summary_table
-from marketlake.workspace import Snapshot
-
-LISTING_COLUMNS = "path STRING, size_bytes BIGINT, modified_at TIMESTAMP"
+from marketlake.workspace import Snapshot, materialize, new_folder
 
-# Arrow's name for each Hadoop URI scheme that it can open.
-ARROW_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "gs": "gs", "hdfs": "hdfs"}
+PAGE_ENTRIES = 50_000
 
+_ENTRIES = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, seconds BIGINT"
 _CHECKSUM_FILE = r"(?s)(\A|/)\.[^/]*\.crc\z"
+_UNCOMMITTED = r"(\A|/)(_temporary|\.spark-staging-[^/]*)/"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`: its relative `path`, `size_bytes` and `modified_at` in seconds.
 
-    The tree is walked one level per job, with the folders of a level shared among the tasks.
-    Empty and hidden files are listed; Hadoop's checksum files are not. A missing root is empty.
-    On a file system outside `ARROW_SCHEMES`, Spark's own file index does the listing, and that
-    leaves out empty and hidden files.
+    Empty and hidden files are listed; Hadoop's checksum files are not. A missing root is empty,
+    and a root that is a file lists itself by name. No folder is ever held whole. A mounted tree is
+    walked by the executors, one level per job. Any other store is asked for page after page
+    through Hadoop, and so with the credentials and endpoint that Spark has for it.
     """
-    if not storage.exists(spark, root):
-        return summary_table(spark, [], LISTING_COLUMNS)
-    scheme, authority, path = storage.uri_parts(spark, root)
-    if scheme not in ARROW_SCHEMES:
-        return read_files(spark, root).drop("content")
-
-    list_folders = _folder_lister(ARROW_SCHEMES[scheme], authority, path)
-    folders, count, levels = summary_table(spark, [("",)], "path STRING"), 1, []
-    while count:
-        tasks = min(count, spark.sparkContext.defaultParallelism)
-        entries = folders.repartition(tasks).mapInArrow(
-            list_folders, "path STRING, is_folder BOOLEAN, size_bytes BIGINT, seconds BIGINT"
-        )
-        level = Snapshot(entries, folders=F.count_if("is_folder"))
-        levels.append(level.rows)
-        folders, count = level.rows.where("is_folder").select("path"), level.metrics["folders"]
+    file_system, location = storage.resolve(spark, root)
+    scheme, _, path = storage.uri_parts(spark, root)
+    if not file_system.exists(location):
+        pages = []
+    elif scheme == "file" and file_system.isDirectory(location):
+        pages = _mounted_levels(spark, path)
+    else:
+        entries = batched(_stored_files(spark, root), PAGE_ENTRIES)
+        pages = (materialize(summary_table(spark, page, _ENTRIES)) for page in entries)
     return (
-        stack(levels)
+        stack([summary_table(spark, [], _ENTRIES), *pages])
         .where(~F.col("is_folder") & ~F.col("path").rlike(_CHECKSUM_FILE))
         .select("path", "size_bytes", F.timestamp_seconds("seconds").alias("modified_at"))
     )
 
 
-def _folder_lister(scheme: str, authority: str, root: str):
-    """The task function. It uses nothing of this package, so executors need not have it."""
+def _mounted_levels(spark: SparkSession, root: str) -> Iterator[DataFrame]:
+    def entries(folder: str) -> Iterator[dict]:
+        with os.scandir(posixpath.join(root, folder)) as found:
+            for entry in found:
+                yield {
+                    "path": posixpath.join(folder, entry.name),
+                    "is_folder": entry.is_dir(),
+                    "size_bytes": entry.stat().st_size,
+                    "seconds": entry.stat().st_mtime_ns // 10**9,
+                }
 
     def list_folders(batches):
-        from urllib.parse import quote
+        folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+        for page in batched((entry for folder in folders for entry in entries(folder)), PAGE_ENTRIES):
+            yield pa.RecordBatch.from_pylist(list(page))
 
-        import pyarrow as pa
-        from pyarrow import fs
+    folders, count = summary_table(spark, [("",)], "path STRING"), 1
+    while count:
+        tasks = min(count, spark.sparkContext.defaultParallelism)
+        found = folders.repartition(tasks).mapInArrow(list_folders, _ENTRIES)
+        level = Snapshot(found, folders=F.count_if("is_folder"))
+        yield level.rows
+        folders, count = level.rows.where("is_folder").select("path"), level.metrics["folders"]
 
-        file_system, base = fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(root)}")
-        base = base.rstrip("/") + "/"
-        for batch in batches:
-            for folder in batch.column("path").to_pylist():
-                selector = fs.FileSelector(base + folder, allow_not_found=True)
-                entries = file_system.get_file_info(selector)
-                columns = {
-                    "path": pa.array([e.path[len(base) :] for e in entries], pa.string()),
-                    "is_folder": pa.array(
-                        [e.type == fs.FileType.Directory for e in entries], pa.bool_()
-                    ),
-                    "size_bytes": pa.array([e.size for e in entries], pa.int64()),
-                    "seconds": pa.array([(e.mtime_ns or 0) // 10**9 for e in entries], pa.int64()),
-                }
-                yield from pa.table(columns).to_batches(max_chunksize=10_000)
 
-    return list_folders
+def _stored_files(spark: SparkSession, root: str) -> Iterator[tuple]:
+    file_system, location = storage.resolve(spark, root)
+    base, files = _base_of(spark, root), file_system.listFiles(location, True)
+    while files.hasNext():
+        file = files.next()
+        path = file.getPath().toUri().getPath().removeprefix(base)
+        yield path, False, file.getLen(), file.getModificationTime() // 1000
 
 
-def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The columns of `list_files` plus the UTF-8 `content`, for files named like `pattern`.
+def _base_of(spark: SparkSession, root: str) -> str:
+    """What the absolute paths of the files at `root` begin with."""
+    file_system, location = storage.resolve(spark, root)
+    path = storage.uri_parts(spark, root)[2]
+    return (posixpath.dirname(path) if file_system.isFile(location) else path).rstrip("/") + "/"
 
-    Each file becomes one row, so this suits many small files. Spark skips files that are empty,
-    or hidden by a leading `_` or `.` as markers and unfinished uploads are.
-    """
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
-        path_under(spark, root, "_metadata.file_path").alias("path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.timestamp_seconds(F.unix_seconds("modificationTime")).alias("modified_at"),
-        F.col("content").cast("string"),
-    )
 
+class FileSet:
+    """The files at `root` whose names end in `suffix`, but for those of unfinished writes.
+
+    Spark's readers pass over names that start with `_` or `.` without a word, and fail on a colon.
+    Just those files are first copied to the shared folder under names that Spark accepts.
 
-def path_under(spark: SparkSession, root: str, uri: str) -> Column:
-    """The column `uri` of Spark's file metadata as a plain path relative to `root`."""
-    absolute = decoded_uri(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""))
-    base = storage.uri_parts(spark, root)[2].rstrip("/") + "/"
-    return F.substr(absolute, F.lit(len(base) + 1))
+    Attributes:
+        listing: The files, as `list_files` gives them.
+        largest: The size of the largest in bytes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ""):
+        self._spark, self._root, self._suffix = spark, root, suffix
+        path, size = F.col("path"), F.col("size_bytes")
+        needs_copy = _is_unreadable(path) & (size > 0)
+        files = Snapshot(
+            list_files(spark, root).where(path.endswith(suffix) & ~path.rlike(_UNCOMMITTED)),
+            largest=F.max(size),
+            readable=F.count_if(~_is_unreadable(path)),
+            unreadable=F.count_if(needs_copy),
+        )
+        self.listing, self.largest = files.rows, files.metrics["largest"] or 0
+        self._has_readable = files.metrics["readable"] > 0
+        self._copies = None
+        if files.metrics["unreadable"]:
+            self._copies = _copy_under_plain_names(files.rows.where(needs_copy), root)
+
+    def scans(self, file_format: str, **options: object) -> list[tuple[DataFrame, Column]]:
+        """Spark's scans of all files that are not empty, each with the column of their `path`."""
+        reader = self._spark.read.format(file_format).options(recursiveFileLookup=True, **options)
+        reader = reader.option("pathGlobFilter", f"*{self._suffix}")
+        scans = []
+        if self._has_readable:
+            path = self._path_under(self._root)
+            scans.append((reader.load(self._root).where(~_is_unreadable(path)), path))
+        if self._copies:
+            escaped = F.regexp_replace(self._path_under(self._copies), r"(\A|/)x", "$1")
+            scans.append((reader.load(self._copies), decoded_uri(escaped)))
+        return scans
+
+    def read(self, max_bytes: int = 2**31) -> DataFrame:
+        """The `path`, `size_bytes` and UTF-8 `content` of each file of at most `max_bytes`."""
+        size = F.col("_metadata.file_size")
+        empty = self.listing.where(F.col("size_bytes") == 0)
+        files = empty.select("path", "size_bytes", F.lit("").alias("content"))
+        for scan, path in self.scans("binaryFile"):
+            small = scan.where(size <= max_bytes)
+            files = files.union(small.select(path, size, F.col("content").cast("string")))
+        return files
+
+    def _path_under(self, root: str) -> Column:
+        absolute = decoded_uri(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""))
+        return F.substr(absolute, F.lit(len(_base_of(self._spark, root)) + 1))
+
+
+def _is_unreadable(path: Column) -> Column:
+    return is_hidden(path) | path.contains(":")
+
+
+def _plain_name(path: str) -> str:
+    return "/".join(f"x{quote(name)}" for name in path.split("/"))
+
+
+def _copy_under_plain_names(files: DataFrame, root: str) -> str:
+    """Copy files from `root` to a new folder, and return it. A repeated task copies them again."""
+    spark = files.sparkSession
+    folder, base = new_folder(spark, "copies"), _base_of(spark, root)
+    (source, _), (target, location) = storage.resolve(spark, root), storage.resolve(spark, folder)
+    target.mkdirs(location)
+    target.deleteOnExit(location)
+    target_scheme, _, target_base = storage.uri_parts(spark, folder)
+
+    def copy_mounted(batches):
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                copy = posixpath.join(target_base, _plain_name(path))
+                os.makedirs(posixpath.dirname(copy), exist_ok=True)
+                shutil.copyfile(base + path, copy)
+            yield batch
+
+    def copy_stored(path: str) -> None:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        places = source, hadoop.Path(base + path), target, hadoop.Path(location, _plain_name(path))
+        hadoop.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+    if storage.uri_parts(spark, root)[0] == target_scheme == "file":
+        ship_library(spark)
+        copied = spread(files.select("path")).mapInArrow(copy_mounted, "path STRING")
+        copied.write.format("noop").mode("overwrite").save()
+    else:
+        for page in batched((row.path for row in files.toLocalIterator()), PAGE_ENTRIES):
+            run_each(spark, copy_stored, page)
+    return folder

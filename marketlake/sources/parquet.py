@@ -2,17 +2,53 @@
 
 from __future__ import annotations
 
+import json
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.text import quoted
+from marketlake.sources import storage
+
+# Where Spark notes the schema of the files that it writes.
+_SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
+
+
+def _first_file_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema in the footer of a file, or of a flat folder's first. It takes no Spark job."""
+    file_system, location = storage.resolve(spark, path)
+    if not file_system.exists(location) or spark.conf.get("spark.sql.parquet.mergeSchema") == "true":
+        return None
+    entries, java = file_system.listStatusIterator(location), partial(getattr, spark._jvm)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.getPath().getName().startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            return None
+        footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+            file_system.getConf(),
+            entry,
+            java("org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS,
+        )
+        metadata = footer.getFileMetaData()
+        schema = metadata.getKeyValueMetaData().get(_SPARK_SCHEMA_KEY)
+        if schema is None:
+            converter = java(
+                "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
+            )(spark._jsparkSession.sessionState().conf())
+            schema = converter.convert(metadata.getSchema()).json()
+        return StructType.fromJson(json.loads(schema))
+    return None
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table. A `schema` fixes the type and place of a partition column."""
     if schema is None:
-        return spark.read.parquet(path)
+        own = _first_file_schema(spark, path)
+        return (spark.read.schema(own) if own else spark.read).parquet(path)
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 

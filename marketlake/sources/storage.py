@@ -17,7 +17,7 @@ def child(root: str, *names: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

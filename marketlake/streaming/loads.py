@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.times import MICROS_PER_SECOND, elapsed_micros, year_month
-from marketlake.sources.monthly_table import MonthlyTable
-from marketlake.streaming.sinks import Sink
+from marketlake.streaming.sinks import Sink, read_upserted
 
 GAP_MINUTES = 30
 _SLOT_MONTH = "slot_month"
@@ -42,8 +41,7 @@ def read_loads(spark: SparkSession, path: str) -> DataFrame:
     timeline = Window.partitionBy("bucket_name").orderBy("slot")
     pause = elapsed_micros(F.lag("ended_at").over(timeline), "started_at")
     return (
-        MonthlyTable(spark, path, _SLOT_MONTH)
-        .read()
+        read_upserted(spark, path)
         .withColumn("opens_load", pause > GAP_MINUTES * 60 * MICROS_PER_SECOND)
         .withColumn("load", F.count_if("opens_load").over(timeline))
         .groupBy("bucket_name", "load")

@@ -2,7 +2,7 @@
 
 Each job takes uncleaned streaming rows and returns the running query. None sets a watermark:
 orders arrive months late, and every one of them must count. Tables that stand still are reduced
-to what the join needs and stored once per start, so that a batch does not repeat that work.
+to what the join needs and stored once per start, so that no batch repeats that or shuffles them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from marketlake.functions.numbers import amount, mean_amount
 from marketlake.functions.times import utc_date, year_month
 from marketlake.operators.balancing import first_copies
 from marketlake.operators.cleaning import clean, stamp_ingestion
-from marketlake.operators.joins import lookup
 from marketlake.reports.payments import totals_by_payment_type
 from marketlake.reports.relations import (
     PURCHASE_TIME,
@@ -25,8 +24,8 @@ from marketlake.reports.relations import (
 )
 from marketlake.specs import DELIVERED, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_UPDATES, ORDERS
 from marketlake.streaming.sinks import Sink
+from marketlake.streaming.standing import StandingTable
 from marketlake.tables import Marketplace, Source
-from marketlake.workspace import materialize
 
 FIRST_SEEN_MONTH = "first_seen_month"
 
@@ -48,26 +47,26 @@ def _purchases(orders: DataFrame) -> DataFrame:
 def keep_monthly_category_orders(orders: DataFrame, source: Source, sink: Sink) -> StreamingQuery:
     """Publish the distinct orders per month and category. An order sent again counts once."""
     market = Marketplace(orders.sparkSession, source)
-    categories = materialize(order_categories(market).select("order_id", "category"))
+    categories = StandingTable(order_categories(market).select("order_id", "category"), "order_id")
     months = _purchases(orders).select("order_id", year_month(PURCHASE_TIME).alias("year_month"))
-    return sink.publish(
-        first_copies(months)
-        .join(categories, "order_id")
-        .groupBy("year_month", "category")
-        .agg(F.count("*").alias("total_orders"))
-    )
+    cell = ["year_month", "category"]
+
+    def cells_of(batch: DataFrame) -> DataFrame:
+        return categories.joined_to(batch).select(*cell, F.lit(1).alias("total_orders"))
+
+    return sink.accumulate(first_copies(months), cell, cells_of)
 
 
 def keep_daily_tickets(orders: DataFrame, source: Source, sink: Sink) -> StreamingQuery:
     """Publish payment volume and mean payment per purchase date and customer state."""
     market = Marketplace(orders.sparkSession, source)
-    states = materialize(customer_values(market, "customer_state"))
-    payments = materialize(payment_totals(market))
+    states = StandingTable(customer_values(market, "customer_state"), "customer_id")
+    payments = StandingTable(payment_totals(market), "order_id")
     day = ["purchase_date", "customer_state"]
 
     def payments_of(batch: DataFrame) -> DataFrame:
         measures = ("payments", "paid_values", "paid_cents")
-        return lookup(lookup(batch, states, "customer_id"), payments, "order_id").select(
+        return payments.joined_to(states.joined_to(batch), keys_from=batch).select(
             *day, *((F.col(name) * F.col("accounts")).alias(name) for name in measures)
         )
 
@@ -88,8 +87,8 @@ def keep_daily_tickets(orders: DataFrame, source: Source, sink: Sink) -> Streami
 def keep_order_state(updates: DataFrame, sink: Sink) -> StreamingQuery:
     """Maintain the current status of every order from out-of-order, resent versions.
 
-    The table has a folder per month in which orders were first seen, and a batch rewrites only
-    the folders of the orders that it changed.
+    A batch writes only the orders that it changed. From time to time those are folded into the
+    table, which has a folder per month in which orders were first seen.
     """
     delivered_at = F.when(F.col("order_status") == DELIVERED, F.col("extracted_at"))
     versions = clean(updates, ORDER_UPDATES)

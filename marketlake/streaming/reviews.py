@@ -16,7 +16,6 @@ from marketlake.functions.times import (
 )
 from marketlake.operators.balancing import first_copies, fold_copies, unfold_copies
 from marketlake.operators.cleaning import clean
-from marketlake.operators.joins import lookup
 from marketlake.reports.relations import (
     ANSWER_TIME,
     DELIVERY_TIME,
@@ -26,8 +25,8 @@ from marketlake.reports.relations import (
 from marketlake.reports.reviews import MIN_REPORTABLE_REVIEWS
 from marketlake.specs import HIGHEST_NEGATIVE_SCORE, ORDER_REVIEWS, ORDERS
 from marketlake.streaming.sinks import Sink
+from marketlake.streaming.standing import StandingTable
 from marketlake.tables import Marketplace, Source
-from marketlake.workspace import materialize
 
 # With spans of this many waits, one delivery in four is stored twice.
 _WAITS_PER_SPAN = 4
@@ -53,11 +52,11 @@ def keep_negative_review_windows(
     overlapping windows are added up from those when they are published.
     """
     market = Marketplace(reviews.sparkSession, source)
-    categories = materialize(order_categories(market).select("order_id", "category", "units"))
+    categories = StandingTable(order_categories(market).drop("price_cents"), "order_id")
 
     def by_category(answers: DataFrame) -> DataFrame:
         is_negative = F.col("review_score") <= HIGHEST_NEGATIVE_SCORE
-        return lookup(answers, categories, "order_id").select(
+        return categories.joined_to(answers).select(
             day_number("answered_at").cast("bigint").alias("day"),
             "category",
             F.col("units").alias("reviews"),

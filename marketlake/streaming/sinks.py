@@ -5,18 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlake.operators.joins import stack
 from marketlake.session import settings
 from marketlake.sources import storage
-from marketlake.sources.monthly_table import MonthlyTable
 from marketlake.sources.parquet import read_table, write_table
+from marketlake.sources.stored_table import StoredTable
+from marketlake.workspace import Snapshot
 
 Step = Callable[[DataFrame], DataFrame]
 
+_BATCH = "_batch_id"
+
+
+def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that `Sink.upsert` maintains."""
+    return StoredTable.at(spark, path).read().drop(_BATCH)
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -51,7 +59,7 @@ class Sink:
         return self._start(totals, totals.writeStream.outputMode("complete").foreachBatch(replace))
 
     def accumulate(
-        self, rows: DataFrame, keys: Sequence[str], measure: Step, finish: Step
+        self, rows: DataFrame, keys: Sequence[str], measure: Step, finish: Step | None = None
     ) -> StreamingQuery:
         """Sum the columns of `measure(batch)` by `keys`, and publish `finish` of the sums so far.
 
@@ -64,21 +72,24 @@ class Sink:
             return storage.child(self.checkpoint, "sums", str(batch_id % 2))
 
         def add(batch: DataFrame, batch_id: int) -> None:
-            parts = [measure(batch)]
+            arrived = Snapshot(batch)
+            # A stream's batch belongs to a session without adaptive execution, so continue in ours.
+            parts = [measure(read_table(rows.sparkSession, arrived.path, batch.schema))]
             if batch_id > 0:
-                parts.append(read_table(batch.sparkSession, sums_of(batch_id - 1)))
+                parts.append(read_table(rows.sparkSession, sums_of(batch_id - 1)))
             columns = [F.sum(name).alias(name) for name in parts[0].columns if name not in keys]
             sums = write_table(stack(parts).groupBy(*keys).agg(*columns), sums_of(batch_id))
-            write_table(finish(sums), self.path)
+            write_table(finish(sums) if finish else sums, self.path)
+            arrived.discard()
 
         return self._start(rows, rows.writeStream.foreachBatch(add))
 
     def upsert(self, totals: DataFrame, keys: Sequence[str], month_column: str) -> StreamingQuery:
-        """Merge the groups that a batch changed into a table laid out by month. For large ones."""
-        table = MonthlyTable(totals.sparkSession, self.path, month_column)
+        """Merge the groups that a batch changed into a large table, which `read_upserted` reads."""
+        table = StoredTable(totals.sparkSession, self.path, month_column)
 
-        def merge(batch: DataFrame, _batch_id: int) -> None:
-            table.upsert(batch, keys)
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            table.upsert(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), keys, [_BATCH])
 
         return self._start(totals, totals.writeStream.outputMode("update").foreachBatch(merge))
 

@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from marketlake.concurrency import run_each
-from marketlake.operators.cleaning import clean
+from marketlake.functions.text import quoted
+from marketlake.operators.cleaning import clean, require_keys, with_clean_names
 from marketlake.sources import storage
-from marketlake.sources.csv_tables import read_declared
-from marketlake.sources.monthly_table import pending_loads
+from marketlake.sources.csv_tables import read_as_written
 from marketlake.sources.parquet import read_table
+from marketlake.sources.stored_table import StoredTable
 from marketlake.sources.summaries import summary_table
-from marketlake.specs import SPECS, STATE_BOUNDARIES
+from marketlake.specs import SPECS, STATE_BOUNDARIES, TableSpec
 
 Source = str | Mapping[str, DataFrame]
 """DataFrames by table name, or a source export: a folder with one file or subfolder per table."""
 
 
-class UnfinishedTable(RuntimeError):
-    """A table is being written, or its writer stopped half way."""
-
-
 class Marketplace:
     """The tables of one source. Indexing by table name gives the trusted rows of that table."""
 
@@ -38,7 +36,8 @@ class Marketplace:
         return table in self._frames or self._find(SPECS[table].file_patterns) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
-        return clean(self._open(table, declared_only=True), SPECS[table])
+        rows, spec = self.raw(table), SPECS[table]
+        return clean(rows if table in self._frames else _declared(rows, spec), spec)
 
     def whole(self, table: str) -> DataFrame:
         """The trusted rows of a table with every column that the source has, declared or not."""
@@ -59,10 +58,7 @@ class Marketplace:
         return text.select("_metadata.file_name", F.col("value").alias("content"))
 
     def raw(self, table: str) -> DataFrame:
-        """A table as the source has it: every row and every column."""
-        return self._open(table, declared_only=False)
-
-    def _open(self, table: str, declared_only: bool) -> DataFrame:
+        """A table as the source has it: every row and every column. Those of CSV files are text."""
         if table in self._frames:
             return self._frames[table]
         spec = SPECS[table]
@@ -70,10 +66,12 @@ class Marketplace:
         if path is None:
             raise FileNotFoundError(f"{self._folder or 'The source'} holds no table {table}")
         if path.endswith(".csv"):
-            return read_declared(self.spark, path, spec)
-        # A declared schema saves the job that would read it from the files.
-        reader = self.spark.read.schema(spec.schema) if declared_only else self.spark.read
-        return reader.parquet(path)
+            return read_as_written(self.spark, path, spec)
+        return read_table(self.spark, path)
+
+    def prepared(self, name: str) -> DataFrame | None:
+        """The building block of this name, if the source brings it ready-made."""
+        return self._frames.get(name)
 
     def _find(self, patterns: Iterable[str]) -> str | None:
         for pattern in patterns if self._folder else ():
@@ -85,6 +83,26 @@ class Marketplace:
         return None
 
 
+def _declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Just the columns of `spec`, null where they are missing.
+
+    A column of another type becomes text, which cleaning reads as it does that of a CSV file.
+    """
+    rows = with_clean_names(rows)
+    found = {field.name: field.dataType for field in rows.schema}
+    if list(found.items()) == list(spec.columns.items()):
+        return rows
+    require_keys(rows, spec)
+
+    def column(name: str, kind: DataType) -> Column:
+        if name not in found:
+            return F.lit(None).cast(kind)
+        is_usable = found[name] == kind or name in spec.times
+        return F.col(quoted(name)) if is_usable else F.col(quoted(name)).cast("string")
+
+    return rows.select(*(column(name, kind).alias(name) for name, kind in spec.columns.items()))
+
+
 def read_trusted_zone(
     spark: SparkSession, trusted_root: str, tables: Iterable[str] | None = None
 ) -> dict[str, DataFrame]:
@@ -93,9 +111,6 @@ def read_trusted_zone(
         tables = [name for name in storage.names_in(spark, trusted_root) if name in SPECS]
 
     def read(table: str) -> tuple[str, DataFrame]:
-        path = storage.child(trusted_root, table)
-        if storage.exists(spark, storage.child(path, "_temporary")) or pending_loads(spark, path):
-            raise UnfinishedTable(f"{path} is not completely written: let its job finish first")
-        return table, read_table(spark, path)
+        return table, StoredTable.at(spark, storage.child(trusted_root, table)).read()
 
     return dict(run_each(spark, read, tables))

@@ -96,6 +96,7 @@ def test_every_job_copes_with_empty_tables(spark, empty_export):
 
     # Only jobs with a row per table, column, join or zone still have any.
     assert {name: rows for name, rows in outcomes.items() if rows} == {
+        "clean_and_colocate": 4,
         "clean_and_publish": 5,
         "clean_and_register": 59,
         "cleaning_audit": 9,

@@ -1,56 +1,146 @@
-"""Changing stored tables month by month."""
+"""Changing and compacting stored tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.expected import expected_sql
 from marketlake.plans import incremental
+from marketlake.plans.compaction import compact_table
+from marketlake.plans.dashboard import published_rows
+from marketlake.plans.lake import Lake, clean_and_publish
 from marketlake.plans.trusted import trusted_orders
-from marketlake.sources.monthly_table import MonthlyTable
+from marketlake.reports.categories import monthly_category_orders
+from marketlake.sources import catalog, stored_table
+from marketlake.sources.stored_table import StoredTable, UnfinishedTable
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import ORDERS
-from marketlake.tables import Marketplace, UnfinishedTable, read_trusted_zone
-from tests.builders import bag, marketplace, records, utc
+from marketlake.tables import Marketplace, read_trusted_zone
+from tests.builders import bag, marketplace, records, rows_of, utc
 from tests.comparison import assert_matches_sql, open_export
 
 STORED = [("a", 1, "2018-01"), ("a", 1, "2018-02"), ("b", 5, "2018-03"), ("c", None, None)]
+NEWER = [("a", 2, None), ("c", 0, "2018-02"), ("d", 1, "2019-01")]
+MERGED = [*NEWER, ("b", 5, "2018-03")]
 
 
 def versions(spark, rows):
     return summary_table(spark, rows, "key STRING, version INT, month STRING")
 
 
+def upsert(table, rows):
+    table.upsert(versions(table.spark, rows), ["key"], ["version"])
+
+
+def stop(*_, **__):
+    raise InterruptedError
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path / "orders"), "month")
+    table = StoredTable(spark, str(tmp_path / "orders"), "month")
     table.write(versions(spark, STORED))
     return table
 
 
-def test_newer_versions_replace_all_rows_of_their_key(spark, tmp_path, table):
-    untouched = list(tmp_path.glob("orders/month=2018-03/part-*"))
-    newer = [("a", 2, None), ("c", 0, "2018-02"), ("d", 1, "2019-01")]
+def test_a_load_rewrites_no_month_and_folding_only_those_it_touches(spark, tmp_path, table):
+    files = set(tmp_path.glob("orders/month=*/part-*"))
+    upsert(table, NEWER)
+    assert bag(table.read()) == bag(MERGED)
+    assert set(tmp_path.glob("orders/month=*/part-*")) == files
 
-    table.upsert(versions(spark, [*newer, ("b", 4, "2018-01")]), ["key"], ["version"])
+    table.fold()
+    assert bag(spark.read.parquet(table.path)) == bag(table.read()) == bag(MERGED)
+    assert [file.parent.name for file in files if file.exists()] == ["month=2018-03"]
 
-    assert bag(table.read()) == bag([*newer, ("b", 5, "2018-03")])
-    assert untouched and list(tmp_path.glob("orders/month=2018-03/part-*")) == untouched
-
-
-def test_a_stopped_load_blocks_readers_until_the_next_ends_it(spark, tmp_path, table, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
 
+@pytest.mark.parametrize("month_column", ["month", None])
+def test_older_versions_lose_before_and_after_folding(spark, tmp_path, monkeypatch, month_column):
+    table = StoredTable(spark, str(tmp_path / "orders"), month_column)
+    table.write(versions(spark, STORED))
+    catalog.create_database(spark, "versioned", str(tmp_path / "database"))
+    catalog.register_table(spark, "versioned", "orders", table.path)
+    for load, most_files in (([*NEWER, ("b", 4, "2018-01")], 99), ([], 0), ([("a", 1, None)], 99)):
+        monkeypatch.setattr(stored_table, "MAX_CHANGE_FILES", most_files)
+        upsert(table, load)
+        catalog.refresh_names(spark, table.path)
+        assert table.has_changes() == bool(most_files)
+        assert bag(table.read()) == bag(spark.table("versioned.orders")) == bag(MERGED)
+
+
+def test_a_stopped_fold_blocks_readers_until_the_next_load(spark, tmp_path, table, monkeypatch):
+    upsert(table, [("a", 2, "2018-03")])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MonthlyTable, "_empty_month", stop)
-        table.upsert(versions(spark, [("a", 2, "2018-03")]), ["key"], ["version"])
+        patch.setattr(StoredTable, "_empty_month", stop)
+        table.fold()
     with pytest.raises(UnfinishedTable):
         read_trusted_zone(spark, str(tmp_path))
-    table.upsert(versions(spark, [("a", 2, "2018-03")]), ["key"], ["version"])
+    upsert(table, [("a", 2, "2018-03")])
 
     stored = read_trusted_zone(spark, str(tmp_path))["orders"]
     assert bag(stored) == bag([("a", 2, "2018-03"), *STORED[2:]])
 
 
+class TestCompaction:
+    def load(self, spark, path, *layout):
+        month = F.element_at(F.lit(["2018-01", None]), (F.col("id") % 2 + 1).cast("int"))
+        rows = spark.range(0, 600, numPartitions=3).select(F.col("id") % 250, month).toDF("x", "month")
+        for part in (rows, rows, rows.limit(1).withColumn("month", F.lit("2018-02"))):
+            part.write.partitionBy(*layout).parquet(path, mode="append")
+        return bag(spark.read.parquet(path))
+
+    def test_months_get_few_files_and_those_that_have_few_keep_them(self, spark, tmp_path):
+        path = str(tmp_path / "table")
+        rows = self.load(spark, path, "month")
+        (untouched,) = tmp_path.glob("table/month=2018-02/part-*")
+        report = compact_table(spark, path).drop("bytes_before")
+        assert bag(report) == bag([("2018-01", 6, 1), (None, 6, 1), ("2018-02", 1, 1)])
+        assert bag(spark.read.parquet(path)) == rows and untouched.exists()
+
+    def test_a_flat_table_survives_a_stop_and_gets_files_of_the_target_size(
+        self, spark, tmp_path, monkeypatch
+    ):
+        path = str(tmp_path / "table")
+        rows = self.load(spark, path)
+        target = sum(file.stat().st_size for file in tmp_path.glob("table/part-*")) // 3 + 1
+
+        def stop_with_rows_missing(*_):
+            spark.range(1).write.parquet(path, mode="overwrite")
+            stop()
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(StoredTable, "_apply", stop_with_rows_missing)
+            compact_table(spark, path, target)
+        # The restart first finishes the three files, and then measures the table anew.
+        ((month, files, size, files_after),) = rows_of(compact_table(spark, path, target))
+        assert (month, files, files_after) == (None, 3, -(-size // target))
+        assert bag(spark.read.parquet(path)) == rows
+
+    def test_old_files_stay_unless_the_new_ones_hold_as_many_rows(self, table):
+        with pytest.raises(RuntimeError, match="does not hold the 2 rows"):
+            table.replace(table.read(), ["2018-01"], expected_rows=2)
+        assert bag(table.read()) == bag(STORED)
+
+
+def test_loads_through_the_lake_equal_a_rebuild(spark, awkward_export, tmp_path, monkeypatch):
+    lake, market = Lake(str(tmp_path / "lake")), Marketplace(spark, awkward_export)
+    updates = market.raw("order_updates")
+    late, early = (updates.where(f"extracted_at {side} '2017-01-20'") for side in (">=", "<"))
+    clean_and_publish(spark, awkward_export, lake_root=lake.root)
+    untouched = [*tmp_path.glob("lake/refined/q2*/part-*"), *tmp_path.glob("lake/*/sellers/part-*")]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "build_refined", stop)
+        incremental.load_order_updates(spark, lake.root, late)
+    loaded = bag(incremental.load_order_updates(spark, lake.root, early))
+
+    merged = open_export(awkward_export).sql(expected_sql(incremental.merge_order_updates))
+    orders = spark.createDataFrame(merged.to_arrow_table())
+    rebuilt = Lake(str(tmp_path / "rebuilt"))
+    clean_and_publish(spark, read_trusted_zone(spark, lake.trusted) | {"orders": orders}, lake_root=rebuilt.root)
+    assert loaded == bag(published_rows(spark, rebuilt.refined))
+    assert len(untouched) > 1 and all(file.exists() for file in untouched)
+
+
 def test_order_updates_may_come_in_any_order_and_twice(spark, awkward_export, tmp_path):
     updates = Marketplace(spark, awkward_export).raw("order_updates")
     late, early = (updates.where(f"extracted_at {side} '2017-01-20'") for side in (">=", "<"))
@@ -80,7 +170,8 @@ def test_updates_need_a_table_to_merge_into(spark, tmp_path):
         incremental.merge_order_updates(spark, str(tmp_path), updates)
 
 
-def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_path):
+@pytest.mark.parametrize("merged_first", [False, True])
+def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_path, merged_first):
     order = "order_id customer_id order_purchase_timestamp"
     quiet = ["2018-02", "2018-04", "2018-05", "2018-06"]
     source = marketplace(
@@ -93,15 +184,20 @@ def test_a_refresh_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_p
         products=records("product_id product_category_name", ("p", "n")),
         category_translation=records("product_category_name", ("n",)),
     )
-    published = incremental.monthly_orders_table(spark, str(tmp_path))
+    root, updates = str(tmp_path / "refined"), source.pop("order_updates")
+    published = incremental.monthly_orders_table(spark, root)
+    incremental.refresh_monthly_orders(spark, source, root)
+    untouched = list(tmp_path.glob("refined/*/year_month=2018-02/part-*"))
+    trusted_orders(spark, source, path=str(tmp_path / "orders"))
+    merged = {"orders": incremental.merge_order_updates(spark, str(tmp_path / "orders"), updates)}
+    source |= {"order_updates": updates} | (merged if merged_first else {})
+
+    changes = incremental.refresh_monthly_category_orders(spark, source, refined_root=root)
 
-    changes = incremental.refresh_monthly_category_orders(spark, source, refined_root=str(tmp_path))
     assert bag(changes) == bag(
         [("2018-01", None, 1, 0), ("2018-03", None, 0, 1), *((at, None, 1, 1) for at in quiet)]
     )
-
-    untouched, before = list(tmp_path.glob("*/year_month=2018-02/part-*")), bag(published.read())
-    rewritten = incremental.refresh_monthly_orders(spark, source, str(tmp_path))
-    assert rewritten == ["2018-01", "2018-03"]
-    assert bag(published.read()) == before
+    assert incremental.refresh_monthly_orders(spark, source, root) == []
+    rebuilt = monthly_category_orders(spark, source | merged)
+    assert bag(published.read().select(rebuilt.columns)) == bag(rebuilt)
     assert untouched and all(file.exists() for file in untouched)

@@ -8,19 +8,23 @@ import pytest
 from marketlake.audits.quality import quarantine_blank_keys
 from marketlake.audits.zones import EmptyZones, listed_lake, require_raw_zones
 from marketlake.expected import expected_sql
-from marketlake.operators.cleaning import ColumnCollision
+from marketlake.operators.cleaning import ColumnCollision, MissingKey
 from marketlake.plans import database as source_database
+from marketlake.plans import delivered
 from marketlake.plans.ingest import zone_ingest
-from marketlake.plans.lake import Lake, run_lake
+from marketlake.plans.lake import Lake, land_and_clean, run_lake
 from marketlake.plans.refined import REFINED_TABLES
 from marketlake.plans.run import Run
 from marketlake.plans.sql_reports import run_sql, run_sql_file
 from marketlake.plans.trusted import build_trusted, register_trusted
+from marketlake.reports.payments import payment_methods
 from marketlake.sources import catalog
-from marketlake.sources.csv_tables import read_declared
+from marketlake.sources.csv_tables import read_as_written, read_csv
 from marketlake.sources.jdbc import Database, embedded_database
-from marketlake.specs import MARKETPLACE_TABLES, ORDERS, SPECS
-from marketlake.tables import Marketplace, UnfinishedTable, read_trusted_zone
+from marketlake.sources.stored_table import UnfinishedTable
+from marketlake.sources.summaries import summary_table
+from marketlake.specs import MARKETPLACE_TABLES, ORDER_PAYMENTS, ORDERS, SPECS
+from marketlake.tables import Marketplace, read_trusted_zone
 from tests.builders import bag, boundaries, marketplace, records, rows_of, utc, write_files
 from tests.comparison import assert_matches_sql, open_export
 
@@ -165,6 +169,14 @@ class TestTrusted:
         spark.sql("DROP DATABASE rebuilt CASCADE")
         assert data_files(tmp_path / "trusted/orders")
 
+    def test_catalog_names_follow_new_columns_and_a_new_layout(self, spark, clean_orders):
+        clean_orders("order_id,customer_id\no1,c\n", specs=[ORDERS], database="relaid")
+        assert spark.table("relaid.orders").count() == 1
+        text = "order_id,customer_id,order_purchase_timestamp\no2,c,2018-02\n"
+        clean_orders(text, specs=[ORDERS], orders_by_month=True)
+        rebuilt = spark.table("relaid.orders").select("order_id", "purchase_month")
+        assert rows_of(rebuilt) == [("o2", "2018-02")]
+
     def test_a_managed_table_is_not_replaced(self, spark, tmp_path):
         catalog.create_database(spark, "owned", str(tmp_path))
         spark.range(2).write.saveAsTable("owned.orders")
@@ -184,6 +196,76 @@ class TestTrusted:
         ]
 
 
+class TestValuesAsDelivered:
+    def test_csv_values_land_unchanged_and_no_number_turns_null(self, spark, tmp_path, caplog):
+        written = [("o1", "01", "a\r\nb", "3.0", "12,50"), ("o2", "05", "a\r\nb", "3.0", "1.50")]
+        lines = [ORDER_PAYMENTS.columns, *([f'"{value}"' for value in row] for row in written)]
+        text = "".join(",".join(line) + "\r\n" for line in lines)
+        source, lake = write_files(tmp_path / "in", {"order_payments.csv": text}), Lake(str(tmp_path))
+
+        report = land_and_clean(spark, source, lake_root=lake.root, specs=[ORDER_PAYMENTS])
+
+        trusted = f"{lake.trusted}/order_payments"
+        assert bag(read_as_written(spark, f"{lake.raw}/rds/order_payments", ORDER_PAYMENTS)) == bag(written)
+        assert rows_of(spark.read.parquet(trusted).drop("ingested_at")) == [("o2", 5, "a\r\nb", 3, 1.5)]
+        assert rows_of(spark.read.parquet(f"{trusted}/_quarantine/bad_number")) == written[:1]
+        assert rows_of(report) == [("order_payments", 2, 1, 1)] and "bad numbers" in caplog.text
+        with pytest.raises(Exception, match="payment_value holds a value that is no double: 12,50"):
+            payment_methods(spark, source).collect()
+
+    def test_parquet_headers_are_cleaned_too_and_a_missing_key_fails(self, spark, tmp_path):
+        columns = "`Order ID` BIGINT, ` Payment Value` STRING, PAYMENT_TYPE STRING"
+        payments, path = summary_table(spark, [(7, "2.5", "card")], columns), tmp_path
+        payments.write.parquet(str(path / ORDER_PAYMENTS.parquet_name))
+        assert rows_of(payment_methods(spark, str(path))) == [("card", 1, 2.5, 2.5)]
+        payments.drop("Order ID").write.parquet(str(path / ORDER_PAYMENTS.parquet_name), "overwrite")
+        with pytest.raises(MissingKey, match="order_id"):
+            payment_methods(spark, str(path))
+
+
+class TestDeliveries:
+    FILES = {
+        "order_payments/_a.csv": (
+            '\ufeff Order ID,payment_value,Payment Installments,a.b\r\n"o\r\n1",1.5,05,x\r\n\r\n'
+            'o2,,5.0,""\r\n ,1,1,\r\no3,"12,50",1,\r\no4,NaN,1,\r\no5,1,4.5,\r\n,short'
+        ),
+        "order_payments/clash.csv": "order_id,Order ID\n1\n",
+        "order_payments/empty.csv": "",
+        "unknown/b.csv": "order_id\no\n",
+    }
+
+    def test_every_record_is_trusted_or_quarantined_as_delivered(self, spark, tmp_path):
+        lake, earlier = Lake(str(tmp_path / "lake")), {"sellers/s.csv": "seller_id\ns\n"}
+        delivered.ingest_deliveries(spark, write_files(tmp_path / "first", earlier), lake.root)
+        folder = write_files(tmp_path / "second", self.FILES)
+
+        assert bag(delivered.ingest_deliveries(spark, folder, lake.root)) == bag(
+            [
+                ("_a.csv", "trusted", 2, 11.5, 6),
+                ("_a.csv", "blank_key", 1, None, None),
+                ("_a.csv", "bad_number", 3, None, None),
+                ("_a.csv", "ragged", 1, None, None),
+                ("clash.csv", "bad_header", 1, None, None),
+            ]
+        )
+        landed = spark.read.parquet(f"{lake.raw}/rds/order_payments").collect()
+        assert {f"order_payments/{row.path}": row.content for row in landed} == {
+            path: text for path, text in self.FILES.items() if not path.startswith("unknown")
+        }
+        trusted = read_trusted_zone(spark, lake.trusted)
+        assert trusted["sellers"].isEmpty()
+        assert bag(trusted["order_payments"]["order_id", "payment_installments", "`a.b`"]) == bag(
+            [("o\r\n1", 5, "x"), ("o2", 5, None)]
+        )
+        quarantined = rows_of(spark.read.parquet(f"{lake.quarantine}/order_payments").drop("header"))
+        assert ("_a.csv", "bad_number", 'o3,"12,50",1,') in quarantined
+
+    def test_a_record_that_goes_missing_fails_the_job(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(delivered, "stamp_ingestion", lambda rows: rows.limit(1))
+        with pytest.raises(delivered.RecordsLost, match="_a.csv is off by -1"):
+            delivered.ingest_deliveries(spark, write_files(tmp_path, self.FILES), str(tmp_path))
+
+
 class TestSql:
     def test_a_file_may_have_a_mark_comments_and_a_semicolon(self, spark, tmp_path):
         text = "\ufeff-- it's;\nWITH s AS (FROM sellers) SELECT '{a};', count(*) FROM s; -- end"
@@ -208,7 +290,7 @@ class TestSourceDatabase:
             profile = source_database.extract_source_database(spark, database, str(tmp_path))
         for table, *figures in rows_of(profile):
             rows = rows_of(Marketplace(spark, awkward_export).raw(table))
-            landed = read_declared(spark, str(tmp_path / "rds" / table), SPECS[table])
+            landed = read_csv(spark, str(tmp_path / "rds" / table), SPECS[table].schema)
             assert bag(landed) == bag(rows)
             assert figures == [len(rows), len(set(rows)), sum(row.count(None) for row in rows)]
 

@@ -1,6 +1,7 @@
 """The shape of query plans, which decides whether the jobs hold at scale."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from marketlake.plans.colocated import colocate_orders
 from marketlake.plans.lake import clean_source
 from marketlake.plans.refined import REFINED_TABLES
 from marketlake.plans.trusted import trusted_orders
-from marketlake.reports import categories, payments, products, reputation
+from marketlake.reports import categories, delivery, payments, products, reputation, reviews, sellers
 from marketlake.session import settings
 from marketlake.sources.catalog import read_tables
 from marketlake.specs import ORDER_ITEMS, ORDER_PAYMENTS, SELLERS, SPECS
+from marketlake.streaming import standing
+from marketlake.workspace import materialize
 from tests.builders import bag, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -60,7 +63,7 @@ def test_bucketed_orders_are_joined_without_a_shuffle(spark, small_export, tmp_p
     trusted, bucketed = str(tmp_path / "trusted"), str(tmp_path / "bucketed")
     clean_source(spark, small_export, trusted, [ORDER_ITEMS, ORDER_PAYMENTS, SELLERS])
     for _ in range(2):
-        outcome = colocate_orders(spark, trusted, bucketed, "colocated", buckets=4)
+        outcome = colocate_orders(spark, trusted, "colocated", 4, bucketed)
 
     findings = payment_reconciliation(spark, read_tables(spark, "colocated", SPECS))
 
@@ -69,9 +72,44 @@ def test_bucketed_orders_are_joined_without_a_shuffle(spark, small_export, tmp_p
     assert bag(findings) == bag(payment_reconciliation(spark, small_export))
 
 
+def test_published_reports_move_no_bucketed_order(spark, small_export, tmp_path, plan_of):
+    clean_source(spark, small_export, str(tmp_path))
+    colocate_orders(spark, str(tmp_path), "published", buckets=4)
+    tables = read_tables(spark, "published", SPECS)
+    for report in (
+        reviews.negative_reviews_by_category,
+        delivery.delivery_vs_score,
+        partial(sellers.top_sellers, min_orders=1),
+        reviews.rating_by_category,
+    ):
+        with settings(spark, NO_BROADCASTS):
+            assert not re.search("Exchange.*order_id", plan_of(report(spark, tables), "simple"))
+        assert rows_of(report(spark, tables)) == rows_of(report(spark, small_export))
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 10])
+def test_a_batch_never_shuffles_a_standing_table(spark, plan_of, monkeypatch, pushed_keys):
+    monkeypatch.setattr(standing, "MAX_PUSHED_KEYS", pushed_keys)
+    table = standing.StandingTable(spark.range(1_000).selectExpr("id AS key", "-id AS x"), "key")
+    with settings(spark, NO_BROADCASTS):
+        joined = table.joined_to(materialize(spark.range(4).selectExpr("id DIV 3 AS key")))
+        plan = plan_of(joined, "simple")
+    assert bag(joined) == bag([(0, 0)] * 3 + [(1, -1)])
+    if pushed_keys:
+        assert "PushedFilters: [In(key, [0,1])" in plan
+    else:
+        # What lies between the join with the batch's keys and the scan of the table.
+        assert "Exchange" not in re.search(r"(?s)LeftSemi(.*?)Bucketed: true", plan)[1]
+
+
+def test_the_product_sketch_keeps_the_partitions_of_its_scan(spark, small_export, plan_of):
+    plan = plan_of(products.approx_best_selling_products(spark, small_export), "simple")
+    assert "SPARK_PARTITION_ID" in plan and "Coalesce" not in plan
+
+
 def test_a_table_with_a_hot_order_is_not_bucketed(spark, awkward_export, tmp_path):
     clean_source(spark, awkward_export, str(tmp_path), [ORDER_ITEMS])
-    outcome = colocate_orders(spark, str(tmp_path), str(tmp_path / "bucketed"), "hot", buckets=16)
+    outcome = colocate_orders(spark, str(tmp_path), "hot", buckets=16)
     assert rows_of(outcome) == [("order_items", False)]
     assert not spark.table("hot.order_items").isEmpty()
 

@@ -4,6 +4,7 @@ import csv
 import itertools
 import json
 import os
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,12 +18,13 @@ from marketlake.audits.files import (
     file_manifest,
 )
 from marketlake.session import settings
-from marketlake.sources import geojson
-from marketlake.sources.csv_tables import read_csv, read_declared, write_csv
-from marketlake.sources.deliveries import scan_folder
-from marketlake.sources.jdbc import Database, embedded_database, key_ranges
+from marketlake.sources import geojson, listing
+from marketlake.sources.csv_tables import read_as_written, read_csv, scan_large_file, write_csv
+from marketlake.sources.deliveries import read_pieces, scan_folder
+from marketlake.sources.jdbc import Database, embedded_database
 from marketlake.sources.json_lines import write_json
-from marketlake.sources.listing import list_files
+from marketlake.sources.large_csv import UnclosedQuote
+from marketlake.sources.listing import FileSet, list_files
 from marketlake.sources.parquet import write_table
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import SELLERS
@@ -43,6 +45,17 @@ def awkward(spark):
     return summary_table(spark, ROWS, COLUMNS)
 
 
+@pytest.fixture(params=["mounted", "store"])
+def address(request, spark, tmp_path):
+    """Gives the URI of a test's folder, as a local one or behind another Hadoop file system."""
+    if request.param == "mounted":
+        return lambda folder: f"file://{folder}/"
+    store = f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./in", tmp_path.as_uri())
+    spark.conf.set(f"fs.viewfs.mounttable.{store}.link./in", tmp_path.as_uri())
+    return lambda folder: f"viewfs://{store}/in/{os.path.relpath(folder, tmp_path)}"
+
+
 class TestCsv:
     def test_values_survive_and_a_second_write_replaces_the_first(self, spark, awkward, tmp_path):
         for _ in range(2):
@@ -52,13 +65,13 @@ class TestCsv:
     def test_a_declared_type_keeps_the_zero_that_inference_loses(self, spark, tmp_path):
         text = "\ufeffExtra, Seller Zip Code Prefix ,SELLER_ID\r\n7,01037,s1\r\n"
         path = write_files(tmp_path, {"sellers.csv": text})
-        assert rows_of(read_declared(spark, path, SELLERS)) == [("7", "01037", "s1")]
+        assert rows_of(read_as_written(spark, path, SELLERS)) == [("7", "01037", "s1")]
         assert rows_of(read_csv(spark, path)) == [(7, 1037, "s1")]
 
     def test_files_with_different_headers_are_not_mixed_up(self, spark, tmp_path):
         files = {"a.csv": "seller_id,seller_city\ns,c\n", "b.csv": "seller_city,seller_id\nc,s\n"}
         with pytest.raises(Exception, match="CSV header does not conform"):
-            read_declared(spark, write_files(tmp_path, files), SELLERS).collect()
+            read_as_written(spark, write_files(tmp_path, files), SELLERS).collect()
 
 
 class TestLargeCsv:
@@ -82,19 +95,58 @@ class TestLargeCsv:
         with settings(spark, TINY_PARTITIONS | {"spark.sql.files.maxPartitionBytes": "20k"}):
             assert bag(read_csv(spark, str(tmp_path), awkward.schema)) == bag(ROWS)
 
+    @pytest.mark.parametrize("sizes", [{}, TINY_PARTITIONS], ids=["small", "large"])
     @pytest.mark.parametrize(
-        ("start", "problem"),
+        ("written", "line_end", "value"),
         [
-            ('first,amount,last\n5" disk,1,a\n3" disk,2,b\n', "Broken quoting"),
-            ("last,amount,first\n", "Unexpected header"),
+            ('"y\nz"', "\n", "y\nz"),
+            ('"a\r\nb\r"', "\r\n", "a\r\nb\r"),
+            ('tv 32" wide', "\r\n", 'tv 32" wide'),
         ],
     )
-    def test_a_damaged_file_fails_rather_than_loses_rows(self, spark, tmp_path, start, problem):
+    def test_size_changes_neither_rows_nor_types(
+        self, spark, tmp_path, sizes, written, line_end, value
+    ):
+        lines = ["n,size,note", *(f'{n},{n}",{written}' for n in range(1_500))]
+        path = write_files(tmp_path, {"table.csv": line_end.join(lines)})
+        with settings(spark, sizes):
+            assert bag(read_csv(spark, path)) == bag((n, f'{n}"', value) for n in range(1_500))
+
+    @pytest.mark.parametrize("sizes", [{}, TINY_PARTITIONS], ids=["small", "large"])
+    @pytest.mark.parametrize(
+        ("header", "end", "problem"),
+        [
+            ("first,amount,last", 'x,1,"open\n', "ends inside a quoted field"),
+            ("last,amount,first", "", "header does not conform"),
+            ("first,amount,last", 'x,"12,50",y', "no double: 12,50"),
+        ],
+    )
+    def test_a_damaged_file_fails_rather_than_loses_rows(
+        self, spark, tmp_path, sizes, header, end, problem
+    ):
         # The damage is made up for the test.
-        path = write_files(tmp_path, {"large.csv": start + 'x,1,"y\nz"\n' * 4_000})
-        with settings(spark, TINY_PARTITIONS), pytest.raises(PySparkException, match=problem):
+        path = write_files(tmp_path, {"large.csv": f"{header}\n" + 'x,1,"y\nz"\n' * 2_000 + end})
+        with settings(spark, sizes), pytest.raises((PySparkException, UnclosedQuote), match=problem):
             read_csv(spark, path, StructType.fromDDL(COLUMNS)).collect()
 
+    def test_a_field_longer_than_a_tasks_share_is_read_whole(self, spark, tmp_path):
+        pasted = 'id,note\r\n7,"looks like a record"\n\n' * 400
+        quoted = pasted.replace('"', '""')
+        text = f'\ufeff\nid,note\r\n05,"{quoted}"\r\n\r\n,""\n5" x,"a\nb",surplus\r\n  \n'
+        path = write_files(tmp_path, {"one.csv": text}) + "/one.csv"
+        assert bag(scan_large_file(spark, path, task_bytes=1_000)) == bag(
+            [("05", pasted), (None, ""), ('5" x', "a\nb"), ("  ", None)]
+        )
+
+    def test_the_pieces_of_a_file_are_exactly_its_text(self, spark, tmp_path):
+        body = 'é,"x\r\n""y"""\r\n\n3" disk,z\n' * 600
+        files = {"a.csv": body, "b.csv": f"\ufeff{body}", "_c.csv": f"\ufeff{body}end", "d.csv": ""}
+        with settings(spark, TINY_PARTITIONS):
+            pieces = read_pieces(spark, FileSet(spark, write_files(tmp_path, files), ".csv"))
+        pieces = pieces.orderBy("piece").collect()
+        assert len(pieces) > 12
+        assert {n: "".join(p.content for p in pieces if p.path == n) for n in files} == files
+
 
 def test_json_lines_keep_values_and_write_times_in_utc(spark, awkward, tmp_path):
     assert bag(write_json(awkward, str(tmp_path))) == bag(ROWS)
@@ -123,14 +175,17 @@ class TestDatabase:
             for readers in (1, 2, 7):
                 assert bag(database.read_table(spark, "notes", "first", readers)) == bag(ROWS)
 
-    def test_readers_take_equal_ranges_of_hexadecimal_ids(self):
-        assert key_ranges("id", 3) == [
-            "id < '555555' OR id IS NULL",
-            "id >= '555555' AND id < 'aaaaaa'",
-            "id >= 'aaaaaa'",
-        ]
-        with pytest.raises(ValueError, match="At least one reader"):
-            key_ranges("id", 0)
+    def test_readers_get_equal_shares_of_hot_and_prefixed_keys(self, spark):
+        keys = ["it's hot", "it's hot", None, "ORDER-{}"]
+        rows = [(keys[n % 4] and keys[n % 4].format(n), n if n % 9 else None) for n in range(600)]
+        with embedded_database(spark) as database:
+            database.replace_table(summary_table(spark, rows, "id STRING, part INT"), "skewed")
+            table = database.read_table(spark, "skewed", "id", readers=6)
+            found = rows_of(table.selectExpr("*", "spark_partition_id()"))
+            with pytest.raises(ValueError, match="At least one reader"):
+                database.read_table(spark, "skewed", "id", readers=0)
+        assert bag(row[:2] for row in found) == bag(rows)
+        assert max(bag(row[2:] for row in found).values()) < 1.5 * len(rows) / 6
 
     def test_properties_are_not_shown(self):
         # The password is made up for the test.
@@ -158,12 +213,13 @@ class TestGeoJson:
 
 
 class TestListing:
-    def test_every_file_is_listed_at_any_depth(self, spark, tmp_path):
+    def test_every_file_is_listed_at_any_depth(self, spark, tmp_path, address, monkeypatch):
+        monkeypatch.setattr(listing, "PAGE_ENTRIES", 3)
         files = {"top.csv": "é", "a/empty": "", "a/b c/ç%20+.csv": "abc", "a/_SUCCESS": ""}
         root = write_files(tmp_path / "a root", files | {"a/.empty.crc": "x"})
         for name in files:
             os.utime(f"{root}/{name}", (0, 86_400.75))
-        assert bag(list_files(spark, f"file://{root}/")) == bag(
+        assert bag(list_files(spark, address(root))) == bag(
             (name, len(text.encode()), utc(1970, 1, 2)) for name, text in files.items()
         )
 
@@ -196,6 +252,25 @@ class TestDeliveries:
         assert rows_of(spark.read.json(str(rejects))) == [("clash.csv", ["Id", "id"])]
         assert "Rejected 1 files" in caplog.text
 
+    def test_no_name_hides_a_file_from_any_reader(self, spark, tmp_path, address):
+        names = ["a", "_late", ".b", "_in/c %20+"]
+        if address(tmp_path).startswith("file:"):
+            names.append("at 10:30")
+        files = {f"sellers/{name}.csv": "seller_id\ns\n" for name in [*names, "_temporary/0/part"]}
+        files |= {f"states/{name}.geojson": boundaries() for name in names}
+        folder = write_files(tmp_path / "odd", files | {"sellers/_SUCCESS": "", "states/_RUN": "{}"})
+        root, expected = address(folder), sorted(name.rpartition("/")[2] for name in names)
+
+        def stems(rows):
+            return sorted(name.rpartition(".")[0] for (name, *_) in rows_of(rows))
+
+        records = scan_folder(spark, f"{root}/sellers", SELLERS.schema, str(tmp_path / "rejects"))
+        assert stems(records) == expected
+        assert stems(file_manifest(spark, delivered_files(spark, root))) == expected
+        assert stems(geojson.read_features(spark, f"{root}/states").where("position = 1")) == expected
+        status = ("sellers", "loaded", len(names), len(names))
+        assert status in rows_of(expected_tables_status(spark, root))
+
     def test_missing_tables_are_skipped(self, spark, root, caplog):
         status = {table: rest for table, *rest in rows_of(expected_tables_status(spark, root))}
         assert status.pop("order_reviews") == ["loaded", 3, 5]
