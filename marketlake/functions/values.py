@@ -22,7 +22,8 @@ def is_misfit(name: str, kind: DataType) -> Column:
 def parsed_strictly(name: str, kind: DataType) -> Column:
     """`parsed`, but a misfit fails the job."""
     text = F.col(quoted(name))
-    problem = F.concat(F.lit(f"Column {name} holds a value that is no {kind.simpleString()}: "), text)
+    message = f"Column {name} holds a value that is no {kind.simpleString()}: "
+    problem = F.concat(F.lit(message), text)
     return F.coalesce(parsed(name, kind), F.when(text != "", F.raise_error(problem)))
 
 

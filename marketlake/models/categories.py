@@ -86,7 +86,7 @@ def forecast_category_orders(
 
 
 def _trading_months(market: Marketplace, horizon: range) -> DataFrame:
-    """`total_orders` of each named category in the `horizon` and each earlier `month` with trade."""
+    """`total_orders` per named category, in the `horizon` and each earlier `month` with trade."""
     sold = Snapshot(
         orders_per_category(market, month_number(PURCHASE_TIME)).where(
             F.col("category").isNotNull() & (F.col("month") < horizon.stop)

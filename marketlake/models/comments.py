@@ -76,10 +76,13 @@ def complaint_topics(
     """
     market = Marketplace(spark, source)
     comments = materialize(
-        _comments(market).select("order_id", "is_negative", F.array_distinct("words").alias("words"))
+        _comments(market)
+        .withColumn("words", F.array_distinct("words"))
+        .select("order_id", "is_negative", "words")
     )
     negative = comments.where("is_negative")
-    complaints = materialize(negative.select("order_id", F.transform("words", _slot).alias("slots")))
+    slots = F.transform("words", _slot).alias("slots")
+    complaints = materialize(negative.select("order_id", slots))
     themes = Themes.fit(complaints, _background(comments.where("NOT is_negative")), topics, SEED)
     top_words = F.lit(_top_words(themes, negative, words_shown))
 
@@ -106,7 +109,8 @@ def _slot(word: Column) -> Column:
 
 
 def _word_uses(comments: DataFrame) -> DataFrame:
-    return comments.select(F.explode("words").alias("word")).withColumn("slot", _slot(F.col("word")))
+    uses = comments.select(F.explode("words").alias("word"))
+    return uses.withColumn("slot", _slot(F.col("word")))
 
 
 def _background(comments: DataFrame) -> np.ndarray:

@@ -104,4 +104,5 @@ def clean(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     rows = with_clean_names(rows)
     require_keys(rows, spec)
-    return cast_timestamps(cast_declared(drop_blank_keys(rows, spec.keys), spec.columns), spec.times)
+    keyed = drop_blank_keys(rows, spec.keys)
+    return cast_timestamps(cast_declared(keyed, spec.columns), spec.times)

@@ -123,10 +123,11 @@ class CooccurrenceGraph:
             # 128 bits that identify a set of groups, without gathering the set in one place.
             fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)))
             classes = materialize(large.groupBy("node").agg(fingerprint.alias("class")))
-            class_groups = lookup(large, classes, "node").select("class", "main", "group").distinct()
+            class_groups = lookup(large, classes, "node")["class", "main", "group"].distinct()
             added = materialize(_beyond_main(class_groups, class_groups, "class"))
             sizes = classes.groupBy(F.col("class").alias("other")).count()
-            gains = lookup(added, sizes, "other").groupBy("class").agg(F.sum("count").alias("neighbours"))
+            gained = F.sum("count").alias("neighbours")
+            gains = lookup(added, sizes, "other").groupBy("class").agg(gained)
             parts.append(lookup(classes, gains, "class"))
 
             both = ["class", "other_class"]

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlake.shipping import ship_library
 
@@ -64,7 +63,8 @@ class Themes:
                 mix = pa.ListArray.from_arrays(offsets, chances.T.ravel(), mask=is_plain)
                 yield batch.drop_columns("slots").append_column("mix", mix)
 
-        return texts.mapInArrow(with_mix, f"{texts.drop('slots').schema.toDDL()}, mix ARRAY<DOUBLE>")
+        others = texts.drop("slots").schema.toDDL()
+        return texts.mapInArrow(with_mix, f"{others}, mix ARRAY<DOUBLE>")
 
     def _explain(self, texts: pa.ListArray) -> tuple[np.ndarray, ...]:
         """The text and slot of each word, and each theme's part in each text and in each word."""
@@ -95,7 +95,7 @@ class Themes:
         sums = np.full((count, width + 1), 1e-9)
         sums.flat[cells.to_numpy()] += amounts.to_numpy()
         words, shares = sums[:, :-1], sums[:, -1]
-        return replace(self, words=words / words.sum(1, keepdims=True), shares=shares / shares.sum())
+        return Themes(self.background, words / words.sum(1, keepdims=True), shares / shares.sum())
 
     def _without_repeats(self) -> Themes:
         """Join themes with much the same words: asked for too many, the model repeats itself."""

@@ -11,6 +11,7 @@ from marketlake.functions.object_keys import is_data_file
 from marketlake.operators.joins import join_groups
 from marketlake.sources import catalog, storage
 from marketlake.sources.listing import list_files
+from marketlake.sources.parquet import STREAM_LOG
 from marketlake.sources.stored_table import (
     FILE_NUMBER,
     NO_MONTH_FOLDER,
@@ -23,14 +24,16 @@ from marketlake.sources.summaries import summary_table
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def compact_table(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_table(
+    spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Leave each month of a table with no more files than its size needs, changing no row.
 
     Pending changes are folded in first, and months that have few enough files keep them. A table
     without month folders is treated as its null month. A stopped job can be started again.
     Returns each `month` with its `files_before`, `bytes_before` and `files_after`.
     """
-    if storage.exists(spark, storage.child(path, "_spark_metadata")):
+    if storage.exists(spark, storage.child(path, STREAM_LOG)):
         raise UnfinishedTable(f"{path} belongs to a stream, whose log names each of its files")
     table = StoredTable.at(spark, path)
     table.fold()

@@ -79,7 +79,7 @@ def trend_chart(spark: SparkSession, refined_root: str, *, n: int = 5) -> DataFr
 
 
 def chart_cells(chart: DataFrame) -> DataFrame:
-    """A `trend_chart` in fixed columns: each `year_month` with each column's place, name and cell."""
+    """A `trend_chart` in fixed columns: per `year_month`, each column's place, name and cell."""
     names = chart.columns[1:]
     places = [f"cell_{position}" for position in range(len(names))]
     cells = F.array(*places).cast("array<double>")

@@ -92,8 +92,11 @@ def _numbers(spec: TableSpec) -> list[str]:
 
 
 def _judged_records(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each record's fields as text, its `_outcome`, and unless it is trusted, how it was written."""
-    used = files.where(~F.col("collides")).select(F.explode("names")).distinct().collect()
+    """Each record's fields as text, its `_outcome`, and unless trusted, how it was written."""
+    # Only files that can have trusted records add columns, so one without a header adds none.
+    is_keyed = F.size(F.array_except(F.lit(list(spec.keys)), "names")) == 0
+    usable = files.where(is_keyed & ~F.col("collides"))
+    used = usable.select(F.explode("names")).distinct().collect()
     names = [*spec.columns, *sorted({name for (name,) in used} - set(spec.columns))]
 
     def column_for(name: str) -> str:

@@ -99,19 +99,20 @@ def refresh_monthly_orders(spark: SparkSession, source: Source, refined_root: st
 def _publish_months(
     spark: SparkSession, source: Source, orders: DataFrame, table: StoredTable
 ) -> list[str]:
-    """Recount the months whose order ids are not those that the table's note remembers."""
+    """Recount the months whose order ids are not those that the table's note remembers.
+
+    A table without the note, as a full run or a stopped one leaves it, is published anew.
+    """
     month, note = year_month(PURCHASE_TIME), storage.child(table.path, "_ORDERS")
     checksum = F.sum(F.xxhash64("order_id").cast("decimal(38, 0)")).cast("string")
     current = dict(orders.groupBy(month).agg(checksum).toDF("month", "ids").dropna().collect())
     table.recover()
-    if not table.exists():
+    counted = storage.read_note(spark, note)
+    if counted is None:
         table.write(monthly_orders(Marketplace(spark, source, orders=orders)))
         storage.write_note(spark, note, current)
         return sorted(current)
 
-    folders = (name.partition("=")[2] for name in storage.names_in(spark, table.path))
-    unknown = {name: "" for name in folders if name[:1].isdigit()}
-    counted = storage.read_note(spark, note) or unknown
     months = sorted(name for name in {*current, *counted} if current.get(name) != counted.get(name))
     affected = {"orders": orders.where(is_in_months(month, months))}
     # Picking out the items first is one more join, which pays only if it leaves few of them.

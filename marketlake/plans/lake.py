@@ -172,7 +172,7 @@ def refresh_dashboard(
 def refresh_trend_chart(
     spark: SparkSession, source: Source, *, lake_root: str | None = None
 ) -> DataFrame:
-    """Publish the monthly category table, and return the cells of the chart that is read from it."""
+    """Publish the monthly category table, and return the cells of the chart read from it."""
     lake = Lake.at(spark, lake_root)
     published = StoredTable(spark, storage.child(lake.refined, MONTHLY_ORDERS.folder))
     published.write(MONTHLY_ORDERS.report(spark, source))

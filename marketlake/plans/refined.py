@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.concurrency import once, run_each
@@ -19,7 +19,6 @@ from marketlake.reports.relations import product_categories, review_totals
 from marketlake.reports.reviews import negative_reviews_by_category
 from marketlake.reports.sellers import top_sellers
 from marketlake.sources import storage
-from marketlake.sources.parquet import write_counted
 from marketlake.sources.stored_table import StoredTable
 from marketlake.sources.summaries import summary_table
 from marketlake.specs import GEOLOCATION, MARKETPLACE_TABLES
@@ -110,8 +109,9 @@ def build_refined(
         def write() -> dict:
             started = time.monotonic()
             ready = {block.__name__: shared[block]() for block in table.blocks if block in shared}
-            rows = write_counted(table.report(spark, trusted | ready), path)
-            return {"rows": rows, "seconds": round(time.monotonic() - started, 2)}
+            rows, written = table.report(spark, trusted | ready), Observation()
+            StoredTable(spark, path).write(rows.observe(written, F.count("*").alias("rows")))
+            return {**written.get, "seconds": round(time.monotonic() - started, 2)}
 
         figures = run.once(spark, path, write)
         return table.question, table.folder, figures["rows"], path, figures["seconds"]

@@ -110,7 +110,7 @@ def seasonality_by_category(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def with_empty_months(sold: DataFrame, calendar: Column) -> DataFrame:
-    """`orders_per_category` with 0 for each category in the other months of the array `calendar`."""
+    """`orders_per_category`, with 0 for each category in the other months of the `calendar`."""
     every_month = sold.select("category").distinct().withColumn("month", F.explode(calendar))
     return (
         stack([sold, every_month])

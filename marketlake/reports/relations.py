@@ -196,7 +196,8 @@ def payment_totals(market: Marketplace) -> DataFrame:
 
 def review_totals(market: Marketplace, max_score: int = HIGHEST_NEGATIVE_SCORE) -> DataFrame:
     """Per `order_id`: `reviews`, `scores` (those not null), `score_sum` and `negatives`."""
-    if max_score == HIGHEST_NEGATIVE_SCORE and (ready := market.prepared("review_totals")) is not None:
+    ready = market.prepared("review_totals")
+    if ready is not None and max_score == HIGHEST_NEGATIVE_SCORE:
         return ready
     return (
         market["order_reviews"]

@@ -24,6 +24,10 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _description(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
+
+
 def _unregister(spark: SparkSession, name: str) -> None:
     """Free a name. A managed table is refused, since dropping it would delete its data."""
     if spark.catalog.tableExists(name):
@@ -56,13 +60,14 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
         months = f"PARTITIONED BY ({quoted(month_column)})" if versioning and month_column else ""
         spark.sql(
             f"CREATE TABLE {name} {columns} USING parquet {months}"
-            f" COMMENT {_literal(description)} LOCATION {_literal(storage.qualified(spark, folder))}"
+            f" COMMENT {_literal(description)}"
+            f" LOCATION {_literal(storage.qualified(spark, folder))}"
         )
         if month_column:
             spark.catalog.recoverPartitions(name)
 
+    parts = [_identifier(database, f"{table}__{part}") for part in ("stored", "changes")]
     if stored.has_changes():
-        parts = [_identifier(database, f"{table}__{part}") for part in ("stored", "changes")]
         create(parts[0], path, stored.month_column)
         create(parts[1], stored.changes_path, None)
         _unregister(spark, name)
@@ -70,6 +75,9 @@ def register_table(spark: SparkSession, database: str, table: str, path: str) ->
         spark.sql(f"CREATE VIEW {name} COMMENT {_literal(description)} AS {query}")
     else:
         create(name, path, stored.month_column)
+        for part in parts:
+            if _description(spark, part) == description:
+                _unregister(spark, part)
     storage.write_note(spark, storage.child(_names_folder(path), f"{database}.{table}"), {})
 
 
@@ -77,8 +85,8 @@ def refresh_names(spark: SparkSession, path: str) -> None:
     """Let every name that still points at the rewritten folder `path` show its new rows."""
     for noted in storage.names_in(spark, _names_folder(path)):
         database, _, table = noted.partition(".")
-        name, description = _identifier(database, table), _POINTS_AT + storage.qualified(spark, path)
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == description:
+        description = _description(spark, _identifier(database, table))
+        if description == _POINTS_AT + storage.qualified(spark, path):
             register_table(spark, database, table, path)
 
 

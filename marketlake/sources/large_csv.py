@@ -92,7 +92,7 @@ def _chunks(lines: DataFrame, path: Column) -> DataFrame:
             F.monotonically_increasing_id().alias("line"),
             "value",
         )
-        .groupBy("path", "size_bytes", "block", F.expr(f"line DIV {LINES_PER_CHUNK}").alias("chunk"))
+        .groupBy("path", "size_bytes", "block", F.expr(f"line DIV {LINES_PER_CHUNK} AS chunk"))
         .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
         .withColumns(
             {
@@ -116,7 +116,7 @@ def _plan(chunks: DataFrame) -> DataFrame:
     opens, stays_open, is_inside = F.col("opens"), F.col("stays_open"), F.col("is_inside")
     settled_at = F.last(F.when(opens == stays_open, F.col("turns")), ignorenulls=True).over(before)
     starts_piece = ~is_inside | F.col("rest_of_record").isNotNull()
-    is_last = F.lead("chunk").over(in_file).isNull()
+    is_first, is_last = (beside("chunk").over(in_file).isNull() for beside in (F.lag, F.lead))
     # Reading lines drops the three bytes of a byte-order mark, and adds a missing last line end.
     unread = F.col("size_bytes") - F.sum("bytes").over(Window.partitionBy("path"))
     return (
@@ -128,7 +128,7 @@ def _plan(chunks: DataFrame) -> DataFrame:
             F.count_if(starts_piece).over(in_file).alias("piece"),
             or_zero(F.count_if(starts_piece).over(before)).alias("previous_piece"),
             F.when(is_inside, F.coalesce("rest_of_record", "bytes")).otherwise(0).alias("skipped"),
-            F.when((F.row_number().over(in_file) == 1) & unread.isin(2, 3), BYTE_ORDER_MARK).alias("mark"),
+            F.when(is_first & unread.isin(2, 3), BYTE_ORDER_MARK).alias("mark"),
             (is_last & unread.isin(-1, 2)).alias("lacks_line_end"),
             (is_last & F.when(is_inside, stays_open).otherwise(opens)).alias("is_unclosed"),
         )

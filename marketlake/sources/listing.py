@@ -1,4 +1,4 @@
-"""Listing a tree of files without opening them, and reading the listed files whatever their names."""
+"""Listing a tree of files without opening them, and reading them whatever their names."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def _mounted_levels(spark: SparkSession, root: str) -> Iterator[DataFrame]:
 
     def list_folders(batches):
         folders = (folder for batch in batches for folder in batch["path"].to_pylist())
-        for page in batched((entry for folder in folders for entry in entries(folder)), PAGE_ENTRIES):
+        for page in batched(chain.from_iterable(map(entries, folders)), PAGE_ENTRIES):
             yield pa.RecordBatch.from_pylist(list(page))
 
     folders, count = summary_table(spark, [("",)], "path STRING"), 1

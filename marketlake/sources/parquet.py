@@ -5,50 +5,57 @@ from __future__ import annotations
 import json
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketlake.functions.text import quoted
 from marketlake.sources import storage
 
+# The folder in which a stream lists the files that it has finished.
+STREAM_LOG = "_spark_metadata"
+
 # Where Spark notes the schema of the files that it writes.
 _SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
+_SCHEMA_CONVERTER = (
+    "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
+)
 
 
-def _first_file_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The schema in the footer of a file, or of a flat folder's first. It takes no Spark job."""
+def _first_file(spark: SparkSession, path: str):
+    """The status of a file whose schema is that of the whole table, if one can stand for it."""
     file_system, location = storage.resolve(spark, path)
-    if not file_system.exists(location) or spark.conf.get("spark.sql.parquet.mergeSchema") == "true":
+    if (
+        spark.conf.get("spark.sql.parquet.mergeSchema") == "true"
+        or not file_system.exists(location)
+        or storage.exists(spark, storage.child(path, STREAM_LOG))
+    ):
         return None
-    entries, java = file_system.listStatusIterator(location), partial(getattr, spark._jvm)
+    entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         entry = entries.next()
-        if entry.getPath().getName().startswith(("_", ".")):
-            continue
-        if entry.isDirectory():
-            return None
-        footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(
-            file_system.getConf(),
-            entry,
-            java("org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS,
-        )
-        metadata = footer.getFileMetaData()
-        schema = metadata.getKeyValueMetaData().get(_SPARK_SCHEMA_KEY)
-        if schema is None:
-            converter = java(
-                "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
-            )(spark._jsparkSession.sessionState().conf())
-            schema = converter.convert(metadata.getSchema()).json()
-        return StructType.fromJson(json.loads(schema))
+        if not entry.getPath().getName().startswith(("_", ".")):
+            return entry if entry.isFile() and entry.getLen() else None
     return None
 
 
+def _schema_of(spark: SparkSession, file) -> StructType:
+    """The schema in a file's footer. Spark would start a job to read it."""
+    java = partial(getattr, spark._jvm)
+    no_rows = java("org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), file, no_rows).getFileMetaData()
+    schema = footer.getKeyValueMetaData().get(_SPARK_SCHEMA_KEY)
+    if schema is None:
+        converter = java(_SCHEMA_CONVERTER)(spark._jsparkSession.sessionState().conf())
+        schema = converter.convert(footer.getSchema()).json()
+    return StructType.fromJson(json.loads(schema))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table. A `schema` fixes the type and place of a partition column."""
     if schema is None:
-        own = _first_file_schema(spark, path)
-        return (spark.read.schema(own) if own else spark.read).parquet(path)
+        file = _first_file(spark, path)
+        return (spark.read.schema(_schema_of(spark, file)) if file else spark.read).parquet(path)
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
@@ -66,10 +73,3 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
         path, mode="overwrite", compression="snappy"
     )
     return read_table(rows.sparkSession, path, rows.schema)
-
-
-def write_counted(rows: DataFrame, path: str) -> int:
-    """`write_table`, returning the number of rows as counted during the write itself."""
-    written = Observation()
-    write_table(rows.observe(written, F.count("*").alias("rows")), path)
-    return written.get["rows"]

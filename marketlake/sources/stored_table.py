@@ -37,13 +37,15 @@ Month = str | None
 
 _CURRENT_ROWS = """
     WITH newest AS (
-        SELECT row.* FROM (SELECT max_by(struct({columns}), {age}) AS row FROM {changes} GROUP BY {keys})
+        SELECT row.*
+        FROM (SELECT max_by(struct({columns}), {age}) AS row FROM {changes} GROUP BY {keys})
     )
     SELECT {columns} FROM {stored} AS old
     LEFT ANTI JOIN newest AS new ON {same_key} AND NOT {old_is_newer}
     UNION ALL
     SELECT {columns} FROM newest AS new
-    LEFT ANTI JOIN (SELECT * FROM {stored} WHERE {is_versioned}) AS old ON {same_key} AND {old_is_newer}
+    LEFT ANTI JOIN (SELECT * FROM {stored} WHERE {is_versioned}) AS old
+    ON {same_key} AND {old_is_newer}
 """
 
 
@@ -104,21 +106,23 @@ class StoredTable:
         for _, load in cls(spark, path).pending_loads():
             return cls(spark, path, load["month_column"])
         folders = storage.matching(spark, storage.child(path, "*=*"))
-        return cls(spark, path, folders[0].rpartition("/")[2].partition("=")[0] if folders else None)
+        month_column = folders[0].rpartition("/")[2].partition("=")[0] if folders else None
+        return cls(spark, path, month_column)
 
     @property
     def changes_path(self) -> str:
         return storage.child(self.path, "_changes", "rows")
 
-    def month_count(self) -> int:
-        return len(storage.matching(self.spark, storage.child(self.path, f"{self.month_column}=*")))
-
     def exists(self) -> bool:
-        return self.month_count() > 0 if self.month_column else storage.exists(self.spark, self.path)
+        if self.month_column:
+            return bool(storage.matching(self.spark, self._month_folder("*")))
+        return storage.exists(self.spark, self.path)
 
     def versioning(self) -> Versioning | None:
         note = storage.read_note(self.spark, storage.child(self.path, "_changes", "_TABLE"))
-        return note and Versioning(StructType.fromJson(note["schema"]), note["keys"], note["version"])
+        if note is None:
+            return None
+        return Versioning(StructType.fromJson(note["schema"]), note["keys"], note["version"])
 
     def has_changes(self) -> bool:
         return storage.exists(self.spark, storage.child(self.changes_path, "_UNFOLDED"))
@@ -126,7 +130,7 @@ class StoredTable:
     def pending_loads(self) -> list[tuple[str, dict]]:
         """The folder and the note of each replacement that is only partly applied."""
         notes = storage.matching(self.spark, storage.child(self._loads, "*", "pending"))
-        loads = ((note.removesuffix("/pending"), storage.read_note(self.spark, note)) for note in notes)
+        loads = ((n.removesuffix("/pending"), storage.read_note(self.spark, n)) for n in notes)
         return [(folder, load) for folder, load in loads if load]
 
     def read(self) -> DataFrame:
@@ -134,7 +138,7 @@ class StoredTable:
         versioning, has_changes = self.versioning(), self.has_changes()
         is_uncommitted = storage.exists(self.spark, storage.child(self.path, "_temporary"))
         if is_uncommitted or self.pending_loads() or (has_changes and not versioning):
-            raise UnfinishedTable(f"{self.path} is not completely written: let its job finish first")
+            raise UnfinishedTable(f"{self.path} is not completely written: let its job finish")
         stored = self._stored(versioning)
         if not has_changes:
             return stored
@@ -262,5 +266,7 @@ class StoredTable:
 
     def _empty_month(self, like: DataFrame, month: Month) -> None:
         """Leave a month with a schema and no rows, which a partitioned write cannot do."""
-        folder = storage.child(self.path, f"{self.month_column}={month or NO_MONTH_FOLDER}")
-        write_table(like.drop(self.month_column).limit(0), folder)
+        write_table(like.drop(self.month_column).limit(0), self._month_folder(month))
+
+    def _month_folder(self, month: Month) -> str:
+        return storage.child(self.path, f"{self.month_column}={month or NO_MONTH_FOLDER}")

@@ -83,7 +83,7 @@ def test_a_stopped_fold_blocks_readers_until_the_next_load(spark, tmp_path, tabl
 class TestCompaction:
     def load(self, spark, path, *layout):
         month = F.element_at(F.lit(["2018-01", None]), (F.col("id") % 2 + 1).cast("int"))
-        rows = spark.range(0, 600, numPartitions=3).select(F.col("id") % 250, month).toDF("x", "month")
+        rows = spark.range(0, 600, 1, 3).select(F.col("id") % 250, month).toDF("x", "month")
         for part in (rows, rows, rows.limit(1).withColumn("month", F.lit("2018-02"))):
             part.write.partitionBy(*layout).parquet(path, mode="append")
         return bag(spark.read.parquet(path))
@@ -136,7 +136,8 @@ def test_loads_through_the_lake_equal_a_rebuild(spark, awkward_export, tmp_path,
     merged = open_export(awkward_export).sql(expected_sql(incremental.merge_order_updates))
     orders = spark.createDataFrame(merged.to_arrow_table())
     rebuilt = Lake(str(tmp_path / "rebuilt"))
-    clean_and_publish(spark, read_trusted_zone(spark, lake.trusted) | {"orders": orders}, lake_root=rebuilt.root)
+    source = read_trusted_zone(spark, lake.trusted) | {"orders": orders}
+    clean_and_publish(spark, source, lake_root=rebuilt.root)
     assert loaded == bag(published_rows(spark, rebuilt.refined))
     assert len(untouched) > 1 and all(file.exists() for file in untouched)
 

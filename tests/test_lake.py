@@ -201,13 +201,16 @@ class TestValuesAsDelivered:
         written = [("o1", "01", "a\r\nb", "3.0", "12,50"), ("o2", "05", "a\r\nb", "3.0", "1.50")]
         lines = [ORDER_PAYMENTS.columns, *([f'"{value}"' for value in row] for row in written)]
         text = "".join(",".join(line) + "\r\n" for line in lines)
-        source, lake = write_files(tmp_path / "in", {"order_payments.csv": text}), Lake(str(tmp_path))
+        source = write_files(tmp_path / "in", {"order_payments.csv": text})
+        lake = Lake(str(tmp_path))
 
         report = land_and_clean(spark, source, lake_root=lake.root, specs=[ORDER_PAYMENTS])
 
         trusted = f"{lake.trusted}/order_payments"
-        assert bag(read_as_written(spark, f"{lake.raw}/rds/order_payments", ORDER_PAYMENTS)) == bag(written)
-        assert rows_of(spark.read.parquet(trusted).drop("ingested_at")) == [("o2", 5, "a\r\nb", 3, 1.5)]
+        landed = read_as_written(spark, f"{lake.raw}/rds/order_payments", ORDER_PAYMENTS)
+        assert bag(landed) == bag(written)
+        stored = spark.read.parquet(trusted).drop("ingested_at")
+        assert rows_of(stored) == [("o2", 5, "a\r\nb", 3, 1.5)]
         assert rows_of(spark.read.parquet(f"{trusted}/_quarantine/bad_number")) == written[:1]
         assert rows_of(report) == [("order_payments", 2, 1, 1)] and "bad numbers" in caplog.text
         with pytest.raises(Exception, match="payment_value holds a value that is no double: 12,50"):
@@ -218,7 +221,8 @@ class TestValuesAsDelivered:
         payments, path = summary_table(spark, [(7, "2.5", "card")], columns), tmp_path
         payments.write.parquet(str(path / ORDER_PAYMENTS.parquet_name))
         assert rows_of(payment_methods(spark, str(path))) == [("card", 1, 2.5, 2.5)]
-        payments.drop("Order ID").write.parquet(str(path / ORDER_PAYMENTS.parquet_name), "overwrite")
+        keyless = payments.drop("Order ID")
+        keyless.write.parquet(str(path / ORDER_PAYMENTS.parquet_name), "overwrite")
         with pytest.raises(MissingKey, match="order_id"):
             payment_methods(spark, str(path))
 
@@ -257,8 +261,8 @@ class TestDeliveries:
         assert bag(trusted["order_payments"]["order_id", "payment_installments", "`a.b`"]) == bag(
             [("o\r\n1", 5, "x"), ("o2", 5, None)]
         )
-        quarantined = rows_of(spark.read.parquet(f"{lake.quarantine}/order_payments").drop("header"))
-        assert ("_a.csv", "bad_number", 'o3,"12,50",1,') in quarantined
+        quarantined = spark.read.parquet(f"{lake.quarantine}/order_payments").drop("header")
+        assert ("_a.csv", "bad_number", 'o3,"12,50",1,') in rows_of(quarantined)
 
     def test_a_record_that_goes_missing_fails_the_job(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(delivered, "stamp_ingestion", lambda rows: rows.limit(1))

@@ -90,13 +90,14 @@ class TestDeliveryDays:
 
 
 class TestForecast:
-    @pytest.mark.parametrize("strays", [[], ["1970-01-01", "2000-10-01", "2000-11-01", "9999-12-31"]])
+    @pytest.mark.parametrize("strays", [[], ["1970-01", "2000-10", "2000-11", "9999-12-31"]])
     def test_it_beats_repeating_last_year(self, spark, large_export, strays):
         counts = facts(large_export, "FROM monthly_orders").set_index(["category", "year_month"])
         (sold,) = facts(large_export, "SELECT min(order_id) AS id FROM categorised_items").id
-        added = records("order_id customer_id order_purchase_timestamp", *((sold, "c", at) for at in strays))
+        columns = "order_id customer_id order_purchase_timestamp"
+        added = marketplace(spark, orders=records(columns, *((sold, "c", at) for at in strays)))
         tables = tables_of(spark, large_export)
-        tables["orders"] = tables["orders"].union(Marketplace(spark, marketplace(spark, orders=added))["orders"])
+        tables["orders"] = tables["orders"].union(Marketplace(spark, added)["orders"])
         result = categories.forecast_category_orders(spark, tables).toPandas()
         assert result.category.notna().all()
 
@@ -140,7 +141,7 @@ def test_comments_alone_reveal_negative_reviews(spark, large_export):
         large_export,
         f"""SELECT review_id, order_id, review_score <= 2 AS is_negative FROM trusted_reviews
         WHERE trim(review_comment_message, ' ') <> ''
-        AND NOT coalesce(review_score IS NOT NULL AND review_creation_date < '{TRAINING_ENDS}', false)""",
+        AND (review_score IS NULL OR (review_creation_date < '{TRAINING_ENDS}') IS NOT TRUE)""",
     )
     assert bag(result[unseen.columns].itertuples(False)) == bag(unseen.itertuples(False))
     scored = result.dropna(subset="is_negative")
@@ -281,7 +282,8 @@ def test_adjusted_ratings_equal_the_direct_solution(spark, awkward_export):
 
     result = result.set_index("seller_id").loc[ids]
     assert result.observations.tolist() == np.bincount(seller).tolist()
-    assert result.raw_score.tolist() == pytest.approx(seen.review_score.groupby(seller).mean().tolist())
+    means = seen.review_score.groupby(seller).mean()
+    assert result.raw_score.tolist() == pytest.approx(means.tolist())
     assert result.adjusted_score.tolist() == pytest.approx(mean + effects[: len(ids)])
 
 

@@ -93,7 +93,8 @@ def test_pivot_fills_empty_cells_and_leaves_out_other_labels(spark):
 
 def test_pivot_takes_every_label_from_the_data(spark):
     labels = ["card", "Card", "card_2", "Month", "", None]
-    rows = summary_table(spark, [(1, x, n) for n, x in enumerate(labels)], "month INT, a STRING, x INT")
+    cells = [(1, label, number) for number, label in enumerate(labels)]
+    rows = summary_table(spark, cells, "month INT, a STRING, x INT")
     wide = ranking.pivot_fill(rows, "month", "a", "x")
     assert wide.columns == ["month", "null", "empty", "Card", "Month_2", "card_2", "card_2_2"]
     assert rows_of(wide) == [(1, 5, 4, 1, 3, 0, 2)]
@@ -198,7 +199,7 @@ def test_cooccurrence_equals_the_graph_with_every_link(spark, dice, small_group_
 def test_a_hot_group_is_never_paired_with_itself(spark, dice, monkeypatch):
     def largest_join(members):
         hot = [(member, -1) for member in range(members)]
-        clubs = [(m, club) for club in range(members // 65) for m in dice.sample(range(members), 65)]
+        clubs = [(m, n) for n in range(members // 65) for m in dice.sample(range(members), 65)]
         graph = CooccurrenceGraph(summary_table(spark, hot + clubs, "m INT, club INT"), "m", "club")
         with joined_rows(monkeypatch, cooccurrence) as sizes:
             assert {row.neighbours for row in graph.neighbour_counts().collect()} == {members - 1}

@@ -12,7 +12,15 @@ from marketlake.plans.colocated import colocate_orders
 from marketlake.plans.lake import clean_source
 from marketlake.plans.refined import REFINED_TABLES
 from marketlake.plans.trusted import trusted_orders
-from marketlake.reports import categories, delivery, payments, products, reputation, reviews, sellers
+from marketlake.reports import (
+    categories,
+    delivery,
+    payments,
+    products,
+    reputation,
+    reviews,
+    sellers,
+)
 from marketlake.session import settings
 from marketlake.sources.catalog import read_tables
 from marketlake.specs import ORDER_ITEMS, ORDER_PAYMENTS, SELLERS, SPECS

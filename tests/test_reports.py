@@ -284,9 +284,9 @@ def test_a_busy_seller_is_not_paired_with_each_crowded_order(spark, monkeypatch)
         reviews = [("r", order, 5, at) for order in crowded for _, at in names[:5]]
         source = marketplace(
             spark,
-            orders=records("order_id order_purchase_timestamp customer_id", *((*o, "c") for o in names)),
+            orders=records(ORDER, *((order, "c", None, at, None) for order, at in names)),
             order_items=records("order_id product_id seller_id", *items),
-            order_reviews=records("review_id order_id review_score review_answer_timestamp", *reviews),
+            order_reviews=records(ANSWER, *reviews),
         )
         with joined_rows(monkeypatch, reputation) as sizes:
             ratings = reputation.seller_rating_at_purchase(spark, source, crowd=4)

@@ -51,8 +51,8 @@ def address(request, spark, tmp_path):
     if request.param == "mounted":
         return lambda folder: f"file://{folder}/"
     store = f"store{uuid.uuid4().hex}"
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./in", tmp_path.as_uri())
-    spark.conf.set(f"fs.viewfs.mounttable.{store}.link./in", tmp_path.as_uri())
+    link = f"fs.viewfs.mounttable.{store}.link./in"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
     return lambda folder: f"viewfs://{store}/in/{os.path.relpath(folder, tmp_path)}"
 
 
@@ -126,7 +126,8 @@ class TestLargeCsv:
     ):
         # The damage is made up for the test.
         path = write_files(tmp_path, {"large.csv": f"{header}\n" + 'x,1,"y\nz"\n' * 2_000 + end})
-        with settings(spark, sizes), pytest.raises((PySparkException, UnclosedQuote), match=problem):
+        failures = (PySparkException, UnclosedQuote)
+        with settings(spark, sizes), pytest.raises(failures, match=problem):
             read_csv(spark, path, StructType.fromDDL(COLUMNS)).collect()
 
     def test_a_field_longer_than_a_tasks_share_is_read_whole(self, spark, tmp_path):
@@ -258,7 +259,8 @@ class TestDeliveries:
             names.append("at 10:30")
         files = {f"sellers/{name}.csv": "seller_id\ns\n" for name in [*names, "_temporary/0/part"]}
         files |= {f"states/{name}.geojson": boundaries() for name in names}
-        folder = write_files(tmp_path / "odd", files | {"sellers/_SUCCESS": "", "states/_RUN": "{}"})
+        files |= {"sellers/_SUCCESS": "", "states/_RUN": "{}"}
+        folder = write_files(tmp_path / "odd", files)
         root, expected = address(folder), sorted(name.rpartition("/")[2] for name in names)
 
         def stems(rows):
@@ -267,7 +269,8 @@ class TestDeliveries:
         records = scan_folder(spark, f"{root}/sellers", SELLERS.schema, str(tmp_path / "rejects"))
         assert stems(records) == expected
         assert stems(file_manifest(spark, delivered_files(spark, root))) == expected
-        assert stems(geojson.read_features(spark, f"{root}/states").where("position = 1")) == expected
+        features = geojson.read_features(spark, f"{root}/states")
+        assert stems(features.where("position = 1")) == expected
         status = ("sellers", "loaded", len(names), len(names))
         assert status in rows_of(expected_tables_status(spark, root))
 
