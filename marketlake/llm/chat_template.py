@@ -202,7 +202,8 @@ class Transcript:
 
     @visit.register
     def _visit_image(self, part: Image) -> None:
-        across, down = (_units(side / self._costs.tile_pixels) for side in (part.width, part.height))
+        tile = self._costs.tile_pixels
+        across, down = _units(part.width / tile), _units(part.height / tile)
         self._attach("image", part.uri, across * down * self._costs.per_tile)
 
     @visit.register

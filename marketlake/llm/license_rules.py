@@ -26,7 +26,8 @@ class Rule:
 
 def _granted(name: str) -> str:
     """A sentence that puts a work under the named licence, rather than just mentioning it."""
-    grant = "(licensed|released|distributed|available|published|provided|modify it) (.{0,80} )?under"
+    verbs = "licensed|released|distributed|available|published|provided|modify it"
+    grant = f"({verbs}) (.{{0,80}} )?under"
     label = "license identifier|^license|governed by|subject to the terms of"
     return rf"\b({grant}|{label}) (.{{0,120}} )?({name})\b"
 
@@ -129,8 +130,12 @@ CUES = (
 )
 
 # A sentence that denies a grant, and one that speaks of licensing without being known.
-DENIAL = r"\b(not|never|no longer|isn t)( be| been)? (licensed|released|distributed|available) under"
-LICENSING = r"\b(licensed (under|to)|license (identifier|agreement)|under (the|a|an) .{0,80}license)\b"
+DENIAL = (
+    r"\b(not|never|no longer|isn t)( be| been)? (licensed|released|distributed|available) under"
+)
+LICENSING = (
+    r"\b(licensed (under|to)|license (identifier|agreement)|under (the|a|an) .{0,80}license)\b"
+)
 
 # The first rule that fits uses up its sentences, so longer notices stand before their parts.
 RULES = (

@@ -108,5 +108,6 @@ def _matching(sequence: Column, rules: Sequence[Rule]) -> Column:
         )
         return F.when(F.regexp_like(state["rest"], rule["pattern"]), fitted).otherwise(state)
 
-    start = F.struct(F.concat(F.lit(" "), sequence).alias("rest"), F.slice(table, 1, 0).alias("found"))
+    nothing = F.slice(table, 1, 0)
+    start = F.struct(F.concat(F.lit(" "), sequence).alias("rest"), nothing.alias("found"))
     return F.aggregate(table, start, apply, lambda state: state["found"])

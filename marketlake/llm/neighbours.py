@@ -113,7 +113,7 @@ def _record(length: int, dtype: type) -> np.dtype:
 
 
 def _blocks(table: DataFrame, element: str, components: int) -> tuple[DataFrame, int]:
-    """The usable vectors as one row of `data` per `length` and `block`, and the number of blocks."""
+    """The usable vectors as a row of `data` per `length` and `block`, and the number of blocks."""
     vectors = table.select(
         F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{element}>")
     ).where(

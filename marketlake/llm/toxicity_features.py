@@ -131,8 +131,9 @@ class Words:
         weights = np.maximum(lexicon.weigh(self.plain), _LISTED_WEIGHT * (insults | profanity))
         # The power lets one sure word outweigh many doubtful ones.
         mass = weights**4
-        shouted = _flags(pc.utf8_is_upper(self.spelled)) & (pc.utf8_length(self.plain).to_numpy() > 1)
-        marks = pc.utf8_length(self.spelled).to_numpy() - pc.utf8_length(self.plain).to_numpy()
+        letters = pc.utf8_length(self.plain).to_numpy()
+        shouted = _flags(pc.utf8_is_upper(self.spelled)) & (letters > 1)
+        marks = pc.utf8_length(self.spelled).to_numpy() - letters
         counts = np.diff(np.searchsorted(self.rows, np.arange(self.n_texts + 1)))
 
         def density(values: np.ndarray) -> np.ndarray:

@@ -70,7 +70,7 @@ def test_parts_become_placeholders_in_order_with_their_tokens(spark):
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     long = prose(0, 100_000)
-    turns = [(-1, "tool", long), (0, None, None), (0, "user", "a"), (0, "user", "a"), (None, "a", "")]
+    turns = [(-1, "tool", long), (0, None, None), *[(0, "user", "a")] * 2, (None, "a", "")]
     nameless, named = formatted(spark, [(None, 0, "user", "b"), *((3, *t) for t in turns[::-1])])
     assert (nameless.conv_id, nameless.text) == (None, "<s>[INST]b[/INST]")
     assert list(TEMPLATE.read_turns(named.text)) == [(r or "", text or "") for _, r, text in turns]

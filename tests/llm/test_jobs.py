@@ -36,7 +36,8 @@ def sha256(text):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.nearest_embeddings, jobs.near_copy_groups, jobs.exact_copy_groups, jobs.page_verdicts]
+    "job",
+    [jobs.nearest_embeddings, jobs.near_copy_groups, jobs.exact_copy_groups, jobs.page_verdicts],
 )
 def test_a_job_matches_its_sql(spark, medium_export, corpus, job):
     assert_matches_sql(job(spark, medium_export), corpus, expected_sql(job))
@@ -63,7 +64,8 @@ def test_stored_token_checksums(spark, medium_export, texts):
 def test_packed_piece_checksums(spark, medium_export, texts):
     library = Tokenizer.from_file(str(tokenizer_file(jobs.WORD_TOKENIZER)))
     ids = {i: [*library.encode(text, add_special_tokens=False).ids, 1] for i, text in texts}
-    pieces, total = jobs.packed_documents(spark, medium_export).collect(), sum(map(len, ids.values()))
+    total = sum(map(len, ids.values()))
+    pieces = jobs.packed_documents(spark, medium_export).collect()
     for doc_id, start, length, checksum, *_ in pieces:
         assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
     assert sum(piece.length for piece in pieces) == total
@@ -71,7 +73,7 @@ def test_packed_piece_checksums(spark, medium_export, texts):
 
 
 def test_licence_lines_are_found(spark, medium_export, texts):
-    found = {row.doc_id: row.licenses for row in jobs.document_licenses(spark, medium_export).collect()}
+    found = dict(jobs.document_licenses(spark, medium_export)["doc_id", "licenses"].collect())
     for name, line in [("MIT", "under the MIT License."), ("CC-BY-NC-4.0", "under CC BY-NC 4.0.")]:
         stating = [doc_id for doc_id, text in texts if f"sed {line}" in text]
         assert stating and all(name in found[doc_id] for doc_id in stating)

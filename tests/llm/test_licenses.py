@@ -27,12 +27,12 @@ GNU = (
 )
 CASES = [
     ("Released under the MIT License.", ["MIT"], "permissive"),
-    ("no stop before\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
+    ("no stop\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("LICENCED UNDER CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("Available under Creative Commons Attribution-ShareAlike.", ["CC-BY-SA"], "copyleft"),
     ("// SPDX-License-Identifier: LGPL-2.1", ["LGPL-2.1"], "weak-copyleft"),
-    ("It is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak-copyleft"),
+    ("Subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak-copyleft"),
     ("Dual licensed under MIT or GPLv2.", ["GPL-2.0", "MIT"], "copyleft"),
     (HOLDER, ["All-Rights-Reserved"], "proprietary"),
     (HOLDER + "\n".join(BSD), ["BSD-3-Clause"], "permissive"),
@@ -64,7 +64,8 @@ def test_a_notice_is_recognised(scanned, number):
 
 def test_the_evidence_is_in_order_for_null_and_repeated_ids(spark):
     rows = scan_licenses(table(spark, [(None, "".join(MIT))] * 2)).collect()
-    assert [row.sentence_ids for row in rows] == [["mit-permission", "mit-condition", "no-warranty"]] * 2
+    evidence = ["mit-permission", "mit-condition", "no-warranty"]
+    assert [row.sentence_ids for row in rows] == [evidence] * 2
 
 
 def test_rules_name_only_known_sentences():

@@ -32,7 +32,7 @@ def variant(rule, squeezes, space_last=False, byte_fallback=True):
         sections[3][2] = dict(message_fields(specification))[2]
     sections[3][4] = int(squeezes)
     sections[2] |= {24: int(space_last), 35: int(byte_fallback)}
-    pieces = [field for field in fields if field[0] == 1 and (byte_fallback or b"<0x" not in field[1])]
+    pieces = [(1, one) for n, one in fields if n == 1 and (byte_fallback or b"<0x" not in one)]
     pieces.append((1, message_of([(1, "<Ｗ>".encode()), (3, 4)])))
     content = message_of([*pieces, *((n, message_of(s.items())) for n, s in sections.items())])
     return PieceModel(content), SentencePieceProcessor(model_proto=content)
@@ -67,7 +67,7 @@ def test_documents_are_encoded_and_decoded_in_full(spark):
 
 def test_ids_that_cannot_be_decoded_give_null(spark):
     rows = [(0, None), (1, [5, None]), (2, [32_000]), (3, [-1]), (4, []), (5, [2])]
-    encoded = table(spark, rows, "doc_id BIGINT, tokens ARRAY<INT>").selectExpr("doc_id", "tokens ids")
+    encoded = table(spark, rows, "doc_id BIGINT, x ARRAY<INT>").selectExpr("doc_id", "x AS ids")
     found = decode_ids(encoded, tokenizer_file(PIECE_MODEL)).orderBy("doc_id").collect()
     assert [row.decoded for row in found] == [None, None, None, None, "", ""]
 

@@ -21,9 +21,13 @@ def features(*texts):
 
 def test_features_see_through_case_marks_and_disguises():
     shouted, far, disguised, learned, empty = features(
-        "YOU IDIOT!!", "idiot a b c you", "1d10t stuuupid m.o.r.o.n x", "grob grobbel blarg blargs", ""
+        "YOU IDIOT!!",
+        "idiot a b c you",
+        "1d10t stuuupid m.o.r.o.n x",
+        "grob grobbel blarg blargs",
+        "",
     )
-    assert [shouted[f"{name}_rate"] for name in ("capitals", "exclamation", "punctuation")] == [1] * 3
+    assert {shouted[f"{name}_rate"] for name in ("capitals", "exclamation", "punctuation")} == {1}
     assert [row["second_person_proximity"] for row in (shouted, far, disguised)] == [0.8, 0.2, 0]
     assert (disguised["insults"], disguised["obfuscation_rate"]) == (3, 0.75)
     assert (learned["strongest_word"], learned["second_strongest_word"]) == (0.6, 0.5)
@@ -61,7 +65,8 @@ def test_words_are_learned_from_labels_and_odd_rows_are_scored(spark):
     toxic = [(None, text(400)), *[(50, text(404))] * 2, (51, prose(0, 200_000) + text(408))]
     unseen = table(spark, [*enumerate([*ODD_TEXTS, text(401)]), *toxic])
     scores = model.score(unseen).collect()
-    assert sorted(str(row.doc_id) for row in scores if row.score >= 0.3) == ["50", "50", "51", "None"]
+    flagged = sorted(str(row.doc_id) for row in scores if row.score >= 0.3)
+    assert flagged == ["50", "50", "51", "None"]
     assert [dict(scores)[number] for number in range(4)] == [0] * 4
     kept = model.drop_toxic(unseen)
     assert kept.columns == unseen.columns and kept.count() == len(ODD_TEXTS) + 1

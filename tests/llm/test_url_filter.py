@@ -80,5 +80,6 @@ def test_odd_rules_fit_nothing_and_odd_ids_are_judged(spark):
 
 def test_empty_tables(spark):
     pages = table(spark, [(1, "x://a.org/")], PAGES)
-    assert judge_urls(pages, table(spark, [], RULES)).collect() == [(1, "a.org", "/", None, "allow")]
+    unlisted = judge_urls(pages, table(spark, [], RULES))
+    assert unlisted.collect() == [(1, "a.org", "/", None, "allow")]
     assert judge_urls(table(spark, [], PAGES), table(spark, SITE_RULES, RULES)).collect() == []
