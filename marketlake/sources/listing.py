@@ -6,7 +6,7 @@ import os
 import posixpath
 import shutil
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
