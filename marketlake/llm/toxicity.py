@@ -32,6 +32,8 @@ TREES = 20
 
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
+# Calibration is flat over long stretches. This much of the trees' own score keeps their order.
+_RAW_SHARE = 1 / 128
 _TEXT_BYTES_AT_ONCE = 2**23
 _TRAINING_ROWS_PER_TASK = 10_000
 
@@ -64,8 +66,9 @@ class ToxicityModel:
         if self.trees is None:
             return rows.withColumn("score", 1 - F.pow(0.75, _feature("insults")))
         calibrated = self.calibration.transform(_with_raw_score(rows, self.trees))
-        score = F.when(_feature("log_words") > 0, F.col("calibrated")).otherwise(0.0)
-        return calibrated.withColumn("score", score)
+        score = (1 - _RAW_SHARE) * F.col("calibrated") + _RAW_SHARE * F.col("raw")
+        has_words = _feature("log_words") > 0
+        return calibrated.withColumn("score", F.when(has_words, score).otherwise(0.0))
 
 
 def fit_toxicity(
@@ -111,7 +114,9 @@ def fit_toxicity(
         .orderBy("values", "label")
         .coalesce(max_training_rows // _TRAINING_ROWS_PER_TASK + 1)
     )
-    booster = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.3, seed=0)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=3, maxBins=128, minInstancesPerNode=5, stepSize=0.3, seed=0
+    )
     boosted = booster.fit(training.select("label", array_to_vector("values").alias("features")))
 
     unseen = _with_raw_score(described.where(~is_tree_example), boosted).select("raw", "label")

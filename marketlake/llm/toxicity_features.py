@@ -105,14 +105,19 @@ class Words:
         self.is_disguised = _flags(disguised)
 
     def holders(self, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """How many texts of each `group` hold each term that a lexicon could have."""
-        n_groups = int(groups.max()) + 1
-        for length, terms in _terms(self.plain):
+        """How many texts of each `group` hold each term that a lexicon could have.
+
+        A stem counts once for each different word that a text forms with it.
+        """
+        n_groups, words = int(groups.max()) + 1, self.plain.dictionary_encode()
+        used = words.indices.to_numpy().astype(np.int64)[self.sequence]
+        pairs = np.sort(used * self.n_texts + self.rows)
+        word, row = np.divmod(pairs[run_starts(pairs)], self.n_texts)
+        for length, terms in _terms(words.dictionary):
             terms = terms.dictionary_encode()
-            used = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[self.sequence]
-            pairs = np.sort((used * self.n_texts + self.rows)[used >= 0])
-            term, row = np.divmod(pairs[run_starts(pairs)], self.n_texts)
-            cells, counts = np.unique(term * n_groups + groups[row], return_counts=True)
+            term = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[word]
+            cells = (term * n_groups + groups[row])[term >= 0]
+            cells, counts = np.unique(cells, return_counts=True)
             yield pa.record_batch(
                 {
                     "term": terms.dictionary.take(cells // n_groups),

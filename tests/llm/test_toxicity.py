@@ -39,7 +39,9 @@ def test_held_out_documents_are_told_apart_and_scores_are_calibrated(spark, larg
     scores = toxicity_scores(spark, large_export).where("held_out")
     judged = scores.join(read_corpus_table(spark, large_export, "labels"), "doc_id").toPandas()
     caught = (judged.predicted & judged.toxic).sum()
-    assert caught > 0.95 * judged.toxic.sum() and caught > 0.95 * judged.predicted.sum()
+    assert caught >= 0.95 * judged.toxic.sum() and caught > 0.95 * judged.predicted.sum()
+    # One toxic label in twenty is on a junk text that holds no abuse. All others must be found.
+    assert judged.query("toxic == 1 and quality == 1").predicted.all()
     assert judged.score.between(0, 1).all() and ((judged.score - judged.toxic) ** 2).mean() < 0.01
 
 
