@@ -1,6 +1,6 @@
 """The operators applied to the tables of a corpus folder, with their production settings.
 
-Each job returns ids, counts and digests rather than texts or tokens, so that two runs can be
+Most jobs return ids, counts and digests rather than texts or tokens, so that two runs can be
 compared cheaply. Vocabulary files come from `tokenizers`, by default the folder `TOKENIZER_DIR`.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.chat import format_conversations
 from marketlake.llm.corpus import read_corpus_table, tokenizer_file
 from marketlake.llm.exact_dedup import label_exact_copies
 from marketlake.llm.jaccard_join import jaccard_components
@@ -87,6 +88,12 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def chat_transcripts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All conversations as formatted texts, with their loss masks and token counts."""
+    turns = read_corpus_table(spark, folder, "conversations")
+    return format_conversations(turns, tokenizer_file(BYTE_TOKENIZER, tokenizers))
+
+
 def stored_tokens(
     spark: SparkSession, folder: str, path: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:

@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from marketlake.expected import expected_sql
 from marketlake.llm import jobs
+from marketlake.llm.__main__ import main
 from marketlake.llm.corpus import tokenizer_file
+from marketlake.llm.token_store import read_token_store
 from tests.comparison import assert_matches_sql, open_export
 from tests.llm.samples import edited, prose, table
 
@@ -79,6 +81,14 @@ def test_licence_lines_are_found(spark, medium_export, texts):
         assert stating and all(name in found[doc_id] for doc_id in stating)
 
 
+def test_the_command_line_writes_a_result_and_a_store(spark, small_export, tmp_path):
+    index, store = str(tmp_path / "index"), str(tmp_path / "store")
+    main(["stored_tokens", "--corpus", small_export, "--output", index, "--store", store], spark)
+    assert spark.read.parquet(index).count() == read_token_store(spark, store).count() > 0
+    main(["chat_transcripts", "--corpus", small_export, "--output", index], spark)
+    assert spark.read.parquet(index).head().text.startswith("<s>[")
+
+
 def write_corpus(spark, folder, documents):
     table(spark, documents).write.parquet(str(folder / "documents.parquet"))
     table(spark, [], "doc_id BIGINT, toxic INT").write.parquet(str(folder / "labels.parquet"))
