@@ -8,9 +8,10 @@
 3. The remaining documents are put in blocks of bounded size. Blocks that share a signature meet
    in a tile, where Hamming distances rule out most pairs and the words themselves decide the rest.
 
-Only the groups are wanted, so no pair within a known group is looked at. The blocks of a signature
-first meet just one of them. That joins a group of copies of any size in linear work, and only
-documents that are still apart after it are compared in full. No link is ever missed.
+Only the groups are wanted, so no pair within a known group is looked at. Each block first meets
+just one other, the fullest of those that it shares a signature with. That joins a group of copies
+of any size in linear work, and only documents that are still apart after it are compared in full.
+No link is ever missed.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def jaccard_components(
 
     blocks = _in_blocks(candidates, block_shingles)
     scattered = materialize(_scattered_postings(blocks))
-    stars = scattered.where(F.col("hub") != F.col("block")).select("hub", "block").distinct()
+    stars = scattered.groupBy("block").agg(F.max("hub")["block"].alias("hub")).where("hub != block")
     alone = blocks.withColumns({"low": F.col("block"), "high": F.col("block")})
     merges = _merge_in_tiles(alone.unionByName(_visits(blocks, stars)), similarity)
     groups = _relabelled(probes.select("doc_id", "n_shingles", "component_id"), merges)
@@ -217,21 +218,28 @@ def _postings(blocks: DataFrame) -> DataFrame:
 
 
 def _scattered_postings(blocks: DataFrame) -> DataFrame:
-    """The holders of the signatures that occur in several blocks, the least of them as `hub`."""
-    spread = _postings(blocks).groupBy("signature")
-    spread = spread.agg(F.min("block").alias("hub"), F.max("block").alias("last"))
-    hubs = materialize(spread.where(F.col("hub") != F.col("last")).drop("last"))
+    """The holders of the signatures that occur in several blocks. The `hub` has most of them."""
+    cells = _postings(blocks).groupBy("signature", "block").count()
+    hubs = cells.groupBy("signature").agg(
+        F.max(F.struct("count", "block")).alias("hub"), F.count("*").alias("blocks")
+    )
+    hubs = materialize(hubs.where(F.col("blocks") > 1).drop("blocks"))
     return lookup(_postings(blocks), hubs, "signature")
 
 
 def _undecided(postings: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The documents that still share a signature with another group, and those signatures."""
-    is_mixed = F.min("component_id") != F.max("component_id")
-    mixed = postings.groupBy("signature").agg(is_mixed.alias("is_mixed")).where("is_mixed")
+    """The documents that still share a signature with another group, and those signatures.
+
+    Their `anchor` is the least group that they touch. Those around one large group thus fill a
+    few blocks together, and the group is not sent to each of them in turn.
+    """
+    spread = postings.groupBy("signature").agg(
+        F.min("component_id").alias("least"), F.max("component_id").alias("greatest")
+    )
     return (
-        lookup(postings, mixed, "signature")
+        lookup(postings, spread.where(F.col("least") != F.col("greatest")), "signature")
         .groupBy("doc_id", "component_id")
-        .agg(F.collect_list("signature").alias("signatures"), F.min("signature").alias("anchor"))
+        .agg(F.collect_list("signature").alias("signatures"), F.min("least").alias("anchor"))
         .join(candidates.select("doc_id", "n_shingles", "text"), "doc_id")
     )
 
@@ -240,7 +248,7 @@ def _large_groups_apart(documents: DataFrame, block_shingles: int) -> DataFrame:
     """Give each large group an anchor of its own. Its blocks then never have to meet each other."""
     is_large = (_load() > block_shingles / 4).alias("is_large")
     sized = lookup(documents, documents.groupBy("component_id").agg(is_large), "component_id")
-    anchor = F.when(F.col("is_large"), F.col("component_id")).otherwise(F.col("anchor"))
+    anchor = F.when(F.col("is_large"), F.xxhash64("component_id")).otherwise(F.col("anchor"))
     return sized.withColumn("anchor", anchor).drop("is_large")
 
 

@@ -77,7 +77,7 @@ def test_a_large_group_is_joined_in_small_tiles_and_linear_work(spark, monkeypat
     rows = [(number, edited(prose(5, 200), number, number % 3)) for number in range(1_200)]
     groups = jaccard_components(table(spark, rows), block_shingles=20_480)
     assert {row.component_id for row in groups.collect()} == {0}
-    assert max(tiles) < 100 and sum(tiles) < 12 * len(rows)
+    assert max(tiles) < 100 and sum(tiles) < 4 * len(rows)
 
 
 def test_dropping_keeps_columns_and_handles_null_and_repeated_ids(spark):
@@ -113,6 +113,7 @@ def test_similar_sets_share_one_of_their_first_signatures(shared, data):
     def first_signatures(words):
         similarity, sketch, size = sketch_of(words)
         bands = similarity.signatures(sketch, size)
-        return {value for band in bands for value in np.sort(band)[: similarity.allowance(size) + 1]}
+        needed = similarity.allowance(size) + 1
+        return {value for band in bands for value in np.sort(band)[:needed]}
 
     assert first_signatures({*shared, *extra[:cut]}) & first_signatures({*shared, *extra[cut:]})
