@@ -15,13 +15,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from marketlake.llm.arrays import binary_rows, bounds_of, portions, unpack
 
-TEXT_BYTES_AT_ONCE = 16 * 2**20
-REMEMBERED_FRAGMENTS = 1_500_000
-REMEMBERED_BYTES = 64 * 2**20
+TEXT_BYTES_AT_ONCE = 4 * 2**20
+REMEMBERED_BYTES = 32 * 2**20
+
+_MEMORY_SLOTS = 2**22
 _FRAGMENTS_PER_CALL = 256
 
 # Steps that treat a text and its fragments alike, with the settings under which they do.
@@ -68,7 +70,9 @@ class TextEncoder:
         self._splits_words = _splits_words(json.loads(definition))
         self.vocabulary = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary <= 2**16 else "<u4")
-        self._known = self._known_ids = pa.array([], pa.binary())
+        # A fragment's hash names a slot, which holds its place among the known ones, or else 0.
+        self._slots = np.zeros(_MEMORY_SLOTS, np.int32)
+        self._known = self._known_ids = pa.array([b""])
 
     def encode(
         self, texts: pa.Array, end_id: int | None = None
@@ -92,12 +96,21 @@ class TextEncoder:
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _ids_of(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
-        numbered = pa.concat_arrays([self._known, distinct]).dictionary_encode()
-        seen = len(self._known)
-        ids = pa.concat_arrays([self._known_ids, *self._from_library(numbered.dictionary[seen:])])
-        if len(ids) <= REMEMBERED_FRAGMENTS and numbered.dictionary.nbytes <= REMEMBERED_BYTES:
-            self._known, self._known_ids = numbered.dictionary, ids
-        return ids.take(numbered.indices[seen:])
+        hashes = np.fromiter(map(hash, distinct.to_numpy(False)), np.int64, len(distinct))
+        slots = hashes % _MEMORY_SLOTS
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._known.take(places), distinct))
+        known_ids, fragments = self._known_ids.take(places), distinct.take(new)
+        ids = pa.concat_arrays([known_ids, *self._from_library(fragments)])
+        order = np.arange(len(distinct))
+        order[new] = len(distinct) + np.arange(len(new))
+
+        free = new[places[new] == 0]
+        if len(free) and self._known.nbytes + self._known_ids.nbytes < REMEMBERED_BYTES:
+            self._slots[slots[free]] = len(self._known) + np.arange(len(free))
+            self._known = pa.concat_arrays([self._known, distinct.take(free)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(order[free])])
+        return ids.take(order)
 
     def _from_library(self, fragments: pa.BinaryArray) -> Iterator[pa.BinaryArray]:
         fragments = fragments.cast(pa.string())

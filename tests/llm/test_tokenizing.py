@@ -16,8 +16,10 @@ from marketlake.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from marketlake.llm.tokenizing import TextEncoder
 from tests.llm.samples import ODD_TEXTS, prose
 
-PIECES = [*"ab sSt1.,'!é \n\n\t\r\x0b\x1c\x85\u00a0\u1680\u2028\u3000\u0301Σ日", "<|endoftext|>", "'ll"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(), max_size=8)
+PIECES = [*"ab sSt1.,'!é \n\n\t\r\x0b\x1c\x85   　́Σ日"]
+PIECES += "<|endoftext|>", "'ll"
+TRICKY_TEXT = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
+TEXTS = st.lists(TRICKY_TEXT | st.text(), max_size=8)
 
 
 @cache
@@ -41,7 +43,8 @@ def test_any_text(name, texts):
 
 def test_small_portions_and_a_full_memory(monkeypatch):
     monkeypatch.setattr(tokenizing, "TEXT_BYTES_AT_ONCE", 500)
-    monkeypatch.setattr(tokenizing, "REMEMBERED_FRAGMENTS", 100)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 1_000)
+    monkeypatch.setattr(tokenizing, "_MEMORY_SLOTS", 128)
     texts = [*ODD_TEXTS[1:], *(prose(seed, 60, 300) for seed in range(20)), ""]
     definition = tokenizer_file(WORD_TOKENIZER).read_text("utf-8")
     assert_same_ids(TextEncoder(definition), Tokenizer.from_str(definition), texts)
