@@ -7,6 +7,7 @@ expectation maximisation reads all texts, and only sums per word slot come back
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,6 +21,7 @@ MAX_STEPS = 25
 
 _BACKGROUND_SHARE = 0.7
 _SETTLED = 0.01
+_TEXTS_AT_ONCE = 500
 _SAME_THEME_COSINE = 0.5
 
 
@@ -56,7 +58,7 @@ class Themes:
         """
 
         def with_mix(batches):
-            for batch in batches:
+            for batch in _sliced(batches):
                 rows, _, chances, themed = self._explain(batch["slots"])
                 is_plain = pa.array(np.bincount(rows, themed.sum(0), len(batch)) < 0.5)
                 offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(self.shares)
@@ -84,7 +86,7 @@ class Themes:
         def add_up(batches):
             # The extra slot at the end counts texts.
             sums = np.zeros((count, width + 1))
-            for batch in batches:
+            for batch in _sliced(batches):
                 _, slots, chances, themed = self._explain(batch["slots"])
                 sums[:, :-1] += [np.bincount(slots, theme, width) for theme in themed]
                 sums[:, -1] += chances.sum(1)
@@ -112,3 +114,9 @@ class Themes:
         words = [np.average(self.words[group], 0, self.shares[group]) for group in groups]
         shares = [self.shares[group].sum() for group in groups]
         return replace(self, words=np.array(words), shares=np.array(shares))
+
+
+def _sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few texts at a time, since every word takes several numbers per theme."""
+    for batch in batches:
+        yield from pa.table(batch).to_batches(max_chunksize=_TEXTS_AT_ONCE)

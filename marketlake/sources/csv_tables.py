@@ -9,9 +9,9 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from marketlake.functions.csv_text import data_records, fields_of, header_record
 from marketlake.functions.text import quoted
@@ -51,6 +51,16 @@ READ_OPTIONS = {
     "nullValue": "\uffff\x00null",
 }
 
+# The types that can be inferred, narrowest first, and how their values must be spelled.
+_INFERRED_TYPES = {
+    INT: r"\A[+-]?[0-9]+\z",
+    BIGINT: r"\A[+-]?[0-9]+\z",
+    DOUBLE: r"\A([0-9eE.+-]+|NaN|-?Infinity)\z",
+    BooleanType(): r"(?i)\A(true|false)\z",
+    DateType(): r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    TIMESTAMP: r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path` with `rows` as CSV files, each with a header."""
@@ -127,14 +137,16 @@ def _read_in_pieces(lines: DataFrame, header: Sequence[str]) -> DataFrame:
 
 def _narrowest_types(text: DataFrame) -> dict:
     """For each column with any value, the first type that all its values fit."""
-    kinds = [INT, BIGINT, DOUBLE, BooleanType(), TIMESTAMP]
+    kinds = list(_INFERRED_TYPES)
 
-    def fits(name: str):
+    def fits(name: str) -> Column:
         value = F.nullif(quoted(name), F.lit(""))
-        # A fraction, even one of 0, makes a column of doubles.
-        whole = (F.count(value) == F.count(value.try_cast(kind)) for kind in kinds[:2])
-        other = (F.count_if(is_misfit(name, kind)) == 0 for kind in kinds[2:])
-        return F.when(F.count(value) > 0, F.array(*whole, *other))
+        return F.array(
+            *(
+                F.bool_and(F.when(value.isNotNull(), value.rlike(form) & ~is_misfit(name, kind)))
+                for kind, form in _INFERRED_TYPES.items()
+            )
+        )
 
     found = zip(text.columns, text.agg(*map(fits, text.columns)).head() if text.columns else ())
-    return {name: kinds[flags.index(True)] for name, flags in found if flags and any(flags)}
+    return {name: kinds[flags.index(True)] for name, flags in found if any(flags)}

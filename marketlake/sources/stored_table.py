@@ -28,11 +28,14 @@ from marketlake.sources.summaries import summary_table
 NO_MONTH_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 FILE_NUMBER = "_file_number"
 
-# Changes are folded in when they have this many files, or both this size and share of the table.
-MAX_CHANGE_FILES = 2_000
+# Changes are folded in when they have both this size and this share of the table.
 MAX_CHANGE_BYTES = 256 * 2**20
 MAX_CHANGE_SHARE = 0.2
 
+# Until then their own files are merged when they are this many more than their size calls for.
+MAX_SMALL_FILES = 1_000
+_SMALL_FILE_BYTES = 4 * 2**20
+
 Month = str | None
 
 _CURRENT_ROWS = """
@@ -125,7 +128,9 @@ class StoredTable:
         return Versioning(StructType.fromJson(note["schema"]), note["keys"], note["version"])
 
     def has_changes(self) -> bool:
-        return storage.exists(self.spark, storage.child(self.changes_path, "_UNFOLDED"))
+        """Whether a load came since the last fold. A note that was cut short counts as one."""
+        is_noted = storage.exists(self.spark, self._state)
+        return is_noted and storage.read_note(self.spark, self._state) != {"folded": True}
 
     def pending_loads(self) -> list[tuple[str, dict]]:
         """The folder and the note of each replacement that is only partly applied."""
@@ -137,7 +142,8 @@ class StoredTable:
         """The current rows, changes included. Columns that only some loads wrote read as null."""
         versioning, has_changes = self.versioning(), self.has_changes()
         is_uncommitted = storage.exists(self.spark, storage.child(self.path, "_temporary"))
-        if is_uncommitted or self.pending_loads() or (has_changes and not versioning):
+        has_unreadable_changes = has_changes and (not versioning or self._changes.pending_loads())
+        if is_uncommitted or has_unreadable_changes or self.pending_loads():
             raise UnfinishedTable(f"{self.path} is not completely written: let its job finish")
         stored = self._stored(versioning)
         if not has_changes:
@@ -171,10 +177,16 @@ class StoredTable:
         if known is None or known.schema != schema:
             note = {"schema": schema.jsonValue(), "keys": keys, "version": version}
             storage.write_note(self.spark, storage.child(self.path, "_changes", "_TABLE"), note)
-        storage.write_note(self.spark, storage.child(self.changes_path, "_UNFOLDED"), {})
         changes.write.parquet(self.changes_path, mode="append", compression="snappy")
-        if self._is_due():
+        storage.write_note(self.spark, self._state, {"folded": False})
+
+        file_system, location = storage.resolve(self.spark, self.changes_path)
+        summary = file_system.getContentSummary(location)
+        size = summary.getLength()
+        if size > MAX_CHANGE_BYTES and size > MAX_CHANGE_SHARE * self._size():
             self.fold()
+        elif summary.getFileCount() > MAX_SMALL_FILES + size // _SMALL_FILE_BYTES:
+            self._changes.replace(read_table(self.spark, self.changes_path, schema))
 
     def fold(self) -> None:
         """Move the changes into the table's own files, where any reader of Parquet sees them."""
@@ -190,6 +202,7 @@ class StoredTable:
         self.replace(self.read(), distinct_months(stack([changes, replaced]).select(month)))
         # Stored rows now have these versions, so a stop before or during this changes no result.
         write_table(summary_table(self.spark, [], versioning.schema.toDDL()), self.changes_path)
+        storage.write_note(self.spark, self._state, {"folded": True})
 
     def replace(
         self,
@@ -225,8 +238,17 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a replacement that was stopped."""
-        for load, note in self.pending_loads():
-            self._apply(load, read_table(self.spark, storage.child(load, "rows")), note)
+        for table in (self, self._changes):
+            for load, note in table.pending_loads():
+                table._apply(load, read_table(self.spark, storage.child(load, "rows")), note)
+
+    @property
+    def _changes(self) -> StoredTable:
+        return StoredTable(self.spark, self.changes_path)
+
+    @property
+    def _state(self) -> str:
+        return storage.child(self.path, "_changes", "_STATE")
 
     @property
     def _loads(self) -> str:
@@ -242,13 +264,8 @@ class StoredTable:
         month = StructField(self.month_column, StringType())
         return read_table(self.spark, self.path, StructType([*stored.schema[:-1], month]))
 
-    def _is_due(self) -> bool:
-        file_system, location = storage.resolve(self.spark, self.changes_path)
-        changes = file_system.getContentSummary(location)
-        return changes.getFileCount() > MAX_CHANGE_FILES or (
-            changes.getLength() > MAX_CHANGE_BYTES
-            and changes.getLength() > MAX_CHANGE_SHARE * storage.data_bytes(self.spark, self.path)
-        )
+    def _size(self) -> int:
+        return storage.data_bytes(self.spark, self.path)
 
     def _apply(self, load: str, rows: DataFrame, note: dict) -> None:
         months = [self.month_column] if self.month_column else []

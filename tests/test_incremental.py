@@ -59,14 +59,31 @@ def test_older_versions_lose_before_and_after_folding(spark, tmp_path, monkeypat
     table.write(versions(spark, STORED))
     catalog.create_database(spark, "versioned", str(tmp_path / "database"))
     catalog.register_table(spark, "versioned", "orders", table.path)
-    for load, most_files in (([*NEWER, ("b", 4, "2018-01")], 99), ([], 0), ([("a", 1, None)], 99)):
-        monkeypatch.setattr(stored_table, "MAX_CHANGE_FILES", most_files)
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SHARE", 0)
+    for load, limit in (([*NEWER, ("b", 4, "2018-01")], 2**20), ([], 0), ([("a", 1, None)], 2**20)):
+        monkeypatch.setattr(stored_table, "MAX_CHANGE_BYTES", limit)
         upsert(table, load)
         catalog.refresh_names(spark, table.path)
-        assert table.has_changes() == bool(most_files)
+        assert table.has_changes() == bool(limit)
         assert bag(table.read()) == bag(spark.table("versioned.orders")) == bag(MERGED)
 
 
+def test_small_loads_are_merged_among_themselves_even_after_a_stop(tmp_path, table, monkeypatch):
+    files = set(tmp_path.glob("orders/month=*/part-*"))
+    upsert(table, NEWER[:2])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stored_table, "MAX_SMALL_FILES", 1)
+        patch.setattr(StoredTable, "_apply", stop)
+        upsert(table, NEWER[2:])
+    with pytest.raises(UnfinishedTable):
+        table.read()
+    table.recover()
+
+    assert bag(table.read()) == bag(MERGED)
+    assert len(list(tmp_path.glob("orders/_changes/rows/part-*"))) == 1
+    assert set(tmp_path.glob("orders/month=*/part-*")) == files
+
+
 def test_a_stopped_fold_blocks_readers_until_the_next_load(spark, tmp_path, table, monkeypatch):
     upsert(table, [("a", 2, "2018-03")])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
