@@ -64,7 +64,7 @@ def judge_urls(
         _lower(F.regexp_extract(url, "://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1).alias("path"),
     )
-    probes = urls.select("host", "path", F.explode(_fitting_rules(shapes)).alias("rule"))
+    probes = _probes(urls, shapes)
     bloom = hash_table(
         bloom_filter(listed.rows, blocks), blocks * (_BLOCK_BITS // 8 + _ROW_OVERHEAD_BYTES)
     )
@@ -109,14 +109,17 @@ def _lower(host: Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
+def _shape(host: Column, path: Column) -> Column:
+    return F.struct(F.size(F.split(host, r"\.")).alias("labels"), F.length(path).alias("length"))
+
+
 def _listed(rules: DataFrame) -> Snapshot:
-    """Each canonical `rule` once. Its shape is its number of host labels and its path's length."""
+    """Each canonical `rule` once. The number of their shapes is bounded by the length of a URL."""
     host, path = _lower(or_empty("host")), or_empty("path")
-    shape = F.struct(F.size(F.split(host, r"\.")).alias("labels"), F.length(path).alias("length"))
     is_valid = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
     return Snapshot(
         rules.where(is_valid & F.col("verdict").isin(ALLOW, BLOCK))
-        .groupBy(F.concat(host, path).alias("rule"), shape.alias("shape"))
+        .groupBy(F.concat(host, path).alias("rule"), _shape(host, path).alias("shape"))
         .agg(F.max("verdict").alias("verdict")),
         count=F.count("*"),
         size=F.sum(F.octet_length("rule") + _ROW_OVERHEAD_BYTES),
@@ -124,12 +127,17 @@ def _listed(rules: DataFrame) -> Snapshot:
     )
 
 
-def _fitting_rules(shapes: list[tuple[int, int]]) -> Column:
-    """For each shape on the list, the one rule of that shape that would fit `host` and `path`."""
-    listed = ", ".join(f"array({labels}, {length})" for labels, length in shapes)
+def _probes(urls: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
+    """For each URL and each shape on the list, the one `rule` of that shape that would fit it."""
+    listed = F.expr(f"array({', '.join(f'({labels}, {length})' for labels, length in shapes)})")
+
+    def fits(shape: Column) -> Column:
+        return (shape.labels <= F.col("own.labels")) & (shape.length <= F.col("own.length"))
 
     def rule(shape: Column) -> Column:
-        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
-        return F.concat(suffix, F.left("path", shape[1]))
+        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape.labels)
+        return F.concat(suffix, F.left("path", shape.length))
 
-    return F.array_distinct(F.transform(F.expr(f"array({listed})").cast("array<array<int>>"), rule))
+    fitting = F.filter(listed.cast("array<struct<labels: int, length: int>>"), fits)
+    shaped = urls.withColumn("own", _shape(F.col("host"), F.col("path")))
+    return shaped.select("host", "path", F.explode(F.transform(fitting, rule)).alias("rule"))
