@@ -24,6 +24,10 @@ from marketlake.llm.arrays import run_starts
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _LEAST_THRESHOLD = Fraction(7, 10)
 
+# Tiny sets share one band with very many parts. With few parts, many of them would fill too few
+# to rule out an empty match, and all those would be candidates for each other.
+_LOWEST_BAND, _LOWEST_BAND_PART_BITS = 2, 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -86,7 +90,8 @@ class Similarity:
         return [self._band_signatures(sketch, size, band) for band in range(lowest, own + 1)]
 
     def _band_signatures(self, sketch: np.ndarray, size: int, band: int) -> np.ndarray:
-        parts = np.bitwise_xor.reduceat(sketch, run_starts(sketch >> (64 - 2 * band)))
+        part_bits = 2 * band if band > _LOWEST_BAND else _LOWEST_BAND_PART_BITS
+        parts = np.bitwise_xor.reduceat(sketch, run_starts(sketch >> (64 - part_bits)))
         if len(parts) <= self.allowance(size):
             # The equal part may be an empty one, and then the partner gets this signature too.
             parts = np.append(parts, np.uint64(0))
@@ -107,4 +112,4 @@ def hamming_distances(one: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _band(size: int) -> int:
-    return max(1, ((size - 1).bit_length() + 1) // 2)
+    return max(_LOWEST_BAND, ((size - 1).bit_length() + 1) // 2)

@@ -105,6 +105,12 @@ def test_hamming_distance_never_exceeds_the_symmetric_difference(one, other, bit
     assert hamming_distances(folded[0], folded[1:])[0] <= len(one ^ other)
 
 
+def test_tiny_sets_without_a_common_word_share_no_signature():
+    sketches = [sketch_of(range(3 * number, 3 * number + 3)) for number in range(2_000)]
+    signatures = np.concatenate([band for s, *own in sketches for band in s.signatures(*own)])
+    assert len(np.unique(signatures)) == len(signatures)
+
+
 @given(WORD_SETS, st.data())
 def test_similar_sets_share_one_of_their_first_signatures(shared, data):
     extra = range(1_000, 1_000 + len(shared) // 3)
