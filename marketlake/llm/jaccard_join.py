@@ -1,14 +1,14 @@
-"""Groups of near copies, by an exact Jaccard join of word shingles over parity sketches.
+"""Near copies, by an exact Jaccard join of word shingles over parity sketches.
 
 1. Each sketch is cut into parts per size band (see `parity_sketch`), and the signatures of the
-   parts are counted over the whole corpus.
+   parts are counted over the whole corpus (see `signature_census`).
 2. A document keeps its rarest signatures, one more than it may differ in from a partner. Any two
    similar documents then share one. Signatures of a single document join nothing, so most
    documents end here, and a passage that many share is chosen only where there is little else.
 3. The remaining documents are put in blocks of bounded size. Blocks that share a signature meet
    in a tile, where Hamming distances rule out most pairs and the words themselves decide the rest.
 
-Only the groups are wanted, so no pair within a known group is looked at. Each block first meets
+Where only the groups are wanted, no pair within a known group is looked at. Each block first meets
 just one other, the fullest of those that it shares a signature with. That joins a group of copies
 of any size in linear work, and only documents that are still apart after it are compared in full.
 No link is ever missed.
@@ -16,20 +16,19 @@ No link is ever missed.
 
 from __future__ import annotations
 
-from fractions import Fraction
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import binary_rows, bounds_of, list_rows, run_starts, unpack
 from marketlake.llm.corpus import texts_of, whole_row
-from marketlake.llm.parity_sketch import Similarity, fold, hamming_distances
+from marketlake.llm.parity_sketch import Similarity, fold, hamming_distances, jaccard_index
+from marketlake.llm.signature_census import rarest_signatures
 from marketlake.operators.components import connected_members
 from marketlake.operators.joins import lookup
-from marketlake.shipping import ship_library
 from marketlake.workspace import Snapshot, materialize
 
 BATCH_BYTES = 6 * 2**20
@@ -38,7 +37,6 @@ BLOCK_SHINGLES = 2**19
 # A document takes up at least this much of a block, which bounds the block's number of documents.
 _LEAST_LOAD = 1024
 _SKETCH_BITS_PER_SHINGLE = 8
-_PROBES = "doc_id BIGINT, n_shingles BIGINT, signatures ARRAY<BIGINT>, anchor BIGINT, text BINARY"
 
 
 def jaccard_components(
@@ -56,11 +54,8 @@ def jaccard_components(
     share an id, the greatest text counts. Other columns are ignored, and an empty table gives no
     rows. `batch_bytes` and `block_shingles` size the tasks and never change the result.
     """
-    similarity = Similarity(width, Fraction(threshold).limit_denominator(10**6))
-    ship_library(documents.sparkSession)
-    texts = texts_of(documents).where(F.col("doc_id").isNotNull())
-    probes = materialize(_rarest_signatures(texts, similarity, batch_bytes))
-    probes = probes.withColumn("component_id", F.col("doc_id"))
+    similarity = Similarity.of(width, threshold)
+    probes = _probes(documents, similarity, batch_bytes)
     candidates = probes.where(F.col("anchor").isNotNull())
 
     blocks = _in_blocks(candidates, block_shingles)
@@ -79,6 +74,42 @@ def jaccard_components(
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def jaccard_links(
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    batch_bytes: int = BATCH_BYTES,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """The links behind `jaccard_components`: `doc_id`, the greater `other_id` and their `jaccard`.
+
+    The smallest id with a text represents it. Each further copy links only to that, marked by
+    `is_copy`, and every link between different texts appears once, between their representatives.
+    Odd rows are treated as there.
+    """
+    similarity = Similarity.of(width, threshold)
+    candidates = _probes(documents, similarity, batch_bytes).where(F.col("anchor").isNotNull())
+    candidates = candidates.withColumn("digest", F.sha2("text", 256))
+    firsts = candidates.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    members = lookup(candidates, materialize(firsts), "digest")
+    blocks = materialize(_in_blocks(members.where("doc_id = first"), block_shingles))
+
+    def pair(tile: pa.Table) -> pa.Table:
+        ids = tile["doc_id"].to_numpy()
+        found = _similar_rows(tile, ids, similarity)
+        links = np.array(
+            [(*sorted((ids[one], ids[other])), jaccard) for one, other, jaccard in found],
+            [("doc_id", np.int64), ("other_id", np.int64), ("jaccard", np.float64)],
+        )
+        return pa.table({name: links[name] for name in links.dtype.names})
+
+    visits = _visits(blocks, _mixed_tiles(blocks)).select("low", "high", "block", "doc_id", "text")
+    schema = "doc_id BIGINT, other_id BIGINT, jaccard DOUBLE"
+    links = visits.groupBy("low", "high").applyInArrow(pair, schema)
+    copies = members.where("doc_id != first").select("first", "doc_id", F.lit(1.0), F.lit(True))
+    return links.withColumn("is_copy", F.lit(False)).union(copies)
+
+
 def drop_near_copies(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """The document with the smallest id of each group of near copies, with all its columns.
 
@@ -90,114 +121,11 @@ def drop_near_copies(documents: DataFrame, width: int = 5, threshold: float = 0.
     return rows.join(losers, "doc_id", "left_anti").select("row.*")
 
 
-def _rarest_signatures(texts: DataFrame, similarity: Similarity, batch_bytes: int) -> DataFrame:
-    """Each document's size, and its text and chosen signatures if it can have a partner.
-
-    There are about as many signatures as words, too many for a row each. So every batch of
-    documents sends each counter one packed question, the signatures in the counter's range with
-    their counts, and gets back how common each is overall. However many documents share a
-    signature, its counter receives it once per batch. Batches follow from the ids alone, so a
-    repeated task asks and reads the same.
-    """
-    total = texts.agg(F.sum(F.octet_length("text") + _LEAST_LOAD)).head()[0] or 0
-    count = total // batch_bytes + 1
-
-    def ask(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
-        _, bands = _sketched(_texts_by_id(batch), similarity)
-        signatures = np.sort(_flat(bands))
-        firsts = run_starts(signatures)
-        distinct, counts = signatures[firsts], np.diff(firsts, append=len(signatures))
-        counters = ((distinct >> 32) * count >> 32).astype(np.int64)
-        bounds = np.append(run_starts(counters), len(counters))
-        return pa.table(
-            {
-                "counter": counters[bounds[:-1]],
-                "asker": np.full(len(bounds) - 1, key[0].as_py()),
-                "tails": binary_rows(distinct.astype(np.uint32), bounds),
-                "counts": binary_rows(np.minimum(counts, 2**16 - 1).astype(np.uint16), bounds),
-            }
-        )
-
-    def choose(batch: pa.Table, replies: pa.Table) -> pa.Table:
-        commonness, _ = unpack(replies.sort_by("counter")["commonness"])
-        return _choose_signatures(_texts_by_id(batch), commonness, similarity)
-
-    batches = texts.select(
-        F.pmod(F.xxhash64("doc_id"), count).alias("batch"), "doc_id", F.col("text").cast("binary")
-    ).groupBy("batch")
-    asked = batches.applyInArrow(ask, "counter BIGINT, asker BIGINT, tails BINARY, counts BINARY")
-    replies = asked.groupBy("counter").applyInArrow(
-        _reply, "counter BIGINT, asker BIGINT, commonness BINARY"
-    )
-    return batches.cogroup(replies.groupBy("asker")).applyInArrow(choose, _PROBES)
-
-
-def _texts_by_id(batch: pa.Table) -> dict[int, bytes]:
-    return dict(sorted(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())))
-
-
-def _sketched(
-    texts: dict[int, bytes], similarity: Similarity
-) -> tuple[list[int], list[list[np.ndarray]]]:
-    """The size of each text's set, and its signatures band by band."""
-    sizes, bands = [], []
-    for sketch, size in map(similarity.sketch_and_size, texts.values()):
-        sizes.append(size)
-        bands.append(similarity.signatures(sketch, size))
-    return sizes, bands
-
-
-def _flat(bands: list[list[np.ndarray]]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint64), *(band for own in bands for band in own)])
-
-
-def _reply(questions: pa.Table) -> pa.Table:
-    """How common each signature is: 0 if it occurs once, and 1 more for each factor of four.
-
-    Signatures with the same last 32 bits are counted together, which can only add candidates.
-    """
-    tails, bounds = unpack(questions["tails"], np.uint32)
-    counts, _ = unpack(questions["counts"], np.uint16)
-    _, places = np.unique(tails, return_inverse=True)
-    commonness = np.searchsorted(4 ** np.arange(24), np.bincount(places, counts).astype(np.int64))
-    packed = binary_rows(commonness.astype(np.uint8)[places], bounds)
-    return questions.select(["counter", "asker"]).append_column("commonness", packed)
-
-
-def _choose_signatures(
-    texts: dict[int, bytes], commonness: np.ndarray, similarity: Similarity
-) -> pa.Table:
-    """`commonness` belongs to the distinct signatures of all the texts, in ascending order.
-
-    The `anchor` is the first of a document's commonest chosen signatures. Documents with many
-    candidates in common tend to agree on it.
-    """
-    sizes, bands = _sketched(texts, similarity)
-    commonness = commonness[np.unique(_flat(bands), return_inverse=True)[1]]
-    spans = pairwise(bounds_of([len(band) for own in bands for band in own]).tolist())
-    chosen, anchors = [], []
-    for size, own in zip(sizes, bands):
-        picks, leaders = [], []
-        for signatures, (start, end) in zip(own, spans):
-            ranks, needed = commonness[start:end], similarity.allowance(size) + 1
-            unshared = len(ranks) - np.count_nonzero(ranks)
-            if unshared < min(needed, len(ranks)):
-                rarest = np.lexsort((signatures, ranks))[unshared:needed]
-                picks.append(signatures[rarest])
-                leader = rarest[ranks[rarest].argmax()]
-                leaders.append((-int(ranks[leader]), int(signatures.view(np.int64)[leader])))
-        chosen.append(_flat([picks]))
-        anchors.append(min(leaders)[1] if leaders else None)
-    needed_texts = [text if len(own) else None for text, own in zip(texts.values(), chosen)]
-    return pa.table(
-        {
-            "doc_id": pa.array(texts.keys(), pa.int64()),
-            "n_shingles": pa.array(sizes, pa.int64()),
-            "signatures": list_rows(chosen, np.int64),
-            "anchor": pa.array(anchors, pa.int64()),
-            "text": pa.array(needed_texts, pa.binary()),
-        }
-    )
+def _probes(documents: DataFrame, similarity: Similarity, batch_bytes: int) -> DataFrame:
+    """The stored `rarest_signatures`, with each document in a group of its own."""
+    texts = texts_of(documents).where(F.col("doc_id").isNotNull())
+    probes = materialize(rarest_signatures(texts, similarity, batch_bytes))
+    return probes.withColumn("component_id", F.col("doc_id"))
 
 
 def _load() -> Column:
@@ -283,7 +211,9 @@ def _merge_in_tiles(visits: DataFrame, similarity: Similarity) -> DataFrame:
 
     def merge(tile: pa.Table) -> pa.Table:
         before = tile["component_id"].to_numpy()
-        after = _link(tile["text"].to_pylist(), before, tile["block"].to_numpy(), similarity)
+        after = before.copy()
+        for one, other, _ in _similar_rows(tile, after, similarity):
+            after[after == max(after[one], after[other])] = min(after[one], after[other])
         grown = np.isin(after, after[after != before])
         return pa.table({"component_id": before[grown], "root": after[grown]})
 
@@ -292,26 +222,26 @@ def _merge_in_tiles(visits: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(connected_members(links, "component_id", "root"))
 
 
-def _link(
-    texts: list[bytes], groups: np.ndarray, blocks: np.ndarray, similarity: Similarity
-) -> np.ndarray:
-    """The groups of one tile after all its links: between its two blocks, or within its one."""
-    sketches, sizes = zip(*map(similarity.sketch_and_size, texts))
-    sizes, groups = np.array(sizes), groups.copy()
+def _similar_rows(
+    tile: pa.Table, groups: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, int, float]]:
+    """The similar pairs between a tile's two blocks, or within its one, with their Jaccard index.
+
+    Rows in the same of `groups` are passed over, and the caller may merge those along the way.
+    """
+    texts, blocks = tile["text"].to_pylist(), tile["block"].to_numpy()
+    sketches, sizes = zip(*map(lru_cache(len(texts))(similarity.sketch_and_size), texts))
+    sizes, shingles = np.array(sizes), lru_cache(2)(similarity.shingles)
     folded = fold(sketches, 64 * (int(sizes.max()) * _SKETCH_BITS_PER_SHINGLE // 64 + 1))
     sides = blocks if blocks.min() != blocks.max() else np.arange(len(texts))
     for one, text in enumerate(texts):
         others = one + np.flatnonzero((groups[one:] != groups[one]) & (sides[one:] != sides[one]))
         allowed = similarity.pair_allowance(sizes[one] + sizes[others])
-        near = others[hamming_distances(folded[one], folded[others]) <= allowed]
-        own = similarity.shingles(text) if len(near) else None
-        for other in near:
-            low, high = sorted((groups[one], groups[other]))
-            if low != high and (
-                texts[other] == text or similarity.holds(own, similarity.shingles(texts[other]))
-            ):
-                groups[groups == high] = low
-    return groups
+        for other in others[hamming_distances(folded[one], folded[others]) <= allowed]:
+            if groups[other] != groups[one]:
+                index = jaccard_index(shingles(text), shingles(texts[other]))
+                if index >= similarity.threshold:
+                    yield one, other, float(index)
 
 
 def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:

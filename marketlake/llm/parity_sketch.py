@@ -22,7 +22,6 @@ from marketlake.llm.arrays import run_starts
 
 # The odd 64-bit number nearest to 2**64 divided by the golden ratio.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
-_LEAST_THRESHOLD = Fraction(7, 10)
 
 # Tiny sets share one band with very many parts. With few parts, many of them would fill too few
 # to rule out an empty match, and all those would be candidates for each other.
@@ -36,20 +35,18 @@ class Similarity:
     width: int
     threshold: Fraction
 
-    def __post_init__(self):
+    @classmethod
+    def of(cls, width: int, threshold: float) -> Similarity:
         # Below this, sets may differ in as many parts as they fill, and every pair is a candidate.
-        if not _LEAST_THRESHOLD <= self.threshold <= 1 or self.width < 1:
+        if not 0.7 <= threshold <= 1 or width < 1:
             raise ValueError("The threshold must lie from 0.7 to 1, and a shingle needs a word")
+        return cls(width, Fraction(threshold).limit_denominator(10**6))
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """Words end at ASCII white space, and only A to Z are lower-cased."""
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.width, len(words))))))
 
-    def holds(self, one: set, other: set) -> bool:
-        shared = len(one & other)
-        return shared > 0 and shared >= self.threshold * (len(one) + len(other) - shared)
-
     def sketch_and_size(self, text: bytes) -> tuple[np.ndarray, int]:
         """The set bits in ascending order, and the exact number of distinct shingles."""
         bits = self._hashes(text)
@@ -98,6 +95,11 @@ class Similarity:
         return (parts + np.uint64(band)) * _SCRAMBLE
 
 
+def jaccard_index(one: set, other: set) -> Fraction:
+    shared = len(one & other)
+    return Fraction(shared, len(one) + len(other) - shared)
+
+
 def fold(sketches: list[np.ndarray], bits: int) -> np.ndarray:
     """The sketches folded onto `bits` bits, a multiple of 64, as one row of words each."""
     folded = np.zeros((len(sketches), bits // 64), np.uint64)

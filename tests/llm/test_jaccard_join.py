@@ -1,7 +1,6 @@
 """Groups of near copies, against comparing every pair."""
 
 import re
-from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -10,26 +9,37 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from marketlake.llm import jaccard_join
-from marketlake.llm.jaccard_join import drop_near_copies, jaccard_components
+from marketlake.llm.jaccard_join import drop_near_copies, jaccard_components, jaccard_links
 from marketlake.llm.parity_sketch import Similarity, fold, hamming_distances
 from tests.llm.samples import ODD_TEXTS, edited, prose, table
 
 WORD_SETS = st.sets(st.integers(0, 400), min_size=1, max_size=120)
 
 
-def brute_force(rows, width=5, percent=75):
+def shingle_sets(rows, width):
     sets = {}
     for doc_id, text in rows:
         lower = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", lower)
         starts = range(max(1, len(words) - width + 1)) if words else ()
         sets[doc_id] = {" ".join(words[start : start + width]) for start in starts}
-    groups = {doc_id: doc_id for doc_id in sets}
-    for one, other in combinations(sets, 2):
+    return sets
+
+
+def all_links(sets, percent):
+    for one, other in combinations(sorted(sets), 2):
         shared = len(sets[one] & sets[other])
-        if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
-            low, high = sorted((groups[one], groups[other]))
-            groups = {key: low if group == high else group for key, group in groups.items()}
+        union = len(sets[one]) + len(sets[other]) - shared
+        if shared and 100 * shared >= percent * union:
+            yield one, other, shared / union
+
+
+def brute_force(rows, width=5, percent=75):
+    sets = shingle_sets(rows, width)
+    groups = {doc_id: doc_id for doc_id in sets}
+    for one, other, _ in all_links(sets, percent):
+        low, high = sorted((groups[one], groups[other]))
+        groups = {key: low if group == high else group for key, group in groups.items()}
     return sorted((doc_id, len(sets[doc_id]), groups[doc_id]) for doc_id in sets)
 
 
@@ -58,6 +68,17 @@ def test_components_equal_those_of_all_pairs(spark, sizes):
     assert sorted(jaccard_components(table(spark, rows), **sizes).collect()) == brute_force(rows)
 
 
+def test_links_are_all_those_between_different_texts_and_one_per_copy(spark):
+    rows = hard_corpus()
+    texts, first = dict(rows), {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+    found = jaccard_links(table(spark, rows), block_shingles=30_000).collect()
+    assert sorted(found) == [
+        (one, other, jaccard, texts[one] == texts[other])
+        for one, other, jaccard in all_links(shingle_sets(rows, 5), 75)
+        if one == first[texts[one]] and first[texts[other]] in (one, other)
+    ]
+
+
 def test_other_widths_and_thresholds(spark):
     rows = hard_corpus()[:150]
     found = jaccard_components(table(spark, rows), width=2, threshold=0.9).collect()
@@ -95,7 +116,7 @@ def test_tables_without_words(spark, rows):
 
 
 def sketch_of(words):
-    similarity = Similarity(1, Fraction(3, 4))
+    similarity = Similarity.of(1, 0.75)
     return similarity, *similarity.sketch_and_size(" ".join(map(str, words)).encode())
 
 
