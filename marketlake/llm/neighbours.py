@@ -23,6 +23,7 @@ from pyspark.sql.types import FloatType
 
 from marketlake.llm.arrays import list_rows
 from marketlake.llm.corpus import Batches, map_batches
+from marketlake.shipping import ship_library
 
 BLOCK_COMPONENTS = 2**18
 
@@ -49,6 +50,7 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be positive")
+    ship_library(queries.sparkSession)
     is_float = all(
         table.schema["embedding"].dataType.elementType == FloatType()
         for table in (queries, candidates)
