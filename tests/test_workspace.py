@@ -1,8 +1,11 @@
 """Intermediate tables, session settings and jobs that run side by side."""
 
+import sys
+import zipfile
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from marketlake import workspace
 from marketlake.concurrency import run_each
 from marketlake.operators.components import connected_members
 from marketlake.session import settings, shuffles_for
+from marketlake.shipping import ship_library
 
 
 def cluster_session(**values):
@@ -50,6 +54,18 @@ def test_an_iterative_result_outlives_all_that_its_executor_held(spark):
     assert sorted(components.collect()) == [(member, 0) for member in range(6)]
 
 
+def test_the_library_reaches_the_workers_once(spark):
+    for _ in range(2):
+        ship_library(spark)
+
+    def archived_modules(batches):
+        for archive in (entry for entry in sys.path if "marketlake-code-" in entry):
+            yield pa.record_batch({"name": zipfile.ZipFile(archive).namelist()})
+
+    found = spark.range(1, numPartitions=1).mapInArrow(archived_modules, "name STRING")
+    assert found.where("name = 'marketlake/workspace.py'").count() == 1
+
+
 def test_settings_are_restored_after_a_failure(spark):
     changed = {"spark.sql.shuffle.partitions": 3, "marketlake.example": "on"}
     with pytest.raises(InterruptedError), settings(spark, changed):
