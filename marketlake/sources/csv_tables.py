@@ -7,7 +7,7 @@ and line breaks all survive. The size of a file decides how many tasks read it,
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +99,7 @@ def _header(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([first_line.value])) if first_line else []
 
 
-def _text_schema(header: Sequence[str]) -> StructType:
+def text_schema(header: Iterable[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in header])
 
 
@@ -108,7 +108,7 @@ def _read_text(spark: SparkSession, path: str, header: Sequence[str]) -> DataFra
 
     That is known only of our own files. All others are read by lines, whatever their size.
     """
-    reader = spark.read.options(**READ_OPTIONS).schema(_text_schema(header))
+    reader = spark.read.options(**READ_OPTIONS).schema(text_schema(header))
     if storage.exists(spark, storage.child(path, _OWN_FORMAT)) and not _has_large_file(spark, path):
         return reader.csv(path, lineSep="\n")
     lines = spark.read.text(path, lineSep="\n")
@@ -130,7 +130,7 @@ def _read_in_pieces(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     differs = fields_of(F.lower(header_record("content"))) != F.lit([n.lower() for n in header])
     problem = F.format_string("CSV header does not conform to the schema in %s", "path")
     records = data_records(F.when(differs, F.raise_error(problem)).otherwise(F.col("content")))
-    fields = F.from_csv("record", _text_schema(header).toDDL(), READ_OPTIONS | {"lineSep": "\n"})
+    fields = F.from_csv("record", text_schema(header).toDDL(), READ_OPTIONS | {"lineSep": "\n"})
     # Unpacking with a generator parses each record once, not once per column.
     return pieces.select(F.explode(records).alias("record")).select(F.inline(F.array(fields)))
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.sources.csv_tables import READ_OPTIONS
+from marketlake.operators.cleaning import cast_declared
+from marketlake.sources.csv_tables import READ_OPTIONS, text_schema
 from marketlake.specs import TableSpec
 
 
@@ -19,14 +20,10 @@ def file_feed(
     """The uncleaned rows of the CSV or Parquet files that arrive anywhere under `folder`.
 
     `files_per_batch` cuts a backlog into batches. That also bounds the rows that one hot key can
-    send to the task that holds its state.
+    send to the task that holds its state. A CSV value that does not fit its type stops the stream.
     """
-    options = READ_OPTIONS if file_format == "csv" else {}
-    return spark.readStream.load(
-        folder,
-        file_format,
-        spec.schema,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        **options,
-    )
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    if file_format != "csv":
+        return reader.load(folder, file_format, spec.schema)
+    text = reader.options(**READ_OPTIONS).csv(folder, text_schema(spec.columns))
+    return cast_declared(text, spec.columns)

@@ -10,6 +10,7 @@ from marketlake.models.training import TRAINING_ENDS
 from marketlake.reports.buyers import approx_category_buyers
 from marketlake.reports.delivery import approx_delivery_percentiles
 from marketlake.reports.geography import zip_geometric_median
+from marketlake.reports.products import approx_best_selling_products
 from marketlake.specs import MARKETPLACE_TABLES, ORDER_TIMES
 from marketlake.tables import Marketplace
 from tests.builders import bag, marketplace, records, rows_of
@@ -321,6 +322,14 @@ def test_no_observed_point_is_a_better_centre_than_the_geometric_median(spark, m
         assert total <= 1.005 * abs(group[:, None] - group).sum(1).min()
 
 
+def test_no_best_seller_is_missed_among_more_products_than_a_summary_holds(spark):
+    # Ten products with exactly one in 100 units each, among 90,000 that were sold once.
+    product = "string(if(id % 10 = 0, -1 - id DIV 10 % 10, id)) AS product_id"
+    items = spark.range(0, 100_000, 1, 20).selectExpr("'o' AS order_id", product)
+    found = approx_best_selling_products(spark, {"order_items": items}, one_in=100)
+    assert bag(found) == bag((str(-number), 1_000, 100_000) for number in range(1, 11))
+
+
 def test_sketches_estimate_distinct_buyers(spark, large_export):
     exact = facts(
         large_export,
