@@ -30,6 +30,7 @@ MAX_TRAINING_ROWS = 20_000
 LEXICON_SIZE = 50_000
 TREES = 20
 
+_LEAST_LEAF = 5
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
 # Calibration is flat over long stretches. This much of the trees' own score keeps their order.
@@ -40,7 +41,7 @@ _TRAINING_ROWS_PER_TASK = 10_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. Without examples of both kinds it has no trees, and counts listed insults."""
+    """A fitted model. With too few examples of a kind it has no trees, and counts insults."""
 
     lexicon: Lexicon
     trees: GBTClassificationModel | None = None
@@ -99,10 +100,10 @@ def fit_toxicity(
         .agg(F.max("label").alias("label"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)),
         share=F.avg("label"),
-        tree_share=F.avg(F.when(is_tree_example, F.col("label"))),
+        scarcer=F.least(*(F.count_if(is_tree_example & (F.col("label") == n)) for n in (0, 1))),
     )
     *without_fold, lexicon = _lexicons(examples.rows, examples.metrics["share"] or 0, lexicon_size)
-    if not 0 < (examples.metrics["tree_share"] or 0) < 1:
+    if examples.metrics["scarcer"] < _LEAST_LEAF:
         return ToxicityModel(lexicon)
 
     values = _feature_values(without_fold, F.col("text"), F.col("fold"))
@@ -114,9 +115,8 @@ def fit_toxicity(
         .orderBy("values", "label")
         .coalesce(max_training_rows // _TRAINING_ROWS_PER_TASK + 1)
     )
-    booster = GBTClassifier(
-        maxIter=trees, maxDepth=3, maxBins=128, minInstancesPerNode=5, stepSize=0.3, seed=0
-    )
+    shape = {"maxDepth": 3, "maxBins": 128, "minInstancesPerNode": _LEAST_LEAF}
+    booster = GBTClassifier(maxIter=trees, stepSize=0.3, seed=0, **shape)
     boosted = booster.fit(training.select("label", array_to_vector("values").alias("features")))
 
     unseen = _with_raw_score(described.where(~is_tree_example), boosted).select("raw", "label")

@@ -75,8 +75,8 @@ def test_words_are_learned_from_labels_and_odd_rows_are_scored(spark):
     assert model.score(table(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
-def test_without_both_kinds_of_label_the_listed_insults_decide(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 0), (2, 0), (3, 1)]])
+def test_with_too_few_labels_of_a_kind_the_listed_insults_decide(spark, labels):
     documents = table(spark, [(1, "a fine day"), (2, None), (3, "you stupid, stupid clown")])
     model = fit_toxicity(documents, table(spark, labels, LABELS))
     assert sorted(row.doc_id for row in model.drop_toxic(documents).collect()) == [1, 2]
