@@ -11,6 +11,8 @@ from marketlake.llm.arrays import bounds_of, ranges, run_starts
 # The usual BM25 constants for the saturation of repeats and the effect of length.
 K1, B = 1.2, 0.75
 
+_COMMON_ONE_IN = 16
+
 
 @dataclass(frozen=True)
 class TermCounts:
@@ -64,24 +66,31 @@ class Statistics:
 
 
 class InvertedIndex:
-    """For each term, the documents of a shard that hold it and their BM25 weights."""
+    """For each term, the documents of a shard that hold it and their BM25 weights.
+
+    A term that many hold has a weight for every document instead of a list, which adds up faster.
+    """
 
     def __init__(self, found: TermCounts, statistics: Statistics):
-        self._found, self._weights = found, statistics.weigh(found)
-        by_term = np.argsort(found.terms, kind="stable")
-        self._holders = found.per_term(np.arange(len(found.lengths))).take(by_term)
-        self._impacts = self._weights.take(by_term)
-        self._sizes = np.bincount(found.terms, minlength=len(statistics.idf))
+        self._found, self._count = found, len(found.lengths)
+        holders, weights = found.per_term(np.arange(self._count)), statistics.weigh(found)
+        sizes = np.bincount(found.terms, minlength=len(statistics.idf))
+        self._is_common = sizes * _COMMON_ONE_IN > self._count
+        common = self._is_common.take(found.terms)
+
+        self._rows = self._is_common.cumsum() - 1
+        self._table = np.zeros((self._rows[-1] + 1, self._count), np.float32)
+        self._table[self._rows.take(found.terms[common]), holders[common]] = weights[common]
+
+        listed = np.flatnonzero(~common)
+        listed = listed[np.argsort(found.terms[listed], kind="stable")]
+        self._holders, self._weights = holders[listed], weights[listed]
+        self._sizes = sizes * ~self._is_common
         self._starts = bounds_of(self._sizes)
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for a query of the seed's heaviest terms."""
-        own = slice(*self._found.bounds[seed : seed + 2])
-        terms = self._found.terms[own]
-        if len(terms) > query_terms:
-            weights = self._weights[own]
-            terms = terms[weights >= np.partition(weights, -query_terms)[-query_terms]]
-        postings = ranges(self._starts.take(terms), self._sizes.take(terms))
-        return np.bincount(
-            self._holders.take(postings), self._impacts.take(postings), len(self._found.lengths)
-        )
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's BM25 score for a query of all the seed's terms."""
+        terms = self._found.terms[slice(*self._found.bounds[seed : seed + 2])].astype(np.intp)
+        postings = ranges(self._starts[terms], self._sizes[terms])
+        rare = np.bincount(self._holders[postings], self._weights[postings], self._count)
+        return rare + self._table[self._rows[terms[self._is_common[terms]]]].sum(axis=0)

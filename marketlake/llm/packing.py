@@ -25,7 +25,6 @@ from marketlake.llm.tokenizing import text_encoder
 from marketlake.workspace import Snapshot
 
 SHARD_TOKENS = 2**21
-QUERY_TERMS = 32
 
 # A document takes up at least this much of a shard, which bounds the shard's number of documents.
 _LEAST_LOAD = 256
@@ -41,7 +40,6 @@ def pack_by_retrieval(
     tokenizer: str | Path,
     end_id: int,
     window: int = 2048,
-    query_terms: int = QUERY_TERMS,
     shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `window` ids.
@@ -55,8 +53,8 @@ def pack_by_retrieval(
     scores go to the smaller `doc_id`. Every row is packed, also if its id is null or repeated.
     Other columns are ignored, and an empty table has no pieces.
     """
-    if min(window, query_terms, shard_tokens) < 1:
-        raise ValueError("window, query_terms and shard_tokens must be positive")
+    if min(window, shard_tokens) < 1:
+        raise ValueError("window and shard_tokens must be positive")
     definition = Path(tokenizer).read_text("utf-8")
     vocabulary, dtype = text_encoder(definition).vocabulary, text_encoder(definition).dtype
 
@@ -77,7 +75,7 @@ def pack_by_retrieval(
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids, bounds = unpack(shard["ids"], dtype)
         index, sizes = InvertedIndex(TermCounts.of(ids, bounds), statistics), np.diff(bounds)
-        *places, scores = zip(*_fill_windows(index, sizes.tolist(), window, query_terms))
+        *places, scores = zip(*_fill_windows(index, sizes.tolist(), window))
         rows, starts, lengths = map(np.array, places)
         firsts, positions = bounds[rows] + starts, bounds_of(lengths)
         packed = np.concatenate([ids[a:b] for a, b in zip(firsts, firsts + lengths)], dtype="<u4")
@@ -161,7 +159,7 @@ def _deal_to_shards(
 
 
 def _fill_windows(
-    index: InvertedIndex, sizes: list[int], window: int, query_terms: int
+    index: InvertedIndex, sizes: list[int], window: int
 ) -> Iterator[tuple[int, int, int, float | None]]:
     """The document, start, length and score of each piece, in the order of the windows."""
     used = np.zeros(len(sizes), bool)
@@ -174,7 +172,7 @@ def _fill_windows(
         yield current, done, length, None
         done, room = done + length, window - length
         if room and unused:
-            scores = index.scores(current, query_terms)
+            scores = index.scores(current)
             scores[used] = -1
         while room and unused:
             current = int(scores.argmax())

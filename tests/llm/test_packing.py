@@ -70,20 +70,20 @@ def test_windows_hold_one_subject_however_the_input_is_ordered(spark):
 
 def test_the_index_gives_textbook_scores():
     chance = np.random.default_rng(0)
-    texts = [chance.integers(0, 30, size, np.uint16) for size in chance.integers(1, 40, 25)]
+    texts = [(chance.zipf(1.2, n) % 200).astype(np.uint16) for n in chance.integers(9, 60, 300)]
     holders = np.bincount(np.concatenate([np.unique(text) for text in texts]))
     bounds = bounds_of([len(text) for text in texts])
     index = InvertedIndex(
-        TermCounts.of(np.concatenate(texts), bounds), Statistics.of(holders, 25, int(bounds[-1]))
+        TermCounts.of(np.concatenate(texts), bounds), Statistics.of(holders, 300, int(bounds[-1]))
     )
 
     def weight(term, text):
-        count, rarity = (text == term).sum(), (25 - holders[term] + 0.5) / (holders[term] + 0.5)
-        damping = 1.2 * (0.25 + 0.75 * len(text) / (bounds[-1] / 25))
+        count, rarity = (text == term).sum(), (300 - holders[term] + 0.5) / (holders[term] + 0.5)
+        damping = 1.2 * (0.25 + 0.75 * len(text) / (bounds[-1] / 300))
         return math.log(1 + rarity) * count * 2.2 / (count + damping)
 
     expected = [sum(weight(term, text) for term in set(texts[3])) for text in texts]
-    assert index.scores(3, query_terms=100) == pytest.approx(expected, rel=1e-5)
+    assert index.scores(3) == pytest.approx(expected, rel=1e-5)
 
 
 @pytest.mark.parametrize("words, padded", [(4, [8, 2]), (5, [8, 8])])
