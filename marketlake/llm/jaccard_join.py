@@ -37,6 +37,8 @@ BLOCK_SHINGLES = 2**19
 # A document takes up at least this much of a block, which bounds the block's number of documents.
 _LEAST_LOAD = 1024
 _SKETCH_BITS_PER_SHINGLE = 8
+# A set of documents is small if this many of its size fit in a block.
+_SMALL_PER_BLOCK = 4
 
 
 def jaccard_components(
@@ -60,16 +62,16 @@ def jaccard_components(
 
     blocks = _in_blocks(candidates, block_shingles)
     scattered = materialize(_scattered_postings(blocks))
-    stars = scattered.groupBy("block").agg(F.max("hub")["block"].alias("hub")).where("hub != block")
-    alone = blocks.withColumns({"low": F.col("block"), "high": F.col("block")})
-    merges = _merge_in_tiles(alone.unionByName(_visits(blocks, stars)), similarity)
+    alone = blocks.withColumn("tile", F.col("block"))
+    with_hubs = lookup(_star_tiles(scattered, blocks, block_shingles), blocks, "block")
+    merges = _merge_in_tiles(alone.unionByName(with_hubs), similarity)
     groups = _relabelled(probes.select("doc_id", "n_shingles", "component_id"), merges)
 
     undecided = Snapshot(_undecided(_relabelled(scattered, merges), candidates), count=F.count("*"))
     if undecided.metrics["count"]:
         apart = _large_groups_apart(undecided.rows, block_shingles)
         blocks = materialize(_in_blocks(apart, block_shingles))
-        merges = _merge_in_tiles(_visits(blocks, _mixed_tiles(blocks)), similarity)
+        merges = _merge_in_tiles(lookup(_mixed_tiles(blocks), blocks, "block"), similarity)
         groups = _relabelled(groups, merges)
     return groups.select("doc_id", "n_shingles", "component_id")
 
@@ -103,9 +105,9 @@ def jaccard_links(
         )
         return pa.table({name: links[name] for name in links.dtype.names})
 
-    visits = _visits(blocks, _mixed_tiles(blocks)).select("low", "high", "block", "doc_id", "text")
+    visits = lookup(_mixed_tiles(blocks), blocks, "block").select("tile", "block", "doc_id", "text")
     schema = "doc_id BIGINT, other_id BIGINT, jaccard DOUBLE"
-    links = visits.groupBy("low", "high").applyInArrow(pair, schema)
+    links = visits.groupBy("tile").applyInArrow(pair, schema)
     copies = members.where("doc_id != first").select("first", "doc_id", F.lit(1.0), F.lit(True))
     return links.withColumn("is_copy", F.lit(False)).union(copies)
 
@@ -155,11 +157,29 @@ def _scattered_postings(blocks: DataFrame) -> DataFrame:
     return lookup(_postings(blocks), hubs, "signature")
 
 
+def _star_tiles(postings: DataFrame, blocks: DataFrame, block_shingles: int) -> DataFrame:
+    """Seat each block with its fullest hub. Small ones share a tile, and so a copy of the hub."""
+    hubs = postings.groupBy("block").agg(F.max("hub")["block"].alias("hub")).where("hub != block")
+    guests = materialize(hubs.join(blocks.groupBy("block").agg(_load().alias("load")), "block"))
+    is_small = F.col("load") * _SMALL_PER_BLOCK <= block_shingles
+    salts = F.ceil(F.sum("load") / block_shingles).alias("salts")
+    salted = lookup(guests, guests.where(is_small).groupBy("hub").agg(salts), "hub", "left")
+    party = F.when(is_small, F.pmod("block", "salts")).otherwise(F.col("block"))
+    return _seats(salted, F.xxhash64("hub", party), "hub")
+
+
+def _seats(meetings: DataFrame, tile: Column, partner: str) -> DataFrame:
+    """Each `tile` once with each `block` that comes to it."""
+    block = F.explode(F.array("block", partner)).alias("block")
+    return meetings.select(tile.alias("tile"), block).distinct()
+
+
 def _undecided(postings: DataFrame, candidates: DataFrame) -> DataFrame:
     """The documents that still share a signature with another group, and those signatures.
 
     Their `anchor` is the least group that they touch. Those around one large group thus fill a
-    few blocks together, and the group is not sent to each of them in turn.
+    few blocks together, and the group is not sent to each of them in turn. Within a group, one
+    copy of a text stands for all.
     """
     spread = postings.groupBy("signature").agg(
         F.min("component_id").alias("least"), F.max("component_id").alias("greatest")
@@ -169,19 +189,20 @@ def _undecided(postings: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy("doc_id", "component_id")
         .agg(F.collect_list("signature").alias("signatures"), F.min("least").alias("anchor"))
         .join(candidates.select("doc_id", "n_shingles", "text"), "doc_id")
+        .dropDuplicates(["component_id", "text"])
     )
 
 
 def _large_groups_apart(documents: DataFrame, block_shingles: int) -> DataFrame:
     """Give each large group an anchor of its own. Its blocks then never have to meet each other."""
-    is_large = (_load() > block_shingles / 4).alias("is_large")
+    is_large = (_load() * _SMALL_PER_BLOCK > block_shingles).alias("is_large")
     sized = lookup(documents, documents.groupBy("component_id").agg(is_large), "component_id")
     anchor = F.when(F.col("is_large"), F.xxhash64("component_id")).otherwise(F.col("anchor"))
     return sized.withColumn("anchor", anchor).drop("is_large")
 
 
 def _mixed_tiles(blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks, equal ones too, in which different groups share a signature."""
+    """Seat the pairs of blocks, equal ones too, in which different groups share a signature."""
     group = F.when(F.min("component_id") == F.max("component_id"), F.min("component_id"))
     cells = _postings(blocks).groupBy("signature", "block").agg(group.alias("group"))
     largest = cells.groupBy("signature", "group").count().groupBy("signature")
@@ -192,18 +213,8 @@ def _mixed_tiles(blocks: DataFrame) -> DataFrame:
 
     outsiders = lookup(cells, largest, "signature").where(may_differ("group", "largest"))
     partners = cells.withColumnsRenamed({"block": "partner", "group": "partner_group"})
-    return (
-        lookup(partners, outsiders, "signature")
-        .where(may_differ("group", "partner_group"))
-        .select(F.least("block", "partner"), F.greatest("block", "partner"))
-        .distinct()
-    )
-
-
-def _visits(blocks: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Each document once for every pair of blocks in `tiles` that its block is part of."""
-    block = F.explode(F.array_distinct(F.array("low", "high"))).alias("block")
-    return lookup(tiles.toDF("low", "high").select("low", "high", block), blocks, "block")
+    meetings = lookup(partners, outsiders, "signature").where(may_differ("group", "partner_group"))
+    return _seats(meetings, F.xxhash64(F.sort_array(F.array("block", "partner"))), "partner")
 
 
 def _merge_in_tiles(visits: DataFrame, similarity: Similarity) -> DataFrame:
@@ -217,7 +228,7 @@ def _merge_in_tiles(visits: DataFrame, similarity: Similarity) -> DataFrame:
         grown = np.isin(after, after[after != before])
         return pa.table({"component_id": before[grown], "root": after[grown]})
 
-    tiles = visits.select("low", "high", "block", "component_id", "text").groupBy("low", "high")
+    tiles = visits.select("tile", "block", "component_id", "text").groupBy("tile")
     links = tiles.applyInArrow(merge, "component_id BIGINT, root BIGINT")
     return materialize(connected_members(links, "component_id", "root"))
 

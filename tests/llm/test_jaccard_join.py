@@ -91,7 +91,7 @@ def test_a_large_group_is_joined_in_small_tiles_and_linear_work(spark, monkeypat
     tiles, merge = [], jaccard_join._merge_in_tiles
 
     def counting(visits, similarity):
-        tiles.extend(row["count"] for row in visits.groupBy("low", "high").count().collect())
+        tiles.extend(row["count"] for row in visits.groupBy("tile").count().collect())
         return merge(visits, similarity)
 
     monkeypatch.setattr(jaccard_join, "_merge_in_tiles", counting)
