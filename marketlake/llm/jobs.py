@@ -6,6 +6,8 @@ compared cheaply. Vocabulary files come from `tokenizers`, by default the folder
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
-# The site list: host, path and verdict.
+# The default site list: host, path and verdict.
 SITE_RULES = (
     ("org", "/", ALLOW),
     ("example.org", "/es/", BLOCK),
@@ -104,9 +106,11 @@ def stored_tokens(
     return read_token_store(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def page_verdicts(
+    spark: SparkSession, folder: str, site_rules: Iterable[tuple[str, str, str]] = SITE_RULES
+) -> DataFrame:
     """What the site list says about each page. Unlisted pages are allowed."""
-    rules = summary_table(spark, SITE_RULES, "host STRING, path STRING, verdict STRING")
+    rules = summary_table(spark, site_rules, "host STRING, path STRING, verdict STRING")
     return judge_urls(read_corpus_table(spark, folder, "pages"), rules)
 
 
