@@ -18,6 +18,7 @@ from marketlake.plans import dashboard, database, incremental, ingest, lake, ref
 from marketlake.plans.colocated import colocate_orders
 from marketlake.plans.compaction import TARGET_FILE_BYTES, compact_table
 from marketlake.plans.delivered import ingest_deliveries
+from marketlake.plans.order_loads import load_order_updates
 from marketlake.plans.run import Run
 from marketlake.plans.sql_reports import run_sql_file
 from marketlake.session import build_session, settings, shuffles_for
@@ -305,7 +306,7 @@ def _add_upkeep(commands: _Commands) -> None:
     commands.add(
         "load-updates",
         "carry the source's order updates through to the refined tables",
-        lambda spark, a: incremental.load_order_updates(
+        lambda spark, a: load_order_updates(
             spark, a.lake, Marketplace(spark, a.source).raw("order_updates")
         ),
         "source",

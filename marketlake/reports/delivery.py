@@ -47,8 +47,12 @@ def order_delivery_days(spark: SparkSession, source: Source) -> DataFrame:
 
 def plausible_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The `delivery_days` of every order row that was not delivered before its purchase date."""
+    return _plausible_deliveries(Marketplace(spark, source))
+
+
+def _plausible_deliveries(market: Marketplace) -> DataFrame:
     return (
-        Marketplace(spark, source)["orders"]
+        market["orders"]
         .select("order_id", calendar_days(PURCHASE_TIME, DELIVERY_TIME).alias("delivery_days"))
         .where(F.col("delivery_days") >= 0)
     )
@@ -61,16 +65,21 @@ def delivery_vs_score(
 
     `total_orders` counts order-review pairs, so an order that was reviewed twice counts twice.
     """
-    reviews = review_totals(Marketplace(spark, source))
-    buckets = (
-        lookup(plausible_deliveries(spark, source), reviews, "order_id")
-        .groupBy(delivery_bucket("delivery_days", bucket_ends).alias("delivery_bucket"))
-        .agg(
-            F.sum("reviews").alias("total_orders"),
-            rounded_ratio(F.sum("score_sum"), F.sum("scores"), 3).alias("avg_review_score"),
-            F.min("delivery_days").alias("min_days"),
-            F.max("delivery_days").alias("max_days"),
-        )
+    return scores_by_bucket(scored_deliveries(Marketplace(spark, source)), bucket_ends)
+
+
+def scored_deliveries(market: Marketplace) -> DataFrame:
+    """The `delivery_days` of each plausible, reviewed order row, with the sums of its reviews."""
+    reviewed = lookup(_plausible_deliveries(market), review_totals(market), "order_id")
+    return reviewed.select("delivery_days", "reviews", "scores", "score_sum")
+
+
+def scores_by_bucket(sums: DataFrame, ends: Sequence[int] = DELIVERY_BUCKET_ENDS) -> DataFrame:
+    buckets = sums.groupBy(delivery_bucket("delivery_days", ends).alias("delivery_bucket")).agg(
+        F.sum("reviews").alias("total_orders"),
+        rounded_ratio(F.sum("score_sum"), F.sum("scores"), 3).alias("avg_review_score"),
+        F.min("delivery_days").alias("min_days"),
+        F.max("delivery_days").alias("max_days"),
     )
     return buckets.orderBy("min_days")
 

@@ -18,6 +18,8 @@ from marketlake.reports.relations import (
 from marketlake.specs import DELIVERED
 from marketlake.tables import Marketplace, Source
 
+TOP_STATES = 10
+
 
 def _paid_orders_by_state(market: Marketplace, status: str | None) -> DataFrame:
     """One row per paid order and state, with `links` order-customer rows behind it."""
@@ -30,23 +32,26 @@ def _paid_orders_by_state(market: Marketplace, status: str | None) -> DataFrame:
 
 
 def ticket_by_state(
-    spark: SparkSession, source: Source, *, status: str | None = DELIVERED, k: int = 10
+    spark: SparkSession, source: Source, *, status: str | None = DELIVERED, k: int = TOP_STATES
 ) -> DataFrame:
     """The customer states with the highest mean payment on delivered orders.
 
     The mean is per payment, so an order paid in parts lowers it. `order_ticket_by_state` gives
     the mean per order.
     """
-    states = (
-        _paid_orders_by_state(Marketplace(spark, source), status)
-        .groupBy("customer_state")
-        .agg(
-            mean_amount(weighted("paid_cents", "links"), weighted("paid_values", "links")).alias(
-                "avg_ticket"
-            ),
-            F.count("*").alias("total_orders"),
-        )
-    )
+    return highest_tickets(state_payments(Marketplace(spark, source), status), k)
+
+
+def state_payments(market: Marketplace, status: str | None = DELIVERED) -> DataFrame:
+    """Per `customer_state`, the sums behind `ticket_by_state`."""
+    paid = (weighted(name, "links").alias(name) for name in ("paid_cents", "paid_values"))
+    orders = _paid_orders_by_state(market, status)
+    return orders.groupBy("customer_state").agg(*paid, F.count("*").alias("total_orders"))
+
+
+def highest_tickets(sums: DataFrame, k: int = TOP_STATES) -> DataFrame:
+    ticket = mean_amount("paid_cents", "paid_values").alias("avg_ticket")
+    states = sums.select("customer_state", ticket, "total_orders")
     return top_k(states, "avg_ticket", k, ["customer_state"])
 
 

@@ -22,6 +22,7 @@ from marketlake.workspace import materialize
 
 # Sellers with fewer orders than this are left out of rankings.
 MIN_RANKED_ORDERS = 50
+TOP_SELLERS = 20
 
 
 def top_sellers(
@@ -30,7 +31,7 @@ def top_sellers(
     *,
     status: str | None = DELIVERED,
     min_orders: int = MIN_RANKED_ORDERS,
-    k: int = 20,
+    k: int = TOP_SELLERS,
 ) -> DataFrame:
     """The sellers with most revenue on delivered, reviewed orders, with their mean score.
 
@@ -38,26 +39,38 @@ def top_sellers(
     order without a review adds none. `seller_scorecard` counts each item once.
     """
     market = Marketplace(spark, source)
-    identity = ["seller_id", "seller_city", "seller_state"]
+    return ranked_by_revenue(market, reviewed_sales(market, status), min_orders, k)
+
+
+def reviewed_sales(market: Marketplace, status: str | None = DELIVERED) -> DataFrame:
+    """Per `seller_id`, the sums behind `top_sellers`."""
     orders = order_copies(orders_with_status(market, status)).join(
         review_totals(market), "order_id"
     )
-    score_sum, scores = (weighted(name, "order_rows", "units") for name in ("score_sum", "scores"))
-    totals = (
+    scores = (weighted(name, "order_rows", "units").alias(name) for name in ("score_sum", "scores"))
+    return (
         lookup(order_sellers(market), orders, "order_id")
         .groupBy("seller_id")
         .agg(
             weighted("price_cents", "order_rows", "reviews").alias("price_cents"),
+            F.count("price_cents").alias("priced_orders"),
             F.count("*").alias("total_orders"),
-            rounded_ratio(score_sum, scores, 3).alias("avg_review_score"),
+            *scores,
         )
-        .where(F.col("total_orders") >= min_orders)
     )
-    sellers = lookup(market["sellers"].groupBy(*identity).count(), totals, "seller_id").select(
+
+
+def ranked_by_revenue(
+    market: Marketplace, sums: DataFrame, min_orders: int = MIN_RANKED_ORDERS, k: int = TOP_SELLERS
+) -> DataFrame:
+    identity = ["seller_id", "seller_city", "seller_state"]
+    established = sums.where(F.col("total_orders") >= min_orders)
+    revenue = F.when(F.col("priced_orders") > 0, amount(F.col("price_cents") * F.col("count")))
+    sellers = lookup(market["sellers"].groupBy(*identity).count(), established, "seller_id").select(
         *identity,
-        amount(F.col("price_cents") * F.col("count")).alias("total_revenue"),
+        revenue.alias("total_revenue"),
         "total_orders",
-        "avg_review_score",
+        rounded_ratio("score_sum", "scores", 3).alias("avg_review_score"),
     )
     return top_k(sellers, "total_revenue", k, identity)
 

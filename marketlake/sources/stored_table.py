@@ -66,6 +66,11 @@ def is_in_months(month: Column, months: Collection[Month]) -> Column:
     return named | month.isNull() if None in months else named
 
 
+def _require_rows(rows: DataFrame, expected: int, place: str) -> None:
+    if rows.count() != expected:
+        raise RuntimeError(f"{place} does not hold the {expected} rows that it should")
+
+
 @dataclass(frozen=True)
 class Versioning:
     """What a table that takes changes keeps beside its rows, so that no file has to be opened."""
@@ -215,7 +220,7 @@ class StoredTable:
         """Make `rows` the whole content of `months`, or of a table without month folders.
 
         With `files`, each row's `FILE_NUMBER` says into which of that many it goes. With
-        `expected_rows`, nothing is given up unless exactly that many were written.
+        `expected_rows`, no copy of the rows is given up until the next is counted to hold them.
         """
         self.recover()
         if self.month_column and not months:
@@ -227,12 +232,17 @@ class StoredTable:
             filled = F.flatten(F.collect_set(F.array(month))).alias("filled")
             rows = rows.where(is_in_months(month, months)).observe(observed, filled)
         staged = write_table(rows, storage.child(load, "rows"))
-        if expected_rows is not None and staged.count() != expected_rows:
-            raise RuntimeError(f"{load} does not hold the {expected_rows} rows that it should")
+        if expected_rows is not None:
+            _require_rows(staged, expected_rows, load)
         emptied = list(set(months) - set(observed.get["filled"])) if self.month_column else []
         note = {"month_column": self.month_column, "emptied": emptied, "files": files}
         storage.write_note(self.spark, storage.child(load, "pending"), note)
         self._apply(load, staged, note)
+        if expected_rows is not None:
+            replaced = self._stored(self.versioning())
+            if self.month_column:
+                replaced = replaced.where(is_in_months(month, months))
+            _require_rows(replaced, expected_rows, f"{self.path}, as written from {load},")
         file_system, location = storage.resolve(self.spark, load)
         file_system.delete(location, True)
 
@@ -240,7 +250,8 @@ class StoredTable:
         """Finish a replacement that was stopped."""
         for table in (self, self._changes):
             for load, note in table.pending_loads():
-                table._apply(load, read_table(self.spark, storage.child(load, "rows")), note)
+                rows = read_table(self.spark, storage.child(load, "rows"))
+                StoredTable(self.spark, table.path, note["month_column"])._apply(load, rows, note)
 
     @property
     def _changes(self) -> StoredTable:

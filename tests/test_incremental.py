@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.expected import expected_sql
-from marketlake.plans import incremental
+from marketlake.plans import incremental, order_loads
 from marketlake.plans.compaction import compact_table
 from marketlake.plans.dashboard import published_rows
 from marketlake.plans.lake import Lake, clean_and_publish
@@ -139,16 +139,20 @@ class TestCompaction:
 
 
 def test_loads_through_the_lake_equal_a_rebuild(spark, awkward_export, tmp_path, monkeypatch):
-    lake, market = Lake(str(tmp_path / "lake")), Marketplace(spark, awkward_export)
-    updates = market.raw("order_updates")
-    late, early = (updates.where(f"extracted_at {side} '2017-01-20'") for side in (">=", "<"))
+    lake = Lake(str(tmp_path / "lake"))
+    updates = Marketplace(spark, awkward_export).raw("order_updates")
+    loads = [updates.where(F.col("update_id") % 4 == number) for number in range(4)]
     clean_and_publish(spark, awkward_export, lake_root=lake.root)
     untouched = [*tmp_path.glob("lake/refined/q2*/part-*"), *tmp_path.glob("lake/*/sellers/part-*")]
+    narrowings, narrowed = [], order_loads._narrowed
+    monkeypatch.setattr(order_loads, "_narrowed", lambda *on: narrowings.append(1) or narrowed(*on))
 
+    order_loads.load_order_updates(spark, lake.root, loads[0])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "build_refined", stop)
-        incremental.load_order_updates(spark, lake.root, late)
-    loaded = bag(incremental.load_order_updates(spark, lake.root, early))
+        patch.setattr(order_loads, "_narrowed", stop)
+        order_loads.load_order_updates(spark, lake.root, loads[1])
+    order_loads.load_order_updates(spark, lake.root, loads[2])
+    loaded = bag(order_loads.load_order_updates(spark, lake.root, loads[3].union(loads[0])))
 
     merged = open_export(awkward_export).sql(expected_sql(incremental.merge_order_updates))
     orders = spark.createDataFrame(merged.to_arrow_table())
@@ -157,6 +161,8 @@ def test_loads_through_the_lake_equal_a_rebuild(spark, awkward_export, tmp_path,
     clean_and_publish(spark, source, lake_root=rebuilt.root)
     assert loaded == bag(published_rows(spark, rebuilt.refined))
     assert len(untouched) > 1 and all(file.exists() for file in untouched)
+    # Only the last load found valid sums and so joined just its own orders.
+    assert len(narrowings) == 1
 
 
 def test_order_updates_may_come_in_any_order_and_twice(spark, awkward_export, tmp_path):
