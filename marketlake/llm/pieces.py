@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,8 @@ from marketlake.llm.character_map import CharacterMap
 from marketlake.llm.corpus import Batches, map_batches, texts_of
 from marketlake.shipping import ship_library
 
-_TEXT_BYTES_AT_ONCE = 2**21
+_TEXT_BYTES_AT_ONCE = 2**19
+_TEXTS_DECODED_AT_ONCE = 256
 _SPACE, _SPACE_MARK = ord(" "), ord("▁")
 
 # Field numbers in a model file: of the model, a piece, the trainer's and the normaliser's settings.
@@ -69,9 +71,11 @@ def decode_ids(encoded: DataFrame, model: str | Path) -> DataFrame:
     ship_library(encoded.sparkSession)
 
     @F.arrow_udf("string")
-    def decoded(rows: pa.Array) -> pa.Array:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = piece_model(content)
-        return pa.array([pieces.decode(row.values) for row in rows], pa.string())
+        for batch in batches:
+            for rows in batched(batch, _TEXTS_DECODED_AT_ONCE):
+                yield pa.array([pieces.decode(row.values) for row in rows], pa.string())
 
     return encoded.withColumn("decoded", decoded("ids"))
 
