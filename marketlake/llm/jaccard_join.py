@@ -9,9 +9,9 @@
    in a tile, where Hamming distances rule out most pairs and the words themselves decide the rest.
 
 Where only the groups are wanted, no pair within a known group is looked at. Each block first meets
-just one other, the fullest of those that it shares a signature with. That joins a group of copies
-of any size in linear work, and only documents that are still apart after it are compared in full.
-No link is ever missed.
+just one other, the hub with the most typical document around it. That joins the copies and variants
+of a text in linear work, however many they are, and only documents that are still apart after it
+are compared in full. No link is ever missed.
 """
 
 from __future__ import annotations
@@ -143,23 +143,24 @@ def _in_blocks(documents: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _postings(blocks: DataFrame) -> DataFrame:
-    signature = F.explode("signatures").alias("signature")
-    return blocks.select(signature, "block", "doc_id", "component_id")
+    return blocks.withColumn("signature", F.explode("signatures"))
 
 
 def _scattered_postings(blocks: DataFrame) -> DataFrame:
-    """The holders of the signatures that occur in several blocks. The `hub` has most of them."""
-    cells = _postings(blocks).groupBy("signature", "block").count()
+    """The holders of the signatures that occur in several blocks, and the `hub` among those."""
+    cells = _postings(blocks).groupBy("signature", "block").agg(F.max("typicality").alias("best"))
     hubs = cells.groupBy("signature").agg(
-        F.max(F.struct("count", "block")).alias("hub"), F.count("*").alias("blocks")
+        F.max(F.struct("best", "block")).alias("hub"), F.count("*").alias("blocks")
     )
     hubs = materialize(hubs.where(F.col("blocks") > 1).drop("blocks"))
-    return lookup(_postings(blocks), hubs, "signature")
+    postings = _postings(blocks).select("signature", "block", "anchor", "doc_id", "component_id")
+    return lookup(postings, hubs, "signature")
 
 
 def _star_tiles(postings: DataFrame, blocks: DataFrame, block_shingles: int) -> DataFrame:
-    """Seat each block with its fullest hub. Small ones share a tile, and so a copy of the hub."""
-    hubs = postings.groupBy("block").agg(F.max("hub")["block"].alias("hub")).where("hub != block")
+    """Seat each block with one hub, if possible its anchor's. Small ones share a copy of it."""
+    choice = F.max(F.struct(F.col("signature") == F.col("anchor"), "hub"))["hub"]["block"]
+    hubs = postings.groupBy("block").agg(choice.alias("hub")).where("hub != block")
     guests = materialize(hubs.join(blocks.groupBy("block").agg(_load().alias("load")), "block"))
     is_small = F.col("load") * _SMALL_PER_BLOCK <= block_shingles
     salts = F.ceil(F.sum("load") / block_shingles).alias("salts")
@@ -236,7 +237,7 @@ def _merge_in_tiles(visits: DataFrame, similarity: Similarity) -> DataFrame:
 def _similar_rows(
     tile: pa.Table, groups: np.ndarray, similarity: Similarity
 ) -> Iterator[tuple[int, int, float]]:
-    """The similar pairs between a tile's two blocks, or within its one, with their Jaccard index.
+    """The similar pairs between a tile's blocks, or in its only one, with their Jaccard index.
 
     Rows in the same of `groups` are passed over, and the caller may merge those along the way.
     """
@@ -257,6 +258,5 @@ def _similar_rows(
 
 def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
     joined = lookup(rows, merges, "component_id", "left")
-    return joined.withColumn("component_id", F.coalesce("component", "component_id")).drop(
-        "component"
-    )
+    label = F.coalesce("component", "component_id")
+    return joined.withColumn("component_id", label).drop("component")

@@ -22,13 +22,17 @@ from marketlake.shipping import ship_library
 
 # What a document takes up of a batch besides its text, which bounds the batch's number of them.
 _BYTES_PER_DOCUMENT = 1024
-_PROBES = "doc_id BIGINT, n_shingles BIGINT, signatures ARRAY<BIGINT>, anchor BIGINT, text BINARY"
+_PROBES = (
+    "doc_id BIGINT, n_shingles BIGINT, signatures ARRAY<BIGINT>, anchor BIGINT, typicality FLOAT,"
+    " text BINARY"
+)
 
 
 def rarest_signatures(texts: DataFrame, similarity: Similarity, batch_bytes: int) -> DataFrame:
     """Each `doc_id` with `n_shingles`, and if it can have a partner, what it takes to find that.
 
-    That is its `text`, its chosen `signatures`, and an `anchor` that is otherwise null.
+    That is its `text`, its chosen `signatures`, and an `anchor` that is otherwise null. Its
+    `typicality`, the mean commonness of its signatures, is greatest at the centre of a group.
     """
     ship_library(texts.sparkSession)
     total = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_DOCUMENT)).head()[0] or 0
@@ -107,7 +111,7 @@ def _choose_signatures(
     sizes, bands = _sketched(texts, similarity)
     commonness = commonness[np.unique(_flat(bands), return_inverse=True)[1]]
     spans = pairwise(bounds_of([len(band) for own in bands for band in own]).tolist())
-    chosen, anchors = [], []
+    chosen, anchors, typicality = [], [], []
     for size, own in zip(sizes, bands):
         picks, leaders = [], []
         for signatures, (start, end) in zip(own, spans):
@@ -120,6 +124,7 @@ def _choose_signatures(
                 leaders.append((-int(ranks[leader]), int(signatures.view(np.int64)[leader])))
         chosen.append(_flat([picks]))
         anchors.append(min(leaders)[1] if leaders else None)
+        typicality.append(ranks.mean() if leaders else None)
     needed_texts = [text if len(own) else None for text, own in zip(texts.values(), chosen)]
     return pa.table(
         {
@@ -127,6 +132,7 @@ def _choose_signatures(
             "n_shingles": pa.array(sizes, pa.int64()),
             "signatures": list_rows(chosen, np.int64),
             "anchor": pa.array(anchors, pa.int64()),
+            "typicality": pa.array(typicality, pa.float32()),
             "text": pa.array(needed_texts, pa.binary()),
         }
     )

@@ -87,7 +87,8 @@ def test_other_widths_and_thresholds(spark):
         jaccard_components(table(spark, rows), threshold=0.3)
 
 
-def test_a_large_group_is_joined_in_small_tiles_and_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("edits", [(0, 1, 2), (5,)], ids=["all alike", "like the original only"])
+def test_a_large_group_is_joined_in_small_tiles_and_linear_work(spark, monkeypatch, edits):
     tiles, merge = [], jaccard_join._merge_in_tiles
 
     def counting(visits, similarity):
@@ -95,7 +96,9 @@ def test_a_large_group_is_joined_in_small_tiles_and_linear_work(spark, monkeypat
         return merge(visits, similarity)
 
     monkeypatch.setattr(jaccard_join, "_merge_in_tiles", counting)
-    rows = [(number, edited(prose(5, 200), number, number % 3)) for number in range(1_200)]
+    original = prose(5, 200)
+    rows = [(0, original)]
+    rows += [(n, edited(original, n, edits[n % len(edits)])) for n in range(1, 1_200)]
     groups = jaccard_components(table(spark, rows), block_shingles=20_480)
     assert {row.component_id for row in groups.collect()} == {0}
     assert max(tiles) < 100 and sum(tiles) < 4 * len(rows)
