@@ -2,10 +2,9 @@
 
 import hashlib
 import zlib
-from pathlib import Path
 
-import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -20,17 +19,17 @@ from tests.comparison import assert_matches_sql, open_export
 from tests.llm.samples import edited, prose, table
 
 
-@pytest.fixture(scope="module")
-def corpus(medium_export) -> duckdb.DuckDBPyConnection:
-    connection = open_export(medium_export)
+def open_corpus(folder):
+    connection = open_export(folder)
     for name in ("documents", "embeddings", "pages"):
-        connection.read_parquet(str(Path(medium_export) / f"{name}.parquet")).create_view(name)
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection
 
 
 @pytest.fixture(scope="module")
-def texts(corpus):
-    return corpus.sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY 1").fetchall()
+def texts(medium_export):
+    documents = pq.read_table(f"{medium_export}/documents.parquet").to_pylist()
+    return sorted((row["doc_id"], row["text"] or "") for row in documents)
 
 
 def sha256(text):
@@ -41,8 +40,9 @@ def sha256(text):
     "job",
     [jobs.nearest_embeddings, jobs.near_copy_groups, jobs.exact_copy_groups, jobs.page_verdicts],
 )
-def test_a_job_matches_its_sql(spark, medium_export, corpus, job):
-    assert_matches_sql(job(spark, medium_export), corpus, expected_sql(job))
+def test_a_job_matches_its_sql(spark, medium_export, job):
+    with open_corpus(medium_export) as corpus:
+        assert_matches_sql(job(spark, medium_export), corpus, expected_sql(job))
 
 
 def test_piece_digests(spark, medium_export, texts):
