@@ -12,8 +12,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-_WORTH_RELEASING = 2**21
-
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     bounds = np.zeros(len(lengths) + 1, np.int64)
@@ -61,8 +59,6 @@ def portions(column: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive whole rows of a string or binary column, about `size` bytes at a time."""
     _, bounds = unpack(column)
     cuts = [*run_starts(bounds[:-1] // size).tolist(), len(column)]
-    for start, end in pairwise(cuts):
-        yield slice(start, end)
-        # Workers are reused, and Arrow would keep what each operator needed at its peak.
-        if size >= _WORTH_RELEASING or end == len(column):
-            pa.default_memory_pool().release_unused()
+    yield from (slice(start, end) for start, end in pairwise(cuts))
+    # Workers are reused, and Arrow would keep what each operator needed at its peak.
+    pa.default_memory_pool().release_unused()
