@@ -11,7 +11,7 @@ from marketlake.llm.arrays import bounds_of, ranges, run_starts
 # The usual BM25 constants for the saturation of repeats and the effect of length.
 K1, B = 1.2, 0.75
 
-_COMMON_ONE_IN = 16
+_COMMON_ONE_IN = 8
 
 
 @dataclass(frozen=True)
@@ -68,24 +68,25 @@ class Statistics:
 class InvertedIndex:
     """For each term, the documents of a shard that hold it and their BM25 weights.
 
-    A term that many hold has a weight for every document instead of a list, which adds up faster.
+    The long lists of terms that many hold are added up for all seeds at once, as a matrix product.
     """
 
     def __init__(self, found: TermCounts, statistics: Statistics):
         self._found, self._count = found, len(found.lengths)
         holders, weights = found.per_term(np.arange(self._count)), statistics.weigh(found)
         sizes = np.bincount(found.terms, minlength=len(statistics.idf))
-        self._is_common = sizes * _COMMON_ONE_IN > self._count
-        common = self._is_common.take(found.terms)
+        is_common = sizes * _COMMON_ONE_IN > self._count
+        common = is_common.take(found.terms)
 
-        self._rows = self._is_common.cumsum() - 1
-        self._table = np.zeros((self._rows[-1] + 1, self._count), np.float32)
-        self._table[self._rows.take(found.terms[common]), holders[common]] = weights[common]
+        rows = is_common.cumsum() - 1
+        table = np.zeros((rows[-1] + 1, self._count), np.float32)
+        table[rows.take(found.terms[common]), holders[common]] = weights[common]
+        self._common_scores = np.sign(table).T @ table
 
         listed = np.flatnonzero(~common)
         listed = listed[np.argsort(found.terms[listed], kind="stable")]
         self._holders, self._weights = holders[listed], weights[listed]
-        self._sizes = sizes * ~self._is_common
+        self._sizes = sizes * ~is_common
         self._starts = bounds_of(self._sizes)
 
     def scores(self, seed: int) -> np.ndarray:
@@ -93,4 +94,4 @@ class InvertedIndex:
         terms = self._found.terms[slice(*self._found.bounds[seed : seed + 2])].astype(np.intp)
         postings = ranges(self._starts[terms], self._sizes[terms])
         rare = np.bincount(self._holders[postings], self._weights[postings], self._count)
-        return rare + self._table[self._rows[terms[self._is_common[terms]]]].sum(axis=0)
+        return rare + self._common_scores[seed]

@@ -27,7 +27,7 @@ from marketlake.workspace import Snapshot
 SHARD_TOKENS = 2**21
 
 # A document takes up at least this much of a shard, which bounds the shard's number of documents.
-_LEAST_LOAD = 256
+_LEAST_LOAD = 512
 _ID_BYTES_AT_ONCE = 2**19
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT,"
