@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -12,6 +13,8 @@ from marketlake.llm.arrays import bounds_of, ranges, run_starts
 K1, B = 1.2, 0.75
 
 _COMMON_ONE_IN = 8
+# Multiples of this add up exactly in any order, so a score is the same in whichever shard.
+_GRAIN = 2.0**-28
 
 
 @dataclass(frozen=True)
@@ -58,12 +61,6 @@ class Statistics:
         saturated = found.counts * (K1 + 1) / (found.counts + found.per_term(damping))
         return self.idf.take(found.terms) * saturated
 
-    def leading_terms(self, found: TermCounts) -> np.ndarray:
-        """The heaviest term of each document, the smallest among equals. None may be empty."""
-        weights, starts = self.weigh(found), found.bounds[:-1]
-        leading = np.flatnonzero(weights == found.per_term(np.maximum.reduceat(weights, starts)))
-        return found.terms[leading[np.searchsorted(leading, starts)]]
-
 
 class InvertedIndex:
     """For each term, the documents of a shard that hold it and their BM25 weights.
@@ -73,25 +70,34 @@ class InvertedIndex:
 
     def __init__(self, found: TermCounts, statistics: Statistics):
         self._found, self._count = found, len(found.lengths)
-        holders, weights = found.per_term(np.arange(self._count)), statistics.weigh(found)
+        holders = found.per_term(np.arange(self._count))
+        weights = np.rint(statistics.weigh(found).astype(np.float64) / _GRAIN) * _GRAIN
         sizes = np.bincount(found.terms, minlength=len(statistics.idf))
-        is_common = sizes * _COMMON_ONE_IN > self._count
-        common = is_common.take(found.terms)
+        self._is_common = sizes * _COMMON_ONE_IN > self._count
+        common = self._is_common.take(found.terms)
 
-        rows = is_common.cumsum() - 1
-        table = np.zeros((rows[-1] + 1, self._count), np.float32)
-        table[rows.take(found.terms[common]), holders[common]] = weights[common]
-        self._common_scores = np.sign(table).T @ table
+        self._rows = self._is_common.cumsum() - 1
+        self._table = np.zeros((self._rows[-1] + 1, self._count))
+        self._table[self._rows.take(found.terms[common]), holders[common]] = weights[common]
 
         listed = np.flatnonzero(~common)
         listed = listed[np.argsort(found.terms[listed], kind="stable")]
         self._holders, self._weights = holders[listed], weights[listed]
-        self._sizes = sizes * ~is_common
+        self._sizes = sizes * ~self._is_common
         self._starts = bounds_of(self._sizes)
 
+    def search(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Every document's BM25 score for each query, a row of distinct `terms` by `bounds`."""
+        queries = [terms[start:end].astype(np.intp) for start, end in pairwise(bounds)]
+        asked = np.zeros((len(queries), len(self._table)))
+        for row, query in zip(asked, queries):
+            row[self._rows[query[self._is_common[query]]]] = 1
+        scores = asked @ self._table
+        for row, query in zip(scores, queries):
+            postings = ranges(self._starts[query], self._sizes[query])
+            row += np.bincount(self._holders[postings], self._weights[postings], self._count)
+        return scores
+
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for a query of all the seed's terms."""
-        terms = self._found.terms[slice(*self._found.bounds[seed : seed + 2])].astype(np.intp)
-        postings = ranges(self._starts[terms], self._sizes[terms])
-        rare = np.bincount(self._holders[postings], self._weights[postings], self._count)
-        return rare + self._common_scores[seed]
+        """Every document's BM25 score for a query of all terms of the shard's document `seed`."""
+        return self.search(self._found.terms, self._found.bounds[seed : seed + 2])[0]

@@ -1,16 +1,24 @@
 """Packing documents into training sequences, so that related texts share a window.
 
 1. Every text is tokenised once, and BM25 statistics are counted over the whole corpus.
-2. Documents are dealt to index shards of bounded size by their heaviest BM25 term. Documents on
-   one subject thus meet in a shard, and a subject that is too large spreads over several.
-3. In each shard a seed opens a window and queries the shard's inverted index. Its best unused
-   neighbours follow it until the window is full. The last one is cut, and its rest seeds the next
-   window, so only the final window of a shard needs padding.
+2. Windows are filled in lanes, each with one seed at a time. The seeds of all lanes query all
+   shards of the index together, for their best unused neighbours in the whole corpus.
+3. Lane by lane, a seed opens a window and its best neighbours that are still unused follow it
+   until the window is full. The last one is cut, and its rest seeds the lane's next window. A seed
+   whose list runs out asks again with the next block.
+4. No more windows are opened than the corpus can fill. The rests that then find no window of their
+   own count as unused again, so only one window of the whole corpus needs padding.
+
+Every seed is scored against every unused document, so the work grows with the square of the
+corpus. The application holds a flag per document and the lists of one block of seeds.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,17 +26,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import binary_rows, bounds_of, portions, unpack
-from marketlake.llm.bm25 import InvertedIndex, Statistics, TermCounts
+from marketlake.llm.arrays import binary_rows, bounds_of, portions, ranges, unpack
+from marketlake.llm.bm25 import Statistics
 from marketlake.llm.corpus import Batches, map_batches, texts_of
+from marketlake.llm.retrieval import FREE_SHUFFLES, ID_BYTES_AT_ONCE, CorpusIndex, counted
 from marketlake.llm.tokenizing import text_encoder
-from marketlake.workspace import Snapshot
+from marketlake.operators.joins import stack
+from marketlake.operators.running import Ordering, row_number
+from marketlake.session import settings
+from marketlake.sources.summaries import summary_table
+from marketlake.workspace import Snapshot, materialize
 
 SHARD_TOKENS = 2**21
+LANES = 2048
+LIST_LENGTH = 512
 
-# A document takes up at least this much of a shard, which bounds the shard's number of documents.
-_LEAST_LOAD = 512
-_ID_BYTES_AT_ONCE = 2**19
+_RUNS_AT_ONCE = 2**17
+_RUNS = "number BIGINT, start BIGINT, length BIGINT, lane BIGINT, position BIGINT, score DOUBLE"
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT,"
     " offset BIGINT, seed_score DOUBLE, ids BINARY"
@@ -41,6 +55,8 @@ def pack_by_retrieval(
     end_id: int,
     window: int = 2048,
     shard_tokens: int = SHARD_TOKENS,
+    lanes: int = LANES,
+    list_length: int = LIST_LENGTH,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `window` ids.
 
@@ -52,9 +68,12 @@ def pack_by_retrieval(
     A null or empty text is just `end_id`, and a long one fills as many windows as it needs. Equal
     scores go to the smaller `doc_id`. Every row is packed, also if its id is null or repeated.
     Other columns are ignored, and an empty table has no pieces.
+
+    A task indexes `shard_tokens` at a time, and a search fetches `list_length` neighbours for each
+    of `lanes` seeds. They bound memory, and none of them keeps a document from a seed.
     """
-    if min(window, shard_tokens) < 1:
-        raise ValueError("window and shard_tokens must be positive")
+    if min(window, shard_tokens, lanes, list_length) < 1:
+        raise ValueError("window, shard_tokens, lanes and list_length must be positive")
     definition = Path(tokenizer).read_text("utf-8")
     vocabulary, dtype = text_encoder(definition).vocabulary, text_encoder(definition).dtype
 
@@ -64,36 +83,21 @@ def pack_by_retrieval(
                 columns = [batch["doc_id"][rows], np.diff(bounds), binary_rows(ids, bounds)]
                 yield pa.record_batch(columns, ["doc_id", "doc_tokens", "ids"])
 
+    rows = map_batches(texts_of(documents), encode, "doc_id BIGINT, doc_tokens BIGINT, ids BINARY")
     encoded = Snapshot(
-        map_batches(texts_of(documents), encode, "doc_id BIGINT, doc_tokens BIGINT, ids BINARY"),
+        rows.withColumns({"key": F.monotonically_increasing_id(), "checksum": F.xxhash64("ids")}),
         documents=F.count("*"),
         tokens=F.coalesce(F.sum("doc_tokens"), F.lit(0)),
     )
     statistics = Statistics.of(_frequencies(encoded.rows, dtype, vocabulary), **encoded.metrics)
 
-    def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        ids, bounds = unpack(shard["ids"], dtype)
-        index, sizes = InvertedIndex(TermCounts.of(ids, bounds), statistics), np.diff(bounds)
-        *places, scores = zip(*_fill_windows(index, sizes.tolist(), window))
-        rows, starts, lengths = map(np.array, places)
-        firsts, positions = bounds[rows] + starts, bounds_of(lengths)
-        packed = np.concatenate([ids[a:b] for a, b in zip(firsts, firsts + lengths)], dtype="<u4")
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(rows),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": sizes[rows],
-                "sequence_id": (key[0].as_py() << 32) + positions[:-1] // window,
-                "offset": positions[:-1] % window,
-                "seed_score": pa.array(scores, pa.float64()),
-                "ids": binary_rows(packed, positions),
-            }
-        )
-
-    shards = _deal_to_shards(encoded.rows, dtype, statistics, shard_tokens)
-    return shards.groupBy("shard").applyInArrow(pack, _PIECES)
+    spark, numbered = documents.sparkSession, _numbered(encoded.rows)
+    encoded.discard()
+    index = CorpusIndex(numbered, dtype, statistics, shard_tokens)
+    runs = _fill_windows(index, window, lanes, list_length, **encoded.metrics)
+    pages = [materialize(summary_table(spark, p, _RUNS)) for p in batched(runs, _RUNS_AT_ONCE)]
+    placed = numbered.join(stack([summary_table(spark, [], _RUNS), *pages]), "number")
+    return _pieces(placed, dtype, window)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -111,12 +115,6 @@ def padded_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Data
     return sequences.withColumn("ids", F.when(is_power_of_two, F.col("ids")).otherwise(padded))
 
 
-def _counted(batches: Batches, dtype: np.dtype) -> Iterator[tuple[pa.RecordBatch, TermCounts]]:
-    for batch in batches:
-        for rows in portions(batch["ids"], _ID_BYTES_AT_ONCE):
-            yield batch[rows], TermCounts.of(*unpack(batch["ids"][rows], dtype))
-
-
 def _sums_by_term(rows: DataFrame, vocabulary: int) -> np.ndarray:
     """The sum of `amount` for each `term`. At most a row per id of the vocabulary is fetched."""
     terms, amounts = rows.groupBy("term").agg(F.sum("amount")).toArrow().columns
@@ -130,7 +128,7 @@ def _frequencies(encoded: DataFrame, dtype: np.dtype, vocabulary: int) -> np.nda
 
     def count(batches: Batches) -> Batches:
         holders = np.zeros(vocabulary, np.int64)
-        for _, found in _counted(batches, dtype):
+        for _, found in counted(batches, dtype):
             holders += np.bincount(found.terms, minlength=vocabulary)
         yield pa.record_batch({"term": np.flatnonzero(holders), "amount": holders[holders > 0]})
 
@@ -138,45 +136,113 @@ def _frequencies(encoded: DataFrame, dtype: np.dtype, vocabulary: int) -> np.nda
     return _sums_by_term(counts, vocabulary)
 
 
-def _deal_to_shards(
-    encoded: DataFrame, dtype: np.dtype, statistics: Statistics, shard_tokens: int
-) -> DataFrame:
-    """Lay the leading terms out on a line, each as wide as its documents, and cut it evenly."""
-
-    def lead(batches: Batches) -> Batches:
-        for batch, found in _counted(batches, dtype):
-            yield batch.append_column("term", statistics.leading_terms(found).astype(np.int64))
-
-    led = map_batches(encoded, lead, "doc_id BIGINT, doc_tokens BIGINT, ids BINARY, term BIGINT")
-    loads = led.select("term", F.greatest("doc_tokens", F.lit(_LEAST_LOAD)).alias("amount"))
-    widths = _sums_by_term(loads, len(statistics.idf))
-    terms = np.flatnonzero(widths)
-    line = pa.table({"term": terms, "left": bounds_of(widths)[terms], "width": widths[terms]})
-    place = F.col("left") + F.pmod(F.xxhash64("doc_id", "ids"), "width")
-    return led.join(F.broadcast(encoded.sparkSession.createDataFrame(line)), "term").select(
-        F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids"
-    )
+def _numbered(encoded: DataFrame) -> DataFrame:
+    """The documents with a `number` from 0 on, in the order of `doc_id`. Only keys are sorted."""
+    order = Ordering(by=[], sort=[F.col("doc_id").asc_nulls_last(), "checksum", "key"])
+    keys = order.scan(order.split(encoded.select("doc_id", "checksum", "key")), rank=row_number())
+    numbers = materialize(keys.select("key", (F.col("rank") - 1).alias("number")))
+    with settings(encoded.sparkSession, FREE_SHUFFLES):
+        return materialize(encoded.join(numbers, "key").drop("key", "checksum"))
+
+
+@dataclass
+class _Lane:
+    """Windows in a row that hold `position` ids. `seed` is that of the open or the next window."""
+
+    number: int
+    position: int = 0
+    seed: int | None = None
+
+    def append(self, document: int, start: int, length: int, score: float | None) -> tuple:
+        self.position += length
+        return document, start, length, self.number, self.position - length, score
 
 
 def _fill_windows(
-    index: InvertedIndex, sizes: list[int], window: int
-) -> Iterator[tuple[int, int, int, float | None]]:
-    """The document, start, length and score of each piece, in the order of the windows."""
-    used = np.zeros(len(sizes), bool)
-    unused, current, done = len(sizes), 0, sizes[0]
-    while unused or done < sizes[current]:
-        if done == sizes[current]:
-            current, done = int(used.argmin()), 0
-            used[current], unused = True, unused - 1
-        length = min(window, sizes[current] - done)
-        yield current, done, length, None
-        done, room = done + length, window - length
-        if room and unused:
-            scores = index.scores(current)
-            scores[used] = -1
-        while room and unused:
-            current = int(scores.argmax())
-            done = min(room, sizes[current])
-            yield current, 0, done, scores[current]
-            used[current], scores[current] = True, -1
-            unused, room = unused - 1, room - done
+    index: CorpusIndex, window: int, n_lanes: int, list_length: int, documents: int, tokens: int
+) -> Iterator[tuple]:
+    """Each run of a document's ids with its place in a lane. Only a seed's can span windows."""
+    lanes = [_Lane(number) for number in range(n_lanes)]
+    unused, cut_at = np.ones(documents, bool), {}
+    fillable, open_lanes = tokens // window, set()
+
+    def may_open(length: int) -> bool:
+        return length <= fillable * window or not open_lanes
+
+    while unused.any() or cut_at:
+        fresh = _set_flags(unused)
+        turns = [(lane, next(fresh, None) if lane.seed is None else lane.seed) for lane in lanes]
+        turns = [(lane, seed) for lane, seed in turns if seed is not None]
+        answers = index.search([seed for _, seed in turns], unused, list_length)
+        handed_back = []
+        for lane, seed in turns:
+            answer = answers.pop(seed)
+            if lane.number not in open_lanes:
+                if lane.seed is None and not unused[seed]:
+                    continue
+                length = answer.size - cut_at.get(seed, 0)
+                if not may_open(length):
+                    if lane.seed is not None:
+                        handed_back.append(seed)
+                    lane.seed = None
+                    continue
+                yield lane.append(seed, cut_at.pop(seed, 0), length, None)
+                unused[seed], fillable = False, fillable - math.ceil(length / window)
+
+            open_lanes.discard(lane.number)
+            room, lane.seed = -lane.position % window, None
+            for score, number, size in answer.hits[unused[answer.hits[:, 1].astype(np.intp)]]:
+                if not room:
+                    break
+                number = int(number)
+                start = cut_at.pop(number, 0)
+                length = min(room, int(size) - start)
+                yield lane.append(number, start, length, float(score))
+                unused[number], room = False, room - length
+                if start + length < size:
+                    cut_at[number] = start + length
+                    if may_open(int(size) - cut_at[number]):
+                        lane.seed = number
+                    else:
+                        unused[number] = True
+            if room:
+                lane.seed = seed
+                open_lanes.add(lane.number)
+        unused[handed_back] = True
+
+
+def _set_flags(flags: np.ndarray) -> Iterator[int]:
+    for first in range(0, len(flags), _RUNS_AT_ONCE):
+        yield from (first + np.flatnonzero(flags[first : first + _RUNS_AT_ONCE])).tolist()
+
+
+def _pieces(runs: DataFrame, dtype: np.dtype, window: int) -> DataFrame:
+    """Take each run's ids from its document, and cut them where a window of its lane ends."""
+
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            for some in (batch[rows] for rows in portions(batch["ids"], ID_BYTES_AT_ONCE)):
+                ids, bounds = unpack(some["ids"], dtype)
+                firsts = some["position"].to_numpy()
+                ends = firsts + np.diff(bounds)
+                counts = (ends - 1) // window - firsts // window + 1
+                own = np.repeat(np.arange(len(some)), counts)
+                windows = ranges(firsts // window, counts)
+                positions = np.maximum(firsts[own], windows * window)
+                lengths = np.minimum(ends[own], (windows + 1) * window) - positions
+                yield pa.record_batch(
+                    {
+                        "doc_id": some["doc_id"].take(own),
+                        "start": some["start"].to_numpy()[own] + positions - firsts[own],
+                        "length": lengths,
+                        "doc_tokens": some["doc_tokens"].take(own),
+                        "sequence_id": (some["lane"].to_numpy()[own] << 32) + windows,
+                        "offset": positions % window,
+                        "seed_score": some["score"].take(own),
+                        "ids": binary_rows(ids.astype("<u4"), bounds_of(lengths)),
+                    }
+                )
+
+    width = dtype.itemsize
+    ids = F.substr("ids", F.col("start") * width + 1, F.col("length") * width)
+    return map_batches(runs.withColumn("ids", ids), cut, _PIECES)

@@ -68,6 +68,42 @@ def test_windows_hold_one_subject_however_the_input_is_ordered(spark):
     assert sorted(pack(spark, rows[::-1], window=64).collect()) == sorted(pieces)
 
 
+def textbook_scores(texts):
+    """The score of every text (column) for every text as a query (row)."""
+    library = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER)))
+    counts = [Counter([*library.encode(text, add_special_tokens=False).ids, 1]) for text in texts]
+    terms = sorted(set().union(*counts))
+    held = np.array([[own[term] for term in terms] for own in counts])
+    holders, lengths = (held > 0).sum(axis=0), held.sum(axis=1, keepdims=True)
+    idf = np.log1p((len(texts) - holders + 0.5) / (holders + 0.5))
+    return (held > 0) @ (idf * held * 2.2 / (held + 0.3 + 0.9 * lengths / lengths.mean())).T
+
+
+def test_each_neighbour_is_the_best_unused_document_of_any_shard(spark):
+    texts = [prose(seed % 14, 6 + seed % 7, vocabulary=40) for seed in range(18)]
+    options = {"window": 96, "shard_tokens": 1_024, "lanes": 1, "list_length": 3}
+    pieces = pack(spark, list(enumerate(texts)), **options).collect()
+    scores, unused = textbook_scores(texts), set(range(len(texts)))
+    sequences = grouped(pieces, "sequence_id", "offset")
+    assert max(map(len, sequences.values())) > 1 + options["list_length"]
+    for _, (seed, *neighbours) in sorted(sequences.items()):
+        unused.discard(seed.doc_id)
+        for piece in neighbours:
+            best = max(sorted(unused), key=lambda other: round(scores[seed.doc_id, other], 9))
+            assert piece.doc_id == best
+            assert piece.seed_score == pytest.approx(scores[seed.doc_id, best], rel=1e-5)
+            unused.remove(best)
+    assert not unused
+
+
+def test_the_size_of_shards_changes_nothing_and_one_window_at_most_has_room(spark):
+    rows = [(seed, prose(seed % 50, 5 + seed % 25, vocabulary=200)) for seed in range(70)]
+    split = pack(spark, rows, window=96, shard_tokens=2_048).collect()
+    assert sorted(split) == sorted(pack(spark, rows, window=96).collect())
+    windows = {piece.sequence_id for piece in split}
+    assert len(windows) == math.ceil(sum(piece.length for piece in split) / 96)
+
+
 def test_the_index_gives_textbook_scores():
     chance = np.random.default_rng(0)
     texts = [(chance.zipf(1.2, n) % 200).astype(np.uint16) for n in chance.integers(9, 60, 300)]
