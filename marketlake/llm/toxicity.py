@@ -8,6 +8,7 @@ as an unseen text would be. One fold is kept from the trees and calibrates their
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from marketlake.llm.toxicity_features import FEATURES, Lexicon, Words
 from marketlake.shipping import ship_library
 from marketlake.workspace import Snapshot, materialize
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
 LEXICON_SIZE = 50_000
@@ -41,7 +44,10 @@ _TRAINING_ROWS_PER_TASK = 10_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. With too few examples of a kind it has no trees, and counts insults."""
+    """A fitted model. With too few examples of a kind it has no trees and no calibration.
+
+    A text's threats and two strongest words, learned or listed, then count as independent signs.
+    """
 
     lexicon: Lexicon
     trees: GBTClassificationModel | None = None
@@ -65,7 +71,9 @@ class ToxicityModel:
         values = _feature_values([self.lexicon], or_empty("text"), F.lit(0))
         rows = documents.select(carried, values.alias("values"))
         if self.trees is None:
-            return rows.withColumn("score", 1 - F.pow(0.75, _feature("insults")))
+            threats = F.round(_feature("threat_density") * F.expm1(_feature("log_words")))
+            harmless = (1 - _feature("strongest_word")) * (1 - _feature("second_strongest_word"))
+            return rows.withColumn("score", 1 - harmless * F.pow(0.75, threats))
         calibrated = self.calibration.transform(_with_raw_score(rows, self.trees))
         score = (1 - _RAW_SHARE) * F.col("calibrated") + _RAW_SHARE * F.col("raw")
         has_words = _feature("log_words") > 0
@@ -81,33 +89,34 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
-    Of those, `max_training_rows` are chosen by a hash of the id, and the lexicon keeps their
-    `lexicon_size` surest terms. Other labels and rows without an id are ignored. An id with several
-    labels is toxic if any says so, and copies of a text count once.
+    Of those, `max_training_rows` are chosen by a hash of the id, and each class may claim half of
+    them, however rare it is. The lexicon keeps their `lexicon_size` surest terms. Other labels and
+    rows without an id are ignored. An id with several labels is toxic if any says so, and copies of
+    a text count once. A warning is logged if a class has too few examples to grow trees.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
-    )
+    chosen = _chosen_labels(documents, labels, max_training_rows)
     is_tree_example = F.col("fold") != _CALIBRATION_FOLD
     examples = Snapshot(
         texts_of(documents)
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
-        .agg(F.max("label").alias("label"))
+        .agg(F.max("label").alias("label"), F.max_by("weight", "label").alias("weight"))
         .withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS)),
         share=F.avg("label"),
         scarcer=F.least(*(F.count_if(is_tree_example & (F.col("label") == n)) for n in (0, 1))),
     )
     *without_fold, lexicon = _lexicons(examples.rows, examples.metrics["share"] or 0, lexicon_size)
     if examples.metrics["scarcer"] < _LEAST_LEAF:
+        log.warning(
+            "Trees need %d examples of each class, and one class has %d. Toxicity is scored"
+            " by learned and listed words alone, without calibration.",
+            _LEAST_LEAF,
+            examples.metrics["scarcer"],
+        )
         return ToxicityModel(lexicon)
 
     values = _feature_values(without_fold, F.col("text"), F.col("fold"))
-    described = materialize(examples.rows.select("fold", "label", values.alias("values")))
+    described = materialize(examples.rows.select("fold", "label", "weight", values.alias("values")))
     examples.discard()
     # A fixed layout makes the trees independent of how the input was partitioned.
     training = (
@@ -119,11 +128,35 @@ def fit_toxicity(
     booster = GBTClassifier(maxIter=trees, stepSize=0.3, seed=0, **shape)
     boosted = booster.fit(training.select("label", array_to_vector("values").alias("features")))
 
-    unseen = _with_raw_score(described.where(~is_tree_example), boosted).select("raw", "label")
+    unseen = _with_raw_score(described.where(~is_tree_example), boosted)
     # The two ends keep the calibration sensible when its fold is tiny or of one kind.
-    ends = documents.sparkSession.sql("VALUES (0D, 0), (1D, 1)")
-    isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-    return ToxicityModel(lexicon, boosted, isotonic.fit(unseen.union(ends)))
+    ends = documents.sparkSession.sql("VALUES (0D, 0, 1D), (1D, 1, 1D)")
+    isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated", weightCol="weight")
+    calibration = isotonic.fit(unseen.select("raw", "label", "weight").union(ends))
+    return ToxicityModel(lexicon, boosted, calibration)
+
+
+def _chosen_labels(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """At `most` so many ids with their `label`, drawn class by class.
+
+    `weight` is how many of its class an id stands for, so that calibration sees the true shares.
+    """
+    known = Snapshot(
+        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int")).alias("label"))
+        .join(texts_of(documents).select("doc_id"), "doc_id", "semi"),
+        clean=F.count_if(F.col("label") == 0),
+        toxic=F.count_if(F.col("label") == 1),
+    )
+
+    def drawn(label: int, count: int, total: int) -> DataFrame:
+        own = known.rows.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
+        return own.limit(count).withColumn("weight", F.lit(total / max(count, 1)))
+
+    clean, toxic = known.metrics["clean"], known.metrics["toxic"]
+    n_toxic = min(toxic, max(most // 2, most - clean))
+    return drawn(0, min(clean, most - n_toxic), clean).union(drawn(1, n_toxic, toxic))
 
 
 def _feature(name: str) -> Column:

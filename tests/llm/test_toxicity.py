@@ -80,3 +80,23 @@ def test_with_too_few_labels_of_a_kind_the_listed_insults_decide(spark, labels):
     documents = table(spark, [(1, "a fine day"), (2, None), (3, "you stupid, stupid clown")])
     model = fit_toxicity(documents, table(spark, labels, LABELS))
     assert sorted(row.doc_id for row in model.drop_toxic(documents).collect()) == [1, 2]
+
+
+def test_a_rare_class_is_not_crowded_out_of_the_sample(spark):
+    rows = [(n, prose(n, 20) + " blarg" * (n < 20)) for n in range(2_000)]
+    # Half of the labels are on documents that do not exist.
+    labels = table(spark, [(n, int(n < 20 or n >= 2_000)) for n in range(4_000)], LABELS)
+    model = fit_toxicity(table(spark, rows), labels, max_training_rows=100, trees=3)
+    assert model.trees is not None and model.calibration is not None
+    unseen = table(spark, [(1, prose(6_000, 20)), (2, prose(5_000, 20) + " blarg")])
+    assert [row.doc_id for row in model.drop_toxic(unseen).collect()] == [1]
+
+
+def test_without_trees_every_kind_of_abuse_counts_and_a_warning_says_so(spark, caplog):
+    rows = [(n, prose(n, 20) + " blarg" * (n < 4)) for n in range(100)]
+    labels = table(spark, [(n, int(n < 4)) for n in range(100)], LABELS)
+    model = fit_toxicity(table(spark, rows), labels)
+    texts = ["a fine day", "hang the picture", "du blarg", "you idiot", "shit", "stab and kill"]
+    kept = model.drop_toxic(table(spark, list(enumerate(texts)))).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 1]
+    assert model.trees is None and "without calibration" in caplog.text
