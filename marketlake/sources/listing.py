@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import posixpath
 import shutil
-from collections.abc import Iterator
-from itertools import batched, chain
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ from marketlake.operators.joins import stack
 from marketlake.shipping import ship_library
 from marketlake.sources import storage
 from marketlake.sources.summaries import summary_table
+from marketlake.sources.task_stores import TaskFolder, task_folder
 from marketlake.workspace import Snapshot, materialize, new_folder
 
 PAGE_ENTRIES = 50_000
 
+_COPY_BYTES_AT_ONCE = 2**23
 _ENTRIES = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, seconds BIGINT"
 _CHECKSUM_FILE = r"(?s)(\A|/)\.[^/]*\.crc\z"
 _UNCOMMITTED = r"(\A|/)(_temporary|\.spark-staging-[^/]*)/"
@@ -33,16 +37,18 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`: its relative `path`, `size_bytes` and `modified_at` in seconds.
 
     Empty and hidden files are listed; Hadoop's checksum files are not. A missing root is empty,
-    and a root that is a file lists itself by name. No folder is ever held whole. A mounted tree is
-    walked by the executors, one level per job. Any other store is asked for page after page
-    through Hadoop, and so with the credentials and endpoint that Spark has for it.
+    and a root that is a file lists itself by name. The executors walk the tree, one level per job.
+    A task streams a mounted folder, and holds the entries of one remote folder at a time. Only a
+    store that tasks cannot open is asked for page after page by the application, through Hadoop.
     """
     file_system, location = storage.resolve(spark, root)
     scheme, _, path = storage.uri_parts(spark, root)
     if not file_system.exists(location):
         pages = []
     elif scheme == "file" and file_system.isDirectory(location):
-        pages = _mounted_levels(spark, path)
+        pages = _levels(spark, partial(_mounted_entries, path))
+    elif file_system.isDirectory(location) and (remote := task_folder(spark, root)):
+        pages = _levels(spark, partial(_remote_entries, remote))
     else:
         entries = batched(_stored_files(spark, root), PAGE_ENTRIES)
         pages = (materialize(summary_table(spark, page, _ENTRIES)) for page in entries)
@@ -53,8 +59,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _mounted_levels(spark: SparkSession, root: str) -> Iterator[DataFrame]:
-    def entries(folder: str) -> Iterator[dict]:
+def _mounted_entries(root: str, folders: Iterator[str]) -> Iterator[dict]:
+    for folder in folders:
         with os.scandir(posixpath.join(root, folder)) as found:
             for entry in found:
                 yield {
@@ -64,11 +70,28 @@ def _mounted_levels(spark: SparkSession, root: str) -> Iterator[DataFrame]:
                     "seconds": entry.stat().st_mtime_ns // 10**9,
                 }
 
+
+def _remote_entries(root: TaskFolder, folders: Iterator[str]) -> Iterator[dict]:
+    store = root.connect()
+    for folder in folders:
+        for entry in store.get_file_info(fs.FileSelector(posixpath.join(root.path, folder))):
+            yield {
+                "path": posixpath.join(folder, entry.base_name),
+                "is_folder": entry.type == fs.FileType.Directory,
+                "size_bytes": entry.size or 0,
+                "seconds": (entry.mtime_ns or 0) // 10**9,
+            }
+
+
+def _levels(
+    spark: SparkSession, entries: Callable[[Iterator[str]], Iterator[dict]]
+) -> Iterator[DataFrame]:
     def list_folders(batches):
         folders = (folder for batch in batches for folder in batch["path"].to_pylist())
-        for page in batched(chain.from_iterable(map(entries, folders)), PAGE_ENTRIES):
+        for page in batched(entries(folders), PAGE_ENTRIES):
             yield pa.RecordBatch.from_pylist(list(page))
 
+    ship_library(spark)
     folders, count = summary_table(spark, [("",)], "path STRING"), 1
     while count:
         tasks = min(count, spark.sparkContext.defaultParallelism)
@@ -164,14 +187,21 @@ def _copy_under_plain_names(files: DataFrame, root: str) -> str:
     (source, _), (target, location) = storage.resolve(spark, root), storage.resolve(spark, folder)
     target.mkdirs(location)
     target.deleteOnExit(location)
-    target_scheme, _, target_base = storage.uri_parts(spark, folder)
+    parent = source.makeQualified(spark._jvm.org.apache.hadoop.fs.Path(base)).toString()
+    originals, copies = task_folder(spark, parent), task_folder(spark, folder)
 
-    def copy_mounted(batches):
+    def copy_in_task(batches):
+        reader, writer = originals.connect(), copies.connect()
         for batch in batches:
             for path in batch["path"].to_pylist():
-                copy = posixpath.join(target_base, _plain_name(path))
-                os.makedirs(posixpath.dirname(copy), exist_ok=True)
-                shutil.copyfile(base + path, copy)
+                original = posixpath.join(originals.path, path)
+                copy = posixpath.join(copies.path, _plain_name(path))
+                writer.create_dir(posixpath.dirname(copy))
+                with (
+                    reader.open_input_stream(original, compression=None) as content,
+                    writer.open_output_stream(copy, compression=None) as stream,
+                ):
+                    shutil.copyfileobj(content, stream, _COPY_BYTES_AT_ONCE)
             yield batch
 
     def copy_stored(path: str) -> None:
@@ -179,9 +209,8 @@ def _copy_under_plain_names(files: DataFrame, root: str) -> str:
         places = source, hadoop.Path(base + path), target, hadoop.Path(location, _plain_name(path))
         hadoop.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
 
-    if storage.uri_parts(spark, root)[0] == target_scheme == "file":
-        ship_library(spark)
-        copied = spread(files.select("path")).mapInArrow(copy_mounted, "path STRING")
+    if originals and copies:
+        copied = spread(files.select("path")).mapInArrow(copy_in_task, "path STRING")
         copied.write.format("noop").mode("overwrite").save()
     else:
         for page in batched((row.path for row in files.toLocalIterator()), PAGE_ENTRIES):

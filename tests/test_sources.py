@@ -8,6 +8,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
@@ -228,6 +229,57 @@ class TestListing:
         assert rows_of(list_files(spark, str(tmp_path / "missing"))) == []
 
 
+class TestObjectStore:
+    FILES = {"top.csv": "é", "a/empty": "", "a/b c/ç%20+.csv": "abc", "_in/.late.gz": "late"}
+
+    @pytest.fixture
+    def bucket(self, spark, tmp_path, monkeypatch):
+        """A folder that poses as a bucket. Its endpoint and keys are made up for the test."""
+        name, top = f"b{uuid.uuid4().hex}", str(tmp_path)
+        write_files(tmp_path / name / "in", self.FILES)
+        values = {
+            "fs.s3a.impl": "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme",
+            f"fs.viewfs.mounttable.{name}.link./in": (tmp_path / name / "in").as_uri(),
+            "fs.s3a.endpoint": "store.invalid",
+            "fs.s3a.access.key": "anyone",
+            f"fs.s3a.bucket.{name}.access.key": "owner",
+            f"fs.s3a.bucket.{name}.secret.key": "made-up",
+        }
+
+        def client(endpoint_override, access_key, secret_key, **_):
+            if (endpoint_override, access_key, secret_key) != ("store.invalid", "owner", "made-up"):
+                raise OSError("Access denied")
+            return fs.SubTreeFileSystem(top, fs.LocalFileSystem())
+
+        monkeypatch.setattr(fs, "S3FileSystem", client)
+        conf = spark._jsc.hadoopConfiguration()
+        before = {key: conf.get(key) for key in values}
+        for key, value in values.items():
+            conf.set(key, value)
+        yield name
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
+
+    def assert_whole(self, spark, bucket):
+        files = FileSet(spark, f"s3a://{bucket}/in")
+        assert bag(files.read().select("path", "content")) == bag(self.FILES.items())
+        return files.listing
+
+    def test_tasks_list_and_copy_with_hadoops_keys(self, spark, bucket, tmp_path, monkeypatch):
+        for name in ("_stored_files", "run_each"):
+            monkeypatch.setattr(listing, name, lambda *_: pytest.fail("Not left to the tasks"))
+        mounted = list_files(spark, str(tmp_path / bucket / "in"))
+        assert bag(self.assert_whole(spark, bucket)) == bag(mounted)
+
+    def test_no_file_is_lost_when_tasks_are_refused(self, spark, bucket, caplog):
+        spark._jsc.hadoopConfiguration().unset(f"fs.s3a.bucket.{bucket}.access.key")
+        self.assert_whole(spark, bucket)
+        assert "Access denied" in caplog.text
+
+
 class TestDeliveries:
     @pytest.fixture
     def root(self, tmp_path):
