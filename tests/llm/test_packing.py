@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from marketlake.llm import retrieval
 from marketlake.llm.arrays import bounds_of
 from marketlake.llm.bm25 import InvertedIndex, Statistics, TermCounts
 from marketlake.llm.corpus import tokenizer_file
 from marketlake.llm.jobs import WORD_TOKENIZER
 from marketlake.llm.packing import pack_by_retrieval, padded_sequences
+from marketlake.sources.summaries import summary_table
+from marketlake.workspace import Snapshot
 from tests.llm.samples import ODD_TEXTS, prose, table
 
 SUBJECTS = [
@@ -122,6 +125,29 @@ def test_the_index_gives_textbook_scores():
     assert index.scores(3) == pytest.approx(expected, rel=1e-5)
 
 
+def test_searches_read_no_token_again_and_are_exact_when_one_part_holds_the_best(spark):
+    chance = np.random.default_rng(0)
+    texts = [(chance.zipf(1.2, 40) % 90 + n % 3 * 70).astype(np.uint16) for n in range(1_500)] * 2
+    found = TermCounts.of(np.concatenate(texts), bounds_of([len(text) for text in texts]))
+    statistics = Statistics.of(np.bincount(found.terms), len(texts), 40 * len(texts))
+    rows = enumerate(text.tobytes() for text in texts)
+    tokens = Snapshot(summary_table(spark, rows, "key BIGINT, ids BINARY"))
+    numbers = spark.range(len(texts)).selectExpr("id AS key", "id AS number")
+    index = retrieval.CorpusIndex(tokens.rows, numbers, texts[0].dtype, statistics, 50_000)
+    tokens.discard()
+
+    weights = np.zeros((len(texts), len(statistics.idf)))
+    weights[found.per_term(np.arange(len(texts))), found.terms] = statistics.weigh(found)
+    one_part = numbers.where(f"pmod(hash(number), {spark.sparkContext.defaultParallelism}) = 0")
+    for candidates in (range(len(texts)), sorted(row.number for row in one_part.collect())):
+        answers = index.search([0, 1, 2], np.isin(np.arange(len(texts)), candidates), 100)
+        for seed in (0, 1, 2):
+            scores = weights[:, np.unique(texts[seed])].sum(axis=1)
+            best = sorted(candidates, key=scores.__getitem__, reverse=True)[:100]
+            assert answers[seed].hits[:, 1].tolist() == best
+            assert answers[seed].hits[:, 0] == pytest.approx(scores[best])
+
+
 @pytest.mark.parametrize("words, padded", [(4, [8, 2]), (5, [8, 8])])
 def test_odd_ids_are_packed_and_sequences_padded_unless_a_power_of_two(spark, words, padded):
     pieces = pack(spark, [(None, None), (1, "a"), (1, "a"), (2, "b " * words)], window=8)
