@@ -5,7 +5,7 @@ Without a `lake_root`, a job builds a new lake in the cluster's shared folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,12 +152,16 @@ def clean_and_register(
 
 
 def clean_and_publish(
-    spark: SparkSession, source: Source, *, lake_root: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    lake_root: str | None = None,
+    publish: Callable[[SparkSession, str, str], DataFrame] = build_refined,
 ) -> DataFrame:
-    """Write a source's trusted tables and the refined ones from them. Returns the run summary."""
+    """Write a source's trusted tables and `publish` the refined ones. Returns the run summary."""
     lake = Lake.at(spark, lake_root)
     clean_source(spark, source, lake.trusted, ANALYSED_TABLES)
-    return build_refined(spark, lake.trusted, lake.refined)
+    return publish(spark, lake.trusted, lake.refined)
 
 
 def refresh_dashboard(

@@ -11,22 +11,24 @@ job has written there, the next load finds another state and computes them from
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.concurrency import run_each
-from marketlake.operators.joins import lookup, stack
+from marketlake.operators.joins import stack
+from marketlake.operators.key_filter import KeyFilter
 from marketlake.plans import refined
 from marketlake.plans.dashboard import published_rows
 from marketlake.plans.incremental import merge_order_updates
 from marketlake.plans.lake import Lake
 from marketlake.reports import categories, delivery, payments, sellers
+from marketlake.reports.relations import DELIVERY_TIME, PURCHASE_TIME
 from marketlake.sources import storage
 from marketlake.sources.parquet import read_table, write_table
 from marketlake.sources.stored_table import StoredTable
-from marketlake.tables import Marketplace, read_trusted_zone
+from marketlake.tables import Marketplace, Source, read_trusted_zone
 from marketlake.workspace import materialize
 
 
@@ -79,6 +81,35 @@ _SUMMED = (
     ),
 )
 
+# What the sums read of the tables that grow with the orders.
+_SUMMED_COLUMNS = {
+    "orders": ["order_id", "customer_id", "order_status", PURCHASE_TIME, DELIVERY_TIME],
+    "order_items": ["order_id", "product_id", "seller_id", "price"],
+    "order_payments": ["order_id", "payment_value"],
+    "order_reviews": ["order_id", "review_id", "review_score"],
+    "customers": ["customer_id", "customer_state"],
+}
+_TABLES = [spec.name for spec in refined.ANALYSED_TABLES]
+
+
+def build_refined_with_sums(spark: SparkSession, trusted_root: str, refined_root: str) -> DataFrame:
+    """`build_refined` that keeps the sums on its way, so the first load need not compute them."""
+
+    def through_sums(summed: _Summed) -> refined.RefinedTable:
+        def report(spark: SparkSession, source: Source) -> DataFrame:
+            market = Marketplace(spark, source)
+            return summed.finish(market, _store_sums(summed, summed.parts(market), refined_root, 0))
+
+        return replace(summed.table, report=report)
+
+    note, state = _sums_path(refined_root, "_STATE"), _state_of(spark, trusted_root)
+    keeping = {summed.table: through_sums(summed) for summed in _SUMMED}
+    tables = [keeping.get(table, table) for table in refined.REFINED_TABLES]
+    storage.write_note(spark, note, {})
+    summary = refined.build_refined(spark, trusted_root, refined_root, only=tables)
+    storage.write_note(spark, note, {"trusted": state, "slot": 0})
+    return summary
+
 
 def load_order_updates(spark: SparkSession, lake_root: str, updates: DataFrame) -> DataFrame:
     """Merge one load of raw `updates` into a lake, and publish what it changes.
@@ -88,68 +119,77 @@ def load_order_updates(spark: SparkSession, lake_root: str, updates: DataFrame)
     running it, or any later one, again. Returns all `published_rows`.
     """
     lake = Lake(lake_root)
-    orders_path, note = storage.child(lake.trusted, "orders"), _sums_path(lake, "_STATE")
+    orders_path, note = storage.child(lake.trusted, "orders"), _sums_path(lake.refined, "_STATE")
     StoredTable(spark, orders_path).recover()
-    names = [spec.name for spec in refined.ANALYSED_TABLES]
-    trusted = read_trusted_zone(spark, lake.trusted, names)
+    trusted = read_trusted_zone(spark, lake.trusted, _TABLES)
     known = storage.read_note(spark, note) or {"trusted": None, "slot": 0}
-    has_sums, slot = known["trusted"] == _state_of(spark, lake, names), 1 - known["slot"]
+    has_sums, slot = known["trusted"] == _state_of(spark, lake.trusted), 1 - known["slot"]
 
     updates = materialize(Marketplace(spark, {"order_updates": updates})["order_updates"])
-    ids = materialize(updates.select("order_id").distinct())
-    before = _rows_with(trusted["orders"], ids) if has_sums else None
+    if has_sums:
+        ids = KeyFilter(updates, "order_id")
+        before = _current_orders(spark, orders_path, ids)
     storage.write_note(spark, note, {})
     trusted["orders"] = merge_order_updates(spark, orders_path, updates)
     market = Marketplace(spark, trusted)
     if has_sums:
-        after = _rows_with(trusted["orders"], ids)
-        accounts = materialize(stack([before, after]).select("customer_id").distinct())
+        after = _current_orders(spark, orders_path, ids)
+        accounts = KeyFilter(stack([before, after]), "customer_id")
         narrowed = _narrowed(spark, trusted, ids, accounts)
         old, new = (Marketplace(spark, narrowed, orders=rows) for rows in (before, after))
 
     def publish(summed: _Summed) -> None:
         folder = summed.table.folder
         parts = summed.parts(new if has_sums else market)
-        numbers = [name for name in parts.columns if name not in summed.keys]
         if has_sums:
+            numbers = parts.drop(*summed.keys).columns
             taken_out = summed.parts(old).withColumns({name: -F.col(name) for name in numbers})
-            so_far = read_table(spark, _sums_path(lake, folder, str(known["slot"])))
+            so_far = read_table(spark, _sums_path(lake.refined, folder, str(known["slot"])))
             parts = stack([so_far, taken_out, parts])
-        sums = parts.groupBy(*summed.keys).agg(*(F.sum(name).alias(name) for name in numbers))
-        sums = write_table(sums.where(F.col(summed.count) > 0), _sums_path(lake, folder, str(slot)))
+        sums = _store_sums(summed, parts, lake.refined, slot)
         StoredTable(spark, storage.child(lake.refined, folder)).write(summed.finish(market, sums))
 
     run_each(spark, publish, _SUMMED)
-    storage.write_note(spark, note, {"trusted": _state_of(spark, lake, names), "slot": slot})
+    storage.write_note(spark, note, {"trusted": _state_of(spark, lake.trusted), "slot": slot})
     return published_rows(spark, lake.refined)
 
 
-def _sums_path(lake: Lake, *names: str) -> str:
-    return storage.child(lake.refined, "_sums", *names)
+def _sums_path(refined_root: str, *names: str) -> str:
+    return storage.child(refined_root, "_sums", *names)
+
 
+def _store_sums(summed: _Summed, parts: DataFrame, refined_root: str, slot: int) -> DataFrame:
+    numbers = parts.drop(*summed.keys).columns
+    sums = parts.groupBy(*summed.keys).agg(*(F.sum(name).alias(name) for name in numbers))
+    path = _sums_path(refined_root, summed.table.folder, str(slot))
+    return write_table(sums.where(F.col(summed.count) > 0), path)
 
-def _state_of(spark: SparkSession, lake: Lake, tables: list[str]) -> list[list[int]]:
+
+def _state_of(spark: SparkSession, trusted_root: str) -> list[list[int]]:
     """Figures that change with every write to one of the trusted tables."""
 
     def state(table: str) -> list[int]:
-        path = storage.child(lake.trusted, table)
+        path = storage.child(trusted_root, table)
         file_system, location = storage.resolve(spark, path)
         content = file_system.getContentSummary(location)
         markers = file_system.globStatus(storage.resolve(spark, storage.child(path, "_SUCCESS"))[1])
         written_at = [marker.getModificationTime() for marker in markers or ()]
         return [content.getFileCount(), content.getLength(), *written_at]
 
-    return run_each(spark, state, tables)
+    return run_each(spark, state, _TABLES)
 
 
-def _rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return materialize(lookup(rows, keys, keys.columns, "left_semi"))
+def _current_orders(spark: SparkSession, path: str, ids: KeyFilter) -> DataFrame:
+    return materialize(StoredTable.at(spark, path).read(ids.pick).select(_SUMMED_COLUMNS["orders"]))
 
 
 def _narrowed(
-    spark: SparkSession, trusted: Mapping[str, DataFrame], ids: DataFrame, accounts: DataFrame
+    spark: SparkSession, trusted: Mapping[str, DataFrame], ids: KeyFilter, accounts: KeyFilter
 ) -> dict[str, DataFrame]:
     """The trusted tables, those that grow with the orders cut down to some orders and accounts."""
     keys = {"order_items": ids, "order_payments": ids, "order_reviews": ids, "customers": accounts}
-    cut = run_each(spark, lambda table: _rows_with(trusted[table], keys[table]), keys)
-    return {**trusted, **dict(zip(keys, cut))}
+
+    def cut(table: str) -> DataFrame:
+        return materialize(keys[table].pick(trusted[table].select(_SUMMED_COLUMNS[table])))
+
+    return {**trusted, **dict(zip(keys, run_each(spark, cut, keys)))}

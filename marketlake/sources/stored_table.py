@@ -12,7 +12,7 @@ replacement that was stopped. There must be one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -143,17 +143,20 @@ class StoredTable:
         loads = ((n.removesuffix("/pending"), storage.read_note(self.spark, n)) for n in notes)
         return [(folder, load) for folder, load in loads if load]
 
-    def read(self) -> DataFrame:
-        """The current rows, changes included. Columns that only some loads wrote read as null."""
+    def read(self, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, changes included. Columns that only some loads wrote read as null.
+
+        `pick` chooses rows by their key alone, before the changes are joined to them.
+        """
         versioning, has_changes = self.versioning(), self.has_changes()
         is_uncommitted = storage.exists(self.spark, storage.child(self.path, "_temporary"))
         has_unreadable_changes = has_changes and (not versioning or self._changes.pending_loads())
         if is_uncommitted or has_unreadable_changes or self.pending_loads():
             raise UnfinishedTable(f"{self.path} is not completely written: let its job finish")
-        stored = self._stored(versioning)
+        stored = pick(self._stored(versioning))
         if not has_changes:
             return stored
-        changes = read_table(self.spark, self.changes_path, versioning.schema)
+        changes = pick(read_table(self.spark, self.changes_path, versioning.schema))
         query = versioning.current_rows("{stored}", "{changes}")
         return self.spark.sql(query, stored=stored, changes=changes)
 

@@ -1,15 +1,20 @@
 """Changing and compacting stored tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.expected import expected_sql
+from marketlake.operators import key_filter
 from marketlake.plans import incremental, order_loads
 from marketlake.plans.compaction import compact_table
 from marketlake.plans.dashboard import published_rows
 from marketlake.plans.lake import Lake, clean_and_publish
+from marketlake.plans.refined import build_refined
 from marketlake.plans.trusted import trusted_orders
 from marketlake.reports.categories import monthly_category_orders
+from marketlake.session import settings
 from marketlake.sources import catalog, stored_table
 from marketlake.sources.stored_table import StoredTable, UnfinishedTable
 from marketlake.sources.summaries import summary_table
@@ -165,6 +170,36 @@ def test_loads_through_the_lake_equal_a_rebuild(spark, awkward_export, tmp_path,
     assert len(narrowings) == 1
 
 
+def test_the_first_load_starts_from_the_sums_of_publishing(
+    spark, awkward_export, tmp_path, monkeypatch
+):
+    root, publish = str(tmp_path), order_loads.build_refined_with_sums
+    clean_and_publish(spark, awkward_export, lake_root=root, publish=publish)
+    narrowings, narrowed = [], order_loads._narrowed
+    monkeypatch.setattr(order_loads, "_narrowed", lambda *on: narrowings.append(1) or narrowed(*on))
+
+    updates = Marketplace(spark, awkward_export).raw("order_updates")
+    loaded = order_loads.load_order_updates(spark, root, updates)
+
+    assert len(narrowings) == 1
+    build_refined(spark, Lake(root).trusted, str(tmp_path / "rebuilt"))
+    assert bag(loaded) == bag(published_rows(spark, str(tmp_path / "rebuilt")))
+
+
+@pytest.mark.parametrize("words", [1, key_filter.BITMAP_WORDS])
+def test_rows_are_picked_exactly_and_before_any_shuffle(spark, table, capsys, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", words)
+    upsert(table, NEWER)
+    keys = summary_table(spark, zip(["a", "a", "b", None, *map(str, range(999))]), "key STRING")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        picked = table.read(key_filter.KeyFilter(keys, "key").pick)
+        picked.explain()
+        assert bag(picked) == bag([("a", 2, None), ("b", 5, "2018-03")])
+    stages = capsys.readouterr().out.split("Exchange hashpartitioning")
+    scans = [stage for stage in stages if re.search(r"FileScan parquet \[key#\d+,version", stage)]
+    assert scans and all("BroadcastHashJoin" in stage for stage in scans)
+
+
 def test_order_updates_may_come_in_any_order_and_twice(spark, awkward_export, tmp_path):
     updates = Marketplace(spark, awkward_export).raw("order_updates")
     late, early = (updates.where(f"extracted_at {side} '2017-01-20'") for side in (">=", "<"))
