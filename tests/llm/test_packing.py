@@ -125,6 +125,21 @@ def test_the_index_gives_textbook_scores():
     assert index.scores(3) == pytest.approx(expected, rel=1e-5)
 
 
+def test_documents_too_short_for_a_floor_are_passed_over_and_none_that_reaches_it():
+    chance = np.random.default_rng(0)
+    texts = [chance.integers(0, 200, n, np.uint16) for n in [150] * 512 + [4] * 512]
+    found = TermCounts.of(np.concatenate(texts), bounds_of([len(text) for text in texts]))
+    index = InvertedIndex(found, Statistics.of(np.bincount(found.terms), 1_024, 154 * 512))
+    queries = [np.unique(texts[0]), np.unique(texts[-1]), np.arange(200)]
+    terms, bounds = np.concatenate(queries), bounds_of([len(query) for query in queries])
+    exact = index.search(terms, bounds)
+    floors = np.array([np.sort(exact[0])[-10], np.sort(exact[1])[-10], exact[2, 512:].max()])
+
+    scores, reaches = index.search(terms, bounds, floors), exact >= floors[:, None]
+    assert (scores[reaches] == exact[reaches]).all() and (scores <= exact).all()
+    assert exact[0, 512:].any() and not scores[0, 512:].any()
+
+
 def test_searches_read_no_token_again_and_are_exact_when_one_part_holds_the_best(spark):
     chance = np.random.default_rng(0)
     texts = [(chance.zipf(1.2, 40) % 90 + n % 3 * 70).astype(np.uint16) for n in range(1_500)] * 2
