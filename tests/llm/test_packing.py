@@ -107,6 +107,22 @@ def test_the_size_of_shards_changes_nothing_and_one_window_at_most_has_room(spar
     assert len(windows) == math.ceil(sum(piece.length for piece in split) / 96)
 
 
+def test_the_application_fetches_only_the_neighbours_that_find_a_place(spark, monkeypatch):
+    frame, fetched = type(spark.range(0)), []
+    to_arrow = frame.toArrow
+
+    def recorded(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(frame, "toArrow", recorded)
+    rows = [(seed, prose(seed, 5 + seed % 25, vocabulary=200)) for seed in range(70)]
+    pieces = pack(spark, rows, window=256).collect()
+    lists = [hits for own in fetched if "hits" in own.column_names for hits in retrieval._hits(own)]
+    placed = [piece.seed_score for piece in pieces if piece.seed_score is not None]
+    assert placed and sorted(np.concatenate(lists)[:, 0]) == sorted(placed)
+
+
 def test_the_index_gives_textbook_scores():
     chance = np.random.default_rng(0)
     texts = [(chance.zipf(1.2, n) % 200).astype(np.uint16) for n in chance.integers(9, 60, 300)]
