@@ -67,7 +67,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_words = _splits_words(json.loads(definition))
+        parsed = json.loads(definition)
+        self._splits_words = _splits_words(parsed)
+        self._byte_kinds = _byte_kinds(parsed.get("added_tokens", []))
         self.vocabulary = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary <= 2**16 else "<u4")
         # A fragment's hash names a slot, which holds its place among the known ones, or else 0.
@@ -86,7 +88,10 @@ class TextEncoder:
 
     def _encode_portion(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = unpack(texts)
-        is_cut = _safe_cuts(data) if self._splits_words else np.zeros(len(data) + 1, bool)
+        if self._splits_words:
+            is_cut = _safe_cuts(data, self._byte_kinds)
+        else:
+            is_cut = np.zeros(len(data) + 1, bool)
         # What follows the last byte of a text is another text, and no word of its own.
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
@@ -127,9 +132,15 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _byte_kinds(added_tokens: list[dict]) -> bytes:
+    """White space before an added token stays in one piece, so its first byte starts no word."""
+    firsts = b"".join(token["content"].encode()[:1] for token in added_tokens)
+    return bytes(kind & ~(_SOLID * (byte in firsts)) for byte, kind in enumerate(_BYTE_KINDS))
+
+
+def _safe_cuts(data: np.ndarray, byte_kinds: bytes) -> np.ndarray:
     """Flags the last space or line end before a word, and a stop or comma after a letter."""
-    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    kinds = np.frombuffer(data.tobytes().translate(byte_kinds), np.uint8)
     pairs = (kinds[:-1] * 2) & kinds[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[: len(pairs)] = (pairs & _SOLID) != 0

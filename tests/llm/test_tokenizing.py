@@ -41,6 +41,12 @@ def test_any_text(name, texts):
     assert_same_ids(*encoders(name), texts)
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_white_space_before_a_special_token_stays_whole(name):
+    texts = ["\n\n<|endoftext|>", "one.\n\n<|endoftext|>\n\ntwo", "a  <|endoftext|>", "a\n\n<b>"]
+    assert_same_ids(*encoders(name), texts)
+
+
 def test_small_portions_and_a_full_memory(monkeypatch):
     monkeypatch.setattr(tokenizing, "TEXT_BYTES_AT_ONCE", 500)
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 1_000)
