@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from marketlake.llm import retrieval
 from marketlake.llm.arrays import bounds_of
-from marketlake.llm.bm25 import InvertedIndex, Statistics, TermCounts
+from marketlake.llm.bm25 import InvertedIndex, Queries, Statistics, TermCounts
 from marketlake.llm.corpus import tokenizer_file
 from marketlake.llm.jobs import WORD_TOKENIZER
 from marketlake.llm.packing import pack_by_retrieval, padded_sequences
@@ -156,6 +156,52 @@ def test_documents_too_short_for_a_floor_are_passed_over_and_none_that_reaches_i
     assert exact[0, 512:].any() and not scores[0, 512:].any()
 
 
+def term_counts(texts):
+    return TermCounts.of(np.concatenate(texts), bounds_of([len(text) for text in texts]))
+
+
+def test_documents_of_another_vocabulary_are_passed_over_however_long_they_are():
+    chance = np.random.default_rng(0)
+    texts = [chance.integers(0, 200, 150, np.uint16) + n % 2 * 180 for n in range(1_024)]
+    found, queries = term_counts(texts), term_counts(texts[:80:2])
+    index = InvertedIndex(found, Statistics.of(np.bincount(found.terms), 1_024, 150 * 1_024))
+    exact = index.search(queries.terms, queries.bounds)
+    floors = np.sort(exact)[:, -10]
+
+    scores, reaches = index.search(queries.terms, queries.bounds, floors), exact >= floors[:, None]
+    assert (scores[reaches] == exact[reaches]).all()
+    assert exact[:, 1::2].any() and not scores[:, 1::2].any()
+
+
+@pytest.mark.parametrize("depth", [1, 30, 700])
+def test_lists_equal_those_of_brute_force_for_mixed_vocabularies_and_many_copies(depth):
+    chance = np.random.default_rng(depth)
+    sizes = chance.integers(1, 200, 1_800)
+    texts = [chance.zipf(1.1, size) % 900 + n % 3 * 850 for n, size in enumerate(sizes)]
+    texts += [np.concatenate([texts[n], texts[n + 1][: n // 3]]) for n in range(300)]
+    texts = [text.astype(np.uint16) for text in [*texts, *[texts[0]] * 900]]
+    found, seeds = term_counts(texts), np.arange(0, len(texts), 5)
+    statistics = Statistics.of(np.bincount(found.terms), len(texts), int(found.lengths.sum()))
+    asked = term_counts([texts[seed] for seed in seeds])
+    queries = Queries(asked.terms, asked.bounds, statistics.topics(asked), statistics)
+    assert len(queries.groups) > 1
+
+    best = retrieval._BestHits(len(seeds), depth)
+    for numbers in np.array_split(chance.permutation(len(texts)), 4):
+        index = InvertedIndex(term_counts([texts[number] for number in numbers]), statistics)
+        for some, documents, scores in index.blocks(queries, best.floors):
+            best.add(some, scores, numbers[documents], found.lengths[numbers[documents]])
+
+    weights = np.zeros((len(texts), len(statistics.idf)))
+    weights[found.per_term(np.arange(len(texts))), found.terms] = statistics.weigh(found)
+    exact = (weights[seeds] > 0) @ (np.rint(weights * 2**28) / 2**28).T
+    lists = [hits for some in best.lists() for hits in some.values()]
+    for hits, scores in zip(lists, exact, strict=True):
+        numbers = np.argsort(-scores, kind="stable")[:depth]
+        expected = np.column_stack([scores[numbers], numbers, found.lengths[numbers]])
+        assert np.array_equal(retrieval._merged([hits], depth, depth), expected)
+
+
 def test_searches_read_no_token_again_and_are_exact_when_one_part_holds_the_best(spark):
     chance = np.random.default_rng(0)
     texts = [(chance.zipf(1.2, 40) % 90 + n % 3 * 70).astype(np.uint16) for n in range(1_500)] * 2
