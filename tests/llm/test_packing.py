@@ -123,6 +123,20 @@ def test_the_application_fetches_only_the_neighbours_that_find_a_place(spark, mo
     assert placed and sorted(np.concatenate(lists)[:, 0]) == sorted(placed)
 
 
+def test_later_searches_do_not_read_placed_documents_and_find_the_same(spark, monkeypatch):
+    search, stored = retrieval.CorpusIndex.search, []
+
+    def recorded(index, *arguments):
+        stored.append(index._stored.rows.count())
+        return search(index, *arguments)
+
+    rows = [(seed, prose(seed, 5 + seed % 25, vocabulary=200)) for seed in range(70)]
+    whole = pack(spark, rows, window=96, lanes=8).collect()
+    monkeypatch.setattr(retrieval.CorpusIndex, "search", recorded)
+    assert sorted(pack(spark, rows, window=96, lanes=8, shard_tokens=2).collect()) == sorted(whole)
+    assert stored[0] == len(rows) and stored[-1] < len(rows) / 2
+
+
 def test_the_index_gives_textbook_scores():
     chance = np.random.default_rng(0)
     texts = [(chance.zipf(1.2, n) % 200).astype(np.uint16) for n in chance.integers(9, 60, 300)]
@@ -173,6 +187,19 @@ def test_documents_of_another_vocabulary_are_passed_over_however_long_they_are()
     assert exact[:, 1::2].any() and not scores[:, 1::2].any()
 
 
+def test_only_scores_near_a_floor_are_added_exactly_and_rounding_loses_none():
+    chance = np.random.default_rng(0)
+    texts = [chance.integers(0, 3_000, 2_000, np.uint16) for _ in range(600)]
+    found, queries = term_counts(texts), term_counts(texts[:60])
+    index = InvertedIndex(found, Statistics.of(np.bincount(found.terms), 600, 2_000 * 600))
+    exact = index.search(queries.terms, queries.bounds)
+    floors = exact.max(axis=1)
+
+    scores = index.search(queries.terms, queries.bounds, floors)
+    assert np.array_equal(scores.max(axis=1), floors)
+    assert exact[:, 60:].all() and not scores[:, 60:].any()
+
+
 @pytest.mark.parametrize("depth", [1, 30, 700])
 def test_lists_equal_those_of_brute_force_for_mixed_vocabularies_and_many_copies(depth):
     chance = np.random.default_rng(depth)
